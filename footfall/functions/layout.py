@@ -2,15 +2,13 @@
 
     ip_address identity user_name [time] "request_line" status size "referrer" "user_agent"
 
-One pattern checks the layout, checks the clock and the offset, and splits the request line, so a
-line is scanned once. Its repeats are possessive: a broken line fails without backtracking.
+Nearly every line is *plain*: ASCII, with single spaces, a three-word request and a time of fixed
+width. A plain line falls into its fields when it is cut at its first ten spaces. Only the other
+lines pay for the full Unicode grammar, which rewrites them in the plain form.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,84 +18,100 @@ MISSING_WORD = "other"
 # Month names as servers write them, matched in any case.
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
+# Each character class is a single range, which Java's matcher scans several times faster.
+_PLAIN_LINE = (
+    r"\A[!-~]+ [!-~]+ [!-~]+ "
+    r"\[[0-9][0-9]/[A-Z][a-z][a-z]/[1-9][0-9][0-9][0-9]"
+    r":(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] [+-][01][0-9][0-5][0-9]\] "
+    r'"[#-~]+ [#-~]+ [#-~]+" [0-9][0-9][0-9] [!-~]+ "[#-~]*" "[ -~]*"'
+)
+
 # Such as 07/Mar/2024:09:05:31 -0500. Whether the day exists is left to the calendar.
 _TIME = (
-    r"(?: (?=[0-9]/))?(?<day>[0-9]{1,2}+)/(?<month>[A-Za-z]{3})/(?!0000)(?<year>[0-9]{4})"
-    r":(?<hour>2[0-3]|[01]?[0-9]):(?<minute>[0-5]?[0-9]):(?<second>[0-5]?[0-9])\s++"
-    r"(?:(?<sign>[+-])(?<zoneHours>[01][0-9]|2[0-3])(?<colon>:?)(?<zoneMinutes>[0-5][0-9])"
+    r"(?: (?=[0-9]/))?"
+    r"(?<clock>[0-9]{1,2}+/[A-Za-z]{3}/(?!0000)[0-9]{4}"
+    r":(?:2[0-3]|[01]?[0-9]):[0-5]?[0-9]:[0-5]?[0-9])\s++"
+    r"(?:(?<zoneHours>[+-](?:[01][0-9]|2[0-3]))(?<colon>:?)(?<zoneMinutes>[0-5][0-9])"
     r"(?:\k<colon>(?<zoneSeconds>[0-5][0-9]))?|Z)"
 )
-_REQUEST_WORDS = r'\s*+(?<verb>[^\s"]*+)\s*+(?<path>[^\s"]*+)\s*+(?<protocol>[^\s"]*+)[^"]*+'
 _NINE_FIELDS = (
     r"(?<address>\S++)",
     r"(?<identity>\S++)",
     r"(?<user>\S++)",
-    rf"\[(?<time>{_TIME}|[^\]]++)\]",
-    rf'"(?<request>{_REQUEST_WORDS})"',
+    rf"\[(?:{_TIME}|[^\]]++)\]",
+    r'"\s*+(?<verb>[^\s"]*+)\s*+(?<path>[^\s"]*+)\s*+(?<protocol>[^\s"]*+)[^"]*+"',
     r"(?<status>\d{3})",
-    r"(?<size>(?<bytes>[0-9]{1,15}+)|\S++)",
+    r"(?<size>\S++)",
     r'"(?<referrer>[^"]*+)"',
     r'"(?<agent>[^"]*+)"',
 )
 # Matches every line whole; a line without the layout leaves all groups empty. (?U) makes white
 # space and the status digits those of Unicode.
-LINE_PATTERN = r"(?Us)\A(?:" + r"\s++".join(_NINE_FIELDS) + r")?.*"
+_ANY_LINE = r"(?Us)\A(?:" + r"\s++".join(_NINE_FIELDS) + r")?.*"
+_AS_PLAIN_LINE = (
+    "${address} ${identity} ${user} [${clock} ${zoneHours}${zoneMinutes}${zoneSeconds}] "
+    '"${verb} ${path} ${protocol}" ${status} ${size} "${referrer}" "${agent}"'
+)
+_TIME_AND_REQUEST = r'(?U)\A(?:\S++\s++){3}\[([^\]]++)\]\s++"([^"]*+)"'
 
 
-def _seconds(hours: str, minutes: str, seconds: str) -> str:
-    return f"(int('0' || {hours}) * 3600 + int('0' || {minutes}) * 60 + int('0' || {seconds}))"
+def words_of(line: Column) -> Column:
+    """The eleven words of the line's plain form, from which ``FIELDS`` reads.
 
+    0-2 address, identity and user | 3 ``[07/Mar/2024:09:05:31`` | 4 ``-0500]`` | 5 ``"GET`` |
+    6 path | 7 ``HTTP/1.1"`` | 8 status | 9 size | 10 ``"referrer" "agent"`` and any further text
+    """
+    rewritten = F.regexp_replace(line, _ANY_LINE, _AS_PLAIN_LINE)
+    return F.split(F.when(line.rlike(_PLAIN_LINE), line).otherwise(rewritten), " ", 11)
 
-def _word(group: str) -> str:
-    return f"if({group} = '', '{MISSING_WORD}', {group})"
 
+def _piece(text: str, separator: str, number: int) -> str:
+    return f"substring_index(substring_index({text}, '{separator}', {number}), '{separator}', -1)"
 
-_MONTH_NUMBERS = ", ".join(f"'{name}', '{number:02}'" for number, name in enumerate(MONTHS, 1))
-_MONTH = f"try_element_at(map({_MONTH_NUMBERS}), lower($month))"
-_DATE = f"concat($year, '-', {_MONTH}, '-', lpad($day, 2, '0'))"
-_DAY = f"try_cast({_DATE} AS date)"
-_CLOCK = _seconds("$hour", "$minute", "$second")
-_OFFSET = f"if($sign = '-', -1, 1) * {_seconds('$zoneHours', '$zoneMinutes', '$zoneSeconds')}"
 
-# Field -> SQL over the groups of the pattern. The date comes from the text, never from the
-# instant, so it stays the server's own day. ``day`` is null unless the line is a request.
-FIELDS = {
-    "has_layout": "coalesce($status, '') != ''",
-    "ip_address": "$address",
-    "identity": "$identity",
-    "user_name": "$user",
-    "time": "$time",
-    "date": _DATE,
-    "day": _DAY,
-    "offset_seconds": _OFFSET,
-    "instant": f"timestamp_seconds(unix_date({_DAY}) * 86400L + {_CLOCK} - {_OFFSET})",
-    "request_line": "$request",
-    "http_verb": _word("$verb"),
-    "path": _word("$path"),
-    "protocol": _word("$protocol"),
-    "status": "$status",
-    "size": "$size",
-    "bytes": "bigint(nullif($bytes, ''))",
-    "referrer": "$referrer",
-    "user_agent": "$agent",
-}
+def _seconds(hours: str, minutes: str, seconds: str) -> str:
+    # The leading zero makes a number of the empty text too.
+    return f"(int('0' || {hours}) * 3600 + int('0' || {minutes}) * 60 + int('0' || {seconds}))"
 
-_GROUP = re.compile(r"\$(\w+)")
 
+def _or_missing(word: str) -> str:
+    return f"if({word} = '', '{MISSING_WORD}', {word})"
 
-class LineMatch:
-    """One match of the pattern that keeps only the groups which ``fields`` need."""
 
-    def __init__(self, fields: Iterable[str]):
-        self._groups = sorted({group for name in fields for group in _GROUP.findall(FIELDS[name])})
+_CALENDAR_DAY = "substring_index(words[3], ':', 1)"
+_MONTH_NUMBERS = ", ".join(f"'{name}', '-{number:02}-'" for number, name in enumerate(MONTHS, 1))
+_CLOCK = _seconds(*(_piece("words[3]", ":", number) for number in (2, 3, 4)))
+_ZONE = _seconds(*(f"substr(substring_index(words[4], ']', 1), {at}, 2)" for at in (2, 4, 6)))
+_OFFSET = f"if(startswith(words[4], '-'), -1, 1) * {_ZONE}"
 
-    def groups(self, line: Column | str) -> Column:
-        """The needed groups as an array. A line holds no line feed, so that can separate them."""
-        joined = "\n".join(f"${{{group}}}" for group in self._groups)
-        return F.split(F.regexp_replace(line, LINE_PATTERN, joined), "\n")
+# The day as written, as yyyy-MM-dd. It comes from the text and never from the instant, so it stays
+# the server's own day.
+DATE_TEXT = f"""concat(
+    right({_CALENDAR_DAY}, 4),
+    try_element_at(map({_MONTH_NUMBERS}), lower({_piece("words[3]", "/", 2)})),
+    lpad(substr(substring_index(words[3], '/', 1), 2), 2, '0'))"""
 
-    def field(self, name: str, groups: str) -> Column:
-        """A field, given the name of the column that holds the array of groups."""
-        return F.expr(
-            _GROUP.sub(lambda group: f"{groups}[{self._groups.index(group[1])}]", FIELDS[name])
-        )
+# Field -> SQL over the columns ``value``, ``words`` and ``date``, which holds ``DATE_TEXT``.
+# ``day`` and ``instant`` are null unless the line is a request.
+FIELDS = {
+    "has_layout": "coalesce(words[8], '') != ''",
+    "ip_address": "words[0]",
+    "identity": "words[1]",
+    "user_name": "words[2]",
+    "time": f"regexp_extract(value, r'{_TIME_AND_REQUEST}', 1)",
+    "date": "date",
+    "day": "try_cast(date AS date)",
+    "offset_seconds": _OFFSET,
+    "instant": (
+        f"timestamp_seconds(unix_date(try_cast(date AS date)) * 86400L + {_CLOCK} - {_OFFSET})"
+    ),
+    "request_line": f"regexp_extract(value, r'{_TIME_AND_REQUEST}', 2)",
+    "http_verb": _or_missing("substr(words[5], 2)"),
+    "path": _or_missing("words[6]"),
+    "protocol": _or_missing(_piece("words[7]", '"', 1)),
+    "status": "words[8]",
+    "size": "words[9]",
+    "bytes": r"if(words[9] RLIKE r'\A[0-9]{1,15}\z', bigint(words[9]), NULL)",
+    "referrer": """split(words[10], '"', 5)[1]""",
+    "user_agent": """split(words[10], '"', 5)[3]""",
+}

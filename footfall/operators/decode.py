@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.agents import device_class
-from footfall.functions.layout import FIELDS, LineMatch
+from footfall.functions.layout import DATE_TEXT, FIELDS, words_of
 from footfall.functions.urls import without_query
 from footfall.schemas import LOG_TABLE
 
@@ -17,22 +17,12 @@ _DERIVED = {"page": ("path", without_query), "device": ("user_agent", device_cla
 def decode_lines(lines: DataFrame, *names: str) -> DataFrame:
     """One row per line of the column ``value``, valid or not, with the columns asked for.
 
-    A name is one of ``layout.FIELDS``, ``page``, ``device`` or a column of ``lines``. Only the
-    fields asked for are cut out of the line. Works on batches and streams alike.
+    A name is one of ``layout.FIELDS``, ``page``, ``device`` or a column of ``lines``. Works on
+    batches and streams alike.
     """
-    sources = [_DERIVED[name][0] if name in _DERIVED else name for name in names]
-    match = LineMatch(source for source in sources if source in FIELDS)
-
-    def column(name: str) -> Column:
-        if name in _DERIVED:
-            source, derive = _DERIVED[name]
-            return derive(column(source))
-        return match.field(name, "_groups") if name in FIELDS else F.col(name)
-
-    # A one-row generator is a fence for the optimizer, which would otherwise copy the regular
-    # expression into every filter on a field and match each line several times.
-    matched = lines.withColumn("_groups", F.explode(F.array(match.groups("value"))))
-    return matched.select(*map(column, names)).toDF(*names)
+    cut = lines.withColumn("words", _once(words_of(F.col("value"))))
+    dated = cut.withColumn("date", _once(F.expr(DATE_TEXT)))
+    return dated.select(*map(_column, names)).toDF(*names)
 
 
 def requests_of(lines: DataFrame, *names: str) -> DataFrame:
@@ -45,3 +35,16 @@ def requests_of(lines: DataFrame, *names: str) -> DataFrame:
 def log_rows(lines: DataFrame) -> DataFrame:
     """The requests among ``lines`` in the six columns of the log table."""
     return requests_of(lines, *LOG_TABLE.names)
+
+
+def _column(name: str) -> Column:
+    if name in _DERIVED:
+        field, derive = _DERIVED[name]
+        return derive(_column(field))
+    return F.expr(FIELDS[name]) if name in FIELDS else F.col(name)
+
+
+def _once(costly: Column) -> Column:
+    # A one-row generator is a fence for the optimizer, which would otherwise copy the expression
+    # into every filter on a field and evaluate it several times for each line.
+    return F.explode(F.array(costly))

@@ -39,8 +39,7 @@ def rolling_counts(daily: DataFrame, entity: str, span: int) -> DataFrame:
     """From daily counts (``day``, entity, ``value``), those of the span ending on each day."""
     # An entity has one row per day, so none is hot. With its days in one task, the repeated rows
     # are summed where they arise and are never shuffled.
-    repeated = hand_forward(daily.repartition(entity), span)
-    return summarize(repeated, ["day", entity], value="sum(value)")
+    return _summed(daily.repartition(entity), entity, span)
 
 
 def leaders(counts: DataFrame, period: str, entity: str, k: int) -> DataFrame:
@@ -50,5 +49,24 @@ def leaders(counts: DataFrame, period: str, entity: str, k: int) -> DataFrame:
 
 def rolling_leaders(daily: DataFrame, entity: str, k: int, span: int) -> DataFrame:
     """From daily counts, the ``k`` leading entities of the ``span`` days ending on each day."""
-    counts = daily if span == 1 else rolling_counts(daily, entity, span)
+    counts = daily if span == 1 else _summed(_contenders(daily, entity, k, span), entity, span)
     return leaders(counts, "day", entity, k)
+
+
+def _summed(daily: DataFrame, entity: str, span: int) -> DataFrame:
+    return summarize(hand_forward(daily, span), ["day", entity], value="sum(value)")
+
+
+def _contenders(daily: DataFrame, entity: str, k: int, span: int) -> DataFrame:
+    """The daily counts that can belong to a leader, so that the long tail is never repeated.
+
+    Any span that includes a day has ``k`` entities with at least that day's k-th count. An entity
+    whose counts within a span's reach of the day sum to less cannot lead in any of them.
+    """
+    top = leaders(daily, "day", entity, k)
+    bars = summarize(top, ["day"], bar=f"if(count(*) = {k:d}, min(value), 0)")
+    reach = f"""sum(value) OVER (PARTITION BY `{entity}` ORDER BY day
+                                 RANGE BETWEEN {span - 1:d} PRECEDING AND {span - 1:d} FOLLOWING)"""
+    # One bar per day, so the calendar bounds the broadcast.
+    judged = daily.withColumn("reach", F.expr(reach)).join(F.broadcast(bars), "day")
+    return judged.where("reach >= bar").drop("reach", "bar")

@@ -16,6 +16,7 @@ from footfall.plans.steps import step
 from footfall.scratch import scratch_path
 from footfall.sources import datasets
 from footfall.sources.tables import StoredTable
+from footfall.storage import Storage
 
 LOG_VIEW = "user_logs"
 
@@ -27,13 +28,13 @@ TRAFFIC_BY_VERB_AND_STATUS = """
 """
 
 
-def ask(table: StoredTable, question: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
+def ask(table: StoredTable, sql: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
     """Run SQL that knows the log table as ``user_logs``; a filter on date skips other days' files.
 
     ``:name`` markers are bound to ``parameters`` as values and never become part of the text.
     """
     table.read().createOrReplaceTempView(LOG_VIEW)
-    return table.spark.sql(question, dict(parameters or {}))
+    return table.spark.sql(sql, dict(parameters or {}))
 
 
 def publish_metrics(logs: DataFrame, tables: MetricTables, database: str) -> None:
@@ -45,8 +46,8 @@ def publish_metrics(logs: DataFrame, tables: MetricTables, database: str) -> Non
     metrics.write_metrics(logs, tables)
     spark = tables.spark
     with step(f"registering the metric tables in {database}"):
-        location = _quoted(tables.path)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION {location}", [database])
+        location = Storage(spark, tables.path).qualified(tables.path)
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, location])
         for metric in metrics.METRICS:
             _register(tables.table(metric), f"{database}.{metric.name}")
 
@@ -59,8 +60,9 @@ def leaders_over_the_week(spark: SparkSession, database: str) -> DataFrame:
             "day", f"{daily.entity} AS entity", "value AS daily_value", "rank AS daily_rank"
         )
         of_week = spark.table(f"{database}.{weekly.name}")
-        same = [of_day.day == of_week[weekly.period], of_day.entity.eqNullSafe(of_week[daily.entity])]
-        return of_day.join(of_week, same, "left").selectExpr(
+        same_day = of_day.day == of_week[weekly.period]
+        same_entity = of_day.entity.eqNullSafe(of_week[weekly.entity])
+        return of_day.join(of_week, [same_day, same_entity], "left").selectExpr(
             f"'{kind}' AS kind", *of_day.columns, "value AS weekly_value", "rank AS weekly_rank"
         )
 
@@ -89,11 +91,7 @@ def _register(table: StoredTable, name: str) -> None:
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [name])
     spark.sql(
         f"CREATE TABLE IDENTIFIER(?) ({table.schema.toDDL()}) USING {table.file_format} "
-        f"PARTITIONED BY (`{table.partition_by}`) LOCATION {_quoted(table.path)}",
-        [name],
+        f"PARTITIONED BY (`{table.partition_by}`) LOCATION ?",
+        [name, Storage(spark, table.path).qualified(table.path)],
     )
     spark.catalog.recoverPartitions(name)
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

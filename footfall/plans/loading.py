@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from datetime import date
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.concurrency import side_by_side
 from footfall.functions.times import parse_day, real_day
 from footfall.operators.decode import log_rows
 from footfall.operators.grouping import summarize
 from footfall.operators.rolling import WEEK
 from footfall.plans.clean import working_log_table
-from footfall.plans.metrics import DAILY_COUNTS, METRICS, MetricTables, daily_counts
+from footfall.plans.metrics import METRICS, Metric, MetricTables, daily_counts
 from footfall.plans.steps import step
 from footfall.scratch import materialize, scratch_path
 from footfall.sources import datasets
@@ -33,8 +35,8 @@ def arrival_batches(lines: DataFrame, count: int) -> Iterator[tuple[str, DataFra
         return
     length = (last - first) // count + 1
     for start, end in pairwise(first + length * number for number in range(count + 1)):
-        period = f"received_at >= timestamp_seconds({start}) AND received_at < timestamp_seconds({end})"
-        yield f"arrivals-{start}-{end}", lines.where(period)
+        begun = lines.where(f"received_at >= timestamp_seconds({start})")
+        yield f"arrivals-{start}-{end}", begun.where(f"received_at < timestamp_seconds({end})")
 
 
 def append_lines(table: StoredTable, lines: DataFrame, load: str) -> None:
@@ -62,7 +64,7 @@ def refresh_metrics(tables: MetricTables, logs: DataFrame, load: str) -> None:
     load is the existing log table.
     """
     with step(f"counting {load} into {tables.path}"):
-        kept = StoredTable(tables.spark, f"{tables.path}/daily_counts", DAILY_COUNTS, "date")
+        kept = tables.kept_counts()
         if not kept.exists() and any(tables.table(metric).exists() for metric in METRICS):
             raise ValueError(f"{tables.path} was built whole and has no daily counts to add to")
         dates = kept.append(daily_counts(logs), load)
@@ -71,10 +73,13 @@ def refresh_metrics(tables: MetricTables, logs: DataFrame, load: str) -> None:
         weeks = _days_around(dates, range(WEEK))
         needed = kept.read({*dates, *_days_around(dates, range(1 - WEEK, WEEK))})
         counts = materialize(summarize(needed, ["date", "kind", "entity"], value="sum(value)"))
-        for metric in METRICS:
+
+        def rank_again(metric: Metric) -> None:
             affected = F.col(metric.period).cast("string").isin(weeks if metric.weekly else dates)
             tables.table(metric).replace_partitions(metric.rows(counts).where(affected))
 
+        side_by_side(tables.spark, (partial(rank_again, metric) for metric in METRICS))
+
 
 def append_arriving_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log table after the delivered lines were appended to it in three batches."""
@@ -105,4 +110,5 @@ def refresh_metrics_incrementally(spark: SparkSession, data_dir: str) -> DataFra
 def _days_around(dates: Iterable[str], offsets: range) -> list[str]:
     days = filter(None, map(parse_day, dates))
     numbers = {day.toordinal() + offset for day in days for offset in offsets}
-    return [date.fromordinal(n).isoformat() for n in sorted(numbers) if 1 <= n <= date.max.toordinal()]
+    on_calendar = (number for number in sorted(numbers) if 1 <= number <= date.max.toordinal())
+    return [date.fromordinal(number).isoformat() for number in on_calendar]

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from footfall.concurrency import side_by_side
 from footfall.operators.grouping import count_by
 from footfall.operators.rolling import WEEK, leaders, rolling_leaders, with_real_day
 from footfall.plans.steps import step
@@ -71,7 +72,13 @@ class MetricTables:
     def table(self, metric: Metric) -> StoredTable:
         """The stored table of one metric."""
         path = f"{self.path}/{metric.name}"
-        return StoredTable(self.spark, path, metric.schema, metric.period, self.table_format)
+        return StoredTable(
+            self.spark, path, metric.schema, metric.period, self.table_format, small_partitions=True
+        )
+
+    def kept_counts(self) -> StoredTable:
+        """The daily counts of all entities, which exist where the tables are refreshed by loads."""
+        return StoredTable(self.spark, f"{self.path}/daily_counts", DAILY_COUNTS, "date")
 
     def stacked(self) -> DataFrame:
         """All four tables in one: ``metric``, ``day``, ``entity``, ``value`` and ``rank``."""
@@ -98,8 +105,10 @@ def write_metrics(logs: DataFrame, tables: MetricTables) -> None:
     """Replace all four tables. The log is counted once, and the lists come from the counts."""
     with step(f"writing the metric tables in {tables.path}"):
         counts = materialize(daily_counts(logs))
-        for metric in METRICS:
-            tables.table(metric).replace(metric.rows(counts))
+        contents = [(tables.table(metric), metric.rows(counts)) for metric in METRICS]
+        if tables.kept_counts().exists():
+            contents.append((tables.kept_counts(), counts))
+        side_by_side(tables.spark, (partial(table.replace, rows) for table, rows in contents))
 
 
 def build_metrics(

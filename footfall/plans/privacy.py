@@ -42,7 +42,9 @@ def export_anonymized(logs: DataFrame, path: str) -> StoredTable:
     """
     with step(f"exporting to {path}"):
         coarse = {"subnet": ipv4_subnet(F.col("ip_address")), "page": without_query("path")}
-        export = StoredTable(logs.sparkSession, path, EXPORT, "date", "json", {"compression": "gzip"})
+        export = StoredTable(
+            logs.sparkSession, path, EXPORT, "date", "json", write_options={"compression": "gzip"}
+        )
         export.replace(logs.withColumns(coarse))
     return export
 

@@ -17,6 +17,8 @@ LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     # Decoding is bound by the processor, so even a small file is worth splitting among cores.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # Likewise a small shuffle, whose tasks mostly have many day folders to write.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # A local disk lists a few thousand day folders faster than a listing job starts.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     # No checksum file beside every data file; Parquet and gzip carry checksums of their own.
@@ -24,10 +26,14 @@ LOCAL_SETTINGS = {
     # Recording the Python call site of each expression costs ten calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Batch work needs throughput from the JVM, not short pauses.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
 }
 
 
-def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(
+    cores: int | str = "*", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start Spark on this machine; ``settings`` add to or override ``LOCAL_SETTINGS``."""
     builder = SparkSession.builder.appName("footfall").master(f"local[{cores}]")
     return builder.config(map={**LOCAL_SETTINGS, **(settings or {})}).getOrCreate()

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.operators.grouping import summarize
-from footfall.operators.lookup import lookup
-from footfall.schemas import INT, LOG_TABLE, STRING, columns
+from footfall.operators.lookup import lookup, shuffle_width
+from footfall.schemas import LOG_TABLE, STRING, columns
 from footfall.scratch import materialize
 from footfall.sources.journal import Change, Journal
 from footfall.storage import Storage
@@ -42,7 +42,8 @@ def partition_values(rows: DataFrame, value: Column) -> list[str]:
 class StoredTable:
     """A table at ``path``, partitioned by a column that is never null.
 
-    Partitions are named by their value as text. With the format 'delta', which needs that
+    Partitions are named by their value as text. ``small_partitions`` says that a partition has few
+    rows whatever the traffic, as in a top list. With the format 'delta', which needs that
     connector, the table can be read and replaced; its other changes belong to Delta's own SQL.
     """
 
@@ -53,7 +54,9 @@ class StoredTable:
         schema: StructType,
         partition_by: str,
         file_format: str = "parquet",
+        *,
         write_options: Mapping[str, str] | None = None,
+        small_partitions: bool = False,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -61,6 +64,7 @@ class StoredTable:
         self.partition_by = partition_by
         self.file_format = file_format
         self._write_options = dict(write_options or {})
+        self._small_partitions = small_partitions
         self._storage = Storage(spark, self.path)
         self._journal = Journal(self._storage, self.path)
 
@@ -84,7 +88,11 @@ class StoredTable:
         return summarize(rows, [self.partition_by, "file"], row_count="count(*)")
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. No partition or column of an earlier table survives."""
+        """Make ``rows`` the whole table. No partition or column of an earlier table survives.
+
+        Partitions are swapped once all are written. That would mix two schemas in a table with
+        other columns, so such a table is overwritten at once, from a finished copy of the rows.
+        """
         rows = rows.select(*self.schema.names)
         if self.file_format == DELTA:
             writer = self._writer(self._clustered(rows), "static")
@@ -198,18 +206,23 @@ class StoredTable:
         """Overwrite each partition with no rows, after which Spark keeps no folder for it."""
         if not partitions:
             return
-        view = f"footfall_{uuid.uuid4().hex}"
-        reader = self.spark.read.schema(columns(nothing=INT, **{self.partition_by: STRING}))
-        reader.option("partitionOverwriteMode", "static").parquet(self.path).createTempView(view)
+        # Only SQL can name a partition that gets no rows. It reaches the table through a passing
+        # external entry that knows just these partitions, so the others are never listed.
+        entry = f"spark_catalog.default.footfall_{uuid.uuid4().hex}"
+        partition = f"PARTITION (`{self.partition_by}` = ?) "
+        values = [value or _EMPTY_VALUE for value in partitions]
+        self.spark.sql(
+            f"""CREATE EXTERNAL TABLE {entry} (nothing INT) USING parquet
+                OPTIONS (partitionOverwriteMode 'static')
+                PARTITIONED BY (`{self.partition_by}` STRING) LOCATION ?""",
+            [self._storage.qualified(self.path)],
+        )
         try:
-            for value in partitions:
-                self.spark.sql(
-                    f"INSERT OVERWRITE {view} PARTITION (`{self.partition_by}` = :value) "
-                    "SELECT 0 WHERE false",
-                    {"value": value or _EMPTY_VALUE},
-                )
+            self.spark.sql(f"ALTER TABLE {entry} ADD {partition * len(values)}", values)
+            for value in values:
+                self.spark.sql(f"INSERT OVERWRITE {entry} {partition} SELECT 0 WHERE false", [value])
         finally:
-            self.spark.catalog.dropTempView(view)
+            self.spark.sql(f"DROP TABLE {entry}")
 
     def _keep_readable(self) -> None:
         """Give an empty table one file without rows, from which other readers learn its columns."""
@@ -219,14 +232,23 @@ class StoredTable:
             writer.save(f"{self.path}/{self.partition_by}={_EMPTY_VALUE}")
 
     def _holds_another_layout(self) -> bool:
-        """Whether a table partitioned otherwise lies here. Anything but a table is refused."""
+        """Whether a table of other partitions or columns lies here. Other content is refused."""
         own = ("_", ".", f"{self.partition_by}=")
         names = self._storage.names(self.path)
         others = [name for name in names if name == "_delta_log" or not name.startswith(own)]
         for name in others:
             if "=" not in name and not name.startswith("part-"):
                 raise ValueError(f"refusing to replace {self.path}: {name} is not a table's file")
-        return bool(others)
+        return bool(others) or self._holds_other_columns()
+
+    def _holds_other_columns(self) -> bool:
+        folder = min(self._folders(self.path).values(), default=None)
+        names = self._storage.names(f"{self.path}/{folder}") if folder else []
+        file = next((name for name in names if name.endswith(".parquet")), None)
+        if file is None:
+            return False
+        stored = self.spark.read.parquet(f"{self.path}/{folder}/{file}").columns
+        return {*stored, self.partition_by} != set(self.schema.names)
 
     def _scan(self, partitions: Collection[str] | None, extra: Mapping[str, str]) -> DataFrame:
         reader = self.spark.read.format(self.file_format).schema(self.schema)
@@ -253,17 +275,23 @@ class StoredTable:
         return {"" if text == _EMPTY_VALUE else unquote(text): n for text, n in escaped.items()}
 
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        writer = rows.write.format(self.file_format).partitionBy(self.partition_by).mode("overwrite")
-        return writer.options(partitionOverwriteMode=overwrite_mode, **self._write_options)
+        writer = rows.write.format(self.file_format).partitionBy(self.partition_by)
+        options = {"partitionOverwriteMode": overwrite_mode, **self._write_options}
+        return writer.mode("overwrite").options(**options)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Few files per partition: small ones share a task, and a large one is split among many."""
+        if self._small_partitions:
+            # Going by size would leave the creation of all their files to a single task.
+            return rows.repartition(shuffle_width(rows), self.partition_by)
         return rows.hint("rebalance", self.partition_by)
 
     def _packed(self, pending: DataFrame, rows_per_file: int) -> DataFrame:
         """Deal each partition's rows into full files, by their place in the pending files."""
         key = self.partition_by
-        placed = pending.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _at")
+        placed = pending.selectExpr(
+            "*", "_metadata.file_path AS _file", "_metadata.row_index AS _at"
+        )
         runs = summarize(placed, [key, "_file"], at="min(_at)", size="count(*)")
         shifts = runs.selectExpr(
             f"`{key}`",
