@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Forbidden and not found.
+MISSES = ("403", "404")
+
 
 def in_status_class(*classes: int) -> Column:
     """Whether ``status`` starts with one of these digits; null for a null status."""
@@ -24,4 +27,4 @@ def is_error() -> Column:
 
 def is_miss() -> Column:
     """Whether the page was forbidden or missing, which is what a probe usually meets."""
-    return F.expr("status IN ('403', '404')")
+    return F.col("status").isin(*MISSES)

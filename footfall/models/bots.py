@@ -22,7 +22,9 @@ def score_bots(lines: DataFrame, labels: DataFrame, test_from: datetime) -> Data
     the others are not of both kinds there is nothing to learn, and all get the same score.
     """
     decided = labels.where("is_bot IS NOT NULL")
-    latest = summarize(decided, ["ip_address"], verdict="max(struct(labelled_at, label_id, is_bot))")
+    latest = summarize(
+        decided, ["ip_address"], verdict="max(struct(labelled_at, label_id, is_bot))"
+    )
     split = (
         F.when(F.col("verdict").isNull(), "unlabelled")
         .when(F.col("verdict.labelled_at") < test_from, "train")
@@ -39,10 +41,13 @@ def score_bots(lines: DataFrame, labels: DataFrame, test_from: datetime) -> Data
     examples, bots = training.selectExpr("count(*)", "count_if(label = 1)").first()
     if 0 < bots < examples:
         model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
-        scored = model.transform(addresses).withColumn("bot_score", vector_to_array("probability")[1])
+        chance_of_bot = vector_to_array("probability")[1]
+        scored = model.transform(addresses).withColumn("bot_score", chance_of_bot)
     else:
         scored = addresses.withColumn("bot_score", F.lit((bots + 1) / (examples + 3)))
-    return scored.selectExpr("ip_address", "label", "split", "bot_score", "bot_score >= 0.5 AS predicted")
+    return scored.selectExpr(
+        "ip_address", "label", "split", "bot_score", "bot_score >= 0.5 AS predicted"
+    )
 
 
 def classify_bots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,9 @@ RUSH_FACTOR = 1.3
 MIN_TREND_DAYS = 4 * WEEK
 
 
-def forecast_requests(logs: DataFrame, last_known: date, horizon: int = 14, history: int = 84) -> DataFrame:
+def forecast_requests(
+    logs: DataFrame, last_known: date, horizon: int = 14, history: int = 84
+) -> DataFrame:
     """For the ``horizon`` days after ``last_known``: the forecast, the naive one and what came.
 
     The model learns from the ``history`` days up to ``last_known``, from a device's first request
@@ -31,7 +33,8 @@ def forecast_requests(logs: DataFrame, last_known: date, horizon: int = 14, hist
         "naive": f"max(if(t BETWEEN {1 - WEEK} AND 0, actual, NULL)) {weekday}",
         "known": f"if(t BETWEEN min(if(actual > 0, t, NULL)) {device} AND 0, actual, NULL)",
         "usual": f"median(known) {weekday}",
-        "calm": f"if(known IS NULL, NULL, least(known, {RUSH_FACTOR} * usual + 2 * sqrt(usual + 1)))",
+        "rush": f"{RUSH_FACTOR} * usual + 2 * sqrt(usual + 1)",
+        "calm": "if(known > rush, rush, known)",
         "pattern": f"try_divide(avg(calm) {weekday}, avg(calm) {device})",
         "level": "try_divide(calm, pattern)",
         "slope": f"if(count(level) {device} < {MIN_TREND_DAYS}, 0, regr_slope(level, t) {device})",
@@ -55,4 +58,5 @@ def _daily_series(logs: DataFrame, origin: date, first: int, last: int) -> DataF
     zeros = logs.sparkSession.range(first, last + 1, numPartitions=1).select(
         F.explode(F.lit(list(DEVICES))), F.col("id").cast("int"), F.lit(0)
     )
-    return summarize(count_by(wanted, "device", "t").union(zeros), ["device", "t"], actual="sum(value)")
+    padded = count_by(wanted, "device", "t").union(zeros)
+    return summarize(padded, ["device", "t"], actual="sum(value)")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.concurrency import side_by_side
 from footfall.functions.statuses import is_error
 from footfall.functions.urls import ASSET_FOLDER, is_direct
 from footfall.operators.decode import requests_of
@@ -18,7 +21,7 @@ FEATURES = ("volume", "error_share", "static_share", "direct_share")
 
 
 def address_features(lines: DataFrame) -> DataFrame:
-    """Per address, the logarithm of its requests and the shares that failed, were assets or direct."""
+    """Per address: its requests as a logarithm, and the shares of failed, asset and direct ones."""
     requests = F.count("*")
     return summarize(
         requests_of(lines, "ip_address", "page", "status", "referrer"),
@@ -47,9 +50,8 @@ def segment(features: DataFrame, k: int = 6, starts: int = 4) -> DataFrame:
     ).first()
     scaled = F.array(*(F.col(name) / unit for name, unit in zip(FEATURES, deviations) if unit))
     points = features.withColumn("features", array_to_vector(scaled))
-    models = [
-        KMeans(k=k, seed=seed, tol=0.01, predictionCol="segment").fit(points) for seed in range(starts)
-    ]
+    searches = (KMeans(k=k, seed=seed, tol=0.01, predictionCol="segment") for seed in range(starts))
+    models = side_by_side(points.sparkSession, (partial(search.fit, points) for search in searches))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")
 

@@ -36,7 +36,8 @@ def page_templates(logs: DataFrame, min_names: int = 10, section_share: float =
 
     pages = pages.withColumn("head", F.substring_index("page", "/", 2))
     heads = summarize(pages, ["head"], requests="sum(requests)")
-    sections = heads.where(F.col("requests") >= total * section_share).selectExpr("head", "head AS section")
+    busy = heads.where(F.col("requests") >= total * section_share)
+    sections = busy.selectExpr("head", "head AS section")
     split = lookup(pages, sections, ["head"], "left").withColumn("names", F.split("page", "/"))
     segments = split.selectExpr("*", "posexplode(names) AS (position, name)").selectExpr(
         "page",
@@ -48,7 +49,9 @@ def page_templates(logs: DataFrame, min_names: int = 10, section_share: float =
         "name RLIKE '^[0-9]+$' AS numeric",
     )
 
-    names = materialize(summarize(segments, [*_SLOT, "name"], pages="count(*)", hits="sum(requests)"))
+    names = materialize(
+        summarize(segments, [*_SLOT, "name"], pages="count(*)", hits="sum(requests)")
+    )
     slots = summarize(names, _SLOT, names="count(*)", all_pages="sum(pages)", all_hits="sum(hits)")
     varying = slots.where(f"names >= if(numeric, 2, {min_names:d})")
     stands_out = f"hits * 2 > all_hits OR pages >= {min_names:d} AND pages * 20 >= all_pages"
@@ -58,11 +61,11 @@ def page_templates(logs: DataFrame, min_names: int = 10, section_share: float =
         _SLOT,
         kept=f"collect_list(name) FILTER (WHERE NOT numeric AND (name = '' OR {stands_out}))",
     )
-    part = f"if(NOT array_contains(kept, name), '{PARAMETER}', name)"
+    part = f"struct(position, if(NOT array_contains(kept, name), '{PARAMETER}', name) AS text)"
     return summarize(
         lookup(segments, parameters, _SLOT, "left"),
         ["page", "requests"],
-        template=f"array_join(sort_array(collect_list(struct(position, {part} AS part))).part, '/')",
+        template=f"array_join(sort_array(collect_list({part})).text, '/')",
     )
 
 

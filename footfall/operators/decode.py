@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +40,11 @@ def log_rows(lines: DataFrame) -> DataFrame:
     return requests_of(lines, *LOG_TABLE.names)
 
 
+def lines_containing(lines: DataFrame, *texts: str) -> DataFrame:
+    """The lines in which any of ``texts`` occurs: a cheap sieve before decoding rare requests."""
+    return lines.where(reduce(or_, (F.col("value").contains(text) for text in texts)))
+
+
 def _column(name: str) -> Column:
     if name in _DERIVED:
         field, derive = _DERIVED[name]

@@ -10,42 +10,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.grouping import count_by, summarize
-from footfall.operators.lookup import lookup, shuffle_width
+from footfall.operators.lookup import Salting, lookup
 from footfall.scratch import Snapshot
 
 STEPS_PER_SNAPSHOT = 7
-HUB_DEGREE = 500_000
 
 
 class Edges:
     """Stored edges with a column ``source``, to be followed from many nodes at once.
 
-    Edges small enough are broadcast. Otherwise those of hubs are split over all tasks; a hub has
-    more than a task's share of all edges, so there are fewer hubs than tasks.
+    Edges small enough are broadcast. Otherwise those of hubs are salted.
     """
 
     def __init__(self, edges: DataFrame):
         self.stored = Snapshot(edges)
         self.rows = self.stored.rows
-        self._parts = shuffle_width(edges)
-        self._hubs = [] if self.stored.fits_broadcast else self._find_hubs()
+        self._salting = None if self.stored.fits_broadcast else Salting(self.rows, ["source"])
 
     def follow(self, nodes: DataFrame, how: str = "inner") -> DataFrame:
         """Join each row of ``nodes`` to the edges that leave its ``node``."""
         sources = nodes.withColumnRenamed("node", "source")
-        if self.stored.fits_broadcast:
+        if self._salting is None:
             return sources.join(F.broadcast(self.rows), "source", how)
-        if not self._hubs:
-            return sources.join(self.rows, "source", how)
-        parts = F.when(F.xxhash64("source").isin(self._hubs), self._parts).otherwise(1)
-        copies = sources.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
-        split = self.rows.withColumn("_part", F.pmod(F.hash(*self.rows.columns), parts))
-        return copies.join(split, ["source", "_part"], how).drop("_part")
-
-    def _find_hubs(self) -> list[int]:
-        least = max(HUB_DEGREE, self.rows.count() // self._parts)
-        hubs = count_by(self.rows, "source").where(F.col("value") > least)
-        return [row[0] for row in hubs.select(F.xxhash64("source")).collect()]
+        copies = self._salting.copies(sources)
+        return copies.join(self._salting.rows, ["source", "_salt"], how).drop("_salt")
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
@@ -110,12 +98,7 @@ def shortest_paths(links: DataFrame, start: str) -> DataFrame:
     while not frontier.isEmpty():
         edges = Edges(remaining)
         for _ in range(STEPS_PER_SNAPSHOT):
-            offers = edges.follow(frontier, "left").selectExpr(
-                f"""stack(2, source, depth, via, if(depth = {depth}, target, NULL), depth + 1, source)
-                    AS (node, depth, via)"""
-            )
-            best = summarize(offers.where("node IS NOT NULL"), ["node"], way="min(struct(depth, via))")
-            frontier = best.select("node", "way.*")
+            frontier = _one_step_further(frontier, edges, depth)
             depth += 1
         kept = Snapshot(reached.union(frontier.where(f"depth > {depth - STEPS_PER_SNAPSHOT}")))
         for snapshot in outdated:
@@ -138,8 +121,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges: list[Snapshot] = []
     while not edges.rows.isEmpty():
         near = edges.rows.selectExpr(
-            "stack(4, source, source, source, target, target, source, target, target) AS (node, other)"
-        )
+            "stack(4, source, source, source, target, target, source, target, target)"
+        ).toDF("node", "other")
         choice = f"min(struct(xxhash64({len(merges)}, other), other)).other"
         merges.append(Snapshot(summarize(near, ["node"], component=choice)))
         merged = _relabel(_relabel(edges.rows, "source", merges[-1]), "target", merges[-1])
@@ -157,6 +140,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components.rows
 
 
+def _one_step_further(nodes: DataFrame, edges: Edges, depth: int) -> DataFrame:
+    """``nodes`` and the neighbours of those at ``depth``, each by its best way so far."""
+    offers = edges.follow(nodes, "left").selectExpr(
+        f"""stack(2, source, depth, via, if(depth = {depth}, target, NULL), depth + 1, source)
+            AS (node, depth, via)"""
+    )
+    best = summarize(offers.where("node IS NOT NULL"), ["node"], way="min(struct(depth, via))")
+    return best.select("node", "way.*")
+
+
 def _relabel(rows: DataFrame, column: str, merges: Snapshot) -> DataFrame:
     """Replace each node in ``column`` by the one it merged into, if any."""
     keyed = rows.selectExpr("struct(*) AS row", f"{column} AS node")

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def summarize(rows: DataFrame, by: Sequence[Column | str], /, **measures: Column | str) -> DataFrame:
+def summarize(
+    rows: DataFrame, by: Sequence[Column | str], /, **measures: Column | str
+) -> DataFrame:
     """One row per group. Each measure is an aggregate, as a column or as SQL text."""
     named = (
         F.expr(f"{measure} AS `{name}`") if isinstance(measure, str) else measure.alias(name)

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.grouping import count_by
 from footfall.scratch import Snapshot
 
+# Keys are counted in this many hash buckets, whatever their number.
+BUCKETS = 1 << 16
+# A task gets several pieces of a hot key, so that chance evens out their number.
+PIECES_PER_TASK = 16
+
 
 def lookup(
     rows: DataFrame, table: DataFrame | Snapshot, on: Sequence[str], how: str = "inner"
@@ -18,21 +26,50 @@ def lookup(
     ``how`` is 'inner', 'left', 'semi' or 'anti'. The table is stored first and measured. Within
     ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast, and ``rows`` is not shuffled at all.
     Beyond that the join is salted, which reads ``rows`` twice: pass rows that are cheap to read.
+    The keys must have the same types on both sides.
     """
     stored = table if isinstance(table, Snapshot) else Snapshot(table)
     if stored.fits_broadcast:
         return rows.join(F.broadcast(stored.rows), list(on), how)
-    return _salted_join(rows, stored.rows, list(on), how)
+    salting = Salting(rows, on)
+    return salting.rows.join(salting.copies(stored.rows), [*on, "_salt"], how).drop("_salt")
 
 
 def shuffle_width(rows: DataFrame) -> int:
     """The number of tasks that a shuffle of these rows is spread over."""
-    return rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
+    settings = rows.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or settings.get("spark.sql.shuffle.partitions"))
+
+
+class Salting:
+    """``rows`` with a ``_salt`` that cuts each hot key into pieces well below a task's share.
+
+    Hot keys are found in one pass that shuffles only a histogram. All other keys keep the salt 0,
+    so the other side of a join grows by no more than a small part.
+    """
+
+    def __init__(self, rows: DataFrame, on: Sequence[str]):
+        self._bucket = F.pmod(F.xxhash64(*on), BUCKETS)
+        self._hot = self._hot_buckets(rows)
+        # The number of the task tells apart even rows that are equal in every column.
+        draw = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        salted = self._with_pieces(rows).withColumn("_salt", F.pmod(draw, F.col("_pieces")))
+        self.rows = salted.drop("_pieces")
+
+    def copies(self, table: DataFrame) -> DataFrame:
+        """Each row of ``table`` once for every ``_salt`` that its key may have."""
+        salts = F.expr("explode(sequence(0, _pieces - 1))")
+        return self._with_pieces(table).withColumn("_salt", salts).drop("_pieces")
 
+    def _hot_buckets(self, rows: DataFrame) -> DataFrame:
+        sizes = dict(count_by(rows, self._bucket).collect())
+        piece = sum(sizes.values()) / min(shuffle_width(rows) * PIECES_PER_TASK, BUCKETS // 8)
+        hot = {bucket: math.ceil(size / piece) for bucket, size in sizes.items() if size > piece}
+        columns = [pa.array(list(values), pa.int64()) for values in (hot.keys(), hot.values())]
+        return rows.sparkSession.createDataFrame(pa.table(columns, ["_bucket", "_pieces"]))
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
-    # A table row is copied only for the salts that its key has among the rows: a hot key spreads
-    # over all tasks, while the long tail of rare keys is hardly copied at all.
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), shuffle_width(rows)))
-    copies = salted.select(*on, "_salt").distinct().join(table, on)
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    def _with_pieces(self, keyed: DataFrame) -> DataFrame:
+        bucketed = keyed.withColumn("_bucket", self._bucket)
+        found = bucketed.join(F.broadcast(self._hot), "_bucket", "left")
+        return found.fillna(1, ["_pieces"]).drop("_bucket")

@@ -86,6 +86,8 @@ def running_totals(
         ),
     )
     part = Window.partitionBy(*within, "range_id").orderBy(*order)
-    totals = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(part) for name in amounts}
+    totals = {
+        f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(part) for name in amounts
+    }
     joined = lookup(ranged, carried, ["_group", "range_id"])
     return joined.withColumns(totals).drop("_group", "range_id")

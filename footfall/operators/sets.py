@@ -32,8 +32,9 @@ def frequent_sets(members: DataFrame, min_support: float, min_owners: int) -> Da
 
     common = count_by(members, "item").where(f"value >= {least}")
     kept = lookup(members, common, ["item"], "semi")
-    sets = summarize(kept, ["owner"], items="sort_array(collect_list(item))").where("size(items) > 1")
-    led = count_by(sets, "items").selectExpr("posexplode(items) AS (at, a)", "items", "value")
+    sets = summarize(kept, ["owner"], items="sort_array(collect_list(item))")
+    kinds = count_by(sets.where("size(items) > 1"), "items")
+    led = kinds.selectExpr("posexplode(items) AS (at, a)", "items", "value")
     led = led.selectExpr("a", "slice(items, at + 2, size(items)) AS rest", "value")
     tails = materialize(summarize(led, ["a", "rest"], value="sum(value)"))
     tails = tails.repartition(shuffle_width(tails), "a", "rest")
@@ -67,13 +68,17 @@ def similar_sets(members: DataFrame, min_similarity: float, min_size: int) -> Da
     kinds = Snapshot(summarize(owners.rows, ["set", "size"], owner="min(owner)", owners="count(*)"))
 
     items = lookup(members, kinds, ["owner"]).select("set", "item")
-    unequal = _similar_kinds(items, Fraction(str(min_similarity)))
+    unequal = materialize(_similar_kinds(items, Fraction(str(min_similarity))))
     equal = kinds.rows.where("owners > 1").selectExpr("set", "set", "size", "1D")
     with_a = lookup(unequal.union(equal), owners, ["set"]).selectExpr(
         "owner AS a", "set = other AS equal", "other AS set", "shared", "similarity"
     )
-    pairs = lookup(with_a, owners, ["set"]).where("NOT equal OR a < owner")
-    return pairs.selectExpr("least(a, owner) AS a", "greatest(a, owner) AS b", "shared", "similarity")
+    # One set may have a large share of the owners, whose pairs are then listed by many tasks.
+    spread = with_a.repartition(shuffle_width(with_a), "a", "set")
+    pairs = lookup(spread, owners, ["set"]).where("NOT equal OR a < owner")
+    return pairs.selectExpr(
+        "least(a, owner) AS a", "greatest(a, owner) AS b", "shared", "similarity"
+    )
 
 
 def _similar_kinds(items: DataFrame, threshold: Fraction) -> DataFrame:
@@ -93,14 +98,17 @@ def _similar_kinds(items: DataFrame, threshold: Fraction) -> DataFrame:
 
     p, q = threshold.as_integer_ratio()
     smaller = shareable.where(f"left * {p + q} >= size * {2 * p}")
-    larger = shareable.where(f"left * {q} >= size * {p}").toDF("other", "item", "other_size", "other_left")
+    larger = shareable.where(f"left * {q} >= size * {p}")
+    larger = larger.toDF("other", "item", "other_size", "other_left")
     candidates = lookup(smaller, larger, ["item"]).where(
         f"""(size < other_size OR size = other_size AND set < other)
             AND least(left, other_left) * {p + q} >= (size + other_size) * {p}"""
     )
     wanted = lookup(shareable, candidates.select("set", "other", "other_size").distinct(), ["set"])
     common = wanted.join(shareable.selectExpr("set AS other", "item"), ["other", "item"], "semi")
-    overlaps = summarize(common, ["set", "other"], shared="count(*)", sizes="max(size + other_size)")
+    overlaps = summarize(
+        common, ["set", "other"], shared="count(*)", sizes="max(size + other_size)"
+    )
     return overlaps.where(f"shared * {p + q} >= sizes * {p}").selectExpr(
         "set", "other", "shared", "shared / (sizes - shared) AS similarity"
     )

@@ -49,9 +49,9 @@ def write_typed_logs(lines: DataFrame, path: str) -> StoredTable:
     """Replace whatever table lies at ``path`` by one with a real date, status and size."""
     with step(f"writing the typed log table {path}"):
         requests = requests_of(lines, "ip_address", "http_verb", "path", "day", "status", "bytes")
-        typed = requests.withColumns({"date": F.col("day"), "status": F.col("status").try_cast(INT)})
+        typed = {"date": F.col("day"), "status": F.col("status").try_cast(INT)}
         table = StoredTable(lines.sparkSession, path, TYPED_LOG_TABLE, "date")
-        table.replace(typed)
+        table.replace(requests.withColumns(typed))
     return table
 
 

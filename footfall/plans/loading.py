@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from datetime import date
 from functools import partial
 from itertools import pairwise
@@ -39,20 +39,24 @@ def arrival_batches(lines: DataFrame, count: int) -> Iterator[tuple[str, DataFra
         yield f"arrivals-{start}-{end}", begun.where(f"received_at < timestamp_seconds({end})")
 
 
-def append_lines(table: StoredTable, lines: DataFrame, load: str) -> None:
+def append_lines(table: StoredTable, lines: DataFrame, load: str) -> list[str]:
     """Add the requests among ``lines`` to the log table, once per name of a load.
 
     Each goes to the day written in its line, however late it arrives. No stored file changes.
+    Returns the dates of the load.
     """
     with step(f"appending {load} to {table.path}"):
-        table.append(log_rows(lines), load)
+        return table.append(log_rows(lines), load)
 
 
-def backfill_days(table: StoredTable, lines: DataFrame, first_day: date, last_day: date) -> None:
-    """Rebuild from ``lines`` those days of the range for which they hold a request."""
+def backfill_days(
+    table: StoredTable, lines: DataFrame, first_day: date, last_day: date
+) -> list[str]:
+    """Rebuild those days of the range for which ``lines`` hold a request. Returns all its dates."""
     with step(f"rebuilding {first_day} to {last_day} of {table.path}"):
         in_range = F.col("date").between(first_day.isoformat(), last_day.isoformat())
         table.replace_partitions(log_rows(lines).where(in_range))
+    return _days_around([first_day.isoformat()], range((last_day - first_day).days + 1))
 
 
 def refresh_metrics(tables: MetricTables, logs: DataFrame, load: str) -> None:
@@ -68,17 +72,21 @@ def refresh_metrics(tables: MetricTables, logs: DataFrame, load: str) -> None:
         if not kept.exists() and any(tables.table(metric).exists() for metric in METRICS):
             raise ValueError(f"{tables.path} was built whole and has no daily counts to add to")
         dates = kept.append(daily_counts(logs), load)
-        if not dates:
-            return
-        weeks = _days_around(dates, range(WEEK))
-        needed = kept.read({*dates, *_days_around(dates, range(1 - WEEK, WEEK))})
-        counts = materialize(summarize(needed, ["date", "kind", "entity"], value="sum(value)"))
+        parts = kept.read(_sharing_a_week(dates))
+        _rank_again(tables, summarize(parts, ["date", "kind", "entity"], value="sum(value)"), dates)
 
-        def rank_again(metric: Metric) -> None:
-            affected = F.col(metric.period).cast("string").isin(weeks if metric.weekly else dates)
-            tables.table(metric).replace_partitions(metric.rows(counts).where(affected))
 
-        side_by_side(tables.spark, (partial(rank_again, metric) for metric in METRICS))
+def restate_metrics(tables: MetricTables, logs: StoredTable, dates: Collection[str]) -> None:
+    """Bring the metric tables in line with ``dates`` of the log table, however those changed.
+
+    Unlike ``refresh_metrics`` this also follows rows that left, by erasure or backfill. It reads
+    the log table's days within a week of the dates, and repeating it changes nothing.
+    """
+    with step(f"restating {len(dates)} days of {tables.path}"):
+        counts = daily_counts(logs.read(_sharing_a_week(dates)))
+        if tables.kept_counts().exists():
+            tables.kept_counts().replace_partitions(daily_counts(logs.read(dates)), dates)
+        _rank_again(tables, counts, dates)
 
 
 def append_arriving_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +115,24 @@ def refresh_metrics_incrementally(spark: SparkSession, data_dir: str) -> DataFra
     return tables.stacked()
 
 
+def _rank_again(tables: MetricTables, counts: DataFrame, dates: Collection[str]) -> None:
+    """Replace what ``dates`` affect, from the counts of all days that share a week with them."""
+    if not dates:
+        return
+    counts = materialize(counts)
+
+    def replace(metric: Metric) -> None:
+        days = _days_around(dates, range(WEEK)) if metric.weekly else list(dates)
+        rows = metric.rows(counts).where(F.col(metric.period).cast("string").isin(days))
+        tables.table(metric).replace_partitions(rows, superseded=days)
+
+    side_by_side(tables.spark, (partial(replace, metric) for metric in METRICS))
+
+
+def _sharing_a_week(dates: Collection[str]) -> set[str]:
+    return {*dates, *_days_around(dates, range(1 - WEEK, WEEK))}
+
+
 def _days_around(dates: Iterable[str], offsets: range) -> list[str]:
     days = filter(None, map(parse_day, dates))
     numbers = {day.toordinal() + offset for day in days for offset in offsets}

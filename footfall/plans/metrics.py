@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -16,7 +15,7 @@ from footfall.plans.steps import step
 from footfall.schemas import BIGINT, DATE, INT, STRING, columns
 from footfall.scratch import materialize, scratch_path
 from footfall.sources import datasets
-from footfall.sources.tables import StoredTable, log_table
+from footfall.sources.tables import StoredTable, existing_log_table
 
 TOP = 5
 ENTITIES = ("ip_address", "device")
@@ -47,11 +46,14 @@ class Metric:
     def rows(self, counts: DataFrame) -> DataFrame:
         """The table's rows, from ``daily_counts``."""
         own = counts.where(f"kind = '{self.entity}'")
-        own = own.selectExpr("date", f"entity AS {self.entity}", "value")
+        return self.ranked(own.selectExpr("date", f"entity AS {self.entity}", "value"))
+
+    def ranked(self, counts: DataFrame) -> DataFrame:
+        """The table's rows, from counts of its own entity (``date``, entity, ``value``)."""
         if not self.weekly:
-            return leaders(own, "date", self.entity, TOP)
-        ranked = rolling_leaders(with_real_day(own), self.entity, TOP, WEEK)
-        return ranked.withColumnRenamed("day", self.period)
+            return leaders(counts, "date", self.entity, TOP)
+        weeks = rolling_leaders(with_real_day(counts), self.entity, TOP, WEEK)
+        return weeks.withColumnRenamed("day", self.period)
 
 
 IPS_DAILY = Metric("top_ips_daily", "ip_address", weekly=False)
@@ -95,9 +97,9 @@ class MetricTables:
         )
 
 
-def daily_counts(logs: DataFrame, entities: Sequence[str] = ENTITIES) -> DataFrame:
+def daily_counts(logs: DataFrame) -> DataFrame:
     """Rows per date and entity; ``kind`` names the log column that the entity is a value of."""
-    stacked = logs.unpivot("date", list(entities), "kind", "entity")
+    stacked = logs.unpivot("date", list(ENTITIES), "kind", "entity")
     return count_by(stacked, "date", "kind", "entity")
 
 
@@ -116,10 +118,7 @@ def build_metrics(
 ) -> MetricTables:
     """Replace the metric tables under ``output_path`` from the log table at ``input_path``."""
     with step(f"opening the log table {input_path}"):
-        source = log_table(spark, input_path, table_format)
-        if not source.exists():
-            raise FileNotFoundError(f"there is no log table at {input_path}")
-        logs = source.read()
+        logs = existing_log_table(spark, input_path, table_format).read()
     tables = MetricTables(spark, output_path, table_format)
     write_metrics(logs, tables)
     return tables
@@ -153,7 +152,7 @@ def top_devices_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _publish(spark: SparkSession, data_dir: str, metric: Metric) -> DataFrame:
     table = MetricTables(spark, scratch_path(spark, "metrics")).table(metric)
-    counts = daily_counts(datasets.user_logs(spark, data_dir), [metric.entity])
     with step(f"writing {table.path}"):
-        table.replace(metric.rows(counts))
+        logs = datasets.user_logs(spark, data_dir)
+        table.replace(metric.ranked(count_by(logs, "date", metric.entity)))
     return table.read()

@@ -11,6 +11,8 @@ from footfall.functions.urls import without_query
 from footfall.operators.grouping import summarize
 from footfall.operators.lookup import lookup
 from footfall.plans.clean import working_log_table
+from footfall.plans.loading import restate_metrics
+from footfall.plans.metrics import build_metrics
 from footfall.plans.steps import step
 from footfall.schemas import STRING, columns
 from footfall.scratch import Snapshot, scratch_path
@@ -22,17 +24,18 @@ EXPORT = columns(
 )
 
 
-def erase(table: StoredTable, demands: DataFrame) -> None:
+def erase(table: StoredTable, demands: DataFrame) -> list[str]:
     """Delete the log rows that a demand (``ip_address``, ``first_day``, ``last_day``) covers.
 
     A null day is no limit, and only a demand without any limit covers a malformed date. Just the
-    days that lose rows are rewritten, and their old files go with the overwrite.
+    days that lose rows are rewritten, and their old files go with the overwrite. Returns those.
     """
     with step(f"erasing addresses from {table.path}"):
         table.finish_pending()
         covered = Snapshot(_covered_days(table.read(), demands))
         dates = partition_values(covered.rows, F.col("date"))
         table.rewrite(lookup(table.read(dates), covered, ["ip_address", "date"], "anti"), dates)
+    return dates
 
 
 def export_anonymized(logs: DataFrame, path: str) -> StoredTable:
@@ -70,6 +73,14 @@ def erase_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def metrics_after_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metric tables, stacked, after the erased rows were taken out of the published lists."""
+    logs = working_log_table(spark, data_dir)
+    tables = build_metrics(spark, logs.path, scratch_path(spark, "metrics"))
+    restate_metrics(tables, logs, erase(logs, datasets.erasure_requests(spark, data_dir)))
+    return tables.stacked()
+
+
 def anonymized_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log table without full addresses and query strings, read back from its export."""
     logs = datasets.user_logs(spark, data_dir)
@@ -93,7 +104,7 @@ def _covered_days(logs: DataFrame, demands: DataFrame) -> DataFrame:
         last_day="if(bool_or(last_day IS NULL), NULL, max(last_day))",
     )
     ranges = summarize(longest, ["ip_address"], ranges="collect_list(struct(first_day, last_day))")
-    named = logs.select("ip_address", "date").distinct().join(demands, "ip_address", "semi")
+    named = logs.select("ip_address", "date").distinct().join(ranges, "ip_address", "semi")
     covers = """exists(ranges, demand -> (demand.first_day IS NULL OR demand.first_day <= day)
                                      AND (demand.last_day IS NULL OR demand.last_day >= day))"""
     dated = named.join(ranges, "ip_address").withColumn("day", real_day())

@@ -93,4 +93,5 @@ def _profiles_of(requests: DataFrame, load: str) -> DataFrame:
         errors=F.count_if(is_error()),
     )
     shard = F.expr(f"int(pmod(xxhash64(ip_address), {SHARDS}))")
-    return profiles.withColumns({"first_load": F.lit(load), "last_load": F.lit(load), "shard": shard})
+    loads = {"first_load": F.lit(load), "last_load": F.lit(load)}
+    return profiles.withColumns({**loads, "shard": shard})

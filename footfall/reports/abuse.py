@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.statuses import is_miss, is_served
+from footfall.functions.statuses import MISSES, is_miss, is_served
 from footfall.functions.times import HOUR, MINUTE, period_number, utc_day
 from footfall.functions.urls import without_query
-from footfall.operators.decode import requests_of
+from footfall.operators.decode import lines_containing, requests_of
 from footfall.operators.grouping import count_by, summarize
 from footfall.operators.lookup import lookup
 from footfall.operators.ordering import in_ranges, running_totals
@@ -31,10 +31,8 @@ def floods(lines: DataFrame, limit: int = 30, seconds: int = MINUTE) -> DataFram
     block = max(HOUR, seconds)
     ticks = count_by(requests_of(lines, "ip_address", "instant"), "ip_address", "instant")
     ticks = ticks.withColumn("second", F.unix_seconds("instant"))
-    blocks = ticks.selectExpr(
-        "*",
-        f"explode(sequence(floor(second / {block}), floor((second + {seconds - 1}) / {block}))) AS block",
-    )
+    counts_in = f"sequence(floor(second / {block}), floor((second + {seconds - 1}) / {block}))"
+    blocks = ticks.selectExpr("*", f"explode({counts_in}) AS block")
     loads = blocks.selectExpr(
         "*",
         f"""sum(value) OVER (PARTITION BY ip_address, block ORDER BY second
@@ -50,7 +48,10 @@ def floods(lines: DataFrame, limit: int = 30, seconds: int = MINUTE) -> DataFram
 
 
 def failed_login_runs(
-    lines: DataFrame, login_page: str = "/login", min_failures: int = 5, max_pause: int = 10 * MINUTE
+    lines: DataFrame,
+    login_page: str = "/login",
+    min_failures: int = 5,
+    max_pause: int = 10 * MINUTE,
 ) -> DataFrame:
     """An address's runs of failed logins without a long pause, and the success that ended each."""
     pieces = _login_pieces(lines, login_page, max_pause)
@@ -80,11 +81,12 @@ def scanners(logs: DataFrame, min_pages: int = 10) -> DataFrame:
     """The days on which an address mostly missed, on at least ``min_pages`` different pages."""
     rows = with_real_day(logs).where("ip_address IS NOT NULL AND path IS NOT NULL")
     page = without_query("path")
-    tallies = materialize(count_by(rows, "ip_address", "day", F.when(is_miss(), page).alias("missed")))
-    served = rows.where(is_served()).select(page.alias("missed"), F.lit(True).alias("served")).distinct()
+    missed = F.when(is_miss(), page).alias("missed")
+    tallies = materialize(count_by(rows, "ip_address", "day", missed))
+    served = rows.where(is_served()).select(page.alias("missed")).distinct()
     served = served.join(tallies.select("missed").distinct(), "missed", "semi")
     return summarize(
-        lookup(tallies, served, ["missed"], "left"),
+        lookup(tallies, served.withColumn("served", F.lit(True)), ["missed"], "left"),
         ["ip_address", "day"],
         requests="sum(value)",
         misses="sum(value) FILTER (WHERE missed IS NOT NULL)",
@@ -101,13 +103,18 @@ def hits_while_banned(lines: DataFrame, bans: DataFrame) -> DataFrame:
     """
     bans = bans.where("ends_at IS NULL OR ends_at > starts_at")
     requests = requests_of(lines, "ip_address", "instant", "status")
-    seconds = summarize(requests, ["ip_address", "instant"], hits="count(*)", served=F.count_if(is_served()))
-    edges = bans.selectExpr("ip_address", "ban_id", "stack(2, starts_at, 1, ends_at, -1) AS (instant, open)")
-    events = seconds.join(bans, "ip_address", "semi").unionByName(
+    seconds = summarize(
+        requests, ["ip_address", "instant"], hits="count(*)", served=F.count_if(is_served())
+    )
+    edges = bans.selectExpr(
+        "ip_address", "ban_id", "stack(2, starts_at, 1, ends_at, -1) AS (instant, open)"
+    )
+    banned = bans.select("ip_address").distinct()
+    events = seconds.join(banned, "ip_address", "semi").unionByName(
         edges.where("instant IS NOT NULL"), allowMissingColumns=True
     )
     events = events.fillna(0, ["hits", "open"])
-    swept = running_totals(events, ["hits", "open"], ["ip_address"], ["instant", "hits"])
+    swept = running_totals(events, ["hits", "open"], ["ip_address"], ["instant", "hits", "ban_id"])
     # One group per ban, and one more, without a ban_id, for the covered requests.
     parts = summarize(
         swept.where("hits = 0 OR open_so_far > 0"),
@@ -132,9 +139,10 @@ def hits_while_banned(lines: DataFrame, bans: DataFrame) -> DataFrame:
 
 def alike_probers(lines: DataFrame, min_similarity: float = 0.6, min_pages: int = 10) -> DataFrame:
     """All pairs of addresses whose sets of missed pages are nearly the same."""
-    misses = requests_of(lines, "ip_address", "page", "status").where(is_miss())
-    probes = misses.selectExpr("ip_address AS owner", "page AS item").distinct()
-    return similar_sets(probes, min_similarity, min_pages).toDF("ip_a", "ip_b", "shared", "similarity")
+    requests = requests_of(lines_containing(lines, *MISSES), "ip_address", "page", "status")
+    probes = requests.where(is_miss()).selectExpr("ip_address AS owner", "page AS item").distinct()
+    pairs = similar_sets(probes, min_similarity, min_pages)
+    return pairs.toDF("ip_a", "ip_b", "shared", "similarity")
 
 
 def rate_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +161,7 @@ def scanner_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def banned_address_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What banned addresses sent, and how much of it was served although it should not have been."""
+    """What banned addresses sent, and how much of it was wrongly served."""
     lines = datasets.access_lines(spark, data_dir)
     return hits_while_banned(lines, datasets.address_bans(spark, data_dir))
 
@@ -169,19 +177,18 @@ def _login_pieces(lines: DataFrame, login_page: str, max_pause: int) -> DataFram
     Within a slot of ``max_pause`` seconds no pause is too long, so only a success ends a piece.
     A slot too full for one task is cut further by range. ``place`` puts the pieces in order.
     """
-    requests = requests_of(
-        lines, "ip_address", "instant", "line_id", "user_name", "http_verb", "page", "status"
-    )
+    fields = ("ip_address", "instant", "line_id", "user_name", "http_verb", "page", "status")
+    requests = requests_of(lines_containing(lines, "POST"), *fields)
     attempts = requests.where("http_verb = 'POST' AND status IN ('401', '302')")
+    success = F.col("status") == "302"
     attempts = attempts.where(F.col("page") == login_page).withColumns(
-        {"success": F.expr("status = '302'"), "user_name": F.expr("if(status = '302', user_name, NULL)")}
+        {"success": success, "user_name": F.when(success, F.col("user_name"))}
     )
     order = ["instant", "line_id", "success", "user_name"]
     ranged = in_ranges(count_by(attempts, "ip_address", *order), ["ip_address", *order])
+    in_slot = f"OVER (PARTITION BY ip_address, range_id, slot ORDER BY {', '.join(order)})"
     numbered = ranged.withColumn("slot", period_number("instant", max_pause)).selectExpr(
-        "*",
-        f"""count_if(success) OVER (PARTITION BY ip_address, range_id, slot ORDER BY {', '.join(order)})
-            - int(success) AS piece""",
+        "*", f"count_if(success) {in_slot} - int(success) AS piece"
     )
     return summarize(
         numbered,

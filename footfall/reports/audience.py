@@ -68,7 +68,8 @@ def agents_by_device(lines: DataFrame) -> DataFrame:
     agents = materialize(agents)
     # One row for each of the four device classes.
     totals = F.broadcast(summarize(agents, ["device"], total="sum(requests)"))
-    return agents.join(totals, "device").selectExpr(*agents.columns, "requests / total AS device_share")
+    with_total = agents.join(totals, "device")
+    return with_total.selectExpr(*agents.columns, "requests / total AS device_share")
 
 
 def account_groups(lines: DataFrame, max_names: int = 10) -> DataFrame:
@@ -95,7 +96,11 @@ def account_groups(lines: DataFrame, max_names: int = 10) -> DataFrame:
     grouped = users.join(connected_components(links), "node", "left")
     grouped = materialize(grouped.withColumn("component", F.coalesce("component", "node")))
     groups = summarize(
-        grouped, ["component"], group_name="min(node)", accounts="count(*)", addresses="sum(credited)"
+        grouped,
+        ["component"],
+        group_name="min(node)",
+        accounts="count(*)",
+        addresses="sum(credited)",
     )
     return lookup(grouped, groups, ["component"]).selectExpr(
         "node AS user_name", "group_name", "accounts", "addresses"

@@ -94,9 +94,10 @@ def links_to_missing_pages(lines: DataFrame, own_host: str = urls.SITE_HOST) ->
 
 def page_baskets(logs: DataFrame, min_support: float = 0.005, min_baskets: int = 3) -> DataFrame:
     """The pairs and triples of pages found in many baskets: the pages of one address and date."""
-    views = logs.withColumn("item", urls.without_query("path")).where(urls.is_content(F.col("item")))
-    members = views.where("ip_address IS NOT NULL AND status = '200'").select("ip_address", "date", "item")
-    members = members.distinct().selectExpr("struct(ip_address, date) AS owner", "item")
+    served = logs.where("ip_address IS NOT NULL AND status = '200'")
+    fetched = served.select("ip_address", "date", urls.without_query("path").alias("item"))
+    views = fetched.where(urls.is_content(F.col("item"))).distinct()
+    members = views.selectExpr("struct(ip_address, date) AS owner", "item")
     sets = frequent_sets(members, min_support, min_baskets)
     return sets.toDF("page_a", "page_b", "page_c", "baskets", "support")
 

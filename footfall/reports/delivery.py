@@ -1,4 +1,4 @@
-"""Whether the data can be trusted: what was delivered, twice, late or not at all, and what is stored."""
+"""Whether the data can be trusted: what came twice, late or not at all, and what is stored."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ from footfall.sources import datasets
 
 
 def first_deliveries(lines: DataFrame) -> DataFrame:
-    """One row per ``line_id``: its earliest delivery, how many there were, and when the last came."""
+    """One row per ``line_id``: its earliest delivery, their number, and when the last came."""
     delivered = summarize(
         lines,
         ["line_id"],
@@ -57,17 +57,18 @@ def silences(lines: DataFrame, longer_than: int = 30 * MINUTE) -> DataFrame:
     )
     length = "unix_micros(silent_until) - unix_micros(silent_from)"
     pauses = busy.selectExpr(
-        "server", "lag(last) OVER (PARTITION BY server ORDER BY period) AS silent_from", "silent_until"
+        "server",
+        "lag(last) OVER (PARTITION BY server ORDER BY period) AS silent_from",
+        "silent_until",
     ).where(f"{length} > {longer_than * 1_000_000:d}")
 
     # ``side`` puts an end before or after the lines of its own instant, which don't count.
     ends = materialize(pauses).selectExpr(
         "*", "stack(2, silent_from, 1, silent_until, -1) AS (at, side)", "0L AS value"
     )
-    cut = ends.select(period_start("at", period).alias("period"), F.lit(True).alias("cut")).distinct()
-    ticks = count_by(
-        lookup(arrivals, cut, ["period"], "left"), F.expr("if(cut, received_at, period) AS at")
-    )
+    cut = ends.select(period_start("at", period).alias("period")).distinct()
+    marked = lookup(arrivals, cut.withColumn("cut", F.lit(True)), ["period"], "left")
+    ticks = count_by(marked, F.expr("if(cut, received_at, period) AS at"))
     events = ends.unionByName(ticks.withColumn("side", F.lit(0)), allowMissingColumns=True)
     return summarize(
         running_totals(events, ["value"], [], ["at", "side"]).where("side != 0"),

@@ -30,15 +30,16 @@ _ADDRESS = "xxhash64(ip_address)"
 
 def store_daily_sketches(logs: DataFrame, path: str) -> StoredTable:
     """Keep a HyperLogLog sketch of the addresses of each day in ``logs``; other days stay."""
-    table = StoredTable(logs.sparkSession, path, DAILY_SKETCHES, "day")
+    table = StoredTable(logs.sparkSession, path, DAILY_SKETCHES, "day", small_partitions=True)
     sketch = f"hll_sketch_agg({_ADDRESS}, {SKETCH_BITS})"
     table.replace_partitions(summarize(with_day_and_address(logs), ["day"], sketch=sketch))
     return table
 
 
 def estimate_active_addresses(sketches: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:
-    """From daily sketches alone, the distinct addresses of each span that ends on a sketched day."""
-    handed = hand_forward(sketches, max(spans)).withColumn("span_days", F.explode(F.lit(list(spans))))
+    """From daily sketches alone, the distinct addresses of each span ending on a sketched day."""
+    handed = hand_forward(sketches, max(spans))
+    handed = handed.withColumn("span_days", F.explode(F.lit(list(spans))))
     estimates = summarize(
         handed.where("age < span_days"),
         ["day", "span_days"],
@@ -56,6 +57,7 @@ def estimate_heavy_addresses(logs: DataFrame, share: float = 0.005) -> DataFrame
     """
     # A sketch that tracks n items errs by less than 3 / n of the total.
     tracked = math.ceil(30 / share)
+    listed = math.ceil(1.25 / share)
     daily = summarize(
         with_day_and_address(logs),
         ["day"],
@@ -65,14 +67,16 @@ def estimate_heavy_addresses(logs: DataFrame, share: float = 0.005) -> DataFrame
     weekly = summarize(
         hand_forward(daily, WEEK),
         ["day"],
-        top=f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {math.ceil(1.25 / share)})",
+        top=f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})",
         total="sum(total)",
     )
     candidates = weekly.selectExpr("day", "inline(top) AS (ip_address, estimate)", "total")
     return candidates.where(F.col("estimate") >= F.col("total") * (0.9 * share))
 
 
-def estimate_size_quantiles(lines: DataFrame, percents: Sequence[int] = (50, 90, 95, 99)) -> DataFrame:
+def estimate_size_quantiles(
+    lines: DataFrame, percents: Sequence[int] = (50, 90, 95, 99)
+) -> DataFrame:
     """Response-size quantiles per status: sizes that occur, within 0.05% of the right position."""
     quantiles = summarize(
         requests_of(lines, "status", "bytes").where("bytes IS NOT NULL"),
@@ -95,7 +99,9 @@ def estimate_week_overlaps(logs: DataFrame) -> DataFrame:
     pairs = calendar.selectExpr("posexplode(weeks) AS (at, week_a)", "weeks").selectExpr(
         "week_a", "explode(slice(weeks, at + 2, size(weeks))) AS week_b"
     )
-    sketched = pairs.join(weeks.toDF("week_a", "a"), "week_a").join(weeks.toDF("week_b", "b"), "week_b")
+    spread = pairs.repartition(shuffle_width(pairs), "week_a", "week_b")
+    sketched = spread.join(weeks.toDF("week_a", "a"), "week_a")
+    sketched = sketched.join(weeks.toDF("week_b", "b"), "week_b")
     estimates = sketched.selectExpr(
         "week_a",
         "week_b",
@@ -108,7 +114,8 @@ def estimate_week_overlaps(logs: DataFrame) -> DataFrame:
 def approx_active_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily, weekly and monthly active addresses, from stored daily sketches."""
     logs = datasets.user_logs(spark, data_dir)
-    return estimate_active_addresses(store_daily_sketches(logs, scratch_path(spark, "sketches")).read())
+    sketches = store_daily_sketches(logs, scratch_path(spark, "sketches"))
+    return estimate_active_addresses(sketches.read())
 
 
 def approx_heavy_ips_weekly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A closer look at the daily top addresses: who they are, how long they stay, how sure the list is."""
+"""The daily top addresses up close: who they are, how long they stay, how sure the list is."""
 
 from __future__ import annotations
 
@@ -98,9 +98,9 @@ def restatements(lines: DataFrame, k: int = 5, published_after: int = 12 * HOUR)
     in_time = F.col("received_at") < utc_time("day", DAY + published_after)
     requests = requests_of(lines, *_ADDRESS_DAY, "received_at")
     counts = summarize(requests, _ADDRESS_DAY, first=F.count_if(in_time), final="count(*)")
-    versions = counts.unpivot(_ADDRESS_DAY, ["first", "final"], "version", "value").where("value > 0")
+    versions = counts.unpivot(_ADDRESS_DAY, ["first", "final"], "version", "value")
     return summarize(
-        top_k(versions, k, ["day", "version"], [F.desc("value"), "ip_address"]),
+        top_k(versions.where("value > 0"), k, ["day", "version"], [F.desc("value"), "ip_address"]),
         ["day", "rank"],
         first_ip="max(ip_address) FILTER (WHERE version = 'first')",
         first_value="max(value) FILTER (WHERE version = 'first')",

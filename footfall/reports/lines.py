@@ -45,7 +45,7 @@ def typed_requests(lines: DataFrame) -> DataFrame:
 
 
 def written_fields(lines: DataFrame) -> DataFrame:
-    """The nine fields, untouched, of each line with the layout; ``date`` is 'other' for a bad time."""
+    """The nine fields, untouched, of each line with the layout; a bad time has the date 'other'."""
     fields = decode_lines(lines, "line_id", *_AS_WRITTEN, "has_layout", "day", "date")
     return fields.where("has_layout").select(
         "line_id", *_AS_WRITTEN, F.expr("if(day IS NULL, 'other', date) AS date")

@@ -19,7 +19,7 @@ _LINK = ["source", "target"]
 
 
 def clicks_of(lines: DataFrame, own_host: str = SITE_HOST) -> DataFrame:
-    """One row (``day``, ``source``, ``target``) per page served from a link on another of the site."""
+    """One row (``day``, ``source``, ``target``) per page reached from another of the site."""
     origin = f"https://{own_host}"
     requests = requests_of(lines, "day", "http_verb", "page", "status", "referrer")
     served = requests.where("http_verb = 'GET' AND status IN ('200', '304')")
@@ -42,9 +42,11 @@ def depths(clicks: DataFrame, home: str = "/") -> DataFrame:
 
 
 def next_pages(clicks: DataFrame, test_from: date, k: int = 3) -> DataFrame:
-    """Each page's ``k`` likeliest next pages, learned before ``test_from`` and tried from then on."""
+    """Each page's ``k`` likeliest next pages, learned before ``test_from`` and tried after."""
     testing = F.col("day") >= test_from
-    links = materialize(summarize(clicks, _LINK, seen=F.count_if(~testing), test_hits=F.count_if(testing)))
+    links = materialize(
+        summarize(clicks, _LINK, seen=F.count_if(~testing), test_hits=F.count_if(testing))
+    )
     totals = summarize(links, ["source"], all_seen="sum(seen)", test_clicks="sum(test_hits)")
     likeliest = top_k(links.where("seen > 0"), k, ["source"], [F.desc("seen"), "target"])
     return likeliest.join(totals, "source").selectExpr(

@@ -41,9 +41,9 @@ def top_entities(logs: DataFrame, dimension: str, k: int, span: int) -> DataFram
 
 def top_addresses_by_utc_day(lines: DataFrame, k: int = 5) -> DataFrame:
     """The busiest addresses per UTC day; ``shifted`` counts requests written under another date."""
-    requests = requests_of(lines, "ip_address", "day", "instant").withColumnRenamed("day", "written")
+    requests = requests_of(lines, "ip_address", "day", "instant")
     counts = summarize(
-        requests.withColumn("day", utc_day("instant")),
+        requests.withColumns({"written": F.col("day"), "day": utc_day("instant")}),
         ["day", "ip_address"],
         value="count(*)",
         shifted="count_if(written != day)",
@@ -76,9 +76,11 @@ def top_networks(logs: DataFrame, blocks: DataFrame, k: int = 5) -> DataFrame:
     assigned = summarize(
         found.where(f"cidr IS NOT NULL OR host_bits = {in_use[0]}"),
         daily.columns,
-        network=f"coalesce(min_by(network, host_bits) FILTER (WHERE cidr IS NOT NULL), '{UNKNOWN_NETWORK}')",
+        network="min_by(network, host_bits) FILTER (WHERE cidr IS NOT NULL)",
+    ).fillna(UNKNOWN_NETWORK, ["network"])
+    networks = summarize(
+        assigned, ["day", "network"], value="sum(value)", addresses="count(ip_address)"
     )
-    networks = summarize(assigned, ["day", "network"], value="sum(value)", addresses="count(ip_address)")
     return leaders(networks, "day", "network", k)
 
 

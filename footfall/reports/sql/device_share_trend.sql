@@ -1,7 +1,8 @@
 -- Each day's device mix against that of a week before.
 WITH daily AS (
     SELECT day, count(*) AS total, count(*) FILTER (device = 'mobile') AS mobile,
-        count(*) FILTER (device = 'tablet') AS tablet, count(*) FILTER (device = 'desktop') AS desktop
+        count(*) FILTER (device = 'tablet') AS tablet,
+        count(*) FILTER (device = 'desktop') AS desktop
     FROM dated_logs
     GROUP BY day
 )

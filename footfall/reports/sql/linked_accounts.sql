@@ -1,5 +1,6 @@
 -- Each user name with the least name that it reaches over non-gateway addresses.
-WITH RECURSIVE logins AS (SELECT DISTINCT ip_address, user_name FROM requests WHERE user_name <> '-'),
+WITH RECURSIVE
+logins AS (SELECT DISTINCT ip_address, user_name FROM requests WHERE user_name <> '-'),
 private AS (SELECT * FROM logins QUALIFY count(*) OVER (PARTITION BY ip_address) <= 10),
 reach AS (
     SELECT user_name, user_name AS other FROM logins
@@ -9,7 +10,9 @@ reach AS (
     JOIN private here ON here.user_name = reach.other
     JOIN private there ON there.ip_address = here.ip_address
 ),
-members AS (SELECT user_name, min(other) AS group_name, count(*) AS accounts FROM reach GROUP BY ALL),
+members AS (
+    SELECT user_name, min(other) AS group_name, count(*) AS accounts FROM reach GROUP BY ALL
+),
 used AS (
     SELECT group_name, count(DISTINCT ip_address) AS addresses
     FROM members LEFT JOIN private USING (user_name)

@@ -10,6 +10,9 @@ WITH attempts AS (
 SELECT ip_address, min(instant) AS first_at, max(instant) FILTER (NOT success) AS last_at,
     count(*) FILTER (NOT success) AS failures, max(instant) FILTER (success) AS success_at,
     max(user_name) FILTER (success) AS user_name
-FROM (SELECT *, max(if(continues, 0, n)) OVER (PARTITION BY ip_address ORDER BY n) AS run FROM attempts)
+FROM (
+    SELECT *, max(if(continues, 0, n)) OVER (PARTITION BY ip_address ORDER BY n) AS run
+    FROM attempts
+)
 GROUP BY ip_address, run
 HAVING failures >= 5

@@ -9,5 +9,6 @@ WITH pauses AS (
 SELECT pauses.*, (epoch_us(silent_until) - epoch_us(silent_from)) // 1000000 AS seconds,
     count(*) FILTER (other.server <> pauses.server) AS rows_elsewhere
 FROM pauses
-LEFT JOIN decoded_lines other ON other.received_at > silent_from AND other.received_at < silent_until
+LEFT JOIN decoded_lines other
+    ON other.received_at > silent_from AND other.received_at < silent_until
 GROUP BY ALL

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from footfall.functions.agents import DEVICE_KEYWORDS, OTHER_DEVICE
 from footfall.functions.statuses import in_status_class
-from footfall.functions.times import DAY, HOUR, MINUTE, period_number, period_start, utc_day, utc_time
+from footfall.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    period_number,
+    period_start,
+    utc_day,
+    utc_time,
+)
 from footfall.operators.decode import requests_of
 from footfall.operators.grouping import count_by, summarize
 from footfall.operators.ordering import running_totals
@@ -94,9 +102,10 @@ def size_percentiles(lines: DataFrame, percents: Sequence[int] = (50, 95, 99)) -
 
 
 def daily_bandwidth(lines: DataFrame) -> DataFrame:
-    """Each UTC day's total, peak and 95th percentile of five-minute traffic, empty slots included."""
+    """Each UTC day's total, peak and 95th percentile over all its five-minute slots."""
     slot = period_start("instant", BILLING_SLOT).alias("slot")
-    slots = summarize(requests_of(lines, "instant", "bytes"), [slot], bytes="coalesce(sum(bytes), 0)")
+    requests = requests_of(lines, "instant", "bytes")
+    slots = summarize(requests, [slot], bytes="coalesce(sum(bytes), 0)")
     # If nothing was sent, all slots tie and the day's first is the peak, be it busy or not.
     peak_at = F.when(F.max("bytes") > 0, F.expr("min_by(slot, struct(-bytes, slot))"))
     return summarize(
@@ -122,7 +131,7 @@ def hourly_verdicts(lines: DataFrame, factor: int = 3, min_requests: int = 20) -
         "OVER (PARTITION BY pmod(number, 24) ORDER BY number "
         f"RANGE BETWEEN {WEEK * 24} PRECEDING AND 24 PRECEDING)"
     )
-    earlier = hours.withColumn("earlier", F.expr(f"sort_array(collect_list(requests) {week_before})"))
+    earlier = hours.selectExpr("*", f"sort_array(collect_list(requests) {week_before}) AS earlier")
     compared = earlier.selectExpr(
         f"timestamp_seconds(number * {HOUR}) AS hour_start",
         "requests",

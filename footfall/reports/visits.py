@@ -57,7 +57,9 @@ def describe_visits(lines: DataFrame, max_pause: int = MAX_PAUSE) -> DataFrame:
     )
 
 
-def funnel(lines: DataFrame, pages: Sequence[str] = CHECKOUT, max_pause: int = MAX_PAUSE) -> DataFrame:
+def funnel(
+    lines: DataFrame, pages: Sequence[str] = CHECKOUT, max_pause: int = MAX_PAUSE
+) -> DataFrame:
     """Per device class, the visits that were served ``pages`` in turn, up to each step.
 
     A visit takes each step at the earliest hit after its previous step, which never costs it a
@@ -74,7 +76,8 @@ def funnel(lines: DataFrame, pages: Sequence[str] = CHECKOUT, max_pause: int = M
     visit = Window.partitionBy(*CLIENT, "visit_start")
     for step in steps:
         usable = "step_1" if step == 1 else f"filter(step_{step}, at -> at > step_{step - 1})"
-        progress = progress.withColumn(f"step_{step}", F.expr(f"min(array_min({usable}))").over(visit))
+        taken_at = F.expr(f"min(array_min({usable}))").over(visit)
+        progress = progress.withColumn(f"step_{step}", taken_at)
 
     reached = summarize(
         progress.where("started_at = visit_start"),
@@ -98,13 +101,16 @@ def concurrency(lines: DataFrame, max_pause: int = MAX_PAUSE) -> DataFrame:
     own, over at most one row per second.
     """
     visits = merge_visits(visit_slots(requests_of(lines, *CLIENT, "instant"), max_pause), max_pause)
-    days = visits.withColumn("day", F.explode(F.sequence(utc_day("started_at"), utc_day("ended_at"))))
-    events = days.withColumns(
+    days_open = F.sequence(utc_day("started_at"), utc_day("ended_at"))
+    stays = visits.withColumn("day", F.explode(days_open)).withColumns(
         {
             "opens": F.greatest("started_at", utc_time("day")),
             "closes": F.least(shifted("ended_at", 1), utc_time(F.date_add("day", 1))),
         }
-    ).selectExpr("day", "stack(2, opens, 1, opens = started_at, closes, -1, false) AS (at, change, starts)")
+    )
+    events = stays.selectExpr(
+        "day", "stack(2, opens, 1, opens = started_at, closes, -1, false) AS (at, change, starts)"
+    )
     seconds = summarize(events, ["day", "at"], change="sum(change)", started="count_if(starts)")
     swept = seconds.selectExpr("*", "sum(change) OVER (PARTITION BY day ORDER BY at) AS open")
     return summarize(

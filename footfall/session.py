@@ -1,4 +1,4 @@
-"""A Spark session for one machine.
+"""The Spark session: a tuned one on a single machine, the submitted one on a cluster.
 
 Every job takes its session as an argument and gives the same rows under any time zone or ANSI
 setting, so on a cluster the session of ``spark-submit`` is used as it is.
@@ -6,6 +6,7 @@ setting, so on a cluster the session of ``spark-submit`` is used as it is.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -37,3 +38,10 @@ def local_session(
     """Start Spark on this machine; ``settings`` add to or override ``LOCAL_SETTINGS``."""
     builder = SparkSession.builder.appName("footfall").master(f"local[{cores}]")
     return builder.config(map={**LOCAL_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def current_session() -> SparkSession:
+    """The running session, else that of ``spark-submit`` if it started us, else a local one."""
+    if SparkSession.getActiveSession() or "PYSPARK_GATEWAY_PORT" in os.environ:
+        return SparkSession.builder.getOrCreate()
+    return local_session()

@@ -35,13 +35,13 @@ def is_whole_gzip(body: Column | str) -> Column:
 
 
 def gzip_lines(objects: DataFrame) -> DataFrame:
-    """One row (``object_key``, ``value``) per line of each ``body``. A damaged one is an error."""
+    """One row (``object_key``, ``value``) per line of each ``body``, which must be whole."""
     bodies = objects.select("object_key", "body")
     return bodies.mapInArrow(_unpack, "object_key string, value string")
 
 
-def fetch_objects(files: DataFrame) -> DataFrame:
-    """Read the bytes of each ``uri`` as ``body``, for files that Spark's own readers pass over."""
+def fetch_gzip_files(files: DataFrame) -> DataFrame:
+    """Read each ``uri`` as ``body``, for files that Spark passes over. Damage is an error."""
     return files.select("object_key", "uri").mapInArrow(_fetch, "object_key string, body binary")
 
 
@@ -62,8 +62,6 @@ def _is_whole(body: bytes) -> bool:
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for key, body in _pairs(batches):
-        if not _is_whole(body):
-            raise ValueError(f"damaged gzip file: {key}")
         with gzip.open(io.BytesIO(body), "rt", encoding="utf-8", errors="replace") as text:
             while lines := text.readlines(_CHARACTERS_PER_BATCH):
                 values = [line.removesuffix("\n") for line in lines]
@@ -74,7 +72,10 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for key, uri in _pairs(batches):
         files, path = pa.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
         with files.open_input_file(path) as source:
-            yield pa.record_batch({"object_key": [key], "body": [source.read()]})
+            body = source.read()
+        if not _is_whole(body):
+            raise ValueError(f"damaged gzip file: {key}")
+        yield pa.record_batch({"object_key": [key], "body": [body]})
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

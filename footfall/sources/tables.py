@@ -106,13 +106,15 @@ class StoredTable:
             self._journal.start_over()
         self._keep_readable()
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` has, and no others. Repeating it changes nothing.
+    def replace_partitions(self, rows: DataFrame, superseded: Collection[str] = ()) -> None:
+        """Replace the partitions that ``rows`` has; of the others, only ``superseded`` disappear.
 
-        For rows that can be computed again without this table; ``rewrite`` takes the others.
+        Repeating it changes nothing. It is for rows that can be computed again without this
+        table; ``rewrite`` takes the others.
         """
         self.finish_pending()
-        self._writer(self._clustered(rows.select(*self.schema.names)), "dynamic").save(self.path)
+        arranged = self._clustered(rows.select(*self.schema.names))
+        self._overwrite(self._writer(arranged, "dynamic"), superseded)
 
     def append(self, rows: DataFrame, load: str) -> list[str]:
         """Add ``rows`` unless a load of that name is already in. Returns the load's partitions."""
@@ -209,7 +211,7 @@ class StoredTable:
         # Only SQL can name a partition that gets no rows. It reaches the table through a passing
         # external entry that knows just these partitions, so the others are never listed.
         entry = f"spark_catalog.default.footfall_{uuid.uuid4().hex}"
-        partition = f"PARTITION (`{self.partition_by}` = ?) "
+        partition = f" PARTITION (`{self.partition_by}` = ?)"
         values = [value or _EMPTY_VALUE for value in partitions]
         self.spark.sql(
             f"""CREATE EXTERNAL TABLE {entry} (nothing INT) USING parquet
@@ -218,9 +220,9 @@ class StoredTable:
             [self._storage.qualified(self.path)],
         )
         try:
-            self.spark.sql(f"ALTER TABLE {entry} ADD {partition * len(values)}", values)
+            self.spark.sql(f"ALTER TABLE {entry} ADD{partition * len(values)}", values)
             for value in values:
-                self.spark.sql(f"INSERT OVERWRITE {entry} {partition} SELECT 0 WHERE false", [value])
+                self.spark.sql(f"INSERT OVERWRITE {entry}{partition} SELECT 0 WHERE false", [value])
         finally:
             self.spark.sql(f"DROP TABLE {entry}")
 
@@ -282,9 +284,11 @@ class StoredTable:
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Few files per partition: small ones share a task, and a large one is split among many."""
         if self._small_partitions:
-            # Going by size would leave the creation of all their files to a single task.
-            return rows.repartition(shuffle_width(rows), self.partition_by)
-        return rows.hint("rebalance", self.partition_by)
+            # Going by size would leave the creation of all their files to a single task. The hash
+            # keeps Spark from taking an earlier shuffle on the same column in place of this one.
+            return rows.repartition(shuffle_width(rows), F.xxhash64(self.partition_by))
+        can_split = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        return rows.hint("rebalance", self.partition_by) if can_split else rows
 
     def _packed(self, pending: DataFrame, rows_per_file: int) -> DataFrame:
         """Deal each partition's rows into full files, by their place in the pending files."""
@@ -306,3 +310,11 @@ class StoredTable:
 def log_table(spark: SparkSession, path: str, file_format: str = "parquet") -> StoredTable:
     """The six-column log table at ``path``, partitioned by date."""
     return StoredTable(spark, path, LOG_TABLE, "date", file_format)
+
+
+def existing_log_table(spark: SparkSession, path: str, file_format: str = "parquet") -> StoredTable:
+    """Like ``log_table``, but a mistyped path is an error instead of an empty table."""
+    table = log_table(spark, path, file_format)
+    if not table.exists():
+        raise FileNotFoundError(f"there is no log table at {path}")
+    return table

@@ -12,8 +12,8 @@ from urllib.parse import quote, urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.schemas import STRING, columns
-from footfall.sources.objects import fetch_objects, gzip_lines
+from footfall.schemas import LOG_OBJECTS, STRING, columns
+from footfall.sources.objects import fetch_gzip_files, gzip_lines
 from footfall.sources.tables import no_rows
 from footfall.storage import Storage
 
@@ -34,7 +34,8 @@ def read_log_folder(
     """
     _refuse_empty_gzip(spark, folder, {"pathGlobFilter": "*.gz"})
     lines = spark.read.options(**_STRICT).text(folder)
-    large = F.expr(f"_metadata.file_name LIKE '%.gz' AND _metadata.file_size > {large_gzip_bytes:d}")
+    packed = F.col("_metadata.file_name").endswith(".gz")
+    large = packed & (F.col("_metadata.file_size") > large_gzip_bytes)
     dealt = lines.where(large).select("value").hint("rebalance", "value")
     return lines.where(~large).select("value").union(dealt).select(_valid_text())
 
@@ -63,7 +64,18 @@ def read_gzip_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     if not hidden:
         return lines
     files = spark.createDataFrame(hidden, columns(object_key=STRING, uri=STRING))
-    return lines.union(gzip_lines(fetch_objects(files)))
+    return lines.union(gzip_lines(fetch_gzip_files(files)))
+
+
+def read_objects(spark: SparkSession, root: str, prefix: str) -> DataFrame:
+    """The files in the folder ``prefix`` of ``root`` as ``object_key``, ``modified_at``, ``body``.
+
+    Hidden files and files without bytes, which are mostly uploads under way, are left for later.
+    """
+    root = Storage(spark, root).qualified(root).rstrip("/")
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load(f"{root}/{prefix}").select(_path_below(root), "modificationTime", "content")
+    return files.toDF(*LOG_OBJECTS.names)
 
 
 def _valid_text() -> Column:

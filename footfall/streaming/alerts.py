@@ -12,8 +12,9 @@ from footfall.operators.decode import requests_of
 from footfall.operators.grouping import summarize
 from footfall.schemas import BIGINT, DATE, DOUBLE, TIMESTAMP, columns
 from footfall.scratch import materialize, scratch_path
+from footfall.sources.streams import access_line_stream
 from footfall.sources.tables import StoredTable, partition_values
-from footfall.streaming.runner import access_line_stream, drain, per_batch
+from footfall.streaming.runner import drain, per_batch
 
 ALERTS = columns(
     window_start=TIMESTAMP,
@@ -27,7 +28,7 @@ ALERTS = columns(
 
 def alert_table(spark: SparkSession, path: str) -> StoredTable:
     """The standing alerts, partitioned by the UTC day on which their window starts."""
-    return StoredTable(spark, path, ALERTS, "day")
+    return StoredTable(spark, path, ALERTS, "day", small_partitions=True)
 
 
 def feed_error_alerts(
@@ -63,7 +64,7 @@ def feed_error_alerts(
 
 
 def stream_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sliding hours in which at least three requests, and a tenth of all, met a server error."""
+    """The sliding hours in which three requests or more, and a tenth of all, met a 5xx error."""
     table = alert_table(spark, scratch_path(spark, "alerts"))
     job = feed_error_alerts(access_line_stream(spark, data_dir), table)
     drain(job, scratch_path(spark, "checkpoint"))

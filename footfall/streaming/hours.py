@@ -11,8 +11,9 @@ from footfall.operators.decode import requests_of
 from footfall.operators.grouping import summarize
 from footfall.schemas import ACCESS_LINES, BIGINT, DATE, STRING, TIMESTAMP, columns
 from footfall.scratch import materialize, scratch_path
+from footfall.sources.streams import access_line_stream
 from footfall.sources.tables import StoredTable
-from footfall.streaming.runner import access_line_stream, drain, per_batch
+from footfall.streaming.runner import drain, per_batch
 
 HOURS = columns(
     hour_start=TIMESTAMP, device=STRING, on_time=BIGINT, addresses=BIGINT, late=BIGINT, day=DATE
@@ -32,7 +33,7 @@ class ClosedHours:
 
     def __init__(self, spark: SparkSession, path: str, grace: int = 2 * HOUR):
         self.grace = grace
-        self.counts = StoredTable(spark, f"{path}/counts", HOURS, "day")
+        self.counts = StoredTable(spark, f"{path}/counts", HOURS, "day", small_partitions=True)
         self.late_lines = StoredTable(spark, f"{path}/late_lines", LATE_LINES, "day")
         self._addresses = StoredTable(spark, f"{path}/address_hours", ADDRESS_HOURS, "day")
 
@@ -56,7 +57,10 @@ class ClosedHours:
         self.late_lines.append(requests.where("is_late"), load)
         hour = ["day", "hour_start", "device"]
         by_address = summarize(
-            requests, [*hour, "ip_address"], on_time="count_if(NOT is_late)", late="count_if(is_late)"
+            requests,
+            [*hour, "ip_address"],
+            on_time="count_if(NOT is_late)",
+            late="count_if(is_late)",
         )
         days = self._addresses.append(by_address, load)
         counts = summarize(

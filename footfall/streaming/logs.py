@@ -11,8 +11,9 @@ from footfall.plans.loading import refresh_metrics
 from footfall.plans.metrics import ENTITIES, MetricTables
 from footfall.schemas import BIGINT, BINARY, LOG_TABLE, STRING, columns
 from footfall.scratch import materialize, scratch_path
+from footfall.sources.streams import access_line_stream
 from footfall.sources.tables import StoredTable, log_table, partition_values
-from footfall.streaming.runner import access_line_stream, drain, per_batch
+from footfall.streaming.runner import drain, per_batch
 
 UNIQUE_REQUESTS = columns(line_id=BIGINT, **dict.fromkeys(LOG_TABLE.names, STRING), digest=BINARY)
 

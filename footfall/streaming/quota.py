@@ -10,8 +10,9 @@ from footfall.operators.decode import requests_of
 from footfall.operators.grouping import summarize
 from footfall.schemas import BIGINT, DATE, STRING, TIMESTAMP, columns
 from footfall.scratch import scratch_path
+from footfall.sources.streams import access_line_stream
 from footfall.sources.tables import StoredTable
-from footfall.streaming.runner import access_line_stream, drain, per_batch
+from footfall.streaming.runner import drain, per_batch
 
 REACHED = columns(ip_address=STRING, day=DATE, reached_at=TIMESTAMP, requests=BIGINT)
 USAGE = columns(ip_address=STRING, day=DATE, instant=TIMESTAMP, requests=BIGINT)
@@ -28,7 +29,7 @@ class DailyQuota:
         self._usage = StoredTable(spark, f"{path}/usage", USAGE, "day")
 
     def feed(self, lines: DataFrame) -> DataStreamWriter:
-        """Keep the table current. It goes by request time, so a late line can move a moment back."""
+        """Keep the table current. It goes by request time: a late line can move a moment back."""
         return per_batch(requests_of(lines, *_ACCOUNT, "instant"), self._store)
 
     def _store(self, batch: DataFrame, load: str) -> None:

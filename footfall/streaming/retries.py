@@ -13,8 +13,9 @@ from footfall.operators.grouping import summarize
 from footfall.operators.lookup import lookup
 from footfall.schemas import BIGINT, BOOLEAN, DATE, STRING, TIMESTAMP, columns
 from footfall.scratch import scratch_path
+from footfall.sources.streams import access_line_stream
 from footfall.sources.tables import StoredTable
-from footfall.streaming.runner import access_line_stream, drain, per_batch
+from footfall.streaming.runner import drain, per_batch
 
 FAILURES = columns(
     line_id=BIGINT,
@@ -46,8 +47,10 @@ def match_retries(outcomes: DataFrame, patience: int) -> DataFrame:
     slotted = outcomes.withColumn("slot", period_number("instant", patience))
     key = [*_CALL, "slot"]
     failures = slotted.where("failed")
-    successes = slotted.where("NOT failed").withColumn("slot", F.expr("explode(array(slot - 1, slot))"))
-    wanted = lookup(successes.select(*key, "instant"), failures.select(*key).distinct(), key, "semi")
+    successes = slotted.where("NOT failed").selectExpr(
+        *_CALL, "explode(array(slot - 1, slot)) AS slot", "instant"
+    )
+    wanted = lookup(successes, failures.select(*key).distinct(), key, "semi")
     lists = summarize(wanted, key, successes="collect_set(instant)")
     in_time = F.filter("successes", lambda at: seconds_between("instant", at).between(1, patience))
     matched = lookup(failures, lists, key, "left").withColumn("recovered_at", F.array_min(in_time))
@@ -55,7 +58,7 @@ def match_retries(outcomes: DataFrame, patience: int) -> DataFrame:
 
 
 class ErrorRetries:
-    """The table ``failures`` under ``path``: every server error, and when the client got past it."""
+    """The table ``failures`` under ``path``: every server error, and when it was overcome."""
 
     def __init__(self, spark: SparkSession, path: str, patience: int = 5 * MINUTE):
         self.patience = patience
@@ -67,7 +70,8 @@ class ErrorRetries:
         requests = requests_of(lines, "line_id", *_CALL, "instant", "status")
         outcomes = requests.where(in_status_class(2, 3, 5)).withColumn("failed", in_status_class(5))
         # A success is filed under every day whose failures it can serve, so days stand alone.
-        earliest = F.when(F.col("failed"), F.col("instant")).otherwise(shifted("instant", -self.patience))
+        serves_from = shifted("instant", -self.patience)
+        earliest = F.when(F.col("failed"), F.col("instant")).otherwise(serves_from)
         days = F.sequence(utc_day(earliest), utc_day("instant"))
         return per_batch(outcomes.withColumn("day", F.explode(days)), self._store)
 

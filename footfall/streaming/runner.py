@@ -1,37 +1,13 @@
-"""Sources of arriving lines, and the ways to run a job on them."""
+"""The ways to run a job on a stream."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.plans.steps import step
-from footfall.schemas import ACCESS_LINES
-from footfall.sources import datasets
-
-# Bounds a batch, and so the work that a restart repeats.
-BATCH_BYTES = 256 << 30
-
-
-def delivered_lines(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The collector's Parquet files at ``path``, a folder or a single file, as they arrive."""
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(ACCESS_LINES).option("maxBytesPerTrigger", batch_bytes)
-    # As a pattern, since a plain path would have to be a folder.
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
-
-
-def text_lines(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The lines of plain and gzip log files as they are put in ``folder``."""
-    lines = spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(folder)
-    return lines.selectExpr("make_valid_utf8(value) AS value")
-
-
-def access_line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A data folder's delivered lines as a stream."""
-    return delivered_lines(spark, datasets.table_path(data_dir, "access_lines"))
 
 
 def per_batch(rows: DataFrame, store: Callable[[DataFrame, str], object]) -> DataStreamWriter:
@@ -54,6 +30,8 @@ def drain(job: DataStreamWriter, checkpoint: str) -> None:
     job.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
 
 
-def keep_running(job: DataStreamWriter, checkpoint: str, every: str = "5 minutes") -> StreamingQuery:
+def keep_running(
+    job: DataStreamWriter, checkpoint: str, every: str = "5 minutes"
+) -> StreamingQuery:
     """Start the job in the background, looking for new lines at the given interval."""
     return job.trigger(processingTime=every).start(checkpointLocation=checkpoint)

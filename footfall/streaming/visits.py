@@ -12,8 +12,9 @@ from footfall.operators.decode import requests_of
 from footfall.operators.visits import CLIENT, MAX_PAUSE, merge_visits, visit_slots
 from footfall.schemas import BIGINT, DATE, STRING, TIMESTAMP, columns
 from footfall.scratch import materialize, scratch_path
+from footfall.sources.streams import access_line_stream
 from footfall.sources.tables import StoredTable, partition_values
-from footfall.streaming.runner import access_line_stream, drain, per_batch
+from footfall.streaming.runner import drain, per_batch
 
 VISITS = columns(
     ip_address=STRING,
@@ -31,7 +32,9 @@ def visit_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, VISITS, "last_day")
 
 
-def feed_visits(lines: DataFrame, table: StoredTable, max_pause: int = MAX_PAUSE) -> DataStreamWriter:
+def feed_visits(
+    lines: DataFrame, table: StoredTable, max_pause: int = MAX_PAUSE
+) -> DataStreamWriter:
     """Merge each batch's requests with the stored visits that they may touch."""
 
     def store(batch: DataFrame, load: str) -> None:
@@ -56,8 +59,9 @@ def stream_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _days_in_reach(table: StoredTable, fresh: DataFrame, max_pause: int) -> list[str]:
-    """The days within a pause of new activity, and the last days of visits that run through them."""
-    reach = F.sequence(utc_day(shifted("started_at", -max_pause)), utc_day(shifted("ended_at", max_pause)))
+    """The days within a pause of new activity, and the last days of visits that span them."""
+    earliest, latest = shifted("started_at", -max_pause), shifted("ended_at", max_pause)
+    reach = F.sequence(utc_day(earliest), utc_day(latest))
     near = partition_values(fresh.select(F.explode(reach).alias("day")), F.col("day"))
     later = [day for day in table.partitions() if near and day > near[0] and day not in near]
     if not later:
