@@ -9,6 +9,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from footfall.definitions import over_common_views
+
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
@@ -18,6 +20,12 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
+def sql_rows(statement: str, data_dir: str | Path) -> list[tuple]:
+    """The rows of a DuckDB statement that may use the common views, such as ``requests``."""
+    table = run_sql(over_common_views(statement), data_dir)
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
 def assert_equals_sql(result: DataFrame, statement: str, data_dir: str | Path) -> None:
     """Fail unless the result has the statement's columns and rows; doubles may differ by 1e-12."""
     assert_same_table(result.toArrow(), run_sql(statement, data_dir))
