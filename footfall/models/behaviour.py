@@ -23,29 +23,33 @@ _FIELDS = ("instant", "user_name", "http_verb", "page", "status", "bytes", "refe
 def behaviour(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group: ``requests`` and a struct ``traits`` of logarithmic amounts and of shares.
 
-    One aggregation with state of a fixed size per group, distinct counts being estimates.
+    Most are taken per request, so that a busy but ordinary client, such as a gateway, stands out
+    in few. It is one aggregation with state of a fixed size, distinct counts being estimates.
     """
     requests = F.count("*")
 
     def distinct(value: Column | str) -> Column:
         return F.approx_count_distinct(value, 0.15)
 
+    def per_request(amount: Column) -> Column:
+        return amount / (requests + PRIOR_REQUESTS)
+
     def share(condition: Column) -> Column:
-        return F.count_if(condition) / (requests + PRIOR_REQUESTS)
+        return per_request(F.count_if(condition))
 
     page = F.col("page")
     traits = {
         "volume": F.log(requests),
         "pace": F.log(requests / distinct(period_number("instant", MINUTE))),
         "hours": F.log(distinct(period_number("instant", HOUR))),
-        "pages": F.log(distinct("page")),
-        "accounts": F.log1p(distinct(F.expr("nullif(user_name, '-')"))),
-        "download": F.expr("log1p(coalesce(sum(double(bytes)), 0))"),
+        "variety": per_request(distinct("page")),
+        "accounts": per_request(distinct(F.expr("nullif(user_name, '-')"))),
+        "response_size": F.expr("log1p(coalesce(avg(bytes), 0))"),
         "misses": share(is_miss()),
         "failed_logins": share(F.expr("status = '401'")),
         "throttled": share(F.expr("status = '429'")),
         "other_verbs": share(F.expr("http_verb != 'GET'")),
-        "assets": share(page.startswith(ASSET_FOLDER)),
+        "no_assets": share(~page.startswith(ASSET_FOLDER)),
         "api_calls": share(page.startswith(API_FOLDER)),
         "robots_file": share(page == "/robots.txt"),
         "no_referrer": share(is_direct(F.col("referrer"))),

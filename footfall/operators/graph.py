@@ -6,10 +6,12 @@ folder, so a lost executor costs at most the steps since the last snapshot.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.grouping import count_by, summarize
+from footfall.operators.grouping import summarize
 from footfall.operators.lookup import Salting, lookup
 from footfall.scratch import Snapshot
 
@@ -39,48 +41,44 @@ class Edges:
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
     """PageRank (``node``, ``score``) over distinct links (``source``, ``target``, ``weight``).
 
-    Random jumps pass through one extra node that links to all others, which makes a step a single
-    join and sum. The walk ends when a further step moves no score by more than a small part of
-    what the jump node hands each node. That bounds every score's relative error, however small
-    the score, by ``tolerance``. ``links`` is read several times.
+    What random jumps bring each node is held fixed between two snapshots, which makes a step a
+    single join and sum. Every score, however small, ends within a relative ``tolerance`` of its
+    exact value. ``links`` is read several times.
     """
     if not 0 < damping < 1:
         raise ValueError(f"damping lies between 0 and 1, not at {damping}")
     ends = links.selectExpr("stack(2, source, weight, target, NULL) AS (source, weight)")
-    nodes = Snapshot(summarize(ends, ["source"], outflow="sum(weight)"))
-    count = nodes.rows.count()
+    kept = nodes = Snapshot(summarize(ends, ["source"], outflow="sum(weight)"))
+    walk = nodes.rows.selectExpr("source AS node", "1D AS score")
+    count = walk.count()
     if not count:
-        return nodes.rows.selectExpr("source AS node", "0D AS score")
+        return walk
 
-    # Nodes are wrapped in a struct, in which the jump node can be the one without a name.
-    source, target = "named_struct('name', source)", "named_struct('name', target)"
-    jump = "named_struct('name', string(NULL))"
     clicks = lookup(links, nodes, ["source"]).selectExpr(
-        f"{source} AS source", f"{target} AS node", f"{damping}D * weight / outflow AS chance"
+        "source", "target AS node", f"{damping}D * weight / outflow AS chance", "false AS stays"
     )
-    leaving = f"if(outflow IS NULL, 1, 1 - {damping}D)"
-    jumps = f"stack(2, {source}, {jump}, {leaving}, {jump}, {source}, 1D / {count})"
-    moves = Edges(clicks.union(nodes.rows.selectExpr(jumps)))
-
-    # ``next`` runs one step ahead of ``score``, so each snapshot shows how much still moves.
-    start = f"stack(2, {source}, 0D, 1D / {count}, {jump}, 1D / {count}, 0D) AS (node, score, next)"
-    walk = summarize(nodes.rows.selectExpr(start), ["node"], score="sum(score)", next="sum(next)")
-    kept = nodes
+    # A node's edge to itself carries nothing. It keeps the node in the walk, with its last score.
+    moves = Edges(clicks.union(nodes.rows.selectExpr("source", "source", "0D", "true")))
+    # Longer runs of clicks add next to nothing to any score, so errors pile up over no more steps.
+    memory = 1 + math.log((1 - damping) ** 2 / count, damping)
+
+    jumps = 1.0
     while True:
+        step = {"before": "sum(if(stays, score, 0))", "score": f"sum(score * chance) + {jumps}D"}
         for _ in range(STEPS_PER_SNAPSHOT):
-            walk = summarize(
-                moves.follow(walk), ["node"], score="sum(score * chance)", next="sum(next * chance)"
-            )
+            walk = summarize(moves.follow(walk), ["node"], **step)
         outdated, kept = kept, Snapshot(walk)
         outdated.discard()
         walk = kept.rows
-        movement, jumping = walk.selectExpr(
-            "max(abs(next - score)) FILTER (WHERE node.name IS NOT NULL)",
-            "sum(score) FILTER (WHERE node.name IS NULL)",
+        total, lost, movement = walk.selectExpr(
+            "sum(score)",
+            "sum(before - score)",
+            f"max(abs(score - before) / ({jumps}D + before / {memory}D))",
         ).first()
-        if movement <= tolerance / (2 + tolerance) * jumping / count:
-            scores = walk.selectExpr("node.name AS node", f"score / {1 - jumping}D AS score")
-            return scores.where("node IS NOT NULL")
+        # The error is about twice the movement at most, and dividing by the total may double it.
+        if movement <= tolerance / 5:
+            return walk.selectExpr("node", f"score / {total}D AS score")
+        jumps += lost / count
 
 
 def shortest_paths(links: DataFrame, start: str) -> DataFrame:

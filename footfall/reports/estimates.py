@@ -99,7 +99,8 @@ def estimate_week_overlaps(logs: DataFrame) -> DataFrame:
     pairs = calendar.selectExpr("posexplode(weeks) AS (at, week_a)", "weeks").selectExpr(
         "week_a", "explode(slice(weeks, at + 2, size(weeks))) AS week_b"
     )
-    spread = pairs.repartition(shuffle_width(pairs), "week_a", "week_b")
+    cores = logs.sparkSession.sparkContext.defaultParallelism
+    spread = pairs.repartition(cores, "week_a", "week_b")
     sketched = spread.join(weeks.toDF("week_a", "a"), "week_a")
     sketched = sketched.join(weeks.toDF("week_b", "b"), "week_b")
     estimates = sketched.selectExpr(

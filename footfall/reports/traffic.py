@@ -52,15 +52,20 @@ def error_rates(logs: DataFrame) -> DataFrame:
 def cube(logs: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) -> DataFrame:
     """Requests and distinct addresses for every subset of the dimensions.
 
-    ``rolled_up`` has a bit for each dimension left out, the first dimension's highest. Rows are
-    counted per address before the cube multiplies them.
+    ``rolled_up`` has a bit for each dimension left out, the first dimension's highest. An address
+    has one count per combination of values, whatever it sent. These meet in one task and are rolled
+    up there, whereas Spark's own cube would shuffle every address once for each subset.
     """
-    cells = count_by(logs, *dimensions, "ip_address").cube(*dimensions).agg(
-        F.expr("int(grouping_id()) AS rolled_up"),
-        F.expr("sum(value) AS requests"),
-        F.expr("count(DISTINCT ip_address) AS addresses"),
-    )
-    return cells.select("rolled_up", *dimensions, "requests", "addresses")
+    counts = count_by(logs, *dimensions, "ip_address").repartition("ip_address")
+    subsets = F.explode(F.lit(list(range(2 ** len(dimensions)))))
+    kept = {
+        name: F.expr(f"if(getbit(rolled_up, {bit}) = 0, `{name}`, NULL)")
+        for bit, name in enumerate(reversed(dimensions))
+    }
+    cell = ["rolled_up", *dimensions]
+    rolled = counts.withColumn("rolled_up", subsets).withColumns(kept)
+    per_address = summarize(rolled, [*cell, "ip_address"], value="sum(value)")
+    return summarize(per_address, cell, requests="sum(value)", addresses="count(ip_address)")
 
 
 def device_mix(logs: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.operators.grouping import summarize
-from footfall.operators.lookup import lookup, shuffle_width
+from footfall.operators.lookup import lookup
 from footfall.schemas import LOG_TABLE, STRING, columns
 from footfall.scratch import materialize
 from footfall.sources.journal import Change, Journal
@@ -286,7 +286,8 @@ class StoredTable:
         if self._small_partitions:
             # Going by size would leave the creation of all their files to a single task. The hash
             # keeps Spark from taking an earlier shuffle on the same column in place of this one.
-            return rows.repartition(shuffle_width(rows), F.xxhash64(self.partition_by))
+            cores = self.spark.sparkContext.defaultParallelism
+            return rows.repartition(cores, F.xxhash64(self.partition_by))
         can_split = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
         return rows.hint("rebalance", self.partition_by) if can_split else rows
 

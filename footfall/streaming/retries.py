@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,7 +12,7 @@ from footfall.operators.decode import requests_of
 from footfall.operators.grouping import summarize
 from footfall.operators.lookup import lookup
 from footfall.schemas import BIGINT, BOOLEAN, DATE, STRING, TIMESTAMP, columns
-from footfall.scratch import scratch_path
+from footfall.scratch import Snapshot, scratch_path
 from footfall.sources.streams import access_line_stream
 from footfall.sources.tables import StoredTable
 from footfall.streaming.runner import drain, per_batch
@@ -41,20 +41,27 @@ _CALL = ("ip_address", "user_agent", "path")
 def match_retries(outcomes: DataFrame, patience: int) -> DataFrame:
     """Each failure with ``recovered_at``: its first success 1 to ``patience`` seconds later.
 
-    Time is cut into slots of that length. A failure meets one list, of the distinct seconds with
-    a success in its own and the next slot, so the join multiplies no rows.
+    Time is cut into slots of that length. The distinct seconds in which a call failed are put in
+    order with those in which it succeeded, in the same slot or the next. So no failure is paired
+    with many successes, and a window never holds more rows than three slots have seconds.
     """
     slotted = outcomes.withColumn("slot", period_number("instant", patience))
     key = [*_CALL, "slot"]
-    failures = slotted.where("failed")
+    failing = Snapshot(slotted.where("failed").select(*key, "instant", "failed").distinct())
     successes = slotted.where("NOT failed").selectExpr(
-        *_CALL, "explode(array(slot - 1, slot)) AS slot", "instant"
+        *_CALL, "explode(array(slot - 1, slot)) AS slot", "instant", "failed"
     )
-    wanted = lookup(successes, failures.select(*key).distinct(), key, "semi")
-    lists = summarize(wanted, key, successes="collect_set(instant)")
-    in_time = F.filter("successes", lambda at: seconds_between("instant", at).between(1, patience))
-    matched = lookup(failures, lists, key, "left").withColumn("recovered_at", F.array_min(in_time))
-    return matched.withColumnRenamed("instant", "failed_at").drop("slot", "successes", "failed")
+    seconds = failing.rows.union(lookup(successes, failing, key, "semi").distinct())
+
+    # Backwards in time, with a failure ahead of a success of its own second, which is no retry.
+    from_the_end = Window.partitionBy(*key).orderBy(F.desc("instant"), F.desc("failed"))
+    next_success = F.expr("min(if(failed, NULL, instant))").over(from_the_end)
+    recoveries = seconds.withColumn("recovered_at", next_success).where(
+        F.col("failed") & (seconds_between("instant", "recovered_at") <= patience)
+    )
+    moment = [*_CALL, "instant"]
+    matched = lookup(outcomes.where("failed"), recoveries.drop("slot", "failed"), moment, "left")
+    return matched.withColumnRenamed("instant", "failed_at").drop("failed")
 
 
 class ErrorRetries:

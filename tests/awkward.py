@@ -18,17 +18,17 @@ GATEWAY = "10.0.0.1"
 SITE = "https://www.site.example"
 
 # The last two sort one way in UTF-8 and the other way in UTF-16.
-ODD_ADDRESSES = ["10.0.0.01", "256.1.1.1", "::1", "Host", "host", 'a"b]', "ｚ", "\U0001f600"]
+ODD_ADDRESSES = ["10.0.0.01", "256.1.1.1", "::1", "Host", "host", 'a"b]', "\uff5a", "\U0001f600"]
 ADDRESSES = [f"10.{n % 3}.{n % 2}.{n}" for n in range(2, 14)] + ["0.0.0.0", "255.255.255.255"]
 CLIENTS = [GATEWAY] * 11 + ADDRESSES + ODD_ADDRESSES
 AGENTS = ["WebView", "webview", "Tablet Mobile web", "TABLET", "curl", "", "-", "möbile web"]
 PAGES = ["/", "/cart", "/checkout", "/checkout/done", "/a", "/A", "/a/12/7", "/é"]
 PATHS = PAGES * 3 + [
-    *("/static/x.css", "/api/1", "/a//b/?x", "/../1/", "//", "?", "*", "7", "/a/١", "/?a?b=1"),
+    *("/static/x.css", "/api/1", "/a//b/?x", "/../1/", "//", "?", "*", "7", "/a/\u0661", "/?a?b=1"),
     *("/s?q=a+b&q=%C3%A9&=x&&flag", "/s?q=%zz+1&q=%FF+&q=%EF%BF%BD", "/s?q=%2541&Q=a=b&q=%-1"),
 ]
-STATUSES = ["200"] * 6 + ["302", "304", "403", "404", "410", "500", "503", "000", "٤" * 3]
-SIZES = ["0", "7", "007", "1200", "-", "x", "5000000000", "9" * 15, "1" * 16, "١"]
+STATUSES = ["200"] * 6 + ["302", "304", "403", "404", "410", "500", "503", "000", "\u0664" * 3]
+SIZES = ["0", "7", "007", "1200", "-", "x", "5000000000", "9" * 15, "1" * 16, "\u0661"]
 REFERRERS = ["-", "", "HTTP://Out.example:80/x", "http://É.example?", "https://", SITE, "x y"]
 ZONES = [timezone(timedelta(seconds=s)) for s in (0, 0, -18000, 20700, 86399, -86340)]
 PAUSES = [0, 0, 1, 1, 30, 59, 60, 299, 300, 301, 600, 601, 1799, 1800, 1801]
@@ -76,7 +76,7 @@ def _requests(random: Random) -> Iterator[dict]:
                 address=address,
                 agent=agent,
                 user=pick(["-", user]),
-                request=pick([f"GET {path} HTTP/1.1"] * 8 + [f" get {path}", "GET", ""]),
+                request=pick([f"GET {path} HTTP/1.1"] * 8 + [f" get\u00a0{path}", "GET", ""]),
                 status=pick(STATUSES),
                 size=pick(SIZES),
                 referrer=pick([pick(REFERRERS), SITE + pick(PATHS)]),
@@ -103,7 +103,7 @@ def _deliveries(random: Random, requests: list[dict]) -> Iterator[tuple]:
     numbers = random.sample(range(-9, 10**6), len(requests))
     for number, request in zip(numbers, requests):
         written = line(**{**request, "time": request["time"].astimezone(pick(ZONES))})
-        text = pick([written] * 30 + [f'{written} "x"', written.replace(" - ", "\t- ", 1)])
+        text = pick([written] * 30 + [f'{written} "x"', written.replace(" - ", "\t-\u2003", 1)])
         text = pick(BAD_LINES) if random.random() < 0.02 and "guest" not in text else text
         sent = request["time"] if request["time"].year == 2024 else FIRST_LINE
         server = pick(["web-1", "web-1", "WEB-1", "web-2", "", None])

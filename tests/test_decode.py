@@ -31,7 +31,7 @@ BAD_TIMES = [
     *("10/Oct/2000:24:00:00 +0000", "10/Oct/2000:00:60:00 +0000", "10/Oct/2000:00:00:60 +0000"),
     *("10/Oct/2000:00:00:00 +2400", "10/Oct/2000:00:00:00 +0060", "10/Oct/2000:00:00:00 +01"),
     *("10/Oct/2000:00:00:00 z", "10/Oct/2000:00:00:00 +01:0203", "10/Oct/2000:00:00:00 +0000 "),
-    "١٠/Oct/2000:00:00:00 +0000",
+    "\u0661\u0660/Oct/2000:00:00:00 +0000",
 ]
 WITHOUT_LAYOUT = [
     *(None, "", "hello world", f" {line()}", line()[:-1], line().removesuffix(' "-" "WebView"')),
@@ -45,7 +45,7 @@ REQUEST_LINES = {
     "GET": ("GET", "other", "other"),
     "  GET   /a": ("GET", "/a", "other"),
     "GET /a b HTTP/1.1": ("GET", "/a", "b"),
-    "GET\xa0/é　X": ("GET", "/é", "X"),
+    "GET\xa0/é\u3000X": ("GET", "/é", "X"),
     "GET /a\x01b! X": ("GET", "/a\x01b!", "X"),
     "GET  /$1\\x${path}": ("GET", "/$1\\x${path}", "other"),
 }
@@ -95,7 +95,7 @@ def test_the_first_device_keyword_decides(spark):
 
 
 def test_addresses_and_statuses_stay_text(spark):
-    written = [("h.example", "999"), ("::1", "000"), ('a"b]c', "200"), ("é", "٤٠٤")]
+    written = [("h.example", "999"), ("::1", "000"), ('a"b]c', "200"), ("é", "\u0664\u0660\u0664")]
     lines = [line(address=address, status=status) for address, status in written]
     assert read(spark, lines, "ip_address", "status") == written
 
@@ -108,8 +108,8 @@ def test_only_up_to_fifteen_ascii_digits_are_bytes(spark):
 
 def test_separators_and_trailing_text_change_nothing(spark):
     plain = line()
-    lines = [plain, f'{plain} "x" 0.1', plain + plain, f"{plain} z"]
-    lines += [plain.replace(" ", space) for space in ("\t", "  ", "\xa0", "  ")]
+    lines = [plain, f'{plain} "x" 0.1', plain + plain, f"{plain}\u2028z"]
+    lines += [plain.replace(" ", space) for space in ("\t", "  ", "\xa0", "\u2003 ")]
     assert rows_of(log_rows(delivered(spark, lines))) == [log_row()] * len(lines)
 
 
@@ -133,7 +133,7 @@ def test_randomly_damaged_lines_read_as_the_definition_says(spark, tmp_path, que
         text = line(random.choice(list(VALID_TIMES)), agent=random.choice(list(DEVICES)))
         for _ in range(random.randint(1, 3)):
             place = random.randrange(len(text))
-            new = random.choice(["", *' \t\xa0"[]:/+-\\$!0123569Zaé٤'])
+            new = random.choice(["", *' \t\xa0"[]:/+-\\$!0123569Zaé\u0664'])
             text = text[:place] + new + text[place + random.randint(0, 1) :]
         return text
 

@@ -129,6 +129,16 @@ def test_page_rank_is_within_its_tolerance_with_dead_ends_and_traps(spark):
     assert dict(rows_of(found)) == pytest.approx(exact_page_rank(links), rel=0.001)
 
 
+def test_page_rank_settles_at_once_where_most_pages_are_dead_ends(spark, monkeypatch):
+    steps = []
+    follow = graph.Edges.follow
+    monkeypatch.setattr(graph.Edges, "follow", lambda *given: steps.append(1) or follow(*given))
+    links = [("home", f"p{n}", 1) for n in range(500)]
+    found = graph.page_rank(frame(spark, links, f"{LINKS}, weight long"))
+    assert dict(rows_of(found)) == pytest.approx(exact_page_rank(links), rel=0.001)
+    assert len(steps) == graph.STEPS_PER_SNAPSHOT
+
+
 def test_hubs_are_split_without_changing_the_results(spark, as_on_a_cluster):
     links = [("hub", f"p{n}", n + 1) for n in range(20)] + [("p1", "end", 1), ("p2", "end", 1)]
     rows = frame(spark, links, f"{LINKS}, weight long")
