@@ -1,21 +1,18 @@
-"""Cleaning: raw lines become the log table, and the lines that aren't requests are kept apart."""
+"""Cleaning: the requests among the raw lines become the log table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.decode import decode_lines, log_rows, requests_of
+from footfall.operators.decode import log_rows, requests_of
 from footfall.plans.steps import step
-from footfall.schemas import BIGINT, DATE, INT, STRING, TIMESTAMP, columns
+from footfall.schemas import BIGINT, DATE, INT, STRING, columns
 from footfall.scratch import scratch_path
 from footfall.sources import datasets
 from footfall.sources.tables import StoredTable, log_table
 from footfall.sources.text import read_log_folder
 
-QUARANTINE = columns(
-    line_id=BIGINT, server=STRING, received_at=TIMESTAMP, value=STRING, reason=STRING
-)
 TYPED_LOG_TABLE = columns(
     ip_address=STRING, http_verb=STRING, path=STRING, date=DATE, status=INT, bytes=BIGINT
 )
@@ -31,20 +28,6 @@ def clean_logs(
     return table
 
 
-def quarantine_lines(lines: DataFrame, path: str) -> StoredTable:
-    """Replace the table at ``path`` by the delivered lines that cleaning drops, with the reason.
-
-    The reason is 'no_match' for a line without the layout and 'bad_time' for an impossible time.
-    The lines keep all their columns, so that once repaired they can be loaded like any others.
-    """
-    with step(f"quarantining bad lines in {path}"):
-        decoded = decode_lines(lines, *lines.columns, "has_layout", "day")
-        reason = F.expr("if(has_layout, 'bad_time', 'no_match')")
-        table = StoredTable(lines.sparkSession, path, QUARANTINE, "reason")
-        table.replace(decoded.where("day IS NULL").withColumn("reason", reason))
-    return table
-
-
 def write_typed_logs(lines: DataFrame, path: str) -> StoredTable:
     """Replace whatever table lies at ``path`` by one with a real date, status and size."""
     with step(f"writing the typed log table {path}"):
@@ -62,12 +45,6 @@ def working_log_table(spark: SparkSession, data_dir: str) -> StoredTable:
     return table
 
 
-def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered lines that are no requests, with the reason, read from their quarantine."""
-    lines = datasets.access_lines(spark, data_dir)
-    return quarantine_lines(lines, scratch_path(spark, "quarantine")).read().drop("received_at")
-
-
 def replace_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a new reader sees after the log table was replaced by other days and columns."""
     path = working_log_table(spark, data_dir).path

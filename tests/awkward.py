@@ -26,6 +26,7 @@ PAGES = ["/", "/cart", "/checkout", "/checkout/done", "/a", "/A", "/a/12/7", "/
 PATHS = PAGES * 3 + [
     *("/static/x.css", "/api/1", "/a//b/?x", "/../1/", "//", "?", "*", "7", "/a/\u0661", "/?a?b=1"),
     *("/s?q=a+b&q=%C3%A9&=x&&flag", "/s?q=%zz+1&q=%FF+&q=%EF%BF%BD", "/s?q=%2541&Q=a=b&q=%-1"),
+    *("/?utm_campaign=a", "/?xutm_campaign=c&utm_campaign="),
 ]
 STATUSES = ["200"] * 6 + ["302", "304", "403", "404", "410", "500", "503", "000", "\u0664" * 3]
 SIZES = ["0", "7", "007", "1200", "-", "x", "5000000000", "9" * 15, "1" * 16, "\u0661"]
@@ -94,6 +95,10 @@ def _requests(random: Random) -> Iterator[dict]:
     for step in range(17):
         click = dict(request=f"GET /{'d' * (step + 1)} HTTP/2", referrer=f"{SITE}/{'d' * step}")
         yield dict(time=FIRST_LINE, address=GATEWAY, user=f"guest{step}", **click)
+    for number, wait in enumerate([-1, 0, 3 * 86400, 7 * 86400, 7 * 86400 + 1]):
+        buyer = dict(address=GATEWAY, agent=f"buyer {number}")
+        yield dict(time=FIRST_LINE, request=f"GET /?a&utm_campaign={wait}&b", **buyer)
+        yield dict(time=FIRST_LINE + timedelta(seconds=wait), request="GET /checkout/done", **buyer)
     for day in ((99, 3, 1), (1582, 10, 10), (1969, 12, 31), (2024, 2, 12), (9999, 6, 1)):
         yield dict(time=datetime(*day, 23, 59, 59, tzinfo=UTC), address=GATEWAY, status=500)
 
