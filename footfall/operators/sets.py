@@ -13,6 +13,13 @@ from footfall.operators.lookup import lookup, shuffle_width
 from footfall.operators.ordering import running_totals
 from footfall.scratch import Snapshot, materialize
 
+_FINGERPRINT = "struct(bit_xor(xxhash64(1, item)) AS high, bit_xor(xxhash64(2, item)) AS low)"
+
+# A set's bitmap has four words of 64 bits, and each item flips one bit.
+_WORDS = range(4)
+_FLIPS = "bit_xor(if(pmod(hash(item), 4) = {0}, shiftleft(1L, hash(0, item)), 0)) AS w{0}"
+_BITMAP = f"struct({', '.join(map(_FLIPS.format, _WORDS))})"
+
 
 def frequent_sets(members: DataFrame, min_support: float, min_owners: int) -> DataFrame:
     """The pairs and triples of items held by a share ``min_support`` of owners and ``min_owners``.
@@ -62,53 +69,66 @@ def similar_sets(members: DataFrame, min_similarity: float, min_size: int) -> Da
     if not 0 < min_similarity <= 1:
         raise ValueError(f"a similarity lies above 0 and up to 1, not at {min_similarity}")
     members = materialize(members)
-    fingerprint = "struct(bit_xor(xxhash64(1, item)) AS high, bit_xor(xxhash64(2, item)) AS low)"
-    sets = summarize(members, ["owner"], size="count(*)", set=fingerprint)
+    sets = summarize(members, ["owner"], size="count(*)", set=_FINGERPRINT, bitmap=_BITMAP)
     owners = Snapshot(sets.where(f"size >= {min_size:d}"))
-    kinds = Snapshot(summarize(owners.rows, ["set", "size"], owner="min(owner)", owners="count(*)"))
+    kinds = Snapshot(
+        summarize(owners.rows, ["set", "size", "bitmap"], owner="min(owner)", owners="count(*)")
+    )
 
-    items = lookup(members, kinds, ["owner"]).select("set", "item")
-    unequal = materialize(_similar_kinds(items, Fraction(str(min_similarity))))
+    threshold = Fraction(str(min_similarity))
+    items = _rare_first(lookup(members, kinds, ["owner"]).select("set", "size", "bitmap", "item"))
+    unequal = materialize(_verified(_candidates(items, threshold), items, threshold))
     equal = kinds.rows.where("owners > 1").selectExpr("set", "set", "size", "1D")
-    with_a = lookup(unequal.union(equal), owners, ["set"]).selectExpr(
-        "owner AS a", "set = other AS equal", "other AS set", "shared", "similarity"
-    )
-    # One set may have a large share of the owners, whose pairs are then listed by many tasks.
-    spread = with_a.repartition(shuffle_width(with_a), "a", "set")
-    pairs = lookup(spread, owners, ["set"]).where("NOT equal OR a < owner")
-    return pairs.selectExpr(
-        "least(a, owner) AS a", "greatest(a, owner) AS b", "shared", "similarity"
-    )
+    return _pairs_of_owners(unequal.union(equal), owners)
 
 
-def _similar_kinds(items: DataFrame, threshold: Fraction) -> DataFrame:
-    """Similar pairs (``set``, ``other``, ``shared``, ``similarity``) of different sets.
+def _rare_first(items: DataFrame) -> DataFrame:
+    """The items that several sets hold. ``left`` counts the item and its set's commoner ones."""
+    weighed = lookup(items, summarize(items, ["item"], holders="count(*)"), ["item"])
+    shareable = weighed.where("holders > 1").withColumn("n", F.lit(1))
+    counted = running_totals(shareable, ["n"], ["set"], [F.desc("holders"), "item"])
+    return materialize(counted.selectExpr(*items.columns, "n_so_far AS left"))
 
-    With items ordered from rare to common, two similar sets must share one of their first few
-    (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008). The items that
-    everybody has come last, and so bring no sets together.
+
+def _candidates(items: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs (``set``, ``other``) that may be similar, with the sum of their ``sizes``.
+
+    Two similar sets share one of their rarest few items, so items that everybody has bring no sets
+    together (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008). And
+    they differ in at least as many items as their bitmaps differ in bits, which turns most chance
+    meetings away inside the join (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
     """
-    weighed = lookup(items, summarize(items, ["item"], holders="count(*)"), ["item"])
-    ordered = running_totals(weighed.withColumn("n", F.lit(1)), ["n"], ["set"], ["holders", "item"])
-    shareable = materialize(
-        ordered.where("holders > 1").selectExpr(
-            "set", "item", "n_in_all AS size", "n_in_all - n_so_far + 1 AS left"
-        )
+    # Similar sets have at least the part p / (p + q) of their summed sizes in common.
+    p, q = threshold.as_integer_ratio()
+    smaller = items.where(f"left * {p + q} >= size * {2 * p}").selectExpr("item", "struct(*) AS a")
+    larger = items.where(f"left * {q} >= size * {p}").selectExpr("item", "struct(*) AS b")
+    unlike = " + ".join(f"bit_count(a.bitmap.w{word} ^ b.bitmap.w{word})" for word in _WORDS)
+    met = lookup(smaller.repartition(shuffle_width(items), "a"), larger, ["item"]).where(
+        f"""(a.size, a.set) < (b.size, b.set)
+            AND least(a.left, b.left) * {p + q} >= (a.size + b.size) * {p}
+            AND ({unlike}) * {p + q} <= (a.size + b.size) * {q - p}"""
     )
+    return met.selectExpr("a.set", "b.set AS other", "a.size + b.size AS sizes").distinct()
+
 
+def _verified(candidates: DataFrame, items: DataFrame, threshold: Fraction) -> DataFrame:
+    """The candidates that are similar, with ``shared`` and ``similarity``. No set is gathered."""
     p, q = threshold.as_integer_ratio()
-    smaller = shareable.where(f"left * {p + q} >= size * {2 * p}")
-    larger = shareable.where(f"left * {q} >= size * {p}")
-    larger = larger.toDF("other", "item", "other_size", "other_left")
-    candidates = lookup(smaller, larger, ["item"]).where(
-        f"""(size < other_size OR size = other_size AND set < other)
-            AND least(left, other_left) * {p + q} >= (size + other_size) * {p}"""
-    )
-    wanted = lookup(shareable, candidates.select("set", "other", "other_size").distinct(), ["set"])
-    common = wanted.join(shareable.selectExpr("set AS other", "item"), ["other", "item"], "semi")
-    overlaps = summarize(
-        common, ["set", "other"], shared="count(*)", sizes="max(size + other_size)"
-    )
+    wanted = lookup(items.select("set", "item"), candidates, ["set"])
+    common = wanted.join(items.selectExpr("set AS other", "item"), ["other", "item"], "semi")
+    overlaps = summarize(common, candidates.columns, shared="count(*)")
     return overlaps.where(f"shared * {p + q} >= sizes * {p}").selectExpr(
         "set", "other", "shared", "shared / (sizes - shared) AS similarity"
     )
+
+
+def _pairs_of_owners(similar: DataFrame, owners: Snapshot) -> DataFrame:
+    with_a = lookup(similar, owners, ["set"]).selectExpr(
+        "owner AS a", "set = other AS equal", "other AS set", "shared", "similarity"
+    )
+    # One set may have a large share of the owners, whose pairs are then listed by many tasks.
+    spread = with_a.repartition(shuffle_width(with_a), "a", "set")
+    pairs = lookup(spread, owners, ["set"]).where("NOT equal OR a < owner")
+    return pairs.selectExpr(
+        "least(a, owner) AS a", "greatest(a, owner) AS b", "shared", "similarity"
+    )

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Collection, Mapping
+from fnmatch import fnmatch
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -239,7 +240,7 @@ class StoredTable:
         names = self._storage.names(self.path)
         others = [name for name in names if name == "_delta_log" or not name.startswith(own)]
         for name in others:
-            if "=" not in name and not name.startswith("part-"):
+            if "=" not in name and not fnmatch(name, f"part-*.{self.file_format}*"):
                 raise ValueError(f"refusing to replace {self.path}: {name} is not a table's file")
         return bool(others) or self._holds_other_columns()
 

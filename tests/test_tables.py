@@ -74,11 +74,12 @@ def test_a_failed_change_of_schema_leaves_the_table_as_it_was(spark, table):
     assert rows_of(table.read()) == [FIRST, SECOND]
 
 
-def test_a_folder_that_is_no_table_is_not_replaced(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep me")
+@pytest.mark.parametrize("name", ["notes.txt", "part-00000.txt", "_delta_log"])
+def test_a_folder_that_is_no_table_is_not_replaced(spark, tmp_path, name):
+    (tmp_path / name).write_text("keep me")
     with pytest.raises(ValueError, match="refusing"):
         log_table(spark, str(tmp_path)).replace(log_frame(spark, [FIRST]))
-    assert (tmp_path / "notes.txt").exists()
+    assert (tmp_path / name).exists()
 
 
 def test_a_missing_table_is_told_from_an_empty_one(spark, tmp_path):
