@@ -28,9 +28,8 @@ _PLAIN_LINE = (
 
 # Such as 07/Mar/2024:09:05:31 -0500. Whether the day exists is left to the calendar.
 _TIME = (
-    r"(?: (?=[0-9]/))?"
-    r"(?<clock>[0-9]{1,2}+/[A-Za-z]{3}/(?!0000)[0-9]{4}"
-    r":(?:2[0-3]|[01]?[0-9]):[0-5]?[0-9]:[0-5]?[0-9])\s++"
+    r"(?: (?=[0-9]/))?(?<day>[0-9]{1,2}+/[A-Za-z]{3}/(?!0000)[0-9]{4})"
+    r":(?<hour>2[0-3]|[01]?[0-9]):(?<minute>[0-5]?[0-9]):(?<second>[0-5]?[0-9])\s++"
     r"(?:(?<zoneHours>[+-](?:[01][0-9]|2[0-3]))(?<colon>:?)(?<zoneMinutes>[0-5][0-9])"
     r"(?:\k<colon>(?<zoneSeconds>[0-5][0-9]))?|Z)"
 )
@@ -48,70 +47,79 @@ _NINE_FIELDS = (
 # Matches every line whole; a line without the layout leaves all groups empty. (?U) makes white
 # space and the status digits those of Unicode.
 _ANY_LINE = r"(?Us)\A(?:" + r"\s++".join(_NINE_FIELDS) + r")?.*"
+# The zeros make numbers of the clock and the offset even where their groups are empty.
 _AS_PLAIN_LINE = (
-    "${address} ${identity} ${user} [${clock} ${zoneHours}${zoneMinutes}${zoneSeconds}] "
+    "${address} ${identity} ${user} "
+    "[${day}:0${hour}:0${minute}:0${second} ${zoneHours}${zoneMinutes}${zoneSeconds}0000000] "
     '"${verb} ${path} ${protocol}" ${status} ${size} "${referrer}" "${agent}"'
 )
 _TIME_AND_REQUEST = r'(?U)\A(?:\S++\s++){3}\[([^\]]++)\]\s++"([^"]*+)"'
 
+# The words of a plain line, such as
+#   10.0.0.1 - ann [07/Mar/2024:09:05:31 -0500] "GET /a HTTP/1.1" 200 512 "referrer" "user agent"
+# They keep their brackets and quotes, and the last holds all that follows the size.
+_WORDS = [f"words[{number}]" for number in range(11)]
+_ADDRESS, _IDENTITY, _USER, _STAMP, _ZONE, _VERB, _PATH, _PROTOCOL, _STATUS, _SIZE, _REST = _WORDS
 
-def words_of(line: Column) -> Column:
-    """The eleven words of the line's plain form, from which ``FIELDS`` reads.
 
-    0-2 address, identity and user | 3 ``[07/Mar/2024:09:05:31`` | 4 ``-0500]`` | 5 ``"GET`` |
-    6 path | 7 ``HTTP/1.1"`` | 8 status | 9 size | 10 ``"referrer" "agent"`` and any further text
-    """
+def words_of(line: Column) -> Column:
+    """The words of the line's plain form, from which ``FIELDS`` reads."""
     rewritten = F.regexp_replace(line, _ANY_LINE, _AS_PLAIN_LINE)
-    return F.split(F.when(line.rlike(_PLAIN_LINE), line).otherwise(rewritten), " ", 11)
+    return F.split(F.when(line.rlike(_PLAIN_LINE), line).otherwise(rewritten), " ", len(_WORDS))
 
 
-def _piece(text: str, separator: str, number: int) -> str:
-    return f"substring_index(substring_index({text}, '{separator}', {number}), '{separator}', -1)"
+def _seconds(hours: str, minutes: str, seconds: str) -> str:
+    return f"(int({hours}) * 3600 + int({minutes}) * 60 + int({seconds}))"
 
 
-def _seconds(hours: str, minutes: str, seconds: str) -> str:
-    # The leading zero makes a number of the empty text too.
-    return f"(int('0' || {hours}) * 3600 + int('0' || {minutes}) * 60 + int('0' || {seconds}))"
+def _date(day: str, month_at: int) -> str:
+    numbers = ", ".join(f"'{name}', '-{number:02}-'" for number, name in enumerate(MONTHS, 1))
+    month = f"try_element_at(map({numbers}), lower(substr({_STAMP}, {month_at}, 3)))"
+    return f"concat(substr({_STAMP}, {month_at + 4}, 4), {month}, {day})"
 
 
 def _or_missing(word: str) -> str:
     return f"if({word} = '', '{MISSING_WORD}', {word})"
 
 
-_CALENDAR_DAY = "substring_index(words[3], ':', 1)"
-_MONTH_NUMBERS = ", ".join(f"'{name}', '-{number:02}-'" for number, name in enumerate(MONTHS, 1))
-_CLOCK = _seconds(*(_piece("words[3]", ":", number) for number in (2, 3, 4)))
-_ZONE = _seconds(*(f"substr(substring_index(words[4], ']', 1), {at}, 2)" for at in (2, 4, 6)))
-_OFFSET = f"if(startswith(words[4], '-'), -1, 1) * {_ZONE}"
+_SECOND_OF_DAY = _seconds(
+    f"substring_index(substring_index({_STAMP}, ':', -3), ':', 1)",
+    f"substring_index(substring_index({_STAMP}, ':', -2), ':', 1)",
+    f"substring_index({_STAMP}, ':', -1)",
+)
+_OFFSET = f"if(startswith({_ZONE}, '-'), -1, 1) * " + _seconds(
+    f"substr({_ZONE}, 2, 2)",
+    f"substr({_ZONE}, 4, 2)",
+    f"if(octet_length({_ZONE}) > 6, substr({_ZONE}, 6, 2), '0')",
+)
+_DAY = "try_cast(date AS date)"
 
-# The day as written, as yyyy-MM-dd. It comes from the text and never from the instant, so it stays
-# the server's own day.
-DATE_TEXT = f"""concat(
-    right({_CALENDAR_DAY}, 4),
-    try_element_at(map({_MONTH_NUMBERS}), lower({_piece("words[3]", "/", 2)})),
-    lpad(substr(substring_index(words[3], '/', 1), 2), 2, '0'))"""
+# The day as written, with one digit or two, as yyyy-MM-dd. It comes from the text and never from
+# the instant, so it stays the server's own day.
+DATE_TEXT = f"""if(
+    substr({_STAMP}, 3, 1) = '/',
+    {_date(f"'0' || substr({_STAMP}, 2, 1)", month_at=4)},
+    {_date(f"substr({_STAMP}, 2, 2)", month_at=5)})"""
 
 # Field -> SQL over the columns ``value``, ``words`` and ``date``, which holds ``DATE_TEXT``.
 # ``day`` and ``instant`` are null unless the line is a request.
 FIELDS = {
-    "has_layout": "coalesce(words[8], '') != ''",
-    "ip_address": "words[0]",
-    "identity": "words[1]",
-    "user_name": "words[2]",
+    "has_layout": f"coalesce({_STATUS}, '') != ''",
+    "ip_address": _ADDRESS,
+    "identity": _IDENTITY,
+    "user_name": _USER,
     "time": f"regexp_extract(value, r'{_TIME_AND_REQUEST}', 1)",
     "date": "date",
-    "day": "try_cast(date AS date)",
+    "day": _DAY,
     "offset_seconds": _OFFSET,
-    "instant": (
-        f"timestamp_seconds(unix_date(try_cast(date AS date)) * 86400L + {_CLOCK} - {_OFFSET})"
-    ),
+    "instant": f"timestamp_seconds(unix_date({_DAY}) * 86400L + {_SECOND_OF_DAY} - {_OFFSET})",
     "request_line": f"regexp_extract(value, r'{_TIME_AND_REQUEST}', 2)",
-    "http_verb": _or_missing("substr(words[5], 2)"),
-    "path": _or_missing("words[6]"),
-    "protocol": _or_missing(_piece("words[7]", '"', 1)),
-    "status": "words[8]",
-    "size": "words[9]",
-    "bytes": r"if(words[9] RLIKE r'\A[0-9]{1,15}\z', bigint(words[9]), NULL)",
-    "referrer": """split(words[10], '"', 5)[1]""",
-    "user_agent": """split(words[10], '"', 5)[3]""",
+    "http_verb": _or_missing(f"substr({_VERB}, 2)"),
+    "path": _or_missing(_PATH),
+    "protocol": _or_missing(f"""substring_index({_PROTOCOL}, '"', 1)"""),
+    "status": _STATUS,
+    "size": _SIZE,
+    "bytes": rf"if({_SIZE} RLIKE r'\A[0-9]{{1,15}}\z', bigint({_SIZE}), NULL)",
+    "referrer": f"""split({_REST}, '"', 5)[1]""",
+    "user_agent": f"""split({_REST}, '"', 5)[3]""",
 }

@@ -26,7 +26,6 @@ def lookup(
     ``how`` is 'inner', 'left', 'semi' or 'anti'. The table is stored first and measured. Within
     ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast, and ``rows`` is not shuffled at all.
     Beyond that the join is salted, which reads ``rows`` twice: pass rows that are cheap to read.
-    The keys must have the same types on both sides.
     """
     stored = table if isinstance(table, Snapshot) else Snapshot(table)
     if stored.fits_broadcast:
@@ -50,7 +49,9 @@ class Salting:
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str]):
-        self._bucket = F.pmod(F.xxhash64(*on), BUCKETS)
+        # Equal numbers of different types would hash differently.
+        keys = (F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in on)
+        self._bucket = F.pmod(F.xxhash64(*keys), BUCKETS)
         self._hot = self._hot_buckets(rows)
         # The number of the task tells apart even rows that are equal in every column.
         draw = F.xxhash64(F.spark_partition_id(), *rows.columns)

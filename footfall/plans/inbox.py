@@ -19,8 +19,11 @@ from footfall.scratch import materialize, scratch_path
 from footfall.sources import datasets
 from footfall.sources.objects import gzip_lines, is_whole_gzip
 from footfall.sources.tables import StoredTable, log_table
+from footfall.sources.text import LARGE_GZIP_BYTES
 
-VERDICTS = columns(object_key=STRING, digest=BINARY, outcome=STRING, copy_of=STRING, load=INT)
+VERDICTS = columns(
+    object_key=STRING, size=INT, digest=BINARY, outcome=STRING, copy_of=STRING, load=INT
+)
 LEDGER = columns(
     object_key=STRING, outcome=STRING, copy_of=STRING, line_count=BIGINT, requests=BIGINT, load=INT
 )
@@ -54,7 +57,8 @@ class Inbox:
         known = self._verdicts.read()
         digest = F.when(is_whole_gzip("body"), F.unhex(F.sha2("body", 256))).alias("digest")
         unseen = uploads.join(known, "object_key", "anti")
-        checked = materialize(unseen.select("object_key", "modified_at", digest))
+        size = F.octet_length("body").alias("size")
+        checked = materialize(unseen.select("object_key", "modified_at", size, digest))
         if checked.isEmpty():
             return False
         # A file loaded by an earlier run has no time here, and so comes before any new copy.
@@ -66,6 +70,7 @@ class Inbox:
         )
         verdicts = lookup(checked, originals, ["digest"], "left").selectExpr(
             "object_key",
+            "size",
             "digest",
             """CASE WHEN digest IS NULL THEN 'damaged' WHEN original = object_key THEN 'loaded'
                     ELSE 'duplicate' END AS outcome""",
@@ -81,6 +86,9 @@ class Inbox:
         verdicts = self._verdicts.read([str(load)])
         files = uploads.join(verdicts, "object_key")
         lines = gzip_lines(files.where("outcome = 'loaded'"))
+        if not verdicts.where(F.col("size") > LARGE_GZIP_BYTES).isEmpty():
+            # One task has to unpack a large file, but all can share its decoding.
+            lines = lines.hint("rebalance", "value")
         decoded = materialize(decode_lines(lines, "object_key", "day", *LOG_TABLE.names))
         self.logs.append(decoded.where("day IS NOT NULL"), name)
         self.quarantine.append(files.where("outcome = 'damaged'"), name)

@@ -8,6 +8,7 @@ from random import Random
 import pytest
 
 from footfall.definitions import definition
+from footfall.functions.layout import FIELDS
 from footfall.operators.decode import decode_lines, lines_containing, log_rows, requests_of
 from footfall.reports.lines import line_groups, parse_all_fields
 from footfall.schemas import ACCESS_LINES
@@ -84,6 +85,11 @@ def test_lines_without_the_layout(spark):
     assert rows_of(decoded) == [(False, None, None)] * len(WITHOUT_LAYOUT)
 
 
+def test_no_field_fails_on_a_line_that_is_no_request(spark):
+    lines = [*WITHOUT_LAYOUT, *map(line, BAD_TIMES)]
+    assert len(rows_of(decode_lines(delivered(spark, lines), *FIELDS))) == len(lines)
+
+
 def test_the_request_line_splits_at_any_white_space(spark):
     lines = [line(request=request) for request in REQUEST_LINES]
     assert read(spark, lines, "http_verb", "path", "protocol") == list(REQUEST_LINES.values())

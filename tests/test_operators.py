@@ -39,7 +39,7 @@ def members_of(spark, sets):
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, skewed, as_on_a_cluster, how):
     names = [(0, "a"), (0, "b"), (2, "c"), (9, "d"), (None, "e")]
-    table = frame(spark, names, "key long, name string")
+    table = frame(spark, names, "key int, name string")
     assert rows_of(lookup(skewed, table, ["key"], how)) == rows_of(skewed.join(table, "key", how))
 
 
