@@ -88,9 +88,9 @@ def expire(spark: SparkSession, logs: str, summary: str, cutoff: date) -> None:
 
 def erase(spark: SparkSession, logs: str, demands: str, *, restate: str = "") -> None:
     """Delete the log rows that a Parquet table of erasure demands covers."""
-    table = existing_log_table(spark, logs)
-    dates = privacy.erase(table, spark.read.schema(ERASURE_REQUESTS).parquet(demands))
-    _restate(restate, table, dates)
+    requests = spark.read.schema(ERASURE_REQUESTS).parquet(demands)
+    tables = MetricTables(spark, restate) if restate else None
+    privacy.erase(existing_log_table(spark, logs), requests, tables)
 
 
 def export(spark: SparkSession, logs: str, output: str) -> None:
@@ -184,7 +184,7 @@ def _declare(parser: argparse.ArgumentParser, command: Callable[..., None]) -> N
 
 def _restate(metrics_path: str, logs: StoredTable, dates: list[str]) -> None:
     if metrics_path:
-        loading.restate_metrics(MetricTables(logs.spark, metrics_path), logs, dates)
+        loading.restate_metrics(MetricTables(logs.spark, metrics_path), logs.read(), dates)
 
 
 def _deliver(result: DataFrame, output: str) -> None:

@@ -68,5 +68,5 @@ def _contenders(daily: DataFrame, entity: str, k: int, span: int) -> DataFrame:
     reach = f"""sum(value) OVER (PARTITION BY `{entity}` ORDER BY day
                                  RANGE BETWEEN {span - 1:d} PRECEDING AND {span - 1:d} FOLLOWING)"""
     # One bar per day, so the calendar bounds the broadcast.
-    judged = daily.withColumn("reach", F.expr(reach)).join(F.broadcast(bars), "day")
-    return judged.where("reach >= bar").drop("reach", "bar")
+    compared = daily.withColumn("reach", F.expr(reach)).join(F.broadcast(bars), "day")
+    return compared.where("reach >= bar").drop("reach", "bar")

@@ -76,17 +76,18 @@ def refresh_metrics(tables: MetricTables, logs: DataFrame, load: str) -> None:
         _rank_again(tables, summarize(parts, ["date", "kind", "entity"], value="sum(value)"), dates)
 
 
-def restate_metrics(tables: MetricTables, logs: StoredTable, dates: Collection[str]) -> None:
-    """Bring the metric tables in line with ``dates`` of the log table, however those changed.
+def restate_metrics(tables: MetricTables, logs: DataFrame, dates: Collection[str]) -> None:
+    """Bring the metric tables in line with ``dates`` of the whole log, however those changed.
 
     Unlike ``refresh_metrics`` this also follows rows that left, by erasure or backfill. It reads
-    the log table's days within a week of the dates, and repeating it changes nothing.
+    the log's days within a week of the dates, and repeating it changes nothing.
     """
     with step(f"restating {len(dates)} days of {tables.path}"):
-        counts = daily_counts(logs.read(_sharing_a_week(dates)))
+        near = logs.where(F.col("date").isin(_sharing_a_week(dates)))
         if tables.kept_counts().exists():
-            tables.kept_counts().replace_partitions(daily_counts(logs.read(dates)), dates)
-        _rank_again(tables, counts, dates)
+            changed = near.where(F.col("date").isin(*dates))
+            tables.kept_counts().replace_partitions(daily_counts(changed), superseded=dates)
+        _rank_again(tables, daily_counts(near), dates)
 
 
 def append_arriving_lines(spark: SparkSession, data_dir: str) -> DataFrame:

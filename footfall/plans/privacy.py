@@ -12,7 +12,7 @@ from footfall.operators.grouping import summarize
 from footfall.operators.lookup import lookup
 from footfall.plans.clean import working_log_table
 from footfall.plans.loading import restate_metrics
-from footfall.plans.metrics import build_metrics
+from footfall.plans.metrics import ENTITIES, MetricTables, build_metrics
 from footfall.plans.steps import step
 from footfall.schemas import STRING, columns
 from footfall.scratch import Snapshot, scratch_path
@@ -24,18 +24,24 @@ EXPORT = columns(
 )
 
 
-def erase(table: StoredTable, demands: DataFrame) -> list[str]:
+def erase(table: StoredTable, demands: DataFrame, metrics: MetricTables | None = None) -> None:
     """Delete the log rows that a demand (``ip_address``, ``first_day``, ``last_day``) covers.
 
     A null day is no limit, and only a demand without any limit covers a malformed date. Just the
-    days that lose rows are rewritten, and their old files go with the overwrite. Returns those.
+    days that lose rows are rewritten, and their old files go with the overwrite. ``metrics`` lose
+    the rows first: once they have left the log, a repeated run could not tell the days any more.
     """
     with step(f"erasing addresses from {table.path}"):
         table.finish_pending()
         covered = Snapshot(_covered_days(table.read(), demands))
         dates = partition_values(covered.rows, F.col("date"))
-        table.rewrite(lookup(table.read(dates), covered, ["ip_address", "date"], "anti"), dates)
-    return dates
+
+        def remaining(logs: DataFrame) -> DataFrame:
+            return lookup(logs, covered, ["ip_address", "date"], "anti")
+
+        if metrics:
+            restate_metrics(metrics, remaining(table.read().select("date", *ENTITIES)), dates)
+        table.rewrite(remaining(table.read(dates)), dates)
 
 
 def export_anonymized(logs: DataFrame, path: str) -> StoredTable:
@@ -77,7 +83,7 @@ def metrics_after_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metric tables, stacked, after the erased rows were taken out of the published lists."""
     logs = working_log_table(spark, data_dir)
     tables = build_metrics(spark, logs.path, scratch_path(spark, "metrics"))
-    restate_metrics(tables, logs, erase(logs, datasets.erasure_requests(spark, data_dir)))
+    erase(logs, datasets.erasure_requests(spark, data_dir), tables)
     return tables.stacked()
 
 

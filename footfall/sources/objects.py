@@ -1,7 +1,7 @@
 """Gzip files held as bytes in a column.
 
 Spark unpacks gzip only while it reads a file, and can then only fail on a damaged one or keep its
-readable start. These two Arrow steps judge and unpack whole files, a bounded piece at a time.
+readable start. These Arrow steps check and unpack whole files, a bounded piece at a time.
 """
 
 from __future__ import annotations

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from footfall.schemas import ACCESS_LINES
 from footfall.sources.datasets import table_path
@@ -14,17 +15,22 @@ BATCH_BYTES = 256 << 30
 def delivered_lines(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The collector's Parquet files at ``path``, a folder or a single file, as they arrive."""
     parent, slash, name = path.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(ACCESS_LINES).option("maxBytesPerTrigger", batch_bytes)
+    reader = _reader(spark, batch_bytes).schema(ACCESS_LINES)
     # As a pattern, since a plain path would have to be a folder.
     return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
 def text_lines(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The lines of plain and gzip log files as they are put in ``folder``."""
-    lines = spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(folder)
+    lines = _reader(spark, batch_bytes).text(folder)
     return lines.selectExpr("make_valid_utf8(value) AS value")
 
 
 def access_line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A data folder's delivered lines as a stream."""
     return delivered_lines(spark, table_path(data_dir, "access_lines"))
+
+
+def _reader(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    # By default Spark passes over a new file whose time is a week behind the newest it has seen.
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")

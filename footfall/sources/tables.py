@@ -235,14 +235,17 @@ class StoredTable:
             writer.save(f"{self.path}/{self.partition_by}={_EMPTY_VALUE}")
 
     def _holds_another_layout(self) -> bool:
-        """Whether a table of other partitions or columns lies here. Other content is refused."""
-        own = ("_", ".", f"{self.partition_by}=")
+        """Whether a table of other partitions or columns lies here, or what a killed write left.
+
+        Content that is no table at all is refused.
+        """
         names = self._storage.names(self.path)
+        own = ("_", ".", f"{self.partition_by}=")
         others = [name for name in names if name == "_delta_log" or not name.startswith(own)]
         for name in others:
             if "=" not in name and not fnmatch(name, f"part-*.{self.file_format}*"):
                 raise ValueError(f"refusing to replace {self.path}: {name} is not a table's file")
-        return bool(others) or self._holds_other_columns()
+        return bool(others) or "_temporary" in names or self._holds_other_columns()
 
     def _holds_other_columns(self) -> bool:
         folder = min(self._folders(self.path).values(), default=None)

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from footfall.functions.statuses import in_status_class
 from footfall.functions.times import MINUTE, period_number, seconds_between, shifted, utc_day
 from footfall.operators.decode import requests_of
-from footfall.operators.grouping import summarize
 from footfall.operators.lookup import lookup
 from footfall.schemas import BIGINT, BOOLEAN, DATE, STRING, TIMESTAMP, columns
 from footfall.scratch import Snapshot, scratch_path

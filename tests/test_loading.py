@@ -84,13 +84,11 @@ def test_tables_built_whole_refuse_a_load(spark, tmp_path):
         refresh_metrics(whole, log_frame(spark, LATE), "late")
 
 
-def test_restating_follows_a_day_that_lost_all_its_rows(spark, tables, rebuilt, tmp_path):
+def test_restating_follows_a_day_that_lost_all_its_rows(spark, tables, rebuilt):
     remaining = [row for row in HISTORY if row[3] != "2024-03-05"]
-    logs = log_table(spark, str(tmp_path / "logs"))
-    logs.replace(log_frame(spark, remaining))
-    restate_metrics(tables, logs, ["2024-03-05"])
+    restate_metrics(tables, log_frame(spark, remaining), ["2024-03-05"])
     assert rows_of(tables.stacked()) == rebuilt(remaining)
-    assert tables.kept_counts().partitions() == logs.partitions()
+    assert tables.kept_counts().partitions() == ["2024-03-01", "2024-03-20"]
 
 
 def test_a_load_is_merged_into_the_profiles_once(spark, tmp_path):

@@ -1,4 +1,4 @@
-"""The models, judged on what they did not see or on behaviour that the test planted."""
+"""The models, measured on what they did not see or on behaviour that the test planted."""
 
 from __future__ import annotations
 

@@ -7,12 +7,16 @@ import math
 from datetime import date
 
 import pyarrow.parquet as pq
+import pytest
 
+from footfall.plans.metrics import build_metrics
 from footfall.plans.privacy import erase, export_anonymized, sample_addresses, write_address_sample
 from footfall.schemas import ERASURE_REQUESTS
-from footfall.sources.tables import log_table
+from footfall.sources.journal import Journal
+from footfall.sources.tables import StoredTable, log_table
 from tests.compare import sql_rows
 from tests.samples import data_files, frame, log_frame, log_row, rows_of
+from tests.stops import stopping_at
 
 
 def test_no_file_keeps_an_erased_row(spark, tmp_path):
@@ -23,17 +27,30 @@ def test_no_file_keeps_an_erased_row(spark, tmp_path):
     untouched = {file for file in data_files(tmp_path) if "2024-03-03" in file}
     demands = frame(spark, [(1, "gone", None, date(2024, 3, 2))], ERASURE_REQUESTS)
 
-    assert erase(table, demands) == ["2024-03-01", "2024-03-02"]
+    erase(table, demands)
     files = data_files(tmp_path)
     assert rows_of(table.read()) == kept
     assert table.partitions() == ["2024-03-02", "2024-03-03"]
     assert sum(pq.read_metadata(tmp_path / file).num_rows for file in files) == len(kept)
     assert untouched < files
 
-    assert erase(table, demands) == []
+    erase(table, demands)
     assert data_files(tmp_path) == files
 
 
+@pytest.mark.parametrize("point", [(StoredTable, "replace_partitions"), (Journal, "end")])
+def test_a_stopped_erasure_still_reaches_the_metric_tables(spark, tmp_path, point):
+    table = log_table(spark, str(tmp_path / "logs"))
+    table.replace(log_frame(spark, [log_row("2024-03-01", "gone"), log_row("2024-03-02", "stays")]))
+    metrics = build_metrics(spark, table.path, str(tmp_path / "metrics"))
+    demands = frame(spark, [(1, "gone", None, None)], ERASURE_REQUESTS)
+    with stopping_at(*point):
+        erase(table, demands, metrics)
+    erase(table, demands, metrics)
+    listed = rows_of(metrics.stacked().select("entity", "value"))
+    assert listed == [("desktop", 1)] * 8 + [("stays", 1)] * 8
+
+
 def test_the_export_holds_no_full_address_and_no_query(spark, tmp_path):
     rows = [log_row(address="10.1.2.99", path="/a?who=me"), log_row(address="::7")]
     export_anonymized(log_frame(spark, rows), str(tmp_path))

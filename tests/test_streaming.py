@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import os
 from itertools import count
 from pathlib import Path
 from random import Random
@@ -148,6 +149,15 @@ def test_lines_of_a_closed_hour_are_kept_whole(spark, tmp_path):
     assert rows_of(set_aside.read().drop("day")) == late
 
 
+def test_a_file_that_lands_with_an_old_time_is_still_read(spark, tmp_path):
+    stream = Stream(spark, tmp_path, clean_logs)
+    assert stream.after(line()) == [log_row()]
+    stream.deliver(deliveries([line()]))
+    long_ago = at(0).timestamp()
+    os.utime(tmp_path / "lines" / "1.parquet", (long_ago, long_ago))
+    assert rows_of(stream.run()) == [log_row()] * 2
+
+
 def test_a_running_job_takes_log_files_as_they_come(spark, tmp_path):
     folder = write_files(tmp_path / "raw", {"a.log": [line(), "junk"]})
     table = log_table(spark, str(tmp_path / "logs"))
