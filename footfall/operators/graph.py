@@ -82,30 +82,28 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
 
 
 def shortest_paths(links: DataFrame, start: str) -> DataFrame:
-    """Breadth-first search over (``source``, ``target``): the nodes reached, ``start`` included.
+    """Breadth-first search from ``start`` over distinct links (``source``, ``target``).
 
-    Returns ``node``, ``depth`` and ``via``, the least node that precedes it on a shortest path.
-    At each snapshot the links into reached nodes are dropped, so long tails cost little.
+    Returns each ``node`` reached, its ``depth``, and ``via``, the least node that precedes it on a
+    shortest path. At each snapshot the links into reached nodes go, so long tails cost little.
     """
-    reached = frontier = links.sparkSession.sql(
-        "SELECT ? AS node, 0 AS depth, string(NULL) AS via", [start]
-    )
-    remaining = links.select("source", "target")
+    origin = links.sparkSession.sql("SELECT ? AS node, 0 AS depth, string(NULL) AS via", [start])
+    remaining = links.select("source", "target").where(F.col("target") != start)
+    neighbours = remaining.where(F.col("source") == start).selectExpr("target", "1", "source")
+    reached, depth = Snapshot(origin.union(neighbours)), 1
     outdated: list[Snapshot] = []
-    depth = 0
-    while not frontier.isEmpty():
-        edges = Edges(remaining)
-        for _ in range(STEPS_PER_SNAPSHOT):
-            frontier = _one_step_further(frontier, edges, depth)
-            depth += 1
-        kept = Snapshot(reached.union(frontier.where(f"depth > {depth - STEPS_PER_SNAPSHOT}")))
+    while not (frontier := reached.rows.where(f"depth = {depth}")).isEmpty():
+        unreached = lookup(remaining.withColumn("node", F.col("target")), reached, ["node"], "anti")
+        edges = Edges(unreached.drop("node"))
+        for step in range(STEPS_PER_SNAPSHOT):
+            frontier = _one_step_further(frontier, edges, depth + step)
+        outdated.append(reached)
+        reached = Snapshot(reached.rows.union(frontier.where(f"depth > {depth}")))
         for snapshot in outdated:
             snapshot.discard()
-        outdated = [kept, edges.stored]
-        reached = kept.rows
-        frontier = reached.where(f"depth = {depth}")
-        remaining = edges.rows.join(reached.selectExpr("node AS target"), "target", "anti")
-    return reached
+        outdated, remaining = [edges.stored], edges.rows
+        depth += STEPS_PER_SNAPSHOT
+    return reached.rows
 
 
 def connected_components(links: DataFrame) -> DataFrame:

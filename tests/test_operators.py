@@ -147,6 +147,20 @@ def test_hubs_are_split_without_changing_the_results(spark, as_on_a_cluster):
     assert rows_of(graph.shortest_paths(rows, "hub")) == in_order(ways)
 
 
+def test_shortest_paths_equal_a_search_in_plain_python(spark):
+    random = Random(5)
+    numbers = {(n, max(n + random.choice([-30, -9, 1, 2]), 0)) for n in [*range(60)] * 6}
+    links = [(f"p{source}", f"p{target}") for source, target in numbers]
+    ways = {"p0": (0, None)}
+    for depth in range(60):
+        for source, target in sorted(links):
+            if source in ways and ways[source][0] == depth:
+                ways.setdefault(target, (depth + 1, source))
+    assert max(depth for depth, _ in ways.values()) > 2 * graph.STEPS_PER_SNAPSHOT
+    found = graph.shortest_paths(frame(spark, links, LINKS), "p0")
+    assert rows_of(found) == in_order((node, *way) for node, way in ways.items())
+
+
 def test_components_follow_chains_of_any_length(spark):
     chain = [f"c{n}" for n in Random(4).sample(range(300), 300)]
     star = [f"s{n}" for n in range(50)]
