@@ -24,8 +24,8 @@ SUMMARY = columns(date=STRING, device=STRING, status=STRING, requests=BIGINT, ru
 def compact(table: StoredTable, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Rewrite each partition into the fewest files of at most ``rows_per_file`` rows.
 
-    Partitions that are already so are left alone. Returns a report per partition, whose row
-    counts are read from the compacted table if it is used.
+    Partitions that are already so are left alone. Returns each partition's rows and files; that
+    report is lazy, so the compacted table is scanned for it only if someone reads it.
     """
     key = table.partition_by
     table.finish_pending()

@@ -29,6 +29,7 @@ def read_log_folder(
 ) -> DataFrame:
     """The lines (``value``) of a folder's plain and gzip files, except those named _* or .*.
 
+    A file's name tells its compression, and Spark's other codecs, such as .bz2, work as well.
     A gzip file cannot be split, so one task has to unpack it. The lines of a large one are dealt
     out again at once, and the far costlier decoding is shared by the whole cluster.
     """
