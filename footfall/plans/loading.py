@@ -64,8 +64,8 @@ def refresh_metrics(tables: MetricTables, logs: DataFrame, load: str) -> None:
 
     A top five cannot be updated from itself, since a late line may lift any entity into it. So
     the daily counts of all entities are kept beside the tables. A load appends its own counts;
-    then its dates, and in the weekly tables the six days after each, are ranked again. The first
-    load is the existing log table.
+    then its dates, and in the weekly tables the six days after each, are ranked again. Start
+    from no tables, or from ones that ``write_metrics`` built with ``keep_counts``.
     """
     with step(f"counting {load} into {tables.path}"):
         kept = tables.kept_counts()

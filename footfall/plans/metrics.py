@@ -103,12 +103,15 @@ def daily_counts(logs: DataFrame) -> DataFrame:
     return count_by(stacked, "date", "kind", "entity")
 
 
-def write_metrics(logs: DataFrame, tables: MetricTables) -> None:
-    """Replace all four tables. The log is counted once, and the lists come from the counts."""
+def write_metrics(logs: DataFrame, tables: MetricTables, *, keep_counts: bool = False) -> None:
+    """Replace all four tables. The log is counted once, and the lists come from the counts.
+
+    With ``keep_counts`` those are stored too, so that later loads or a stream can add to them.
+    """
     with step(f"writing the metric tables in {tables.path}"):
         counts = materialize(daily_counts(logs))
         contents = [(tables.table(metric), metric.rows(counts)) for metric in METRICS]
-        if tables.kept_counts().exists():
+        if keep_counts or tables.kept_counts().exists():
             contents.append((tables.kept_counts(), counts))
         side_by_side(tables.spark, (partial(table.replace, rows) for table, rows in contents))
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -23,6 +26,7 @@ VISITS = columns(
     ended_at=TIMESTAMP,
     requests=BIGINT,
     errors=BIGINT,
+    first_day=DATE,
     last_day=DATE,
 )
 
@@ -43,9 +47,10 @@ def feed_visits(
             visit_slots(batch, max_pause, requests="count(*)", errors=F.count_if(is_error()))
         )
         days = _days_in_reach(table, fresh, max_pause)
-        spans = table.read(days).drop("last_day").unionByName(fresh)
+        spans = table.read(days).select(*fresh.columns).union(fresh)
         merged = merge_visits(spans, max_pause, requests="sum(requests)", errors="sum(errors)")
-        table.rewrite(merged.withColumn("last_day", utc_day("ended_at")), days, load)
+        ends = {"first_day": utc_day("started_at"), "last_day": utc_day("ended_at")}
+        table.rewrite(merged.withColumns(ends), days, load)
 
     return per_batch(requests_of(lines, *CLIENT, "instant", "status"), store)
 
@@ -55,7 +60,7 @@ def stream_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     table = visit_table(spark, scratch_path(spark, "visits"))
     job = feed_visits(access_line_stream(spark, data_dir), table)
     drain(job, scratch_path(spark, "checkpoint"))
-    return table.read().drop("last_day")
+    return table.read().drop("first_day", "last_day")
 
 
 def _days_in_reach(table: StoredTable, fresh: DataFrame, max_pause: int) -> list[str]:
@@ -63,9 +68,14 @@ def _days_in_reach(table: StoredTable, fresh: DataFrame, max_pause: int) -> list
     earliest, latest = shifted("started_at", -max_pause), shifted("ended_at", max_pause)
     reach = F.sequence(utc_day(earliest), utc_day(latest))
     near = partition_values(fresh.select(F.explode(reach).alias("day")), F.col("day"))
-    later = [day for day in table.partitions() if near and day > near[0] and day not in near]
-    if not later:
+    stored = table.partitions()
+    # A visit that ends in a gap between near days spans one only if it began before that gap. Asked
+    # gap by gap, file statistics answer this, so a line from long ago doesn't read all history.
+    spanning = []
+    for day, next_day in pairwise([*near, None]):
+        gap = [end for end in stored if day < end and (next_day is None or end < next_day)]
+        if gap:
+            spanning.append(table.read(gap).where(F.col("first_day") <= F.lit(day).cast(DATE)))
+    if not spanning:
         return near
-    spanned = F.sequence(utc_day("started_at"), F.col("last_day")).cast("array<string>")
-    running_through = table.read(later).where(F.arrays_overlap(spanned, F.lit(near)))
-    return near + partition_values(running_through, F.col("last_day"))
+    return near + partition_values(reduce(DataFrame.union, spanning), F.col("last_day"))

@@ -77,12 +77,16 @@ def test_a_rebuild_also_replaces_the_kept_counts(spark, tables, rebuilt):
     assert rows_of(tables.stacked()) == rebuilt(fewer + LATE)
 
 
-def test_tables_built_whole_refuse_a_load(spark, tmp_path):
+def test_tables_built_whole_take_a_load_only_if_they_kept_their_counts(spark, tmp_path, rebuilt):
     whole = MetricTables(spark, str(tmp_path / "metrics"))
     write_metrics(log_frame(spark, LATE), whole)
     with pytest.raises(ValueError, match="built whole"):
         refresh_metrics(whole, log_frame(spark, LATE), "late")
 
+    write_metrics(log_frame(spark, HISTORY), whole, keep_counts=True)
+    refresh_metrics(whole, log_frame(spark, LATE), "late")
+    assert rows_of(whole.stacked()) == rebuilt(HISTORY + LATE)
+
 
 def test_restating_follows_a_day_that_lost_all_its_rows(spark, tables, rebuilt):
     remaining = [row for row in HISTORY if row[3] != "2024-03-05"]

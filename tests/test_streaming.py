@@ -51,7 +51,7 @@ def closed_hours(lines, path):
 
 def open_visits(lines, path):
     table = visits.visit_table(lines.sparkSession, path)
-    return visits.feed_visits(lines, table), lambda: table.read().drop("last_day")
+    return visits.feed_visits(lines, table), lambda: table.read().drop("first_day", "last_day")
 
 
 def daily_quota(lines, path):
@@ -125,6 +125,14 @@ def test_a_late_request_joins_two_visits_across_days(spark, tmp_path):
     joined = ("10.0.0.1", "WebView", at(0), at(3 * 86400), len(three_days) + 2, 1)
     assert stream.after(line(at(1800), status=404)) == [joined]
 
+    long_ago, long_after = at(-400 * 86400), at(9 * 86400)
+    found = stream.after(line(long_ago), line(at(86400)), line(long_after))
+    assert [visit[2:5] for visit in found] == [
+        (long_ago, long_ago, 1),
+        (at(0), at(3 * 86400), len(three_days) + 3),
+        (long_after, long_after, 1),
+    ]
+
 
 def test_a_late_request_moves_the_moment_of_the_quota_back(spark, tmp_path):
     stream = Stream(spark, tmp_path, daily_quota)
