@@ -109,9 +109,10 @@ def shortest_paths(links: DataFrame, start: str) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` linked to another by (``source``, ``target``), and its ``component``.
 
-    In each pass every node merges into the neighbour that a hash puts first. The graph shrinks by
-    a constant factor whatever its shape, so even a chain takes only logarithmically many passes
-    (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    In every other pass each node merges into the neighbour that a hash puts first. The graph
+    shrinks by a constant factor whatever its shape, so even a chain takes only logarithmically many
+    passes (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020). In the
+    passes between, a node takes its least neighbour, which ends a star around it in one step.
     """
     edges = Snapshot(links.select("source", "target").where("source != target"))
     merges: list[Snapshot] = []
@@ -119,7 +120,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         near = edges.rows.selectExpr(
             "stack(4, source, source, source, target, target, source, target, target)"
         ).toDF("node", "other")
-        choice = f"min(struct(xxhash64({len(merges)}, other), other)).other"
+        drawn = f"min(struct(xxhash64({len(merges)}, other), other)).other"
+        choice = drawn if len(merges) % 2 else "min(other)"
         merges.append(Snapshot(summarize(near, ["node"], component=choice)))
         merged = _relabel(_relabel(edges.rows, "source", merges[-1]), "target", merges[-1])
         between = merged.where("source != target").selectExpr(
