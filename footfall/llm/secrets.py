@@ -9,12 +9,12 @@ A span is (``kind``, ``start``, ``end``), in code points from 0, the end exclude
 
 from __future__ import annotations
 
-import json
 import math
 import string
 from collections import Counter
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,35 +34,33 @@ HEX_STRING = "[0-9a-f]{24,}"
 
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
 _KEY_CHARACTER = "[A-Za-z0-9+/_-]"
+_SIZE = len(ALPHABET)
 
 # A transition's probability mixes what followed the same character, what followed any, and chance.
 _SMOOTHING = (0.75, 0.2, 0.05)
-_ASCII = 128
 _SPANS = "array<struct<start: int, kind: int, end: int>>"
 _UTF32_MARK = b"\x00\x00\xfe\xff"
 
 
 @dataclass(frozen=True)
 class RandomnessModel:
-    """log P(b | a, random) - log P(b | a, ordinary) for all ASCII a and b, at ``128 * a + b``."""
+    """log P(b | a, random) - log P(b | a, ordinary) at ``66 * a + b``, by places in ``ALPHABET``."""
 
     log_ratios: tuple[float, ...]
 
     def log_likelihood_ratio(self, candidate: Column) -> Column:
-        """In nats, how much likelier ASCII text is as a random string than as an identifier."""
-        # Folded into one constant by the optimizer; a list literal costs a JVM call per entry.
-        table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
-        return F.aggregate(_transitions(candidate), F.lit(0.0), lambda sum, at: sum + table[at])
+        """In nats, how much likelier the text is as a random string than as an identifier."""
+        table = F.lit(np.array(self.log_ratios))
+        return F.aggregate(_transitions(candidate), F.lit(0.0), lambda total, at: total + table[at])
 
 
 def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     """Fit both Markov models to strings (``sample``) that are labelled by ``is_random``.
 
-    Spark counts the transitions, of which there are at most 2 * 66 * 66. Rows with a null, or with
-    characters outside ``ALPHABET``, are ignored. Without samples the model finds nothing.
+    Spark counts the transitions, of which there are at most 2 * 66 * 66. Rows with a null are
+    ignored, and so are characters outside ``ALPHABET``. Without samples the model finds nothing.
     """
-    usable = samples.where(F.col("sample").rlike(rf"\A{_KEY_CHARACTER}+\z"))
-    steps = usable.select("is_random", F.explode(_transitions(F.col("sample"))).alias("step"))
+    steps = samples.select("is_random", F.explode(_transitions(F.col("sample"))).alias("step"))
     counts = count_by(steps, "is_random", "step").collect()
     random, ordinary = (
         _log_probabilities(Counter({step: n for label, step, n in counts if label is wanted}))
@@ -80,7 +78,7 @@ def labelled_samples(documents: DataFrame, max_documents: int = 200) -> DataFram
     texts = documents.select("doc_id", whole_text("text").alias("text"))
     plain = F.lit(r"(?U)\b(?:[A-Z]?[a-z]{1,20}|[0-9]{1,20})\b")
     words = F.array_distinct(F.regexp_extract_all("text", plain, 0))
-    pairs = let(words, lambda all: F.transform(all, lambda a, at: F.array(a, F.get(all, at + 1))))
+    pairs = let(words, lambda row: F.transform(row, lambda a, at: F.array(a, F.get(row, at + 1))))
     chosen = bounded_sample(texts, max_documents, "doc_id").select(F.explode(pairs).alias("pair"))
     neighbours = chosen.repartition(documents.sparkSession.sparkContext.defaultParallelism)
     parts = neighbours.selectExpr(
@@ -192,26 +190,30 @@ def _named_without_repeats(spans: Column) -> Column:
 
 
 def _transitions(text: Column) -> Column:
-    """``128 * a + b`` for each two neighbouring characters of ASCII text."""
-    pairs = F.regexp_extract_all(text, F.lit("(?=(..))"), 1)
-    return F.transform(pairs, lambda two: F.ascii(two) * _ASCII + F.ascii(F.substring(two, 2, 1)))
+    """``66 * a + b`` for each two neighbouring characters of ``ALPHABET``."""
+
+    def place(pair: Column, which: int) -> Column:
+        return F.instr(F.lit(ALPHABET), F.substring(pair, which, 1)) - 1
+
+    pairs = F.regexp_extract_all(text, F.lit(f"(?=({_KEY_CHARACTER}{{2}}))"), 1)
+    return F.transform(pairs, lambda pair: place(pair, 1) * _SIZE + place(pair, 2))
 
 
 def _log_probabilities(counts: Counter[int]) -> list[float]:
-    """The smoothed log P(b | a), from counts and in a list that are both keyed ``128 * a + b``."""
+    """The smoothed log P(b | a), from counts and in a list that are both keyed ``66 * a + b``."""
     leaving, arriving, total = Counter(), Counter(), counts.total()
     for step, count in counts.items():
-        leaving[step // _ASCII] += count
-        arriving[step % _ASCII] += count
+        leaving[step // _SIZE] += count
+        arriving[step % _SIZE] += count
 
     def probability(step: int) -> float:
         chance = 1 / len(ALPHABET)
-        after_any = arriving[step % _ASCII] / total if total else chance
-        seen = leaving[step // _ASCII]
+        after_any = arriving[step % _SIZE] / total if total else chance
+        seen = leaving[step // _SIZE]
         estimates = (counts[step] / seen if seen else after_any, after_any, chance)
         return sum(weight * estimate for weight, estimate in zip(_SMOOTHING, estimates))
 
-    return [math.log(probability(step)) for step in range(_ASCII**2)]
+    return [math.log(probability(step)) for step in range(_SIZE**2)]
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
