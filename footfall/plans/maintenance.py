@@ -40,8 +40,7 @@ def compact(table: StoredTable, rows_per_file: int = ROWS_PER_FILE) -> DataFrame
     )
     with step(f"compacting {table.path}"):
         untidy = before.where(f"files_before > files_needed OR largest > {rows_per_file:d}")
-        partitions = partition_values(untidy, F.col(key))
-        table.rewrite(table.read(partitions), partitions, rows_per_file=rows_per_file)
+        table.repack(partition_values(untidy, F.col(key)), rows_per_file)
 
     copies = count_by(table.read(), *table.schema.names)
     rows = summarize(copies, [key], row_count="sum(value)", distinct_rows="count(*)")

@@ -1,8 +1,8 @@
-"""The record of changes that makes a table's appends and rewrites happen exactly once.
+"""The record of changes that makes each change to a table happen wholly, and exactly once.
 
-A change first writes its rows to the table's hidden ``_pending`` folder, then a note that
+A change first writes its final files to a hidden folder beside the table, then a note that
 describes it. Before the note exists the table is untouched; from then on the change can always be
-finished from the pending rows. Moving the note to ``_applied`` ends the change.
+finished from the pending files. Moving the note to the table's ``_applied`` ends the change.
 """
 
 from __future__ import annotations
@@ -13,15 +13,17 @@ from urllib.parse import quote
 
 from footfall.storage import Storage
 
+# What a change's rows take the place of.
+NOTHING, PARTITIONS, TABLE = "nothing", "partitions", "table"
+
 
 @dataclass(frozen=True)
 class Change:
-    """Rows that are added to ``partitions`` or, if ``replaces``, take their place."""
+    """Rows for ``partitions``, and what ``replaces`` says that they take the place of."""
 
     name: str
     partitions: list[str]
-    replaces: bool
-    rows_per_file: int | None = None
+    replaces: str
 
 
 class Journal:
@@ -30,37 +32,39 @@ class Journal:
     def __init__(self, storage: Storage, table_path: str):
         self._storage = storage
         self._applied = f"{table_path}/_applied"
-        self.pending_rows = f"{table_path}/_pending"
+        # Beside the table, where they outlast an overwrite of its whole folder.
+        parent, _, name = storage.qualified(table_path).rpartition("/")
+        self.pending_rows = f"{parent}/_{name}.pending"
         self._note = f"{self.pending_rows}/_change.json"
+        self._cleared = f"{self.pending_rows}/_cleared"
 
     def pending(self) -> Change | None:
         """The change that was begun but not ended, if any."""
         return self._read(self._note)
 
     def applied(self, name: str) -> Change | None:
-        """The ended change of that name, if any."""
+        """The ended change of that name, if any. Replacing the table forgets all earlier ones."""
         return self._read(self._record_of(name))
 
     def begin(self, change: Change) -> None:
-        """Commit to a change whose rows lie complete in ``pending_rows``."""
+        """Commit to a change whose files lie complete in ``pending_rows``."""
         self._storage.write_text(self._note, json.dumps(asdict(change)))
 
-    def end(self, change: Change) -> None:
-        """Record that the pending change is now wholly in the table."""
-        record = self._record_of(change.name)
-        self._storage.make_folder(record.rpartition("/")[0])
-        self._storage.move(self._note, record)
+    def is_cleared(self) -> bool:
+        """Whether the rows that the pending change replaces have left the table."""
+        return self._storage.exists(self._cleared)
 
-    def start_over(self) -> None:
-        """Forget the applied changes: their rows went when the table was replaced."""
-        if self._storage.exists(self._applied):
-            self._storage.make_folder(f"{self._applied}/{self._generation() + 1}")
+    def mark_cleared(self) -> None:
+        """Record that they have, so that all files found in their place from now on are new."""
+        self._storage.write_text(self._cleared, "")
 
-    def _generation(self) -> int:
-        return max(map(int, self._storage.names(self._applied)), default=0)
+    def end(self, change: Change) -> None:
+        """Record that the pending change is now wholly in the table."""
+        self._storage.make_folder(self._applied)
+        self._storage.move(self._note, self._record_of(change.name))
 
     def _record_of(self, name: str) -> str:
-        return f"{self._applied}/{self._generation()}/{quote(name, safe='')}.json"
+        return f"{self._applied}/{quote(name, safe='')}.json"
 
     def _read(self, path: str) -> Change | None:
         if not self._storage.exists(path):

@@ -1,8 +1,9 @@
 """Partitioned tables in the plain ``column=value`` folder layout that any Spark reader opens.
 
-New rows are always written aside first, so a job that fails leaves the table as it was. Rows
-leave a table only through Spark's own overwrite of their partition. A table takes one writer at
-a time.
+A change writes its final files aside, once, so a write that fails leaves the table as it was.
+Publishing them only renames files, and after a stop in the middle of that ``read`` gives the whole
+new table. Rows leave a table only through Spark's own overwrite of their folder. A table takes one
+writer at a time.
 """
 
 from __future__ import annotations
@@ -10,23 +11,30 @@ from __future__ import annotations
 import uuid
 from collections.abc import Collection, Mapping
 from fnmatch import fnmatch
+from functools import partial, reduce
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from footfall.concurrency import side_by_side
 from footfall.operators.grouping import summarize
 from footfall.operators.lookup import lookup
 from footfall.schemas import LOG_TABLE, STRING, columns
-from footfall.scratch import materialize
-from footfall.sources.journal import Change, Journal
+from footfall.sources.journal import NOTHING, PARTITIONS, TABLE, Change, Journal
 from footfall.storage import Storage
 
 DELTA = "delta"
 
 # Spark's folder name for an empty partition value.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+# The folders in which Delta, Hudi, Iceberg and Spark's file sink say which files are current.
+_TRANSACTION_LOGS = frozenset({"_delta_log", ".hoodie", "metadata", "_spark_metadata"})
+_SCRATCH_DATABASE = "spark_catalog.default"
+_SUCCESS_MARK = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -91,21 +99,14 @@ class StoredTable:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. No partition or column of an earlier table survives.
 
-        Partitions are swapped once all are written. That would mix two schemas in a table with
-        other columns, so such a table is overwritten at once, from a finished copy of the rows.
+        A folder with content that is no table is refused.
         """
-        rows = rows.select(*self.schema.names)
         if self.file_format == DELTA:
-            writer = self._writer(self._clustered(rows), "static")
-            writer.option("overwriteSchema", True).save(self.path)
+            self._writer(self._clustered(rows)).option("overwriteSchema", True).save(self.path)
             return
-        if self._holds_another_layout():
-            self._writer(self._clustered(materialize(rows)), "static").save(self.path)
-        else:
-            self.finish_pending()
-            self._overwrite(self._writer(self._clustered(rows), "dynamic"), self.partitions())
-            self._journal.start_over()
-        self._keep_readable()
+        self._refuse_foreign_content()
+        self.finish_pending()
+        self._commit(Change(uuid.uuid4().hex, self._stage(self._clustered(rows)), TABLE))
 
     def replace_partitions(self, rows: DataFrame, superseded: Collection[str] = ()) -> None:
         """Replace the partitions that ``rows`` has; of the others, only ``superseded`` disappear.
@@ -114,17 +115,17 @@ class StoredTable:
         table; ``rewrite`` takes the others.
         """
         self.finish_pending()
-        arranged = self._clustered(rows.select(*self.schema.names))
-        self._overwrite(self._writer(arranged, "dynamic"), superseded)
+        before = self._contents(superseded)
+        self._writer(self._clustered(rows), "dynamic").save(self.path)
+        # Every write names its files anew, so a folder with the same names was not written to.
+        self._drop([value for value, now in self._contents(before).items() if now == before[value]])
 
     def append(self, rows: DataFrame, load: str) -> list[str]:
         """Add ``rows`` unless a load of that name is already in. Returns the load's partitions."""
         self.finish_pending()
         change = self._journal.applied(load)
         if change is None:
-            pending = self._journal.pending_rows
-            self._writer(self._clustered(rows.select(*self.schema.names)), "static").save(pending)
-            change = Change(load, sorted(self._folders(pending)), replaces=False)
+            change = Change(load, self._stage(self._clustered(rows)), NOTHING)
             self._commit(change)
         return change.partitions
 
@@ -133,23 +134,31 @@ class StoredTable:
         rows: DataFrame,
         partitions: Collection[str],
         name: str | None = None,
-        rows_per_file: int | None = None,
+        *,
+        unchanged: DataFrame | None = None,
     ) -> None:
         """Put ``rows`` in the place of ``partitions``; one that gets no rows disappears.
 
         ``rows`` may be made from this very table, read after ``finish_pending``. A stop at any
-        point loses nothing, and a change with a ``name`` is applied only once. With
-        ``rows_per_file``, each partition gets the fewest files of at most that many rows.
+        point loses nothing, and a change with a ``name`` is applied only once. The ``unchanged``
+        rows of those partitions are copied without a shuffle.
         """
         if self._journal.pending():
             raise RuntimeError(f"{self.path} was read while a change to it was unfinished")
         if not partitions or (name and self.has_applied(name)):
             return
-        rows = rows.select(*self.schema.names)
-        if rows_per_file:
-            rows = rows.sortWithinPartitions(self.partition_by)
-        rows.write.mode("overwrite").parquet(self._journal.pending_rows)
-        self._commit(Change(name or uuid.uuid4().hex, sorted(partitions), True, rows_per_file))
+        arranged = self._clustered(rows)
+        if unchanged is not None:
+            arranged = arranged.union(unchanged.select(*self.schema.names))
+        self._stage(arranged)
+        self._commit(Change(name or uuid.uuid4().hex, sorted(partitions), PARTITIONS))
+
+    def repack(self, partitions: Collection[str], rows_per_file: int) -> None:
+        """Rewrite each of these partitions into the fewest files of at most so many rows."""
+        self.finish_pending()
+        if partitions:
+            self._stage(self._packed(partitions, rows_per_file), rows_per_file)
+            self._commit(Change(uuid.uuid4().hex, sorted(partitions), PARTITIONS))
 
     def drop_partitions(self, partitions: Collection[str], name: str | None = None) -> None:
         """Take these partitions out of the table, touching no other."""
@@ -161,12 +170,39 @@ class StoredTable:
         return self._journal.applied(name) is not None
 
     def finish_pending(self) -> None:
-        """Complete the change that a stopped run left half done, if there is one."""
+        """Complete the change that a stopped run committed to, and blank what it left aside."""
         if self.file_format == DELTA:
             raise ValueError("a Delta table can only be read or replaced here")
         change = self._journal.pending()
         if change:
             self._publish(change)
+        self._blank(self._journal.pending_rows)
+
+    def check_columns(self) -> None:
+        """Refuse stored files that lack a column, or that only a transaction log makes a table."""
+        logs = _TRANSACTION_LOGS.intersection(self._storage.names(self.path))
+        if logs and self.file_format != DELTA:
+            raise ValueError(f"{self.path} is no plain table: {min(logs)} is a transaction log")
+        if self._journal.pending():
+            return
+        stored = self.spark.read.format(self.file_format).load(self._some_data()).columns
+        named_by_folder = [self.partition_by] if self.partitions() else []
+        missing = [name for name in self.schema.names if name not in stored + named_by_folder]
+        if missing:
+            raise ValueError(f"the table {self.path} lacks the columns {', '.join(missing)}")
+
+    def _some_data(self) -> str:
+        """A path that shows the stored columns without a listing of all partitions."""
+        if self.file_format == DELTA:
+            return self.path
+        paths = (f"{self.path}/{name}" for name in sorted(self._folders(self.path).values()))
+        return next(filter(self._storage.names, paths), self.path)
+
+    def _stage(self, arranged: DataFrame, rows_per_file: int = 0) -> list[str]:
+        """Write the final files aside. Returns their partitions."""
+        writer = self._writer(arranged).option("maxRecordsPerFile", rows_per_file)
+        writer.save(self._journal.pending_rows)
+        return sorted(self._folders(self._journal.pending_rows))
 
     def _commit(self, change: Change) -> None:
         self._journal.begin(change)
@@ -174,52 +210,65 @@ class StoredTable:
         self._storage.remove_working_copy(self._journal.pending_rows)
 
     def _publish(self, change: Change) -> None:
-        """Bring the pending rows into the table. Safe to repeat after a stop anywhere inside."""
-        if change.replaces:
-            rows = self.spark.read.parquet(self._journal.pending_rows)
-            limit = change.rows_per_file
-            arranged = self._packed(rows, limit) if limit else self._clustered(rows)
-            writer = self._writer(arranged, "dynamic").option("maxRecordsPerFile", limit or 0)
-            self._overwrite(writer, change.partitions)
+        """Bring the pending files into the table. Safe to repeat after a stop anywhere inside."""
+        if change.replaces != NOTHING and not self._journal.is_cleared():
+            self._clear(change)
+            self._journal.mark_cleared()
+        self._move_in()
+        if change.replaces != NOTHING:
             self._keep_readable()
-        else:
-            self._move_in(self._journal.pending_rows)
         self._journal.end(change)
 
-    def _move_in(self, pending: str) -> None:
-        present = self._folders(self.path)
-        for value, folder in self._folders(pending).items():
-            source, target = f"{pending}/{folder}", f"{self.path}/{folder}"
-            if value not in present:
+    def _clear(self, change: Change) -> None:
+        if change.replaces == TABLE:
+            self._blank(self.path)
+            return
+        folders, refilled = self._folders(self.path), self._folders(self._journal.pending_rows)
+        leaving = folders.keys() & set(change.partitions)
+        paths = (f"{self.path}/{folders[value]}" for value in leaving & refilled.keys())
+        side_by_side(self.spark, (partial(self._blank, path) for path in paths))
+        self._drop(sorted(leaving - refilled.keys()))
+
+    def _move_in(self) -> None:
+        self._storage.make_folder(self.path)
+        present = set(self._storage.names(self.path))
+        for folder in self._storage.names(self._journal.pending_rows):
+            source, target = f"{self._journal.pending_rows}/{folder}", f"{self.path}/{folder}"
+            if "=" not in folder:
+                continue
+            if folder not in present:
                 self._storage.move(source, target)
                 continue
             for file in self._storage.names(source):
                 self._storage.move(f"{source}/{file}", f"{target}/{file}")
 
-    def _overwrite(self, writer: DataFrameWriter, superseded: Collection[str]) -> None:
-        """Run a dynamic overwrite, then empty the superseded partitions that it didn't reach."""
-        folders = self._folders(self.path)
-        paths = {value: f"{self.path}/{folders[value]}" for value in superseded if value in folders}
-        before = {value: set(self._storage.names(path)) for value, path in paths.items()}
-        writer.save(self.path)
-        # Every write names its files anew, so a folder with the same names was not written to.
-        self._empty([v for v, path in paths.items() if set(self._storage.names(path)) == before[v]])
+    def _blank(self, folder: str) -> None:
+        """Overwrite a folder with no rows, which leaves it without files."""
+        if self._storage.names(folder):
+            self._writer(no_rows(self.spark, self.schema)).option(_SUCCESS_MARK, False).save(folder)
 
-    def _empty(self, partitions: list[str]) -> None:
+    def _drop(self, partitions: list[str]) -> None:
         """Overwrite each partition with no rows, after which Spark keeps no folder for it."""
         if not partitions:
             return
         # Only SQL can name a partition that gets no rows. It reaches the table through a passing
         # external entry that knows just these partitions, so the others are never listed.
-        entry = f"spark_catalog.default.footfall_{uuid.uuid4().hex}"
+        entry = f"{_SCRATCH_DATABASE}.footfall_{uuid.uuid4().hex}"
         partition = f" PARTITION (`{self.partition_by}` = ?)"
         values = [value or _EMPTY_VALUE for value in partitions]
-        self.spark.sql(
-            f"""CREATE EXTERNAL TABLE {entry} (nothing INT) USING parquet
-                OPTIONS (partitionOverwriteMode 'static')
-                PARTITIONED BY (`{self.partition_by}` STRING) LOCATION ?""",
-            [self._storage.qualified(self.path)],
-        )
+        try:
+            self.spark.sql(
+                f"""CREATE EXTERNAL TABLE {entry} (nothing INT) USING parquet
+                    OPTIONS (partitionOverwriteMode 'static')
+                    PARTITIONED BY (`{self.partition_by}` STRING) LOCATION ?""",
+                [self._storage.qualified(self.path)],
+            )
+        except (AnalysisException, Py4JJavaError):
+            # Without the right to such an entry the rows go all the same; empty folders stay.
+            folders = self._folders(self.path)
+            blanks = (partial(self._blank, f"{self.path}/{folders[value]}") for value in partitions)
+            side_by_side(self.spark, blanks)
+            return
         try:
             self.spark.sql(f"ALTER TABLE {entry} ADD{partition * len(values)}", values)
             for value in values:
@@ -229,49 +278,58 @@ class StoredTable:
 
     def _keep_readable(self) -> None:
         """Give an empty table one file without rows, from which other readers learn its columns."""
-        if not self.partitions():
+        if not any("=" in name for name in self._storage.names(self.path)):
             nothing = no_rows(self.spark, self.schema).drop(self.partition_by)
             writer = nothing.write.format(self.file_format).options(**self._write_options)
             writer.save(f"{self.path}/{self.partition_by}={_EMPTY_VALUE}")
 
-    def _holds_another_layout(self) -> bool:
-        """Whether a table of other partitions or columns lies here, or what a killed write left.
-
-        Content that is no table at all is refused.
-        """
-        names = self._storage.names(self.path)
-        own = ("_", ".", f"{self.partition_by}=")
-        others = [name for name in names if name == "_delta_log" or not name.startswith(own)]
-        for name in others:
-            if "=" not in name and not fnmatch(name, f"part-*.{self.file_format}*"):
+    def _refuse_foreign_content(self) -> None:
+        for name in self._storage.names(self.path):
+            data = "=" in name or fnmatch(name, f"part-*.{self.file_format}*")
+            if name in _TRANSACTION_LOGS or not (data or name.startswith(("_", "."))):
                 raise ValueError(f"refusing to replace {self.path}: {name} is not a table's file")
-        return bool(others) or "_temporary" in names or self._holds_other_columns()
-
-    def _holds_other_columns(self) -> bool:
-        folder = min(self._folders(self.path).values(), default=None)
-        names = self._storage.names(f"{self.path}/{folder}") if folder else []
-        file = next((name for name in names if name.endswith(".parquet")), None)
-        if file is None:
-            return False
-        stored = self.spark.read.parquet(f"{self.path}/{folder}/{file}").columns
-        return {*stored, self.partition_by} != set(self.schema.names)
 
     def _scan(self, partitions: Collection[str] | None, extra: Mapping[str, str]) -> DataFrame:
-        reader = self.spark.read.format(self.file_format).schema(self.schema)
-        if partitions is None:
-            paths = [self.path] if self.exists() else []
-        else:
-            folders = self._folders(self.path)
-            paths = [f"{self.path}/{folders[value]}" for value in folders.keys() & set(partitions)]
-            reader = reader.option("basePath", self.path)
-        if not paths:
-            texts = columns(**dict.fromkeys(extra, STRING))
-            return no_rows(self.spark, StructType(self.schema.fields + texts.fields))
         selected = {name: f"`{name}`" for name in self.schema.names} | dict(extra)
         if self.schema[self.partition_by].dataType == STRING:
             # Spark reads the folder of the empty text back as null.
             selected[self.partition_by] = f"coalesce(`{self.partition_by}`, '')"
-        return reader.load(paths).selectExpr(*(f"{sql} AS `{n}`" for n, sql in selected.items()))
+        scans = [
+            self.spark.read.load(paths, self.file_format, self.schema, **options).selectExpr(
+                *(f"{sql} AS `{name}`" for name, sql in selected.items())
+            )
+            for paths, options in self._places(partitions)
+            if paths
+        ]
+        if scans:
+            return reduce(DataFrame.union, scans)
+        texts = columns(**dict.fromkeys(extra, STRING))
+        return no_rows(self.spark, StructType(self.schema.fields + texts.fields))
+
+    def _places(self, partitions: Collection[str] | None) -> list[tuple[list[str], dict[str, str]]]:
+        """The paths that hold the committed rows, in groups that share their reader's options."""
+
+        def below(root: str, without: Collection[str] = ()) -> tuple[list[str], dict[str, str]]:
+            folders = self._folders(root)
+            wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
+            return [f"{root}/{folders[v]}" for v in wanted - set(without)], {"basePath": root}
+
+        change = self._journal.pending()
+        if change is None:
+            whole = partitions is None and self.exists()
+            return [([self.path], {}) if whole else below(self.path)]
+        arriving = below(self._journal.pending_rows)
+        if change.replaces == NOTHING or self._journal.is_cleared():
+            return [arriving, below(self.path)]
+        if change.replaces == PARTITIONS:
+            return [arriving, below(self.path, without=change.partitions)]
+        return [arriving]
+
+    def _contents(self, partitions: Collection[str]) -> dict[str, set[str]]:
+        """The names of the files in those of these partitions that have a folder."""
+        folders = self._folders(self.path)
+        paths = {value: f"{self.path}/{folders[value]}" for value in partitions if value in folders}
+        return {value: set(self._storage.names(path)) for value, path in paths.items()}
 
     def _folders(self, parent: str) -> dict[str, str]:
         """Partition value -> name of its folder."""
@@ -280,13 +338,14 @@ class StoredTable:
         escaped = {name.removeprefix(prefix): name for name in names}
         return {"" if text == _EMPTY_VALUE else unquote(text): n for text, n in escaped.items()}
 
-    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, overwrite_mode: str = "static") -> DataFrameWriter:
         writer = rows.write.format(self.file_format).partitionBy(self.partition_by)
         options = {"partitionOverwriteMode": overwrite_mode, **self._write_options}
         return writer.mode("overwrite").options(**options)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Few files per partition: small ones share a task, and a large one is split among many."""
+        rows = rows.select(*self.schema.names)
         if self._small_partitions:
             # Going by size would leave the creation of all their files to a single task. The hash
             # keeps Spark from taking an earlier shuffle on the same column in place of this one.
@@ -295,21 +354,17 @@ class StoredTable:
         can_split = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
         return rows.hint("rebalance", self.partition_by) if can_split else rows
 
-    def _packed(self, pending: DataFrame, rows_per_file: int) -> DataFrame:
-        """Deal each partition's rows into full files, by their place in the pending files."""
+    def _packed(self, partitions: Collection[str], rows_per_file: int) -> DataFrame:
+        """Deal each partition's rows into full files, by their place in the stored files."""
         key = self.partition_by
-        placed = pending.selectExpr(
-            "*", "_metadata.file_path AS _file", "_metadata.row_index AS _at"
-        )
-        runs = summarize(placed, [key, "_file"], at="min(_at)", size="count(*)")
-        shifts = runs.selectExpr(
-            f"`{key}`",
-            "_file",
-            f"sum(size) OVER (PARTITION BY `{key}` ORDER BY _file) - size - at AS _shift",
+        places = {"_file": "_metadata.file_path", "_at": "_metadata.row_index"}
+        placed = self._scan(partitions, places)
+        shifts = summarize(placed, [key, "_file"], size="count(*)").selectExpr(
+            "_file", f"sum(size) OVER (PARTITION BY `{key}` ORDER BY _file) - size AS _shift"
         )
         file_number = F.expr(f"(_at + _shift) div {rows_per_file:d}")
-        numbered = lookup(placed, shifts, [key, "_file"]).withColumn("_number", file_number)
-        return numbered.repartition(key, "_number").select(*pending.columns)
+        numbered = lookup(placed, shifts, ["_file"]).withColumn("_number", file_number)
+        return numbered.repartition(key, "_number").select(*self.schema.names)
 
 
 def log_table(spark: SparkSession, path: str, file_format: str = "parquet") -> StoredTable:
@@ -318,8 +373,9 @@ def log_table(spark: SparkSession, path: str, file_format: str = "parquet") -> S
 
 
 def existing_log_table(spark: SparkSession, path: str, file_format: str = "parquet") -> StoredTable:
-    """Like ``log_table``, but a mistyped path is an error instead of an empty table."""
+    """Like ``log_table``, but a mistyped path or a table of another kind is an error."""
     table = log_table(spark, path, file_format)
     if not table.exists():
         raise FileNotFoundError(f"there is no log table at {path}")
+    table.check_columns()
     return table

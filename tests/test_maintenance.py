@@ -55,7 +55,7 @@ def test_compaction_leaves_the_fewest_files_with_the_same_rows(table, as_on_a_cl
 
 
 @pytest.mark.parametrize(
-    "point", [(Journal, "begin"), (StoredTable, "_overwrite"), (Journal, "end")]
+    "point", [(Journal, "begin"), (StoredTable, "_move_in"), (Journal, "end")]
 )
 def test_a_stopped_compaction_loses_no_rows(table, point):
     with stopping_at(*point):

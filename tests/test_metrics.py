@@ -81,6 +81,19 @@ def test_a_failed_build_leaves_the_earlier_tables(spark, tables):
     assert rows_of(tables.stacked()) == before
 
 
+@pytest.mark.parametrize("fault", ["device", "date", "_delta_log"])
+def test_an_unfit_log_table_fails_the_run_before_any_table_changes(spark, tables, tmp_path, fault):
+    write_metrics(log_frame(spark, [log_row()]), tables)
+    before, unfit = rows_of(tables.stacked()), tmp_path / "unfit"
+    rows = log_frame(spark, [log_row("2024-01-01")]).drop(fault)
+    rows.write.partitionBy(*{"date"} - {fault}).parquet(str(unfit))
+    if fault == "_delta_log":
+        (unfit / fault).mkdir()
+    with pytest.raises(ValueError, match=f"(columns|:) {fault}"):
+        build_metrics(spark, str(unfit), tables.path)
+    assert rows_of(tables.stacked()) == before
+
+
 def test_a_week_runs_over_empty_days_and_past_the_data(spark):
     logs = log_frame(spark, [log_row("2024-03-01"), log_row("2024-03-04"), log_row("24-03-02")])
     weeks = metrics.IPS_WEEKLY.rows(metrics.daily_counts(logs)).select("timestamp", "value")

@@ -38,6 +38,17 @@ def test_no_file_keeps_an_erased_row(spark, tmp_path):
     assert data_files(tmp_path) == files
 
 
+@pytest.mark.parametrize("point", ["begin", "end"])
+def test_an_erasure_reaches_the_rows_of_a_stopped_append(spark, tmp_path, point):
+    table = log_table(spark, str(tmp_path / "logs"))
+    table.replace(log_frame(spark, [log_row(address="stays")]))
+    with stopping_at(Journal, point):
+        table.append(log_frame(spark, [log_row(address="gone")]), "load")
+    erase(table, frame(spark, [(1, "gone", None, None)], ERASURE_REQUESTS))
+    stored = [pq.read_table(tmp_path / file)["ip_address"] for file in data_files(tmp_path)]
+    assert [address for column in stored for address in column.to_pylist()] == ["stays"]
+
+
 @pytest.mark.parametrize("point", [(StoredTable, "replace_partitions"), (Journal, "end")])
 def test_a_stopped_erasure_still_reaches_the_metric_tables(spark, tmp_path, point):
     table = log_table(spark, str(tmp_path / "logs"))

@@ -82,6 +82,40 @@ def test_a_folder_that_is_no_table_is_not_replaced(spark, tmp_path, name):
     assert (tmp_path / name).exists()
 
 
+PUBLISHING = [
+    (StoredTable, "_clear", 1),
+    (Journal, "mark_cleared", 1),
+    (Storage, "move", 3),
+    (Storage, "move", 4),
+    (Journal, "end", 1),
+]
+
+
+@pytest.mark.parametrize("columns_change", [False, True])
+@pytest.mark.parametrize("point", [(Journal, "begin", 1), (Storage, "move", 1), *PUBLISHING])
+def test_a_stopped_replacement_shows_one_whole_table(spark, table, point, columns_change):
+    rows = log_frame(spark, [SECOND, SECOND, THIRD]).drop("device" if columns_change else "")
+    successor = StoredTable(spark, table.path, rows.schema, "date")
+    with stopping_at(*point):
+        successor.replace(rows)
+    shown, expected = (successor, rows_of(rows)) if point in PUBLISHING else (table, [FIRST, SECOND])
+    assert rows_of(shown.read()) == expected
+
+    successor.finish_pending()
+    plain = spark.read.option("mergeSchema", True).parquet(table.path)
+    assert (plain.count(), set(plain.columns)) == (len(expected), set(shown.schema.names))
+
+
+@pytest.mark.parametrize("change", ["replace", "rewrite"])
+def test_the_files_that_are_written_aside_are_the_final_ones(spark, table, tmp_path, change):
+    more = {"rewrite": [table.partitions()]}.get(change, [])
+    with stopping_at(StoredTable, "_clear"):
+        getattr(table, change)(log_frame(spark, [SECOND, THIRD]), *more)
+    staged = data_files(tmp_path / "_logs.pending")
+    table.finish_pending()
+    assert data_files(table.path) == staged
+
+
 def test_a_missing_table_is_told_from_an_empty_one(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         existing_log_table(spark, str(tmp_path / "absent"))
@@ -113,7 +147,7 @@ def test_an_append_stopped_at_any_move_loses_and_doubles_nothing(spark, table, m
 
 
 @pytest.mark.parametrize(
-    "point", [(StoredTable, "_overwrite"), (StoredTable, "_empty"), (Journal, "end")]
+    "point", [(StoredTable, "_clear"), (StoredTable, "_drop"), (Journal, "end")]
 )
 def test_a_stopped_rewrite_is_finished_from_its_pending_rows(table, point):
     doubled = table.read(["2024-03-01"]).union(table.read(["2024-03-01"]))
@@ -134,6 +168,13 @@ def test_dropping_days_leaves_nothing_in_the_catalog(spark, table):
     assert spark.catalog.listTables() == before
 
 
+def test_days_are_dropped_without_any_right_in_the_catalog(table, monkeypatch):
+    monkeypatch.setattr("footfall.sources.tables._SCRATCH_DATABASE", "forbidden")
+    table.drop_partitions(["2024-03-01"])
+    assert rows_of(table.read()) == [SECOND]
+    assert len(data_files(table.path)) == 1
+
+
 def test_a_large_day_is_written_by_several_tasks(spark, table):
     rows = spark.range(60_000, numPartitions=8).selectExpr(
         "sha1(string(id))", "'GET'", "'/'", "if(id < 50, 'small', 'large')", "'other'", "'200'"
