@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Iterator
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +15,13 @@ from footfall.functions.times import parse_day, real_day
 from footfall.operators.decode import log_rows
 from footfall.operators.grouping import summarize
 from footfall.operators.rolling import WEEK
+from footfall.operators.sieve import Sieve
 from footfall.plans.clean import working_log_table
 from footfall.plans.metrics import METRICS, Metric, MetricTables, daily_counts
 from footfall.plans.steps import step
 from footfall.scratch import materialize, scratch_path
 from footfall.sources import datasets
-from footfall.sources.tables import StoredTable
+from footfall.sources.tables import StoredTable, partition_values
 
 
 def arrival_batches(lines: DataFrame, count: int) -> Iterator[tuple[str, DataFrame]]:
@@ -64,16 +65,37 @@ def refresh_metrics(tables: MetricTables, logs: DataFrame, load: str) -> None:
 
     A top five cannot be updated from itself, since a late line may lift any entity into it. So
     the daily counts of all entities are kept beside the tables. A load appends its own counts;
-    then its dates, and in the weekly tables the six days after each, are ranked again. Start
-    from no tables, or from ones that ``write_metrics`` built with ``keep_counts``.
+    then its dates, and in the weekly tables the six days after each, are ranked again. Counts only
+    grow, so only the earlier leaders and the load's own entities take part. Start from no tables,
+    or from ones that ``write_metrics`` built with ``keep_counts``.
     """
     with step(f"counting {load} into {tables.path}"):
         kept = tables.kept_counts()
         if not kept.exists() and any(tables.table(metric).exists() for metric in METRICS):
             raise ValueError(f"{tables.path} was built whole and has no daily counts to add to")
-        dates = kept.append(daily_counts(logs), load)
+        kept.finish_pending()
+        # A stopped run of this load may have left lists half written, which can't be built on.
+        builds_on_lists = kept.exists() and not kept.has_applied(load)
+        counts = materialize(daily_counts(logs)) if builds_on_lists else daily_counts(logs)
+        dates = kept.append(counts, load)
         parts = kept.read(_sharing_a_week(dates))
-        _rank_again(tables, summarize(parts, ["date", "kind", "entity"], value="sum(value)"), dates)
+        if builds_on_lists:
+            contenders = counts.select("kind", "entity").union(_leaders(tables, dates))
+            parts = Sieve(contenders, "kind", "entity").touched(parts)
+        _rank_again(tables, _summed(parts), dates)
+
+
+def fold_counts(tables: MetricTables) -> None:
+    """Merge the kept counts that many loads added to a day into one per entity.
+
+    No list changes, but later loads have less to scan. Run it now and then, between two loads.
+    """
+    with step(f"folding the counts of {tables.path}"):
+        kept = tables.kept_counts()
+        kept.finish_pending()
+        sizes = summarize(kept.read(), ["date", "kind", "entity"], parts="count(*)")
+        dates = partition_values(sizes.where("parts > 1"), F.col("date"))
+        kept.rewrite(_summed(kept.read(dates)), dates)
 
 
 def restate_metrics(tables: MetricTables, logs: DataFrame, dates: Collection[str]) -> None:
@@ -123,13 +145,31 @@ def _rank_again(tables: MetricTables, counts: DataFrame, dates: Collection[str])
     counts = materialize(counts)
 
     def replace(metric: Metric) -> None:
-        days = _days_around(dates, range(WEEK)) if metric.weekly else list(dates)
+        days = _affected(metric, dates)
         rows = metric.rows(counts).where(F.col(metric.period).cast("string").isin(days))
         tables.table(metric).replace_partitions(rows, superseded=days)
 
     side_by_side(tables.spark, (partial(replace, metric) for metric in METRICS))
 
 
+def _leaders(tables: MetricTables, dates: Collection[str]) -> DataFrame:
+    """The ``kind`` and ``entity`` of every row in the lists that ``dates`` affect."""
+
+    def listed(metric: Metric) -> DataFrame:
+        rows = tables.table(metric).read(_affected(metric, dates))
+        return rows.selectExpr(f"'{metric.entity}' AS kind", f"{metric.entity} AS entity")
+
+    return reduce(DataFrame.union, map(listed, METRICS))
+
+
+def _summed(parts: DataFrame) -> DataFrame:
+    return summarize(parts, ["date", "kind", "entity"], value="sum(value)")
+
+
+def _affected(metric: Metric, dates: Collection[str]) -> list[str]:
+    return _days_around(dates, range(WEEK)) if metric.weekly else list(dates)
+
+
 def _sharing_a_week(dates: Collection[str]) -> set[str]:
     return {*dates, *_days_around(dates, range(1 - WEEK, WEEK))}
 

@@ -1,4 +1,8 @@
-"""One lifetime profile per client address, kept current without reading old logs again."""
+"""One lifetime profile per client address, kept current without reading old logs again.
+
+A load appends the profiles of its own requests as a layer, so it costs its own size. Reading
+merges the layers, and when they have grown many they are folded into one.
+"""
 
 from __future__ import annotations
 
@@ -11,12 +15,11 @@ from footfall.operators.grouping import summarize
 from footfall.operators.rolling import with_real_day
 from footfall.plans.steps import step
 from footfall.schemas import BIGINT, DATE, INT, STRING, columns
-from footfall.scratch import materialize, scratch_path
+from footfall.scratch import scratch_path
 from footfall.sources import datasets
-from footfall.sources.tables import StoredTable, partition_values
+from footfall.sources.tables import StoredTable
 
-# Part of the stored layout: an address must always fall in the same shard.
-SHARDS = 16
+MAX_LAYERS = 32
 
 PROFILES = columns(
     ip_address=STRING,
@@ -26,13 +29,13 @@ PROFILES = columns(
     errors=BIGINT,
     first_load=STRING,
     last_load=STRING,
-    shard=INT,
+    layer=INT,
 )
 
 
 def profile_table(spark: SparkSession, path: str) -> StoredTable:
-    """The profile table at ``path``, partitioned by a hash of the address."""
-    return StoredTable(spark, path, PROFILES, "shard")
+    """The profile table at ``path``, partitioned by layer. ``current_profiles`` reads it."""
+    return StoredTable(spark, path, PROFILES, "layer")
 
 
 def merge_profiles(table: StoredTable, requests: DataFrame, load: str) -> None:
@@ -44,24 +47,19 @@ def merge_profiles(table: StoredTable, requests: DataFrame, load: str) -> None:
         table.finish_pending()
         if table.has_applied(load):
             return
-        fresh = _profiles_of(requests, load)
-        if not table.partitions():
+        layers = [layer for layer in table.partitions() if layer]
+        newest = F.lit(max(map(int, layers), default=0) + 1)
+        fresh = _profiles_of(requests, load).withColumn("layer", newest)
+        if len(layers) < MAX_LAYERS:
             table.append(fresh, load)
-            return
-        fresh = materialize(fresh)
-        shards = partition_values(fresh, F.col("shard"))
-        stored = table.read(shards).withColumn("age", F.lit(1))
-        merged = summarize(
-            stored.unionByName(fresh.withColumn("age", F.lit(0))),
-            ["shard", "ip_address"],
-            first_day="min(first_day)",
-            last_day="max(last_day)",
-            requests="sum(requests)",
-            errors="sum(errors)",
-            first_load="max_by(first_load, age)",
-            last_load="min_by(last_load, age)",
-        )
-        table.rewrite(merged, shards, load)
+        else:
+            folded = _merged(table.read().unionByName(fresh))
+            table.rewrite(folded.withColumn("layer", newest), layers, load)
+
+
+def current_profiles(table: StoredTable) -> DataFrame:
+    """One row per address, with the first and the last load that held it."""
+    return _merged(table.read())
 
 
 def profiles_after(table: StoredTable, load: str) -> DataFrame:
@@ -71,7 +69,7 @@ def profiles_after(table: StoredTable, load: str) -> DataFrame:
         .when(F.col("last_load") == load, "updated")
         .otherwise("unchanged")
     )
-    return table.read().withColumn("change", change).drop("first_load", "last_load", "shard")
+    return current_profiles(table).withColumn("change", change).drop("first_load", "last_load")
 
 
 def upsert_address_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +90,17 @@ def _profiles_of(requests: DataFrame, load: str) -> DataFrame:
         requests="count(*)",
         errors=F.count_if(is_error()),
     )
-    shard = F.expr(f"int(pmod(xxhash64(ip_address), {SHARDS}))")
-    loads = {"first_load": F.lit(load), "last_load": F.lit(load)}
-    return profiles.withColumns({**loads, "shard": shard})
+    return profiles.withColumns({"first_load": F.lit(load), "last_load": F.lit(load)})
+
+
+def _merged(layers: DataFrame) -> DataFrame:
+    return summarize(
+        layers,
+        ["ip_address"],
+        first_day="min(first_day)",
+        last_day="max(last_day)",
+        requests="sum(requests)",
+        errors="sum(errors)",
+        first_load="min_by(first_load, layer)",
+        last_load="max_by(last_load, layer)",
+    )

@@ -1,8 +1,9 @@
 """Continuous jobs on Structured Streaming.
 
 Lines arrive up to days late and none may be dropped, so no job has a watermark. State that grows
-with the traffic is therefore kept in day-partitioned tables, of which a batch reads only the days
-it touches, rather than in a state store that could never forget anything.
+with the traffic is therefore kept in day-partitioned tables rather than in a state store that could
+never forget anything. A batch scans only the days or hours that it touches, and a sieve of its keys
+keeps all other stored rows out of its shuffles.
 
 Each job returns a stream writer, which ``runner.drain`` or ``runner.keep_running`` starts.
 """

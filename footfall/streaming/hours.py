@@ -6,21 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from footfall.functions.times import HOUR, period_start, shifted, utc_day
+from footfall.functions.times import HOUR, period_number, period_start, shifted, utc_day
 from footfall.operators.decode import requests_of
 from footfall.operators.grouping import summarize
+from footfall.operators.sieve import Sieve
 from footfall.schemas import ACCESS_LINES, BIGINT, DATE, STRING, TIMESTAMP, columns
 from footfall.scratch import materialize, scratch_path
 from footfall.sources.streams import access_line_stream
-from footfall.sources.tables import StoredTable
+from footfall.sources.tables import StoredTable, partition_values
 from footfall.streaming.runner import drain, per_batch
+from footfall.streaming.state import read_hours_of
 
 HOURS = columns(
     hour_start=TIMESTAMP, device=STRING, on_time=BIGINT, addresses=BIGINT, late=BIGINT, day=DATE
 )
-ADDRESS_HOURS = columns(
-    hour_start=TIMESTAMP, device=STRING, ip_address=STRING, on_time=BIGINT, late=BIGINT, day=DATE
-)
+ADDRESS_HOURS = columns(hour=BIGINT, device=STRING, ip_address=STRING, day=DATE)
 LATE_LINES = columns(line_id=BIGINT, server=STRING, received_at=TIMESTAMP, value=STRING, day=DATE)
 
 
@@ -43,6 +43,7 @@ class ClosedHours:
         requests = requests_of(lines, *ACCESS_LINES.names, "ip_address", "device", "instant")
         timed = requests.withColumns(
             {
+                "hour": period_number("instant", HOUR),
                 "hour_start": hour_start,
                 "day": utc_day("instant"),
                 "is_late": F.col("received_at") >= shifted(hour_start, HOUR + self.grace),
@@ -53,24 +54,27 @@ class ClosedHours:
         return per_batch(timed.withColumns(whole_if_late).drop("instant"), self._store)
 
     def _store(self, batch: DataFrame, load: str) -> None:
+        """Add the batch to the counts. Only its lines on time look at the stored addresses."""
+        self.counts.finish_pending()
+        self._addresses.finish_pending()
         requests = materialize(batch)
         self.late_lines.append(requests.where("is_late"), load)
-        hour = ["day", "hour_start", "device"]
-        by_address = summarize(
-            requests,
-            [*hour, "ip_address"],
-            on_time="count_if(NOT is_late)",
-            late="count_if(is_late)",
-        )
-        days = self._addresses.append(by_address, load)
-        counts = summarize(
-            self._addresses.read(days),
-            hour,
-            addresses="count(DISTINCT if(on_time > 0, ip_address, NULL))",
-            on_time="sum(on_time)",
-            late="sum(late)",
+
+        period, visitor = ["day", "hour_start", "device"], ["hour", "device", "ip_address"]
+        on_time = requests.where("NOT is_late").select("day", "hour_start", *visitor)
+        seen = Sieve(on_time, *visitor).touched(read_hours_of(self._addresses, on_time))
+        newcomers = materialize(on_time.distinct().join(seen, visitor, "anti"))
+        days = partition_values(requests, F.col("day"))
+        amounts = (
+            self.counts.read(days)
+            .select(*period, "on_time", "late", "addresses")
+            .union(requests.selectExpr(*period, "if(NOT is_late, 1, 0)", "if(is_late, 1, 0)", "0"))
+            .union(newcomers.selectExpr(*period, "0", "0", "1"))
         )
-        self.counts.replace_partitions(counts)
+        sums = {name: f"sum({name})" for name in ("on_time", "late", "addresses")}
+        # The counts come first: once the addresses are stored, a repeated batch has no newcomers.
+        self.counts.rewrite(summarize(amounts, period, **sums), days, load)
+        self._addresses.append(newcomers, load)
 
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,16 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from footfall.functions.times import HOUR, period_number
 from footfall.operators.decode import log_rows, requests_of
+from footfall.operators.sieve import Sieve
 from footfall.plans.loading import refresh_metrics
 from footfall.plans.metrics import ENTITIES, MetricTables
 from footfall.schemas import BIGINT, BINARY, LOG_TABLE, STRING, columns
 from footfall.scratch import materialize, scratch_path
 from footfall.sources.streams import access_line_stream
-from footfall.sources.tables import StoredTable, log_table, partition_values
+from footfall.sources.tables import StoredTable, log_table
 from footfall.streaming.runner import drain, per_batch
+from footfall.streaming.state import read_hours_of
 
-UNIQUE_REQUESTS = columns(line_id=BIGINT, **dict.fromkeys(LOG_TABLE.names, STRING), digest=BINARY)
+UNIQUE_REQUESTS = columns(
+    line_id=BIGINT, **dict.fromkeys(LOG_TABLE.names, STRING), digest=BINARY, hour=BIGINT
+)
 
 
 def feed_log_table(lines: DataFrame, table: StoredTable) -> DataStreamWriter:
@@ -33,23 +38,25 @@ def feed_metric_tables(lines: DataFrame, tables: MetricTables) -> DataStreamWrit
 
 
 def unique_request_table(spark: SparkSession, path: str) -> StoredTable:
-    """A log table whose rows also carry their line's number and a digest of its text."""
+    """A log table whose rows also carry their line's number, its hour and a digest of its text."""
     return StoredTable(spark, path, UNIQUE_REQUESTS, "date")
 
 
 def feed_unique_requests(lines: DataFrame, table: StoredTable) -> DataStreamWriter:
     """Append each request unless a line with its number and text was seen, however long ago.
 
-    Equal text has an equal date, so a redelivery can only collide within its own day.
+    Equal text has an equal time, so a redelivery can only collide within its own hour.
     """
 
     def store(batch: DataFrame, load: str) -> None:
+        table.finish_pending()
         arrived = materialize(batch.distinct())
-        seen = table.read(partition_values(arrived, F.col("date")))
+        seen = Sieve(arrived, "line_id", "digest").touched(read_hours_of(table, arrived))
         table.append(arrived.join(seen, ["line_id", "digest"], "anti"), load)
 
     marked = lines.withColumn("digest", F.expr("unhex(left(sha2(value, 256), 32))"))
-    return per_batch(requests_of(marked, *UNIQUE_REQUESTS.names), store)
+    requests = requests_of(marked, "line_id", *LOG_TABLE.names, "digest", "instant")
+    return per_batch(requests.withColumn("hour", period_number("instant", HOUR)), store)
 
 
 def stream_clean_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,4 +80,4 @@ def stream_dedupe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     table = unique_request_table(spark, scratch_path(spark, "unique_requests"))
     job = feed_unique_requests(access_line_stream(spark, data_dir), table)
     drain(job, scratch_path(spark, "checkpoint"))
-    return table.read().drop("digest")
+    return table.read().drop("digest", "hour")

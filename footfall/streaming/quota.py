@@ -8,10 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.operators.decode import requests_of
 from footfall.operators.grouping import summarize
+from footfall.operators.sieve import Sieve
 from footfall.schemas import BIGINT, DATE, STRING, TIMESTAMP, columns
-from footfall.scratch import scratch_path
+from footfall.scratch import materialize, scratch_path
 from footfall.sources.streams import access_line_stream
-from footfall.sources.tables import StoredTable
+from footfall.sources.tables import StoredTable, partition_values
 from footfall.streaming.runner import drain, per_batch
 
 REACHED = columns(ip_address=STRING, day=DATE, reached_at=TIMESTAMP, requests=BIGINT)
@@ -33,10 +34,21 @@ class DailyQuota:
         return per_batch(requests_of(lines, *_ACCOUNT, "instant"), self._store)
 
     def _store(self, batch: DataFrame, load: str) -> None:
-        days = self._usage.append(self._up_to_quota(batch.withColumn("requests", F.lit(1))), load)
-        usage = self._up_to_quota(self._usage.read(days))
-        totals = summarize(usage, _ACCOUNT, reached_at="max(instant)", requests="sum(requests)")
-        self.reached.replace_partitions(totals.where(F.col("requests") >= self.quota))
+        """Update the batch's accounts. An account's stored rows sum to its ``_up_to_quota``."""
+        self.reached.finish_pending()
+        self._usage.finish_pending()
+        arrived = materialize(_per_second(batch.withColumn("requests", F.lit(1))))
+        days, accounts = partition_values(arrived, F.col("day")), Sieve(arrived, *_ACCOUNT)
+        before = materialize(_per_second(accounts.touched(self._usage.read(days))))
+        after = materialize(self._up_to_quota(before.union(arrived)))
+
+        totals = summarize(after, _ACCOUNT, reached_at="max(instant)", requests="sum(requests)")
+        reached = totals.where(F.col("requests") >= self.quota)
+        others = accounts.untouched(self.reached.read(days))
+        # The usage comes last: once it is stored, a repeated batch would be counted on top of it.
+        self.reached.rewrite(reached, days, load, unchanged=others)
+        taken_back = before.withColumn("requests", -F.col("requests"))
+        self._usage.append(_per_second(after.union(taken_back)), load)
 
     def _up_to_quota(self, usage: DataFrame) -> DataFrame:
         """Requests per second, with all those past the quota booked on the second that reached it.
@@ -44,10 +56,9 @@ class DailyQuota:
         That changes neither the total nor, whatever is added later, the moment of the quota, and
         leaves at most ``quota`` rows of an address's day. The window holds one row per second.
         """
-        seconds = summarize(usage, [*_ACCOUNT, "instant"], requests="sum(requests)")
         in_order = Window.partitionBy(*_ACCOUNT).orderBy("instant")
         whole_day = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        counted = seconds.withColumns(
+        counted = _per_second(usage).withColumns(
             {
                 "before": F.sum("requests").over(in_order) - F.col("requests"),
                 "total": F.sum("requests").over(whole_day),
@@ -60,6 +71,10 @@ class DailyQuota:
         )
 
 
+def _per_second(usage: DataFrame) -> DataFrame:
+    return summarize(usage, [*_ACCOUNT, "instant"], requests="sum(requests)").where("requests != 0")
+
+
 def stream_daily_quota(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses that reached 50 requests in a day, with the moment of the 50th."""
     quota = DailyQuota(spark, scratch_path(spark, "quota"))

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.functions.statuses import in_status_class
-from footfall.functions.times import MINUTE, period_number, seconds_between, shifted, utc_day
+from footfall.functions.times import HOUR, MINUTE, period_number, seconds_between, shifted, utc_day
 from footfall.operators.decode import requests_of
 from footfall.operators.lookup import lookup
+from footfall.operators.sieve import Sieve
 from footfall.schemas import BIGINT, BOOLEAN, DATE, STRING, TIMESTAMP, columns
-from footfall.scratch import Snapshot, scratch_path
+from footfall.scratch import Snapshot, materialize, scratch_path
 from footfall.sources.streams import access_line_stream
-from footfall.sources.tables import StoredTable
+from footfall.sources.tables import StoredTable, partition_values
 from footfall.streaming.runner import drain, per_batch
+from footfall.streaming.state import read_hours_of
 
 FAILURES = columns(
     line_id=BIGINT,
@@ -31,6 +33,7 @@ OUTCOMES = columns(
     path=STRING,
     instant=TIMESTAMP,
     failed=BOOLEAN,
+    hour=BIGINT,
     day=DATE,
 )
 
@@ -75,15 +78,26 @@ class ErrorRetries:
         """Keep the table current from a stream of delivered lines."""
         requests = requests_of(lines, "line_id", *_CALL, "instant", "status")
         outcomes = requests.where(in_status_class(2, 3, 5)).withColumn("failed", in_status_class(5))
-        # A success is filed under every day whose failures it can serve, so days stand alone.
+        # A success is filed under every hour whose failures it can serve, so hours stand alone.
         serves_from = shifted("instant", -self.patience)
         earliest = F.when(F.col("failed"), F.col("instant")).otherwise(serves_from)
-        days = F.sequence(utc_day(earliest), utc_day("instant"))
-        return per_batch(outcomes.withColumn("day", F.explode(days)), self._store)
+        hours = F.sequence(period_number(earliest, HOUR), period_number("instant", HOUR))
+        filed = outcomes.withColumn("hour", F.explode(hours))
+        day = utc_day(F.timestamp_seconds(F.col("hour") * HOUR))
+        return per_batch(filed.withColumn("day", day).drop("status"), self._store)
 
     def _store(self, batch: DataFrame, load: str) -> None:
-        days = self._outcomes.append(batch, load)
-        self.failures.replace_partitions(match_retries(self._outcomes.read(days), self.patience))
+        """Match again only the hours of those calls of which the batch tells something new."""
+        arrived = materialize(batch)
+        self._outcomes.append(arrived, load)
+        calls = Sieve(arrived, "ip_address", "path", "hour")
+        outcomes = calls.touched(read_hours_of(self._outcomes, arrived))
+        matched = materialize(match_retries(outcomes, self.patience))
+
+        self.failures.finish_pending()
+        days = partition_values(matched, F.col("day"))
+        stored = self.failures.read(days).withColumn("hour", period_number("failed_at", HOUR))
+        self.failures.rewrite(matched, days, load, unchanged=calls.untouched(stored))
 
 
 def stream_error_retries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from footfall.functions.statuses import is_error
 from footfall.functions.times import shifted, utc_day
 from footfall.operators.decode import requests_of
+from footfall.operators.sieve import Sieve
 from footfall.operators.visits import CLIENT, MAX_PAUSE, merge_visits, visit_slots
 from footfall.schemas import BIGINT, DATE, STRING, TIMESTAMP, columns
 from footfall.scratch import materialize, scratch_path
@@ -39,7 +40,10 @@ def visit_table(spark: SparkSession, path: str) -> StoredTable:
 def feed_visits(
     lines: DataFrame, table: StoredTable, max_pause: int = MAX_PAUSE
 ) -> DataStreamWriter:
-    """Merge each batch's requests with the stored visits that they may touch."""
+    """Merge each batch's requests with the stored visits of the same clients in the same days.
+
+    The other visits of those days are copied as they are, since no superseded one may stay behind.
+    """
 
     def store(batch: DataFrame, load: str) -> None:
         table.finish_pending()
@@ -47,10 +51,11 @@ def feed_visits(
             visit_slots(batch, max_pause, requests="count(*)", errors=F.count_if(is_error()))
         )
         days = _days_in_reach(table, fresh, max_pause)
-        spans = table.read(days).select(*fresh.columns).union(fresh)
+        stored, clients = table.read(days), Sieve(fresh, *CLIENT)
+        spans = clients.touched(stored).select(*fresh.columns).union(fresh)
         merged = merge_visits(spans, max_pause, requests="sum(requests)", errors="sum(errors)")
         ends = {"first_day": utc_day("started_at"), "last_day": utc_day("ended_at")}
-        table.rewrite(merged.withColumns(ends), days, load)
+        table.rewrite(merged.withColumns(ends), days, load, unchanged=clients.untouched(stored))
 
     return per_batch(requests_of(lines, *CLIENT, "instant", "status"), store)
 

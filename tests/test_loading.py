@@ -6,7 +6,13 @@ from datetime import date
 
 import pytest
 
-from footfall.plans.loading import arrival_batches, backfill_days, refresh_metrics, restate_metrics
+from footfall.plans.loading import (
+    arrival_batches,
+    backfill_days,
+    fold_counts,
+    refresh_metrics,
+    restate_metrics,
+)
 from footfall.plans.metrics import MetricTables, write_metrics
 from footfall.plans.profiles import merge_profiles, profile_table, profiles_after
 from footfall.schemas import ACCESS_LINES
@@ -70,6 +76,15 @@ def test_a_late_load_is_counted_once_and_touches_only_its_days(spark, tables, re
     assert replaced == {"date=2024-03-05", *(f"timestamp=2024-03-{n:02}" for n in range(5, 12))}
 
 
+def test_folded_counts_give_the_same_lists(spark, tables, rebuilt):
+    refresh_metrics(tables, log_frame(spark, LATE), "late")
+    fold_counts(tables)
+    counts = tables.kept_counts().read().drop("value")
+    assert counts.count() == counts.distinct().count()
+    refresh_metrics(tables, log_frame(spark, LATE[1:]), "later")
+    assert rows_of(tables.stacked()) == rebuilt(HISTORY + LATE + LATE[1:])
+
+
 def test_a_rebuild_also_replaces_the_kept_counts(spark, tables, rebuilt):
     fewer = [row for row in HISTORY if row[0] != "10.0.0.0"]
     write_metrics(log_frame(spark, fewer), tables)
@@ -95,7 +110,9 @@ def test_restating_follows_a_day_that_lost_all_its_rows(spark, tables, rebuilt):
     assert tables.kept_counts().partitions() == ["2024-03-01", "2024-03-20"]
 
 
-def test_a_load_is_merged_into_the_profiles_once(spark, tmp_path):
+@pytest.mark.parametrize("max_layers", [1, 2])
+def test_a_load_is_merged_into_the_profiles_once(spark, tmp_path, monkeypatch, max_layers):
+    monkeypatch.setattr("footfall.plans.profiles.MAX_LAYERS", max_layers)
     first, second, third = (date(2024, 3, day) for day in (1, 2, 3))
     schema = "ip_address string, day date, status string"
     old = [("both", second, "404"), ("old", second, None), (None, first, "200")]
@@ -103,10 +120,12 @@ def test_a_load_is_merged_into_the_profiles_once(spark, tmp_path):
     new = frame(spark, arrived, schema)
     table = profile_table(spark, str(tmp_path / "profiles"))
     merge_profiles(table, frame(spark, old, schema), "old")
+    before = data_files(table.path)
     with stopping_at(Journal, "end"):
         merge_profiles(table, new, "new")
     for _ in range(2):
         merge_profiles(table, new, "new")
+    assert (before < data_files(table.path)) == (max_layers > 1)
     assert rows_of(profiles_after(table, "new")) == [
         ("both", first, third, 3, 2, "updated"),
         ("new", third, third, 1, 0, "inserted"),

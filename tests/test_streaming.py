@@ -36,7 +36,7 @@ def metric_tables(lines, path):
 
 def dedupe_lines(lines, path):
     table = logs.unique_request_table(lines.sparkSession, path)
-    return logs.feed_unique_requests(lines, table), lambda: table.read().drop("digest")
+    return logs.feed_unique_requests(lines, table), lambda: table.read().drop("digest", "hour")
 
 
 def error_alerts(lines, path):
