@@ -2,7 +2,8 @@
 
 A run first stores its verdict on every new file under a load number, and only then acts on the
 stored verdicts. A run that stops is therefore finished by the next exactly as it was begun, even
-if more files have arrived in between.
+if more files have arrived in between. New files are found by their names alone, and a load has few
+enough of them to broadcast, so a known file is never opened and no file's bytes are ever shuffled.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from footfall.sources.objects import gzip_lines, is_whole_gzip
 from footfall.sources.tables import StoredTable, log_table
 from footfall.sources.text import LARGE_GZIP_BYTES
 
+FILES_PER_LOAD = 50_000
+
 VERDICTS = columns(
     object_key=STRING, size=INT, digest=BINARY, outcome=STRING, copy_of=STRING, load=INT
 )
@@ -49,18 +52,20 @@ class Inbox:
             latest = max(map(int, self._verdicts.partitions()), default=0)
             if latest and not self.ledger.has_applied(self._name(latest)):
                 self._carry_out(uploads, latest)
-            if self._decide(uploads, latest + 1):
-                self._carry_out(uploads, latest + 1)
+            while self._decide(uploads, latest := latest + 1):
+                self._carry_out(uploads, latest)
 
     def _decide(self, uploads: DataFrame, load: int) -> bool:
-        """Store a verdict on each new file. Returns whether there was any."""
+        """Store a verdict on each of the earliest new files. Returns whether there was any."""
         known = self._verdicts.read()
+        unseen = uploads.select("modified_at", "object_key").join(known, "object_key", "anti")
+        chosen = materialize(unseen.orderBy("modified_at", "object_key").limit(FILES_PER_LOAD))
+        if chosen.isEmpty():
+            return False
         digest = F.when(is_whole_gzip("body"), F.unhex(F.sha2("body", 256))).alias("digest")
-        unseen = uploads.join(known, "object_key", "anti")
         size = F.octet_length("body").alias("size")
-        checked = materialize(unseen.select("object_key", "modified_at", size, digest))
-        if checked.isEmpty():
-            return False
+        files = _among(uploads, chosen)
+        checked = materialize(files.select("object_key", "modified_at", size, digest))
         # A file loaded by an earlier run has no time here, and so comes before any new copy.
         loaded = known.where("outcome = 'loaded'").select("object_key", "digest")
         originals = summarize(
@@ -84,14 +89,14 @@ class Inbox:
         """Act on a load's verdicts. The ledger comes last, so its entry means that all is done."""
         name = self._name(load)
         verdicts = self._verdicts.read([str(load)])
-        files = uploads.join(verdicts, "object_key")
-        lines = gzip_lines(files.where("outcome = 'loaded'"))
+        lines = gzip_lines(_among(uploads, verdicts.where("outcome = 'loaded'")))
         if not verdicts.where(F.col("size") > LARGE_GZIP_BYTES).isEmpty():
             # One task has to unpack a large file, but all can share its decoding.
             lines = lines.hint("rebalance", "value")
         decoded = materialize(decode_lines(lines, "object_key", "day", *LOG_TABLE.names))
         self.logs.append(decoded.where("day IS NOT NULL"), name)
-        self.quarantine.append(files.where("outcome = 'damaged'"), name)
+        damaged = _among(uploads, verdicts.where("outcome = 'damaged'"))
+        self.quarantine.append(damaged.withColumn("load", F.lit(load)), name, shuffle=False)
         counts = summarize(decoded, ["object_key"], line_count="count(*)", requests="count(day)")
         self.ledger.append(verdicts.join(counts, "object_key", "left").fillna(0), name)
 
@@ -99,6 +104,11 @@ class Inbox:
         return f"{self.prefix}{load}"
 
 
+def _among(uploads: DataFrame, keys: DataFrame) -> DataFrame:
+    """The uploads with these keys, of which there are at most ``FILES_PER_LOAD``."""
+    return uploads.join(F.broadcast(keys.select("object_key")), "object_key", "semi")
+
+
 def ingest_inbox_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of the uploads under inbox/: loaded, duplicate or damaged, with line counts."""
     path = scratch_path(spark, "inbox")

@@ -1,84 +1,174 @@
-"""Gzip files held as bytes in a column.
+"""Files that Spark's readers pass over or misread, and gzip files held as bytes in a column.
 
-Spark unpacks gzip only while it reads a file, and can then only fail on a damaged one or keep its
-readable start. These Arrow steps check and unpack whole files, a bounded piece at a time.
+Spark skips hidden and empty files, picks a codec by the name alone, and can only fail on a damaged
+file or keep its readable start. These Arrow steps list, check and unpack files inside tasks, a
+bounded piece at a time.
 """
 
 from __future__ import annotations
 
-import gzip
+import bz2
+import codecs
 import io
 import sys
 import zlib
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 # The task functions travel with the job, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The folders at this depth are each listed to their end by one task.
+_LEVELS_DEALT_OUT = 2
 _PACKED_BYTES_PER_STEP = 1 << 15
-_CHARACTERS_PER_BATCH = 1 << 22
+_PLAIN_BYTES_PER_STEP = 1 << 20
+_GZIP, _ZLIB = 31, 15
+
+
+class Store:
+    """The files below the qualified path ``root``. An ``object_key`` is a path below it."""
+
+    def __init__(self, root: str):
+        self._uri = quote(root.rstrip("/").replace("s3a://", "s3://", 1), safe="/:@")
+
+    def files(self, spark: SparkSession, prefix: str) -> DataFrame:
+        """``object_key``, ``size`` and ``modified_at`` of every file in a folder, at any depth."""
+        entries = spark.range(1, numPartitions=1).select(
+            F.lit(prefix.strip("/")), F.lit(None).cast("long"), F.lit(None).cast("timestamp")
+        )
+        entries = entries.toDF("object_key", "size", "modified_at")
+        for _ in range(_LEVELS_DEALT_OUT):
+            entries = entries.mapInArrow(partial(self._open_folders, False), entries.schema)
+            entries = entries.repartition(spark.sparkContext.defaultParallelism, "object_key")
+        listed = entries.mapInArrow(partial(self._open_folders, True), entries.schema)
+        return listed.where("size IS NOT NULL")
+
+    def examine(self, ask: Callable[[pa.NativeFile, str], object], returns: DataType) -> Column:
+        """What ``ask(file, key)`` says about the file of each row's ``object_key``."""
+        arrow_type = to_arrow_type(returns)
+
+        def each(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for keys in batches:
+                for key, file in self._opened(keys):
+                    yield pa.array([ask(file, key)], arrow_type)
+
+        return F.arrow_udf(each, returns)("object_key")
+
+    def lines(self, files: DataFrame) -> DataFrame:
+        """One row (``object_key``, ``value``) per line of each file. Damage is an error."""
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for key, file in self._opened(batch["object_key"]):
+                    yield from _lines(key, content_of(file, key))
+
+        return files.select("object_key").mapInArrow(read, "object_key string, value string")
+
+    def _opened(self, keys: pa.Array) -> Iterator[tuple[str, pa.NativeFile]]:
+        files, base = pa.fs.FileSystem.from_uri(self._uri)
+        for key in keys.to_pylist():
+            with files.open_input_file(f"{base}/{key}") as file:
+                yield key, file
+
+    def _open_folders(
+        self, recursive: bool, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """Pass files on, and put its entries in the place of each folder, which has no size."""
+        files, base = pa.fs.FileSystem.from_uri(self._uri)
+        for batch in batches:
+            yield batch.filter(batch["size"].is_valid())
+            for folder in batch["object_key"].filter(batch["size"].is_null()).to_pylist():
+                path = f"{base}/{folder}".rstrip("/")
+                found = files.get_file_info(pa.fs.FileSelector(path, True, recursive))
+                keys = [entry.path[len(base) + 1 :] for entry in found]
+                columns = [keys, [entry.size for entry in found], [entry.mtime for entry in found]]
+                yield pa.record_batch(columns, batch.schema)
+
+
+def content_of(file: pa.NativeFile, name: str) -> Iterator[bytes]:
+    """A file's bytes in pieces, unpacked if it is named .gz, or both named and begun as packed.
+
+    The latter goes for .gz, .bz2 and .deflate in any case. Damage is a ValueError.
+    """
+    head, lowered = file.read(4), name.lower()
+    file.seek(0)
+    try:
+        if name.endswith(".gz") or lowered.endswith(".gz") and head.startswith(b"\x1f\x8b"):
+            yield from _inflated(file, _GZIP)
+        elif lowered.endswith(".deflate") and _starts_as_zlib(head):
+            yield from _inflated(file, _ZLIB)
+        elif lowered.endswith(".bz2") and head.startswith(b"BZh") and head[3:].isdigit():
+            yield from iter(partial(bz2.open(file).read, _PLAIN_BYTES_PER_STEP), b"")
+        else:
+            yield from iter(partial(file.read, _PLAIN_BYTES_PER_STEP), b"")
+    except (zlib.error, EOFError, OSError) as error:
+        raise ValueError(f"damaged or unreadable file {name}: {error}") from error
 
 
 def is_whole_gzip(body: Column | str) -> Column:
     """Whether the bytes are one or more complete gzip members with right checksums."""
 
     def check(bodies: pa.Array) -> pa.Array:
-        return pa.array([_is_whole(body.as_py()) for body in bodies], pa.bool_())
+        return pa.array([_is_whole(body.as_buffer()) for body in bodies], pa.bool_())
 
     return F.arrow_udf(check, "boolean")(body)
 
 
 def gzip_lines(objects: DataFrame) -> DataFrame:
     """One row (``object_key``, ``value``) per line of each ``body``, which must be whole."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, body in zip(*batch.columns):
+                yield from _lines(key.as_py(), _inflated(pa.BufferReader(body.as_buffer()), _GZIP))
+
     bodies = objects.select("object_key", "body")
-    return bodies.mapInArrow(_unpack, "object_key string, value string")
+    return bodies.mapInArrow(unpack, "object_key string, value string")
 
 
-def fetch_gzip_files(files: DataFrame) -> DataFrame:
-    """Read each ``uri`` as ``body``, for files that Spark passes over. Damage is an error."""
-    return files.select("object_key", "uri").mapInArrow(_fetch, "object_key string, body binary")
+def _starts_as_zlib(head: bytes) -> bool:
+    """The header names the deflate method and no preset dictionary, and is a multiple of 31."""
+    header = int.from_bytes(head[:2])
+    return header & 0x8F20 == 0x0800 and header % 31 == 0
 
 
-def _is_whole(body: bytes) -> bool:
-    member = zlib.decompressobj(wbits=31)
+def _is_whole(body: pa.Buffer) -> bool:
     try:
-        for start in range(0, len(body), _PACKED_BYTES_PER_STEP):
-            packed = body[start : start + _PACKED_BYTES_PER_STEP]
-            while packed:
-                if member.eof:
-                    member = zlib.decompressobj(wbits=31)
-                member.decompress(packed)
-                packed = member.unused_data
-    except zlib.error:
+        deque(_inflated(pa.BufferReader(body), _GZIP), maxlen=0)
+    except (zlib.error, EOFError):
         return False
-    return member.eof
-
-
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for key, body in _pairs(batches):
-        with gzip.open(io.BytesIO(body), "rt", encoding="utf-8", errors="replace") as text:
-            while lines := text.readlines(_CHARACTERS_PER_BATCH):
-                values = [line.removesuffix("\n") for line in lines]
-                yield pa.record_batch({"object_key": pa.repeat(key, len(values)), "value": values})
-
-
-def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for key, uri in _pairs(batches):
-        files, path = pa.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-        with files.open_input_file(path) as source:
-            body = source.read()
-        if not _is_whole(body):
-            raise ValueError(f"damaged gzip file: {key}")
-        yield pa.record_batch({"object_key": [key], "body": [body]})
-
-
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        for key, content in zip(*batch.columns):
-            yield key.as_py(), content.as_py()
+    return True
+
+
+def _inflated(file: pa.NativeFile, container: int) -> Iterator[bytes]:
+    member = zlib.decompressobj(container)
+    while packed := member.unused_data or file.read(_PACKED_BYTES_PER_STEP):
+        if member.eof:
+            member = zlib.decompressobj(container)
+        yield member.decompress(packed)
+    if not member.eof:
+        raise EOFError("it ends too early")
+
+
+def _lines(key: str, pieces: Iterable[bytes]) -> Iterator[pa.RecordBatch]:
+    def batch(values: list[str]) -> pa.RecordBatch:
+        return pa.record_batch({"object_key": pa.repeat(key, len(values)), "value": values})
+
+    decoder = io.IncrementalNewlineDecoder(codecs.getincrementaldecoder("utf-8")("replace"), True)
+    unfinished = ""
+    for piece in pieces:
+        *lines, unfinished = (unfinished + decoder.decode(piece)).split("\n")
+        if lines:
+            yield batch(lines)
+    if rest := unfinished + decoder.decode(b"", True):
+        yield batch(rest.removesuffix("\n").split("\n"))

@@ -120,12 +120,16 @@ class StoredTable:
         # Every write names its files anew, so a folder with the same names was not written to.
         self._drop([value for value, now in self._contents(before).items() if now == before[value]])
 
-    def append(self, rows: DataFrame, load: str) -> list[str]:
-        """Add ``rows`` unless a load of that name is already in. Returns the load's partitions."""
+    def append(self, rows: DataFrame, load: str, *, shuffle: bool = True) -> list[str]:
+        """Add ``rows`` unless a load of that name is already in. Returns the load's partitions.
+
+        Without a ``shuffle`` each task writes the rows it has, which suits very large ones.
+        """
         self.finish_pending()
         change = self._journal.applied(load)
         if change is None:
-            change = Change(load, self._stage(self._clustered(rows)), NOTHING)
+            arranged = self._clustered(rows) if shuffle else rows.select(*self.schema.names)
+            change = Change(load, self._stage(arranged), NOTHING)
             self._commit(change)
         return change.partitions
 

@@ -6,14 +6,18 @@ file is an error: silently loading part of a file would corrupt every count made
 
 from __future__ import annotations
 
-import re
-from urllib.parse import quote, urlsplit
+from codecs import BOM_UTF8
+from itertools import chain, islice
+from urllib.parse import urlsplit
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.schemas import LOG_OBJECTS, STRING, columns
-from footfall.sources.objects import fetch_gzip_files, gzip_lines
+from footfall.operators.lookup import lookup
+from footfall.schemas import BINARY, BOOLEAN, STRING, columns
+from footfall.scratch import Snapshot
+from footfall.sources.objects import Store, content_of
 from footfall.sources.tables import no_rows
 from footfall.storage import Storage
 
@@ -21,23 +25,36 @@ LARGE_GZIP_BYTES = 32 << 20
 
 _STRICT = {"ignoreCorruptFiles": "false"}
 # Names that Spark's readers pass over, anywhere in a path.
-_HIDDEN = re.compile(r"(^|/)(\.|_[^/=]*(/|$))|\._COPYING_/")
+_HIDDEN = r"(^|/)(\.|_[^/=]*(/|$))|\._COPYING_/"
+# Endings, but for .gz itself, by which they would skip a file or unpack it whatever it holds.
+_CODECS = ("bz2", "deflate", "gzip", "lz4", "passthrough", "snappy", "zst", "zstd")
+_IN_ANY_CASE = ("".join(f"[{letter}{letter.upper()}]" for letter in name) for name in _CODECS)
+_MISREAD = f"[!_.]*.{{GZ,Gz,gZ,_COPYING_,{','.join(_IN_ANY_CASE)}}}"
 
 
 def read_log_folder(
     spark: SparkSession, folder: str, large_gzip_bytes: int = LARGE_GZIP_BYTES
 ) -> DataFrame:
-    """The lines (``value``) of a folder's plain and gzip files, except those named _* or .*.
+    """The lines (``value``) of a folder's plain and packed files, except those named _* or .*.
+
+    A file named .gz is gzip. One named .GZ, .bz2 or .deflate, in any case, is unpacked if it begins
+    as such data, and all others are plain text. Only files with such odd names are read in Python.
 
-    A file's name tells its compression, and Spark's other codecs, such as .bz2, work as well.
     A gzip file cannot be split, so one task has to unpack it. The lines of a large one are dealt
     out again at once, and the far costlier decoding is shared by the whole cluster.
     """
-    _refuse_empty_gzip(spark, folder, {"pathGlobFilter": "*.gz"})
-    lines = spark.read.options(**_STRICT).text(folder)
-    packed = F.col("_metadata.file_name").endswith(".gz")
-    large = packed & (F.col("_metadata.file_size") > large_gzip_bytes)
-    dealt = lines.where(large).select("value").hint("rebalance", "value")
+    _refuse_empty_gzip(spark, folder)
+    storage = Storage(spark, folder)
+    odd = [path.rpartition("/")[2] for path in storage.glob(f"{folder}/{_MISREAD}")]
+    name = F.col("_metadata.file_name")
+    lines = spark.read.options(**_STRICT).text(folder).where(~_unescaped(name).isin(odd))
+    large = name.endswith(".gz") & (F.col("_metadata.file_size") > large_gzip_bytes)
+    unsplit = lines.where(large).select("value")
+    if odd:
+        files = [(key,) for key in odd if storage.is_file(f"{folder}/{key}")]
+        keys = spark.createDataFrame(files, columns(object_key=STRING))
+        unsplit = unsplit.union(Store(storage.qualified(folder)).lines(keys).select("value"))
+    dealt = unsplit.hint("rebalance", "value")
     return lines.where(~large).select("value").union(dealt).select(_valid_text())
 
 
@@ -45,7 +62,8 @@ def read_gzip_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     """The lines of every file named *.gz in the folder ``prefix`` of ``root``, at any depth.
 
     Returns ``object_key``, the file's path below ``root``, and ``value``. A prefix without such
-    files gives no rows.
+    files gives no rows. Tasks list the files and look at the start of each. Those that Spark would
+    pass over, or rob of a byte-order mark, are read in Python, and all others in the JVM.
     """
     storage = Storage(spark, root)
     root = storage.qualified(root).rstrip("/")
@@ -53,30 +71,31 @@ def read_gzip_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     if not storage.exists(folder):
         return no_rows(spark, columns(object_key=STRING, value=STRING))
 
-    selection = {"pathGlobFilter": "*.gz", "recursiveFileLookup": "true"}
-    _refuse_empty_gzip(spark, folder, selection)
-    visible = spark.read.options(**_STRICT, **selection).text(folder)
-    lines = visible.select(_path_below(root).alias("object_key"), _valid_text())
+    def has_mark(file: pa.NativeFile, key: str) -> bool:
+        return bytes(islice(chain.from_iterable(content_of(file, key)), 3)) == BOM_UTF8
+
+    store = Store(root)
+    files = store.files(spark, folder[len(root) :]).where(F.col("object_key").endswith(".gz"))
+    hidden = F.substr("object_key", F.lit(len(folder) - len(root) + 1)).rlike(_HIDDEN)
+    odd = Snapshot(files.where(hidden | store.examine(has_mark, BOOLEAN)).select("object_key"))
 
-    hidden = [
-        (path[len(root) + 1 :], quote(path, safe="/:@"))
-        for path in _hidden_gzip_files(storage, folder)
-    ]
-    if not hidden:
+    reader = spark.read.options(**_STRICT, pathGlobFilter="*.gz", recursiveFileLookup=True)
+    lines = reader.text(folder).select(_path_below(root).alias("object_key"), _valid_text())
+    if odd.rows.isEmpty():
         return lines
-    files = spark.createDataFrame(hidden, columns(object_key=STRING, uri=STRING))
-    return lines.union(gzip_lines(fetch_gzip_files(files)))
+    return lookup(lines, odd, ["object_key"], "anti").union(store.lines(odd.rows))
 
 
 def read_objects(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     """The files in the folder ``prefix`` of ``root`` as ``object_key``, ``modified_at``, ``body``.
 
-    Hidden files and files without bytes, which are mostly uploads under way, are left for later.
+    Hidden files and files without bytes are among them. The folder is listed now; a file is opened
+    only when its ``body`` is needed, after all filters and semi-joins on the other columns.
     """
-    root = Storage(spark, root).qualified(root).rstrip("/")
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load(f"{root}/{prefix}").select(_path_below(root), "modificationTime", "content")
-    return files.toDF(*LOG_OBJECTS.names)
+    store = Store(Storage(spark, root).qualified(root))
+    files = Snapshot(store.files(spark, prefix).repartition("object_key")).rows
+    body = store.examine(lambda file, _: file.read(), BINARY)
+    return files.select("object_key", "modified_at", body.alias("body"))
 
 
 def _valid_text() -> Column:
@@ -88,24 +107,18 @@ def _path_below(root: str) -> Column:
     slashes = root.count("/") if urlsplit(root).netloc else root.replace("///", "/").count("/")
     file_path = F.col("_metadata.file_path")
     below = F.substr(file_path, F.length(F.substring_index(file_path, "/", slashes + 1)) + 2)
-    unescaped = F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
-    return F.when(file_path.contains("%"), unescaped).otherwise(below)
+    return _unescaped(below)
+
 
+def _unescaped(path: Column) -> Column:
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.when(path.contains("%"), decoded).otherwise(path)
 
-def _refuse_empty_gzip(spark: SparkSession, folder: str, selection: dict[str, str]) -> None:
+
+def _refuse_empty_gzip(spark: SparkSession, folder: str) -> None:
     """Spark lists a file of no bytes but never opens it, so it wouldn't notice the damage."""
-    files = spark.read.format("binaryFile").options(**selection).load(folder).select("length")
+    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.gz").select("length")
     listed = len(files._jdf.inputFiles())
     empty = listed and listed - files.where("length > 0").count()
     if empty:
         raise ValueError(f"damaged gzip files in {folder}: {empty} of {listed} have no bytes")
-
-
-def _hidden_gzip_files(storage: Storage, folder: str) -> list[str]:
-    found = []
-    level = f"{folder}/*"
-    while paths := storage.glob(level):
-        named = (path for path in paths if path.endswith(".gz"))
-        found += [path for path in named if _HIDDEN.search(path[len(folder) + 1 :])]
-        level += "/*"
-    return [path for path in found if storage.is_file(path)]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import bz2
 import gzip
+import zlib
 
 import pytest
 
@@ -39,6 +41,28 @@ def test_a_folder_gives_the_lines_of_its_visible_files(spark, tmp_path, large_gz
     assert values(lines) == ["", "1", "2", "3", "4", "5", "6", "6", "77"]
 
 
+def test_an_odd_name_is_unpacked_only_if_its_content_agrees(spark, tmp_path):
+    packers = {"a.GZ": gzip, "b.bz2": bz2, "c.BZ2": bz2, "d +%41.deflate": zlib, "_e.bz2": bz2}
+    files = {name: by.compress(b"pac") + by.compress(b"ked") for name, by in packers.items()}
+    plain = ["f.GZ", "g.bz2", "h.Deflate", "i._COPYING_", "j.zst", "k.snappy", "l.lz4", "m.gzip"]
+    folder = write_files(tmp_path, files | dict.fromkeys(plain, b"plain\r\n") | {"n.bz2": b""})
+    assert values(read_log_folder(spark, folder)) == ["packed"] * 4 + ["plain"] * len(plain)
+
+
+@pytest.mark.parametrize(("name", "packer"), [("a.GZ", gzip), ("a.bz2", bz2), ("a.deflate", zlib)])
+def test_any_packed_file_that_is_cut_off_fails_the_read(spark, tmp_path, name, packer):
+    folder = write_files(tmp_path, {name: packer.compress(b"line")[:-3]})
+    with pytest.raises(Exception, match="damaged"):
+        rows_of(read_log_folder(spark, folder))
+
+
+def test_an_archive_keeps_a_byte_order_mark_under_any_name(spark, tmp_path):
+    marked = "\N{ZERO WIDTH NO-BREAK SPACE}x"
+    texts = {"logs/_a.gz": marked, "logs/b.gz": marked, "logs/c.gz": "x"}
+    root = write_files(tmp_path, {key: gzip.compress(text.encode()) for key, text in texts.items()})
+    assert rows_of(read_gzip_files(spark, root, "logs/")) == list(texts.items())
+
+
 def test_bad_bytes_read_as_replacement_characters(spark, tmp_path):
     body = b"a\xff\xfe b\xe2\x82 c\xed\xa0\x80 d\xf0\x9f\x98"
     folder = write_files(tmp_path, {"a.log": body, "a.gz": gzip.compress(body)})
