@@ -7,49 +7,58 @@ from pyspark.sql import functions as F
 
 from footfall.functions.layout import MONTHS
 
-_UP_TO_TIME = r"\A\S+ \S+ \S+ \["
-_UP_TO_STATUS = rf'{_UP_TO_TIME}[^\]]*\] "[^"]*" '
-_ISO_TIME = r"(\d{4})-(0[1-9]|1[0-2])-(\d\d)T([\d:]{8})(Z|[+-][\d:]+)\]"
+_UP_TO_TIME = r"\A(?:\S++\s++){3}\["
+_UP_TO_STATUS = rf'{_UP_TO_TIME}[^\]]*+\]\s++"[^"]*+"\s++'
+_ISO_TIME = r"([0-9]{4})-(0[1-9]|1[0-2])-([0-9]{2})T([0-9:]{8})(Z|[+-][0-9:]+)"
 _LONG_MONTH = "January|February|March|April|June|July|August|September|October|November|December"
 
-# Fault -> pattern that shows it. A line's fault is the first that matches.
-FAULTS = {
+# Fault -> pattern that shows it; the first that matches counts. These are for the time of a line in
+# which the decoder found the layout.
+TIME_FAULTS = {
+    "iso_time": rf"\A{_ISO_TIME}\z",
+    "long_month": rf"\A[0-9]{{1,2}}/(?:{_LONG_MONTH})/",
+    "no_offset": r"\A\S+\z",
+    "impossible_time": "",
+}
+# And these are for a line in which it did not.
+LAYOUT_FAULTS = {
     "blank": r"\A\s*\z",
     "leading_space": r"\A\s",
+    "server_message": r"\A(?:#|\[[a-z]+\])\s",
+    "address_list": r"\A\S+,\s",
+    "extra_field": r"\A(?:[^\s\[]++\s++){4,9}\[",
     "escaped_quote": r'\\"',
-    "iso_time": _UP_TO_TIME + _ISO_TIME,
-    "long_month": rf"{_UP_TO_TIME}\d\d?/(?:{_LONG_MONTH})/",
-    "no_offset": rf"{_UP_TO_TIME}[^\] ]+\]",
-    "no_agent": rf"{_UP_TO_STATUS}\d{{3}} \S+\z",
-    "bad_status": rf"{_UP_TO_STATUS}(?!\d{{3}} )\S+ ",
-    "impossible_time": rf'{_UP_TO_STATUS}\d{{3}} \S+ "[^"]*" "[^"]*"',
+    "no_agent": rf"{_UP_TO_STATUS}\d{{3}}\s++\S+\z",
+    "bad_status": rf"{_UP_TO_STATUS}(?!\d{{3}}\s)\S++\s",
     "cut_off": _UP_TO_TIME,
+    "other": "",
 }
-UNKNOWN_FAULT = "other"
 
 
-def fault_of(line: Column) -> Column:
-    """A key of ``FAULTS``, or ``UNKNOWN_FAULT``. A null line is blank."""
-    text = F.coalesce(line, F.lit(""))
-    shown = (F.when(text.rlike(pattern), fault) for fault, pattern in FAULTS.items())
-    return F.coalesce(*shown, F.lit(UNKNOWN_FAULT))
+def fault_of(line: Column, has_layout: Column, time: Column) -> Column:
+    """The fault of a rejected line, from the fields that the decoder gave it. Null is blank."""
+
+    def first_of(faults: dict[str, str], text: Column) -> Column:
+        return F.coalesce(*(F.when(text.rlike(f"(?U){p}"), fault) for fault, p in faults.items()))
+
+    of_layout = first_of(LAYOUT_FAULTS, F.coalesce(line, F.lit("")))
+    return F.when(has_layout, first_of(TIME_FAULTS, time)).otherwise(of_layout)
 
 
-def mended(line: Column) -> Column:
+def mended(line: Column, fault: Column) -> Column:
     """The line without its fault, if that is only one of notation; else null.
 
-    Nothing is guessed: a line that lacks its offset or its end stays as broken as it is.
+    Nothing is guessed: a line that lacks its offset or its end stays as broken as it is, and so
+    does one that names several clients.
     """
-    month_number = F.regexp_extract(line, FAULTS["iso_time"], 2).try_cast("int")
-    month = F.element_at(F.lit(list(MONTHS)), month_number)
+    iso_time = rf"(?U)({_UP_TO_TIME}){_ISO_TIME}\]"
+    month = F.element_at(F.lit(list(MONTHS)), F.regexp_extract(line, iso_time, 3).try_cast("int"))
     usual_time = F.concat(F.lit("$1$4/"), month, F.lit("/$2:$5 $6]"))
-    long_month = rf"({_UP_TO_TIME}\d\d?/[A-Za-z]{{3}})[a-z]+"
+    long_month = rf"(?U)({_UP_TO_TIME}\d\d?/[A-Za-z]{{3}})[a-z]+"
     repairs = {
-        "leading_space": F.regexp_replace(line, r"\A\s+", ""),
+        "leading_space": F.regexp_replace(line, r"(?U)\A\s+", ""),
         "escaped_quote": F.replace(line, F.lit('\\"'), F.lit("%22")),
-        "iso_time": F.regexp_replace(line, f"({_UP_TO_TIME}){_ISO_TIME}", usual_time),
+        "iso_time": F.regexp_replace(line, iso_time, usual_time),
         "long_month": F.regexp_replace(line, long_month, "$1"),
-        "no_agent": F.concat(line, F.lit(' "-" "-"')),
     }
-    by_fault = F.create_map(*(F.lit(part) for repair in repairs.items() for part in repair))
-    return F.try_element_at(by_fault, fault_of(line))
+    return F.coalesce(*(F.when(fault == name, repair) for name, repair in repairs.items()))

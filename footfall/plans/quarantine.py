@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.faults import fault_of, mended
-from footfall.operators.decode import decode_lines
+from footfall.operators.decode import decode_lines, log_rows
 from footfall.operators.grouping import summarize
 from footfall.plans.steps import step
-from footfall.schemas import BIGINT, LOG_TABLE, STRING, TIMESTAMP, columns
-from footfall.scratch import materialize, scratch_path
+from footfall.schemas import ACCESS_LINES, INT, STRING, columns
+from footfall.scratch import scratch_path
 from footfall.sources import datasets
 from footfall.sources.tables import StoredTable, log_table
 
-QUARANTINE = columns(
-    line_id=BIGINT, server=STRING, received_at=TIMESTAMP, value=STRING, reason=STRING
-)
+_DELIVERY = {field.name: field.dataType for field in ACCESS_LINES}
+QUARANTINE = columns(**_DELIVERY, reason=STRING)
+RECOVERED = columns(**_DELIVERY, reason=STRING, run=INT)
 
 
 def quarantine_table(spark: SparkSession, path: str) -> StoredTable:
@@ -40,8 +42,8 @@ def quarantine_lines(lines: DataFrame, path: str) -> StoredTable:
 def faults_by_server(rejected: DataFrame) -> DataFrame:
     """Which server writes which fault, how often and since when, with a line to look at."""
     return summarize(
-        rejected,
-        ["server", fault_of(F.col("value")).alias("fault")],
+        _with_fault(rejected),
+        ["server", "fault"],
         lines="count(*)",
         first_received_at="min(received_at)",
         last_received_at="max(received_at)",
@@ -49,20 +51,30 @@ def faults_by_server(rejected: DataFrame) -> DataFrame:
     )
 
 
-def recover_lines(quarantine: StoredTable, logs: StoredTable, load: str) -> list[str]:
+def recover_lines(quarantine: StoredTable, logs: StoredTable) -> list[str]:
     """Move the lines that mending turns into requests from the quarantine to the log table.
 
-    A run that stops between the two tables is finished by one with the same name of the load.
+    Each recovered delivery is entered in a ledger beside the quarantine first. So it is loaded
+    once, however often it is quarantined again, and a run that stops is finished by the next.
     Returns the dates that gained rows.
     """
+    ledger = StoredTable(logs.spark, f"{quarantine.path}_recovered", RECOVERED, "run")
     with step(f"recovering lines from {quarantine.path}"):
-        quarantine.finish_pending()
-        tried = quarantine.read().select(F.struct("*"), mended(F.col("value"))).toDF("was", "value")
-        decoded = materialize(decode_lines(tried, "was", "day", *LOG_TABLE.names))
-        dates = logs.append(decoded.where("day IS NOT NULL"), load)
-        still_broken = decoded.where("day IS NULL").select("was.*")
-        quarantine.rewrite(still_broken, quarantine.partitions(), load)
-    return dates
+        for table in (quarantine, ledger, logs):
+            table.finish_pending()
+        unseen = quarantine.read().exceptAll(ledger.read().drop("run"))
+        mendable = decode_lines(_mended(unseen), "was", "day").where("day IS NOT NULL")
+        run = max(map(int, ledger.partitions()), default=0) + 1
+        ledger.append(mendable.select("was.*", F.lit(run).alias("run")), uuid.uuid4().hex)
+
+        dates: set[str] = set()
+        for number in ledger.partitions():
+            load = f"{ledger.path.rpartition('/')[2]}-{number}"
+            if not logs.has_applied(load):
+                dates.update(logs.append(log_rows(_mended(ledger.read([number]))), load))
+        still_broken = quarantine.read().exceptAll(ledger.read().drop("run"))
+        quarantine.rewrite(still_broken, quarantine.partitions())
+    return sorted(dates)
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,10 +90,22 @@ def rejected_line_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 def recover_quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log rows won back from lines that were only written in another notation."""
     logs = log_table(spark, scratch_path(spark, "user_logs"))
-    recover_lines(_working_quarantine(spark, data_dir), logs, "recovered")
+    recover_lines(_working_quarantine(spark, data_dir), logs)
     return logs.read()
 
 
+def _with_fault(rejected: DataFrame) -> DataFrame:
+    decoded = decode_lines(rejected, *QUARANTINE.names, "has_layout", "time")
+    fault = fault_of(*map(F.col, ("value", "has_layout", "time")))
+    return decoded.select(*QUARANTINE.names, fault.alias("fault"))
+
+
+def _mended(rejected: DataFrame) -> DataFrame:
+    """Each line's mended ``value``, if it has one, and the row that it ``was``."""
+    value = mended(F.col("value"), F.col("fault"))
+    return _with_fault(rejected).select(F.struct(*QUARANTINE.names), value).toDF("was", "value")
+
+
 def _working_quarantine(spark: SparkSession, data_dir: str) -> StoredTable:
     lines = datasets.access_lines(spark, data_dir)
     return quarantine_lines(lines, scratch_path(spark, "quarantine"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from footfall.plans import quarantine
 from footfall.sources.tables import StoredTable, log_table
 from tests.samples import delivered, in_order, line, log_row, rows_of
@@ -15,11 +17,14 @@ CASES = {
     "iso_time": (line("2023-12-31T23:00:00-05:00"), log_row("2023-12-31")),
     "long_month": (line("9/September/2023:00:00:00 +0000"), log_row("2023-09-09")),
     "no_offset": (line("07/Mar/2024:12:00:00"), None),
-    "no_agent": (line().removesuffix(' "-" "WebView"'), log_row(device="other")),
+    "no_agent": (line().removesuffix(' "-" "WebView"'), None),
     "bad_status": (line(status=20), None),
     "impossible_time": (line("30/Feb/2024:12:00:00 +0000"), None),
     "cut_off": (line()[:-3], None),
-    "other": ("[warn] upstream timed out", None),
+    "server_message": ("[warn] upstream timed out", None),
+    "address_list": (line(address="10.0.0.1, 10.9.9.9"), None),
+    "extra_field": (line(user="ann lee"), None),
+    "other": ("10.0.0.1 -", None),
 }
 LINES = [text for text, _ in CASES.values()]
 
@@ -30,15 +35,35 @@ def test_each_fault_is_named(spark, tmp_path):
     assert rows_of(faults.select("example_line_id", "fault")) == list(enumerate(CASES))
 
 
-def test_a_line_ends_in_the_log_table_or_stays_unchanged_even_after_a_stop(spark, tmp_path):
+def test_an_impossible_time_is_named_whatever_else_is_odd_about_the_line(spark, tmp_path):
+    impossible = CASES["impossible_time"][0]
+    odd = [impossible.replace(" ", "\t"), impossible.replace("WebView", r"Web\"View")]
+    rejected = quarantine.quarantine_lines(delivered(spark, odd), str(tmp_path))
+    faults = quarantine.faults_by_server(rejected.read())
+    assert rows_of(faults.select("fault", "lines")) == [("impossible_time", 2)]
+
+
+def test_a_delivery_is_loaded_once_however_often_it_is_quarantined(spark, tmp_path):
+    logs, lines = log_table(spark, str(tmp_path / "logs")), []
+    for address in ("first", "second"):
+        lines.append(f" {line(address=address)}")
+        twice = delivered(spark, lines).union(delivered(spark, lines))
+        rejected = quarantine.quarantine_lines(twice, str(tmp_path / "rejected"))
+        quarantine.recover_lines(rejected, logs)
+        assert rows_of(rejected.read()) == []
+    assert rows_of(logs.read()) == [log_row(address="first")] * 2 + [log_row(address="second")] * 2
+
+
+@pytest.mark.parametrize("point", [("append", 2), ("rewrite", 1)])
+def test_a_line_ends_in_the_log_table_or_stays_unchanged_even_after_a_stop(spark, tmp_path, point):
     mended_in_vain = line("2024-02-30T00:00:00Z")
     lines = delivered(spark, [*LINES, mended_in_vain])
     rejected = quarantine.quarantine_lines(lines, str(tmp_path / "rejected"))
     logs = log_table(spark, str(tmp_path / "logs"))
-    with stopping_at(StoredTable, "rewrite"):
-        quarantine.recover_lines(rejected, logs, "first")
-    quarantine.recover_lines(rejected, logs, "first")
-    assert quarantine.recover_lines(rejected, logs, "second") == []
+    with stopping_at(StoredTable, *point):
+        quarantine.recover_lines(rejected, logs)
+    quarantine.recover_lines(rejected, logs)
+    assert quarantine.recover_lines(rejected, logs) == []
 
     assert rows_of(logs.read()) == in_order(row for _, row in CASES.values() if row)
     staying = [text for text, row in CASES.values() if not row] + [mended_in_vain]
