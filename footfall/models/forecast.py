@@ -14,31 +14,41 @@ from footfall.sources import datasets
 
 # A day counts for at most this multiple of its weekday's median, so rush days don't set the trend.
 RUSH_FACTOR = 1.3
-# With less history than this, a slope would be mostly noise.
-MIN_TREND_DAYS = 4 * WEEK
+# A short history's slope is mostly noise. It is halved at about this many days, and less with more.
+TREND_DAYS = 3 * WEEK
 
 
 def forecast_requests(
-    logs: DataFrame, last_known: date, horizon: int = 14, history: int = 84
+    logs: DataFrame, last_known: date, horizon: int = 14, half_life: float = 6 * WEEK
 ) -> DataFrame:
     """For the ``horizon`` days after ``last_known``: the forecast, the naive one and what came.
 
-    The model learns from the ``history`` days up to ``last_known``, from a device's first request
-    on. ``naive`` repeats the last known week.
+    The model learns from every day up to ``last_known`` on which anything was logged. A day's
+    weight halves with each ``half_life`` days of age, so the stray days of a reset clock count for
+    next to nothing. ``naive`` repeats the last known week.
     """
-    days = _daily_series(logs, last_known, 1 - max(history, WEEK), horizon)
+    days = _daily_series(logs, last_known, horizon)
     device = "OVER (PARTITION BY device)"
     weekday = f"OVER (PARTITION BY device, pmod(t, {WEEK}))"
+
+    def mean(value: str, over: str) -> str:
+        weights = f"sum(if({value} IS NULL, 0, weight)) {over}"
+        return f"try_divide(sum(weight * {value}) {over}, {weights})"
+
     model = {
         "naive": f"max(if(t BETWEEN {1 - WEEK} AND 0, actual, NULL)) {weekday}",
-        "known": f"if(t BETWEEN min(if(actual > 0, t, NULL)) {device} AND 0, actual, NULL)",
-        "usual": f"median(known) {weekday}",
+        "known": "if(t <= 0 AND sum(actual) OVER (PARTITION BY t) > 0, actual, NULL)",
+        "age": f"max(if(known IS NULL, NULL, t)) {device} - t",
+        "weight": f"if(known IS NULL, 0, pow(0.5D, age / {half_life}D))",
+        "usual": f"percentile(known, 0.5, ceil(1e6 * weight)) {weekday}",
         "rush": f"{RUSH_FACTOR} * usual + 2 * sqrt(usual + 1)",
         "calm": "if(known > rush, rush, known)",
-        "pattern": f"try_divide(avg(calm) {weekday}, avg(calm) {device})",
+        "pattern": f"try_divide({mean('calm', weekday)}, {mean('calm', device)})",
         "level": "try_divide(calm, pattern)",
-        "slope": f"if(count(level) {device} < {MIN_TREND_DAYS}, 0, regr_slope(level, t) {device})",
-        "forecast": f"greatest(0, pattern * (avg(level - slope * t) {device} + slope * t))",
+        "lag": f"t - {mean('if(level IS NULL, NULL, t)', device)}",
+        "spread": f"sum(if(level IS NULL, 0, weight * lag * lag)) {device}",
+        "slope": f"sum(weight * lag * level) {device} / (spread + {TREND_DAYS**3 / 12}D)",
+        "forecast": f"greatest(0, coalesce(pattern, 1) * ({mean('level', device)} + slope * lag))",
     }
     for name, formula in model.items():
         days = days.withColumn(name, F.expr(formula))
@@ -51,12 +61,14 @@ def forecast_device_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_requests(datasets.user_logs(spark, data_dir), date(2024, 1, 28))
 
 
-def _daily_series(logs: DataFrame, origin: date, first: int, last: int) -> DataFrame:
-    """``actual`` requests per ``device`` and day ``t``, counted from ``origin``, without gaps."""
-    timed = with_real_day(logs).select("device", F.datediff("day", F.lit(origin)).alias("t"))
-    wanted = timed.where(F.col("device").isin(*DEVICES) & F.col("t").between(first, last))
-    zeros = logs.sparkSession.range(first, last + 1, numPartitions=1).select(
-        F.explode(F.lit(list(DEVICES))), F.col("id").cast("int"), F.lit(0)
-    )
-    padded = count_by(wanted, "device", "t").union(zeros)
+def _daily_series(logs: DataFrame, origin: date, horizon: int) -> DataFrame:
+    """``actual`` requests of every ``device`` by day ``t``, counted from ``origin``.
+
+    The days are those with rows, the last known week and the horizon.
+    """
+    daily = with_real_day(count_by(logs.where(F.col("device").isin(*DEVICES)), "date", "device"))
+    counts = daily.select(F.datediff("day", F.lit(origin)).alias("t"), "device", "value")
+    needed = logs.sparkSession.range(1 - WEEK, horizon + 1, numPartitions=1).selectExpr("int(id)")
+    zeros = counts.select("t").union(needed).select("t", F.explode(F.lit(list(DEVICES))), F.lit(0))
+    padded = counts.union(zeros).where(F.col("t") <= horizon)
     return summarize(padded, ["device", "t"], actual="sum(value)")

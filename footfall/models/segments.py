@@ -42,6 +42,7 @@ def segment(features: DataFrame, k: int = 6, starts: int = 4) -> DataFrame:
     point = F.array(*FEATURES)
     some_points = [row[0] for row in features.select(point).distinct().take(k + 1)]
     if len(some_points) <= k:
+        # One segment each is the best division there is, and Spark's k-means fails on so few.
         own = (F.when(point == F.lit(known), n) for n, known in enumerate(sorted(some_points)))
         return features.withColumn("segment", F.coalesce(*own, F.lit(0)))
 

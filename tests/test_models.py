@@ -118,6 +118,22 @@ def test_the_forecast_learns_trend_and_weekday_but_not_a_rush_or_the_future(spar
     assert forecast_given(5000) == pytest.approx(found)
 
 
+def test_the_forecast_learns_from_all_history_but_not_from_a_reset_clock(spark):
+    last_known = date(2024, 1, 28)
+
+    def mean_forecast(days):
+        logs = log_frame(spark, [log_row(str(day)) for day in days])
+        found = forecast.forecast_requests(logs, last_known).where("device = 'desktop'")
+        return found.agg(F.avg("forecast")).first()[0]
+
+    recent = [last_known - timedelta(age) for age in range(14)] * 20
+    old = [last_known - timedelta(age) for age in range(90, 120)] * 24
+    stray = [date(1970, 1, 1) + timedelta(number) for number in range(60)] + [date(1, 1, 1)]
+    assert mean_forecast(recent + stray) == pytest.approx(20)
+    assert mean_forecast(recent + old) != pytest.approx(20, abs=0.1)
+    assert mean_forecast(old) == pytest.approx(24)
+
+
 def test_templates_fold_ids_and_names_but_keep_fixed_words(spark):
     paths = [f"/items/{n}?from=mail" for n in range(30)] + [f"/items/{n}/photos" for n in range(9)]
     paths += [f"/users/name{n}" for n in range(30)] + ["/users/me"] * 40
