@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.grouping import count_by, summarize
 from footfall.operators.lookup import lookup, shuffle_width
-from footfall.operators.ordering import running_totals
 from footfall.scratch import Snapshot, materialize
 
 _FINGERPRINT = "struct(bit_xor(xxhash64(1, item)) AS high, bit_xor(xxhash64(2, item)) AS low)"
 
+# The chance that a pair right at the threshold shares no band. It falls steeply for closer pairs.
+MISS_CHANCE = 1e-4
+
 # A set's bitmap has four words of 64 bits, and each item flips one bit.
 _WORDS = range(4)
 _FLIPS = "bit_xor(if(pmod(hash(item), 4) = {0}, shiftleft(1L, hash(0, item)), 0)) AS w{0}"
@@ -61,10 +64,11 @@ def frequent_sets(members: DataFrame, min_support: float, min_owners: int) -> Da
 
 
 def similar_sets(members: DataFrame, min_similarity: float, min_size: int) -> DataFrame:
-    """All pairs of owners whose sets have ``min_size`` items and a Jaccard ``min_similarity``.
+    """The pairs of owners whose sets have ``min_size`` items and a Jaccard ``min_similarity``.
 
-    Returns ``a`` before ``b``, ``shared`` and ``similarity``; none is missed. Owners of the same
-    set, told by a 128-bit fingerprint, are compared once for all.
+    Returns ``a`` before ``b``, ``shared`` and ``similarity``, both exact. Owners of the same
+    set, told by a 128-bit fingerprint, are compared once for all and never missed; any other pair
+    is missed with at most ``MISS_CHANCE``.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError(f"a similarity lies above 0 and up to 1, not at {min_similarity}")
@@ -76,36 +80,45 @@ def similar_sets(members: DataFrame, min_similarity: float, min_size: int) -> Da
     )
 
     threshold = Fraction(str(min_similarity))
-    items = _rare_first(lookup(members, kinds, ["owner"]).select("set", "size", "bitmap", "item"))
+    items = materialize(lookup(members, kinds, ["owner"]).select("set", "size", "bitmap", "item"))
     unequal = materialize(_verified(_candidates(items, threshold), items, threshold))
     equal = kinds.rows.where("owners > 1").selectExpr("set", "set", "size", "1D")
     return _pairs_of_owners(unequal.union(equal), owners)
 
 
-def _rare_first(items: DataFrame) -> DataFrame:
-    """The items that several sets hold. ``left`` counts the item and its set's commoner ones."""
-    weighed = lookup(items, summarize(items, ["item"], holders="count(*)"), ["item"])
-    shareable = weighed.where("holders > 1").withColumn("n", F.lit(1))
-    counted = running_totals(shareable, ["n"], ["set"], [F.desc("holders"), "item"])
-    return materialize(counted.selectExpr(*items.columns, "n_so_far AS left"))
+def _bands(items: DataFrame, similarity: float) -> DataFrame:
+    """Each set's ``band`` keys: hashes of a few of its MinHashes, which similar sets likely share.
+
+    See Broder, "On the resemblance and containment of documents", 1997.
+    """
+    # As many as leave a pair at the threshold a chance of one in ten for each band.
+    hashes = max((n for n in range(1, 9) if similarity**n >= 0.1), default=1)
+    bands = next(n for n in count(1) if (1 - similarity**hashes) ** n <= MISS_CHANCE)
+    # With a set's items in few tasks, their copies for the bands are reduced before the shuffle.
+    gathered = items.repartition("set", F.expr("pmod(xxhash64(item), size div 100000 + 1)"))
+    minima = ", ".join(f"min(xxhash64(number, {n}, item))" for n in range(hashes))
+    return summarize(
+        gathered.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(bands)))),
+        ["set", "size", "bitmap", "number"],
+        band=f"xxhash64({minima})",
+    ).drop("number")
 
 
 def _candidates(items: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs (``set``, ``other``) that may be similar, with the sum of their ``sizes``.
 
-    Two similar sets share one of their rarest few items, so items that everybody has bring no sets
-    together (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008). And
-    they differ in at least as many items as their bitmaps differ in bits, which turns most chance
-    meetings away inside the join (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
+    Only sets that share a band meet, however common their items are. And two sets differ in at
+    least as many items as their bitmaps differ in bits, which turns most chance meetings away
+    inside the join (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
     """
     # Similar sets have at least the part p / (p + q) of their summed sizes in common.
     p, q = threshold.as_integer_ratio()
-    smaller = items.where(f"left * {p + q} >= size * {2 * p}").selectExpr("item", "struct(*) AS a")
-    larger = items.where(f"left * {q} >= size * {p}").selectExpr("item", "struct(*) AS b")
+    bands = materialize(_bands(items, float(threshold)))
+    smaller, larger = (bands.selectExpr("band", f"struct(set, size, bitmap) AS {s}") for s in "ab")
     unlike = " + ".join(f"bit_count(a.bitmap.w{word} ^ b.bitmap.w{word})" for word in _WORDS)
-    met = lookup(smaller.repartition(shuffle_width(items), "a"), larger, ["item"]).where(
+    met = lookup(smaller.repartition(shuffle_width(items), "a"), larger, ["band"]).where(
         f"""(a.size, a.set) < (b.size, b.set)
-            AND least(a.left, b.left) * {p + q} >= (a.size + b.size) * {p}
+            AND a.size * {q} >= b.size * {p}
             AND ({unlike}) * {p + q} <= (a.size + b.size) * {q - p}"""
     )
     return met.selectExpr("a.set", "b.set AS other", "a.size + b.size AS sizes").distinct()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from footfall.operators import graph
 from footfall.operators.lookup import lookup
 from footfall.operators.ordering import number_rows, running_totals, top_k
-from footfall.operators.sets import frequent_sets, similar_sets
+from footfall.operators.sets import _bands, frequent_sets, similar_sets
 from tests.samples import frame, in_order, rows_of, settings
 
 LINKS = "source string, target string"
@@ -109,6 +109,14 @@ def test_similar_sets_equal_a_comparison_of_all_pairs(spark, threshold):
     assert rows_of(similar_sets(members_of(spark, sets), threshold, 5)) == expected
 
 
+def test_unlike_sets_from_one_short_word_list_seldom_meet(spark):
+    random = Random(5)
+    sets = {owner: random.sample(range(100), 12) for owner in range(400)}
+    items = members_of(spark, sets).selectExpr("owner AS set", "12 AS size", "0 AS bitmap", "item")
+    sizes = [size for _, size in rows_of(_bands(items, 0.6).groupBy("band").count())]
+    assert sum(size * (size - 1) for size in sizes) < 0.02 * len(sets) * (len(sets) - 1)
+
+
 def exact_page_rank(links):
     nodes = sorted({node for link in links for node in link[:2]})
     moves = np.zeros((len(nodes), len(nodes)))
