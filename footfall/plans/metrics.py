@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.concurrency import side_by_side
@@ -52,7 +53,9 @@ class Metric:
         """The table's rows, from counts of its own entity (``date``, entity, ``value``)."""
         if not self.weekly:
             return leaders(counts, "date", self.entity, TOP)
-        weeks = rolling_leaders(with_real_day(counts), self.entity, TOP, WEEK)
+        # The generator keeps Spark from checking the date of every log row instead of every count.
+        fenced = counts.withColumn("date", F.explode(F.array("date")))
+        weeks = rolling_leaders(with_real_day(fenced), self.entity, TOP, WEEK)
         return weeks.withColumnRenamed("day", self.period)
 
 

@@ -104,15 +104,15 @@ def hits_while_banned(lines: DataFrame, bans: DataFrame) -> DataFrame:
     bans = bans.where("ends_at IS NULL OR ends_at > starts_at")
     requests = requests_of(lines, "ip_address", "instant", "status")
     seconds = summarize(
-        requests, ["ip_address", "instant"], hits="count(*)", served=F.count_if(is_served())
+        lookup(requests, bans.select("ip_address").distinct(), ["ip_address"], "semi"),
+        ["ip_address", "instant"],
+        hits="count(*)",
+        served=F.count_if(is_served()),
     )
     edges = bans.selectExpr(
         "ip_address", "ban_id", "stack(2, starts_at, 1, ends_at, -1) AS (instant, open)"
     )
-    banned = bans.select("ip_address").distinct()
-    events = seconds.join(banned, "ip_address", "semi").unionByName(
-        edges.where("instant IS NOT NULL"), allowMissingColumns=True
-    )
+    events = seconds.unionByName(edges.where("instant IS NOT NULL"), allowMissingColumns=True)
     events = events.fillna(0, ["hits", "open"])
     swept = running_totals(events, ["hits", "open"], ["ip_address"], ["instant", "hits", "ban_id"])
     # One group per ban, and one more, without a ban_id, for the covered requests.
