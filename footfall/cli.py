@@ -12,12 +12,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.plans import catalog, loading, maintenance, privacy
+from footfall.plans.archive import Archive
 from footfall.plans.chain import run_chain
 from footfall.plans.clean import clean_logs
 from footfall.plans.inbox import Inbox
 from footfall.plans.metrics import MetricTables, build_metrics
+from footfall.plans.repair import repair_logs, side_table
+from footfall.plans.warehouse import Warehouse
 from footfall.queries import all_queries
-from footfall.schemas import ERASURE_REQUESTS
+from footfall.schemas import ACCESS_LINES, ERASURE_REQUESTS
 from footfall.session import current_session
 from footfall.sources.streams import text_lines
 from footfall.sources.tables import StoredTable, existing_log_table, log_table
@@ -93,6 +96,32 @@ def erase(spark: SparkSession, logs: str, demands: str, *, restate: str = "") ->
     privacy.erase(existing_log_table(spark, logs), requests, tables)
 
 
+def repair(spark: SparkSession, logs: str, aside: str, *, restate: str = "") -> None:
+    """Mend the rows that older loaders left, and move those beyond mending to a side table."""
+    table = existing_log_table(spark, logs)
+    _restate(restate, table, repair_logs(table, side_table(spark, aside)))
+
+
+def fold(spark: SparkSession, output: str) -> None:
+    """Merge the daily counts that many loads added beside the metric tables."""
+    loading.fold_counts(MetricTables(spark, output))
+
+
+def archive(spark: SparkSession, lines: str, output: str) -> None:
+    """Replace an archive by the collector's Parquet lines, as gzip files with a manifest."""
+    Archive(spark, output).replace(spark.read.schema(ACCESS_LINES).parquet(lines))
+
+
+def verify(spark: SparkSession, archived: str) -> None:
+    """Check every file of an archive against its manifest."""
+    Archive(spark, archived).verify()
+
+
+def warehouse(spark: SparkSession, lines: str, output: str, load: str) -> None:
+    """Add the collector's Parquet lines to a star schema, once per name of a load."""
+    Warehouse(spark, output).load(spark.read.schema(ACCESS_LINES).parquet(lines), load)
+
+
 def export(spark: SparkSession, logs: str, output: str) -> None:
     """Write the log table for sharing, without full addresses and query strings."""
     privacy.export_anonymized(existing_log_table(spark, logs).read(), output)
@@ -133,6 +162,11 @@ COMMANDS = (
     compact,
     expire,
     erase,
+    repair,
+    fold,
+    archive,
+    verify,
+    warehouse,
     export,
     publish,
     unpack,

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from datetime import UTC, date, datetime, timedelta, timezone
+from itertools import accumulate
 from pathlib import Path
 from random import Random
 
@@ -33,6 +34,7 @@ SIZES = ["0", "7", "007", "1200", "-", "x", "5000000000", "9" * 15, "1" * 16, "\
 REFERRERS = ["-", "", "HTTP://Out.example:80/x", "http://É.example?", "https://", SITE, "x y"]
 ZONES = [timezone(timedelta(seconds=s)) for s in (0, 0, -18000, 20700, 86399, -86340)]
 PAUSES = [0, 0, 1, 1, 30, 59, 60, 299, 300, 301, 600, 601, 1799, 1800, 1801]
+RHYTHMS = [[9000] * 9, [9000] * 7 + [9900, 1, 2], [900] * 7 + [991] * 3, [9000, 9900] * 12 + [1]]
 DELAYS = [-5, 0, 0.5, 2, 3600, 3600.9, 3601, 10800, 50000, 200000]
 BAD_LINES = [None, "", "junk", f" {line()}", line(status=2000), line("30/Feb/2024:00:00:00 Z")]
 BAD_DATES = ["24-01-09", "2024-02-30", "2024-1-9", "2024-01-09 ", "0000-01-01", "", "a/=%41", "007"]
@@ -99,6 +101,10 @@ def _requests(random: Random) -> Iterator[dict]:
         buyer = dict(address=GATEWAY, agent=f"buyer {number}")
         yield dict(time=FIRST_LINE, request=f"GET /?a&utm_campaign={wait}&b", **buyer)
         yield dict(time=FIRST_LINE + timedelta(seconds=wait), request="GET /checkout/done", **buyer)
+    for number, gaps in enumerate(RHYTHMS):
+        for seconds in accumulate([0, *gaps]):
+            beat = FIRST_LINE + timedelta(seconds=seconds)
+            yield dict(time=beat, address=GATEWAY, request=f"GET /ping/{number}?at={seconds}")
     for day in ((99, 3, 1), (1582, 10, 10), (1969, 12, 31), (2024, 2, 12), (9999, 6, 1)):
         yield dict(time=datetime(*day, 23, 59, 59, tzinfo=UTC), address=GATEWAY, status=500)
 
