@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from typing import Any
 
@@ -85,13 +86,22 @@ def catalog_metric_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _register(table: StoredTable, name: str) -> None:
-    spark = table.spark
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise ValueError(f"{name} is not an external table; replacing it would delete its data")
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [name])
+    """An entry that still fits only learns the new days; another is swapped for a complete one."""
+    spark, location = table.spark, Storage(table.spark, table.path).qualified(table.path)
+    layout = f"{table.schema.toDDL()} at {location}"
+    if spark.catalog.tableExists(name):
+        entry = spark.catalog.getTable(name)
+        if entry.tableType != "EXTERNAL":
+            raise ValueError(f"{name} is not an external table; replacing it would delete its data")
+        if entry.description == layout:
+            spark.sql("REPAIR TABLE IDENTIFIER(?) SYNC PARTITIONS", [name])
+            return
+    draft = f"{name}_{uuid.uuid4().hex}"
     spark.sql(
         f"CREATE TABLE IDENTIFIER(?) ({table.schema.toDDL()}) USING {table.file_format} "
-        f"PARTITIONED BY (`{table.partition_by}`) LOCATION ?",
-        [name, Storage(spark, table.path).qualified(table.path)],
+        f"PARTITIONED BY (`{table.partition_by}`) COMMENT ? LOCATION ?",
+        [draft, layout, location],
     )
-    spark.catalog.recoverPartitions(name)
+    spark.catalog.recoverPartitions(draft)
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [name])
+    spark.sql("ALTER TABLE IDENTIFIER(?) RENAME TO IDENTIFIER(?)", [draft, name])
