@@ -6,4 +6,4 @@ the readers and tables in ``sources``, the DataFrame steps in ``operators`` and
 expressions in ``functions``.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

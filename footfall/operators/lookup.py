@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,8 +66,10 @@ class Salting:
         sizes = dict(count_by(rows, self._bucket).collect())
         piece = sum(sizes.values()) / min(shuffle_width(rows) * PIECES_PER_TASK, BUCKETS // 8)
         hot = {bucket: math.ceil(size / piece) for bucket, size in sizes.items() if size > piece}
-        columns = [pa.array(list(values), pa.int64()) for values in (hot.keys(), hot.values())]
-        return rows.sparkSession.createDataFrame(pa.table(columns, ["_bucket", "_pieces"]))
+        # A list of values can't be empty, so it starts with a row that is filtered out again.
+        values = ", ".join(f"({bucket}L, {pieces}L)" for bucket, pieces in {-1: 1, **hot}.items())
+        listed = rows.sparkSession.sql(f"VALUES {values} AS hot(_bucket, _pieces)")
+        return listed.where("_bucket >= 0")
 
     def _with_pieces(self, keyed: DataFrame) -> DataFrame:
         bucketed = keyed.withColumn("_bucket", self._bucket)

@@ -187,20 +187,21 @@ class StoredTable:
         logs = _TRANSACTION_LOGS.intersection(self._storage.names(self.path))
         if logs and self.file_format != DELTA:
             raise ValueError(f"{self.path} is no plain table: {min(logs)} is a transaction log")
-        if self._journal.pending():
-            return
-        stored = self.spark.read.format(self.file_format).load(self._some_data()).columns
-        named_by_folder = [self.partition_by] if self.partitions() else []
-        missing = [name for name in self.schema.names if name not in stored + named_by_folder]
+        stored = [] if self._journal.pending() else self._stored_columns()
+        missing = [name for name in self.schema.names if stored and name not in stored]
         if missing:
             raise ValueError(f"the table {self.path} lacks the columns {', '.join(missing)}")
 
-    def _some_data(self) -> str:
-        """A path that shows the stored columns without a listing of all partitions."""
+    def _stored_columns(self) -> list[str]:
+        """Those of one partition, so that no other is listed. None while there are no files."""
         if self.file_format == DELTA:
-            return self.path
-        paths = (f"{self.path}/{name}" for name in sorted(self._folders(self.path).values()))
-        return next(filter(self._storage.names, paths), self.path)
+            return self.spark.read.load(self.path, DELTA).columns
+        folders = [f"{self.path}/{name}" for name in sorted(self._folders(self.path).values())]
+        for path in folders or [self.path]:
+            if not all(name.startswith(("_", ".")) for name in self._storage.names(path)):
+                in_files = self.spark.read.load(path, self.file_format).columns
+                return [*in_files, self.partition_by] if folders else in_files
+        return []
 
     def _stage(self, arranged: DataFrame, rows_per_file: int = 0) -> list[str]:
         """Write the final files aside. Returns their partitions."""

@@ -98,7 +98,8 @@ def test_a_stopped_replacement_shows_one_whole_table(spark, table, point, column
     successor = StoredTable(spark, table.path, rows.schema, "date")
     with stopping_at(*point):
         successor.replace(rows)
-    shown, expected = (successor, rows_of(rows)) if point in PUBLISHING else (table, [FIRST, SECOND])
+    committed = point in PUBLISHING
+    shown, expected = (successor, rows_of(rows)) if committed else (table, [FIRST, SECOND])
     assert rows_of(shown.read()) == expected
 
     successor.finish_pending()
@@ -119,6 +120,8 @@ def test_the_files_that_are_written_aside_are_the_final_ones(spark, table, tmp_p
 def test_a_missing_table_is_told_from_an_empty_one(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         existing_log_table(spark, str(tmp_path / "absent"))
+    log_table(spark, str(tmp_path / "empty")).append(log_frame(spark, []), "nothing")
+    assert rows_of(existing_log_table(spark, str(tmp_path / "empty")).read()) == []
 
 
 def test_a_load_is_appended_once_and_changes_no_file(spark, table):
