@@ -45,12 +45,18 @@ class Element:
 
 @dataclass
 class Block:
-    """Text that lies directly in ``element``, of which ``linked`` characters are in links."""
+    """Text that lies directly in ``element``, of which ``linked`` characters are in ``links``."""
 
     text: str
     linked: int
+    links: int
     element: Element
 
+    @property
+    def prose(self) -> int:
+        """The number of characters outside links."""
+        return len(self.text) - self.linked
+
 
 class Page(HTMLParser):
     """The ``title``, ``blocks`` and ``elements`` of any text read as HTML, each in page order.
@@ -68,9 +74,10 @@ class Page(HTMLParser):
         # For each open tag: its name, the element that takes its text, and whether that is shown.
         self._open = [("", self.elements[0], True)]
         self._depths: dict[str, list[int]] = {}
-        # The block under way: its pieces, its characters in links, and the breaks that end it.
+        # The block under way: its pieces, the lengths of those in links, and its last breaks.
         self._pieces: list[str] = []
-        self._linked = self._breaks = 0
+        self._links: list[int] = []
+        self._breaks = 0
         self.feed(_ENDLESS_REFERENCE.sub(r"&#\1", html))
         # What is left is a tag or comment that was cut off, or text that may go on.
         if not re.match("<[a-zA-Z/!?]", self.rawdata):
@@ -91,7 +98,8 @@ class Page(HTMLParser):
         given = {name: value or "" for name, value in attrs}
         if tag in _BLOCK_LEVEL:
             names = " ".join(given[name] for name in ("class", "id", "role") if name in given)
-            self.elements.append(element := Element(tag, names, element))
+            kind = given["role"] if given.get("role") in ("article", "main") else tag
+            self.elements.append(element := Element(kind, names, element))
         hidden = "hidden" in given or ("style" in given and _INVISIBLE_STYLE.search(given["style"]))
         self._depths.setdefault(tag, []).append(len(self._open))
         self._open.append((tag, element, shown and not hidden and tag not in _NOT_PROSE))
@@ -109,7 +117,7 @@ class Page(HTMLParser):
             if not data.isspace():
                 self._breaks = 0
             if "a" in self._depths:
-                self._linked += len(data.strip())
+                self._links.append(len(data.strip()))
         elif tag == "title" and not self.title:
             self.title = " ".join(data.split())
 
@@ -130,10 +138,11 @@ class Page(HTMLParser):
     def _end_block(self) -> None:
         if self._pieces and self._open[-1][2]:
             if text := " ".join("".join(self._pieces).split()):
-                linked = min(self._linked, len(text))
-                self.blocks.append(Block(text, linked, self._open[-1][1]))
+                linked = min(sum(self._links), len(text))
+                self.blocks.append(Block(text, linked, len(self._links), self._open[-1][1]))
             self._pieces.clear()
-            self._linked = self._breaks = 0
+            self._links.clear()
+            self._breaks = 0
 
     def _close_innermost(self, tags: set[str], barriers: set[str]) -> None:
         if (depth := self._innermost(tags)) and depth > self._innermost(barriers):

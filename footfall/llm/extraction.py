@@ -7,10 +7,6 @@ decoding labels all blocks of a page together as article or not.
 
 from __future__ import annotations
 
-import math
-import re
-from collections import Counter
-from dataclasses import dataclass
 from difflib import SequenceMatcher
 
 import numpy as np
@@ -20,26 +16,12 @@ from pyspark.sql import functions as F
 
 from footfall.llm import crf
 from footfall.llm.batches import map_texts, whole_text
-from footfall.llm.blocks import HEADINGS, Block, Element, Page
+from footfall.llm.block_features import block_features
+from footfall.llm.blocks import Page
 from footfall.llm.sampling import bounded_sample, within_budget
 
 SEPARATOR = "\n\n"
 
-# Words in classes, ids and roles by which authors commonly mark an article and what surrounds it.
-ARTICLE_WORDS = frozenset("article body content entry main post prose story text".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs byline comment
-    comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus
-    foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo recommended related replies reply respond responses search share sharing
-    side sidebar signup social sponsor sponsored subscribe tags toolbar topbar widget""".split()
-)
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-
-_OWN_TAGS = ({"p"}, {"h1"}, HEADINGS - {"h1"}, {"li", "dd", "dt"}, {"td", "th"}, {"pre"})
-_ANCESTOR_TAGS = ("article", "main", "header", "form", "blockquote", "table", "figure")
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-
 # What a block's features take up during training; a page has no more blocks than tags.
 _BYTES_PER_TAG = 256
 
@@ -87,129 +69,11 @@ def extract_articles(pages: DataFrame, model: crf.ChainModel) -> DataFrame:
 
 def describe_blocks(pages: list[Page]) -> crf.Chains:
     """One chain of blocks per page."""
-    width = len(_features(Page("a block"))[0])
-    features = [np.array(_features(page), float).reshape(-1, width) for page in pages]
+    width = len(block_features(Page("a block"))[0])
+    features = [np.array(block_features(page), float).reshape(-1, width) for page in pages]
     return crf.Chains(np.vstack([np.empty((0, width)), *features]), list(map(len, features)))
 
 
-@dataclass
-class _Lineage:
-    """What an element and its ancestors say about the text inside it."""
-
-    tags: frozenset[str] = frozenset()
-    named_article: bool = False
-    furniture: bool = False
-    # Of the page's prose, the most that lies directly in or just below one of these elements.
-    densest: float = 0
-    under_headline: bool = False
-
-
-def _features(page: Page) -> list[list[float]]:
-    lineages = _lineages(page)
-    contents = [block for block in page.blocks if not lineages[block.element].furniture]
-    headline = _headline(page, contents)
-    prose_below = _weigh(page, contents, lineages, headline)
-    declared = {"article", "main"}.intersection(
-        tag for block in contents for tag in lineages[block.element].tags
-    )
-    links_below = _totals(page, Counter(), page.blocks, lambda block: block.linked)
-    text_below = _totals(page, Counter(), page.blocks, lambda block: len(block.text))
-
-    rows, before_headline = [], headline is not None
-    for block in page.blocks:
-        before_headline &= block is not headline
-        element, text = block.element, block.text
-        lineage, parent = lineages[element], element.parent or element
-        rows.append(
-            [
-                1,
-                math.log(len(text)) / 4,
-                block.linked / len(text),
-                text[-1] in ".!?。",
-                "©" in text,
-                block is headline,
-                before_headline,
-                *[element.tag in group for group in _OWN_TAGS],
-                *[tag in lineage.tags for tag in _ANCESTOR_TAGS],
-                not declared <= lineage.tags,
-                "article" in lineage.tags and not lineage.furniture,
-                lineage.named_article,
-                2 * lineage.furniture,
-                lineage.densest,
-                lineage.under_headline,
-                prose_below[parent],
-                links_below[parent] / text_below[parent],
-            ]
-        )
-    return rows
-
-
-def _lineages(page: Page) -> dict[Element, _Lineage]:
-    """An element named like furniture isn't, if it wraps a headline and most of the page."""
-    prose = _totals(page, Counter(), page.blocks, _prose)
-    landmarks = Counter(element for element in page.elements if element.tag in ("h1", "main"))
-    landmarks = _totals(page, landmarks, [], _prose)
-    root = page.elements[0]
-    lineages = {root: _Lineage()}
-    for element in page.elements[1:]:
-        above, tag = lineages[element.parent], element.tag
-        words = {word.lower() for word in _NAME_WORD.findall(element.names)}
-        wraps = tag in ("html", "body") or (landmarks[element] and 3 * prose[element] > prose[root])
-        if tag == "header":
-            furniture = not (landmarks[element] and above.tags & {"article", "main"})
-        elif tag in FURNITURE_TAGS - {"form"}:
-            furniture = True
-        else:
-            furniture = not wraps and (tag == "form" or not FURNITURE_WORDS.isdisjoint(words))
-        lineages[element] = _Lineage(
-            above.tags | {tag} if tag in _ANCESTOR_TAGS else above.tags,
-            above.named_article or not ARTICLE_WORDS.isdisjoint(words),
-            above.furniture or furniture,
-        )
-    return lineages
-
-
-def _headline(page: Page, contents: list[Block]) -> Block | None:
-    """The heading that the page's title repeats, or else the first of the top level."""
-    headings = [block for block in contents if block.element.tag in HEADINGS]
-    titled = (block for block in headings if page.title.startswith(block.text))
-    top_level = (block for block in headings if block.element.tag == "h1" and _prose(block))
-    return next(titled, None) or next(top_level, None)
-
-
-def _weigh(
-    page: Page, contents: list[Block], lineages: dict[Element, _Lineage], headline: Block | None
-) -> Counter[Element]:
-    """Each element's share of the prose in ``contents``. Fills in the lineages on the way."""
-    total = sum(map(_prose, contents)) or 1
-    near: Counter[Element] = Counter()
-    for block in contents:
-        holds_paragraphs = block.element.tag in ("div", "td", "article", "section", "main", "")
-        near[block.element if holds_paragraphs else block.element.parent] += _prose(block) / total
-    shares = _totals(page, Counter(), contents, lambda block: _prose(block) / total)
-    story = headline.element.parent if headline else None
-    while story and story.parent and shares[story] <= shares[headline.element] * 1.5:
-        story = story.parent
-    for element in page.elements:
-        lineage, above = lineages[element], lineages[element.parent or element]
-        lineage.densest = max(above.densest, near[element])
-        lineage.under_headline = above.under_headline or element is story
-    return shares
-
-
-def _totals(page: Page, totals: Counter[Element], blocks: list[Block], measure) -> Counter[Element]:
-    """Add each block's ``measure`` to its element, and each element's total to its ancestors."""
-    for block in blocks:
-        totals[block.element] += measure(block)
-    for element in page.elements[:0:-1]:
-        totals[element.parent] += totals[element]
-    return totals
-
-
-def _prose(block: Block) -> int:
-    return len(block.text) - block.linked
-
-
 def _labels(page: Page, text: str) -> np.ndarray:
     """Which blocks make up ``text``. Of equal blocks, the one among the right neighbours does."""
     wanted = [" ".join(block.split()) for block in text.split(SEPARATOR)]
