@@ -27,7 +27,9 @@ from footfall.operators.grouping import count_by
 # Spans that start together are listed in this order. The last kind is what the models add.
 KINDS = ("assign", "access", "hex", "random")
 
-ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 MIN_ASSIGNED_LENGTH = 6
 ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 HEX_STRING = "[0-9a-f]{24,}"
@@ -44,7 +46,7 @@ _UTF32_MARK = b"\x00\x00\xfe\xff"
 
 @dataclass(frozen=True)
 class RandomnessModel:
-    """log P(b | a, random) - log P(b | a, ordinary) at ``66 * a + b``, by places in ``ALPHABET``."""
+    """log P(b | a, random) - log P(b | a, ordinary) at 66 a + b, by places in ``ALPHABET``."""
 
     log_ratios: tuple[float, ...]
 
@@ -111,8 +113,8 @@ def secret_spans(
 
     'assign' is the value given to a password, secret, token or key, 'access' a cloud access key,
     and 'hex' a long hexadecimal string. 'random' is a run of at least ``min_length`` characters of
-    ``ALPHABET`` whose log-likelihood ratio reaches ``min_evidence``, unless a pattern found that
-    very span. A null or empty text has none. The work is linear in the length of the text.
+    ``ALPHABET`` whose log-likelihood ratio reaches ``min_evidence``, whether or not a pattern found
+    it too. A null or empty text has none. The work is about linear in the length of the text.
     """
     candidate = f"(?<!{_KEY_CHARACTER}){_KEY_CHARACTER}{{{min_length:d},}}"
 
@@ -126,7 +128,7 @@ def secret_spans(
             _spans(whole, "hex", HEX_STRING),
             _spans(whole, "random", candidate, 0, is_random),
         )
-        return let(F.sort_array(found), _named_without_repeats)
+        return F.transform(F.sort_array(found), _named)
 
     return let(whole_text(text), scan)
 
@@ -176,17 +178,9 @@ def _spans(text: Column, kind: str, pattern: str, group: int = 0, accept=F.isnot
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
 
-def _named_without_repeats(spans: Column) -> Column:
-    def is_new(span: Column, at: Column) -> Column:
-        others = [F.get(spans, at - back) for back in range(1, len(KINDS))]
-        repeats = [(other.start == span.start) & (other.end == span.end) for other in others]
-        return (span.kind != KINDS.index("random")) | ~F.greatest(F.lit(False), *repeats)
-
-    def named(span: Column) -> Column:
-        kind = F.lit(list(KINDS))[span.kind]
-        return F.struct(kind.alias("kind"), span.start.alias("start"), span.end.alias("end"))
-
-    return F.transform(F.filter(spans, is_new), named)
+def _named(span: Column) -> Column:
+    kind = F.lit(list(KINDS))[span.kind]
+    return F.struct(kind.alias("kind"), span.start.alias("start"), span.end.alias("end"))
 
 
 def _transitions(text: Column) -> Column:
