@@ -60,11 +60,11 @@ class PivotIndex:
         self._pivots = _centres(_matrix(sample["vector"].combine_chunks()), pivots)
         self._annulus_size = math.ceil(shard_size / ANNULI_PER_SHARD)
 
-        keyed = Snapshot(
-            self._with_distances(vectors).selectExpr(
-                "vec_id", "vector", "nearest AS pivot", "distances[nearest] AS radius"
-            )
-        )
+        nearest = {
+            "pivot": F.expr("array_position(distances, array_min(distances)) - 1").cast("int"),
+            "radius": F.array_min("distances"),
+        }
+        keyed = Snapshot(self._with_distances(vectors).withColumns(nearest).drop("distances"))
         order = ("pivot", "radius", "vec_id")
         ordered = keyed.rows.repartitionByRange(*order).sortWithinPartitions(*order)
         shard = f"monotonically_increasing_id() div {shard_size:d} * {pivots:d} + pivot AS shard"
@@ -96,8 +96,7 @@ class PivotIndex:
         asked = materialize(queries.selectExpr(number, "vec_id AS query_id", "vector"))
         blocks = asked.count() // block_size + 1
 
-        at_own_pivot = self._routes(asked).where("pivot = nearest")
-        homes = top_k(at_own_pivot, 1, ["query"], ["gap", "shard"])
+        homes = top_k(self._routes(asked), 1, ["query"], ["radius", "gap", "shard"])
         first = materialize(self._visit(homes.withColumn("floor", F.lit(_NO_SCORE)), k, blocks))
 
         floor = f"coalesce(get(hits, {k - 1:d})[0], {_NO_SCORE}) AS floor"
@@ -111,7 +110,7 @@ class PivotIndex:
         return best.select("query_id", "rank", "vec_id", "score")
 
     def _with_distances(self, vectors: DataFrame) -> DataFrame:
-        """Add the ``distances`` to all pivots, and the number of the ``nearest``."""
+        """Add the ``distances`` to all pivots."""
         pivots = self._pivots
 
         def measure(batch: pa.Array) -> pa.Array:
@@ -119,9 +118,7 @@ class PivotIndex:
             offsets = np.arange(len(batch) + 1, dtype=np.int32) * len(pivots)
             return pa.ListArray.from_arrays(offsets, distances.ravel())
 
-        measured = vectors.withColumn("distances", F.arrow_udf(measure, "array<double>")("vector"))
-        nearest = "int(array_position(distances, array_min(distances))) - 1 AS nearest"
-        return measured.selectExpr("*", nearest)
+        return vectors.withColumn("distances", F.arrow_udf(measure, "array<double>")("vector"))
 
     def _routes(self, queries: DataFrame) -> DataFrame:
         """The shards of each pivot, with a query's ``gap`` to them and a ``bound`` on its score."""

@@ -79,9 +79,16 @@ def test_bounds_stop_the_expansion_inside_a_shard(monkeypatch):
     assert len(offered) <= 3
 
 
+def test_a_query_whose_nearest_pivot_has_no_vectors_is_answered(spark, monkeypatch):
+    monkeypatch.setattr(search, "_centres", lambda *_: np.array([[0.0], [100.0]]))
+    found = PivotIndex(vector_frame(spark, [(1, [2])])).search(vector_frame(spark, [(0, [99])]), 5)
+    assert rows_of(found) == [(0, 1, 1, 198)]
+
+
 def test_unusable_embeddings_take_no_part(spark):
     embeddings = [[0.5, -0.001], None, [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0], []]
-    rows = frame(spark, [*enumerate(embeddings), (None, [1.0])], "vec_id int, embedding array<float>")
+    schema = "vec_id int, embedding array<float>"
+    rows = frame(spark, [*enumerate(embeddings), (None, [1.0])], schema)
     assert rows_of(quantize(with_clashing_columns(rows))) == [(0, [128, -1]), (5, [])]
 
 
