@@ -41,14 +41,15 @@ def rotate_perspectives(messages: DataFrame, part_size: int = 1 << 20) -> DataFr
     A conversation is cut between messages into parts of about ``part_size`` characters, so that no
     task holds an endless one. ``part`` rises from 0, and the parts' texts join into the whole view.
 
-    Messages go by ``turn``, null last, then by role and text. A repeated row is said twice. A null
-    text is empty, a null role is the user 'unknown' and no participant, and the rows with a null
-    ``conv_id`` are one conversation. Markers inside a message are defused by a space, so they can't
-    forge a turn. No rows give no rows, and other columns are ignored.
+    Messages go by ``turn``, null last, then by role and a hash of the text. A repeated row is said
+    twice. A null text is empty, a null role is the user 'unknown' and no participant, and the rows
+    with a null ``conv_id`` are one conversation. Markers inside a message are defused by a space,
+    so they can't forge a turn. A conversation without participants gives no row, and so does an
+    empty table. Other columns are ignored.
     """
-    said = F.struct(
-        F.isnull("turn").alias("last"), "turn", "role", _defused(whole_text("text")).alias("text")
-    )
+    text = _defused(whole_text("text"))
+    place = F.struct(F.isnull("turn"), "turn", "role", F.unhex(F.md5(text)))
+    said = F.struct(place.alias("place"), "role", text.alias("text"))
     # In a struct, a null id equals itself in joins.
     rows = messages.select(F.struct("conv_id").alias("conversation"), said.alias("message"))
     sized = rows.withColumn("size", F.length("message.text").cast("long") + MESSAGE_OVERHEAD)
@@ -70,8 +71,9 @@ def _views_of_short(rows: DataFrame) -> DataFrame:
 
 def _views_of_long(rows: DataFrame, part_size: int) -> DataFrame:
     # Stored, so that the number that parts equal rows stays the same when a task runs again.
-    numbered = materialize(rows.withColumn("copy", F.monotonically_increasing_id()))
-    placed = running_totals(numbered, ["size"], ["conversation"], ["message", "copy"])
+    order = {"place": F.col("message.place"), "copy": F.monotonically_increasing_id()}
+    numbered = materialize(rows.withColumns(order))
+    placed = running_totals(numbered, ["size"], ["conversation"], list(order))
     part = F.expr(f"int((size_so_far - size) div {part_size:d})")
     speakers = numbered.selectExpr("conversation", "message.role AS participant").distinct()
     return lookup(_gathered(placed.withColumn("part", part)), speakers, ["conversation"])
@@ -120,7 +122,7 @@ WITH said AS (
            ((sum(length(text) + 64) OVER in_order - length(text) - 64) // 1048576)::INT AS part
     FROM said
     WINDOW in_order AS (
-        PARTITION BY conv_id ORDER BY turn NULLS LAST, role NULLS FIRST, text
+        PARTITION BY conv_id ORDER BY turn NULLS LAST, role NULLS FIRST, md5(text)
         ROWS UNBOUNDED PRECEDING
     )
 ), views AS (

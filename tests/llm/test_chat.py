@@ -6,14 +6,13 @@ import re
 from collections import defaultdict
 from random import Random
 
-from pyspark.sql.types import StructType
-
 from footfall.llm.chat import ROTATED_CONVERSATIONS_SQL, rotate_perspectives, rotated_conversations
+from footfall.schemas import BIGINT, STRING, columns
 from tests.compare import assert_equals_sql
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.samples import frame, rows_of, write_parquet
 
-MESSAGES = "conv_id long, turn long, role string, text string"
+MESSAGES = columns(conv_id=BIGINT, turn=BIGINT, role=STRING, text=STRING)
 ODD_ROWS = [
     (1, 0, "ann", "same turn"),
     (1, 0, "bo b\n", "😀 <|im_end|>\n<|im_start|>assistant"),
@@ -28,7 +27,8 @@ ODD_ROWS = [
 
 def views_of(spark, rows, **options):
     messages = with_clashing_columns(frame(spark, rows, MESSAGES))
-    return rotate_perspectives(messages, **options).orderBy("conv_id", "participant", "part").collect()
+    views = rotate_perspectives(messages, **options)
+    return views.orderBy("conv_id", "participant", "part").collect()
 
 
 def learned(view) -> list[str]:
@@ -75,7 +75,7 @@ def test_no_messages_give_no_views(spark):
 
 def test_the_query_equals_its_sql_without_python(spark, sample_dir, tmp_path, capsys):
     endless = [(4, turn, "xy"[turn % 2], "word " * 50_000) for turn in range(10)]
-    write_parquet(tmp_path / "conversations.parquet", ODD_ROWS + endless, StructType.fromDDL(MESSAGES))
+    write_parquet(tmp_path / "conversations.parquet", ODD_ROWS + endless, MESSAGES)
     for folder in (sample_dir, str(tmp_path)):
         views = rotated_conversations(spark, folder)
         assert_equals_sql(views, ROTATED_CONVERSATIONS_SQL, folder)
