@@ -149,7 +149,7 @@ def _posting_lists(distinct: DataFrame, max_distance: int, list_size: int) -> Da
         finished.append(short.select(F.xxhash64(*key).alias("list"), "fingerprint"))
         if too_long.rows.isEmpty():
             break
-        entries = lookup(entries, too_long, key)
+        entries = materialize(lookup(entries, too_long, key))
     else:
         finished.append(_tiles(entries, list_size))
     return reduce(DataFrame.union, finished)

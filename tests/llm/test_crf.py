@@ -24,7 +24,7 @@ def labellings(model: crf.ChainModel, features: np.ndarray) -> tuple[np.ndarray,
     own, previous, following = model.weights
     odds = features @ own + padded[:-2] @ previous + padded[2:] @ following
     every = np.array(list(product((0, 1), repeat=len(features))), int)
-    scores = np.exp([odds @ y + sum(model.transitions[pair] for pair in pairwise(y)) for y in every])
+    scores = np.exp([odds @ y + sum(model.transitions[ab] for ab in pairwise(y)) for y in every])
     return every, scores / scores.sum()
 
 
@@ -51,7 +51,7 @@ def test_no_nearby_model_fits_better():
 
     best = crf.fit(chains, labels)
     for _ in range(30):
-        weights, pairs = (p + random.normal(0, 0.01, p.shape) for p in (best.weights, best.transitions))
+        weights, pairs = random.normal(best.weights, 0.01), random.normal(best.transitions, 0.01)
         assert loss(crf.ChainModel(weights, pairs)) > loss(best)
 
 

@@ -68,7 +68,8 @@ def test_a_realistic_corpus_is_packed_whole_with_little_padding(spark, sample_di
     texts = dict(rows_of(datasets.documents(spark, sample_dir).select("doc_id", "text")))
     encoded = dict(zip(texts, library_ids(WORD_VOCABULARY, texts.values())))
     covered, filled = defaultdict(int), defaultdict(int)
-    for doc_id, start, length, checksum, total, sequence, _ in rows_of(packed_pieces(spark, sample_dir)):
+    pieces = rows_of(packed_pieces(spark, sample_dir))
+    for doc_id, start, length, checksum, total, sequence, _ in pieces:
         ids = np.array([*encoded[doc_id], END], "<u4")
         assert (start, total) == (covered[doc_id], len(ids))
         assert checksum == crc32(ids[start : start + length])

@@ -12,7 +12,7 @@ from tests.llm.corpus import document_frame, library_ids, prose
 from tests.samples import rows_of
 
 STAGES = dict(corpus_pipeline.STAGES)
-ODD_ROWS = [(1, None), (2, ""), (3, prose(3, 50_000)), (4, prose(4)), (4, prose(4)), (None, prose(5))]
+ODD_ROWS = [(1, None), (2, ""), (3, prose(3, 50_000)), *[(4, prose(4))] * 2, (None, prose(5))]
 
 
 def documents_of(spark, rows):

@@ -60,7 +60,8 @@ def test_every_odd_text_gets_a_score(spark, model):
 
 @pytest.mark.parametrize(("labels", "verdict"), [([], 0), ([(0, 1)], 1), ([(0, 0)], -1)])
 def test_no_labels_or_one_kind_of_them_still_give_a_model(spark, labels, verdict):
-    model = train_quality_model(document_frame(spark, [(0, prose(0))]), frame(spark, labels, LABELS))
+    documents = document_frame(spark, [(0, prose(0))])
+    model = train_quality_model(documents, frame(spark, labels, LABELS))
     sign = F.signum(quality_score("text", model) - 0.5)
     assert values_of(spark, [prose(1)], sign) == [verdict]
 

@@ -78,7 +78,8 @@ def test_a_distance_that_shared_bytes_cannot_prove_is_refused(spark):
 
 def test_odd_rows_each_get_their_group(spark, as_on_a_cluster):
     groups = near_duplicate_groups(document_frame(spark, ODD_ROWS)).drop("fingerprint")
-    assert rows_of(groups) == [(None, None), (None, 8), (5, 5), (6, 5), *[(7, 7)] * 3, (8, 8), (9, 8)]
+    expected = [(None, None), (None, 8), (5, 5), (6, 5), *[(7, 7)] * 3, (8, 8), (9, 8)]
+    assert rows_of(groups) == expected
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
@@ -97,5 +98,5 @@ def test_the_groups_of_a_realistic_corpus(spark, sample_dir):
     texts = rows_of(datasets.documents(spark, sample_dir).select("doc_id", "text"))
     bits = {doc_id: plain_simhash(text) for doc_id, text in texts}
     links = ((a, b) for a, b in combinations(bits, 2) if (bits[a] ^ bits[b]).bit_count() <= 4)
-    expected = [(n, f"{bits[n]:016x}", min(group)) for group in groups_of(bits, links) for n in group]
+    expected = [(n, f"{bits[n]:016x}", min(ids)) for ids in groups_of(bits, links) for n in ids]
     assert rows_of(near_duplicates(spark, sample_dir)) == sorted(expected)
