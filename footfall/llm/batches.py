@@ -14,26 +14,30 @@ from pyspark.sql import functions as F
 # A task's working arrays are a multiple of this, or of one text if that is longer.
 BYTES_PER_STEP = 4 << 20
 
+PerText = Callable[[pa.Array], pa.Array]
+
 
 def whole_text(text: Column | str) -> Column:
     """The text with null read as empty, and bytes that are not valid UTF-8 as U+FFFD."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], returns: str) -> Column:
+def map_texts(
+    text: Column | str, function: PerText, returns: str, size: PerText = pc.binary_length
+) -> Column:
     """Apply ``function``, which gives one value of type ``returns`` for each whole text."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for step in text_steps(texts):
+            for step in steps(size(texts)):
                 yield function(texts[step])
 
     return F.arrow_udf(apply, returns)(whole_text(text))
 
 
-def text_steps(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch, between its texts, into runs of about ``BYTES_PER_STEP``."""
-    return equal_runs(np.cumsum(pc.binary_length(texts), dtype=np.int64) // BYTES_PER_STEP)
+def steps(sizes: pa.Array) -> Iterator[slice]:
+    """Cut a batch of items with these sizes into runs of about ``BYTES_PER_STEP``."""
+    return equal_runs(np.cumsum(sizes, dtype=np.int64) // BYTES_PER_STEP)
 
 
 def equal_runs(keys: np.ndarray) -> Iterator[slice]:

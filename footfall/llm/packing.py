@@ -14,12 +14,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm import datasets
 from footfall.llm.automaton import compile_automaton
-from footfall.llm.batches import text_steps, whole_text
+from footfall.llm.batches import steps, whole_text
 from footfall.llm.vocabulary import WORD_VOCABULARY, Vocabulary, load_vocabulary
 
 ID_TYPE = np.dtype("<u4")
@@ -115,7 +116,7 @@ def pack(
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins = HarmonicBins(capacity, max_padding)
         for batch in batches:
-            for step in text_steps(batch["text"]):
+            for step in steps(pc.binary_length(batch["text"])):
                 yield _as_rows(done for whole in tokenized(batch[step]) for done in bins.add(whole))
         yield _as_rows(bins.flush())
 

@@ -27,7 +27,7 @@ from footfall.llm.batches import (
     flat_bytes,
     map_texts,
     offsets_of,
-    text_steps,
+    steps,
     whole_text,
 )
 from footfall.llm.sampling import bounded_sample, within_budget
@@ -41,7 +41,7 @@ _ASCII_GROUPS = (whitespace, ".,", ":;", "!?", "\"'", "()[]{}<>", "|/\\", "-_",
 _CATEGORIES = ("Lu", "Ll", "L", "M", "N", "P", "S", "")
 _CLASSES = len(_ASCII_GROUPS) + len(_CATEGORIES)
 
-# What a line's features take up during training, beside its text.
+# What a line's features take up, beside its text.
 _BYTES_PER_LINE = 512
 
 
@@ -95,7 +95,7 @@ def quality_score(text: Column | str, model: QualityModel) -> Column:
         shares = _good_shares(model.lines, *describe_lines(texts, classes))
         return pa.array(model.verdict.marginals(shares))
 
-    return map_texts(text, score, "double")
+    return map_texts(text, score, "double", _working_size)
 
 
 def line_scores(text: Column | str, model: QualityModel) -> Column:
@@ -107,18 +107,24 @@ def line_scores(text: Column | str, model: QualityModel) -> Column:
         marginals = model.lines.marginals(chains)
         return pa.ListArray.from_arrays(chains.offsets.astype(np.int32), marginals)
 
-    return map_texts(text, scores, "array<double>")
+    return map_texts(text, scores, "array<double>", _working_size)
 
 
 def describe_lines(texts: pa.Array, classes: np.ndarray) -> tuple[crf.Chains, np.ndarray]:
     """One chain of lines per text, and each line's characters, its ending included."""
     lines = pc.split_pattern(texts, "\n")
-    steps = list(text_steps(texts)) or [slice(0)]
-    features = np.vstack([_line_features(lines[step], classes) for step in steps])
+    runs = list(steps(_working_size(texts))) or [slice(0)]
+    features = np.vstack([_line_features(lines[run], classes) for run in runs])
     sizes = pc.utf8_length(lines.flatten()).to_numpy().astype(np.int64) + 1
     return crf.Chains(features, lines.value_lengths().to_numpy()), sizes
 
 
+def _working_size(texts: pa.Array) -> pa.Array:
+    """A line takes up as much memory as some dozens of bytes of text, however short it is."""
+    breaks = pc.count_substring(texts, "\n").cast(pa.int64())
+    return pc.add(pc.binary_length(texts), pc.multiply(breaks, 64))
+
+
 def _good_shares(model: crf.ChainModel, chains: crf.Chains, sizes: np.ndarray) -> crf.Chains:
     """Each document as one item, described by the length-weighted mean of its lines' marginals."""
     starts = chains.offsets[:-1]
