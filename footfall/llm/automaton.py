@@ -12,6 +12,7 @@ from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -118,6 +119,8 @@ class Automaton:
         self._splitter = vocabulary.splitter
         self._inner_ids, self._final_ids = vocabulary.inner_ids, vocabulary.final_ids
         self._specials = pa.array([[i] for i in vocabulary.special_ids], pa.list_(pa.int32()))
+        # One more than there are tokens, for the ids that name none.
+        self._spellings = pa.array([*vocabulary.token_bytes, b""], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -126,6 +129,15 @@ class Automaton:
         ids = paths.take(words.occurrences)
         return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
+    def decode(self, paths: pa.ListArray) -> pa.BinaryArray:
+        """The bytes that the labels along each path spell."""
+        unknown = len(self._spellings) - 1
+        arcs = paths.flatten().fill_null(unknown).to_numpy()
+        known = np.where((arcs >= 0) & (arcs < unknown), arcs, unknown)
+        data, offsets = flat_bytes(self._spellings.take(known))
+        lengths = paths.value_lengths().fill_null(0).to_numpy()
+        return cut_bytes(data, offsets[offsets_of(lengths)]).cast(pa.binary())
+
     def _paths(self, words: pa.Array) -> pa.ListArray:
         data, offsets = flat_bytes(words)
         ends = offsets[1:]
@@ -182,17 +194,13 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     Null and unknown ids spell nothing, and so does a null array. Bytes that are not valid UTF-8,
     as when the ids were cut inside a character, read as U+FFFD.
     """
-    unknown = len(vocabulary.token_bytes)
-    labels = pa.array([*vocabulary.token_bytes, b""], pa.large_binary())
+    automaton = compile_automaton(vocabulary)
 
     def emit_labels(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for paths in batches:
             lengths = pc.list_value_length(paths).fill_null(0).to_numpy()
             for step in equal_runs(np.cumsum(lengths) // IDS_PER_STEP):
-                arcs = paths[step].flatten().fill_null(unknown).to_numpy()
-                known = np.where((arcs >= 0) & (arcs < unknown), arcs, unknown)
-                data, offsets = flat_bytes(labels.take(known))
-                yield cut_bytes(data, offsets[offsets_of(lengths[step])]).cast(pa.binary())
+                yield automaton.decode(paths[step])
 
     return F.make_valid_utf8(F.arrow_udf(emit_labels, "binary")(ids).cast("string"))
 
@@ -241,14 +249,24 @@ def _pack_rows(parents: np.ndarray, symbols: np.ndarray, stop: int) -> tuple[np.
 
 
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode and decode every document; the digests let two runs or tokenizers be compared."""
+    """Encode and decode every document; the digests let two runs or tokenizers be compared.
+
+    Both directions run in one step, so the ids are never copied out of the task's Python worker.
+    """
     vocabulary = load_vocabulary(BYTE_VOCABULARY)
-    # The generator keeps Spark from encoding each text a second time for the decoder.
-    ids = F.explode(F.array(encode("text", vocabulary)))
-    encoded = datasets.documents(spark, data_dir).select("doc_id", ids.alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode("ids", vocabulary), 256).alias("decoded_sha256"),
-    )
+    automaton = compile_automaton(vocabulary)
+    decimals = pa.array(map(str, range(len(vocabulary.token_bytes))))
+
+    def digests(values: pa.Array) -> pa.Array:
+        return pa.array([sha256(value.as_buffer()).hexdigest() for value in values], pa.string())
+
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = automaton.encode(texts)
+        written = pa.ListArray.from_arrays(ids.offsets, decimals.take(ids.values))
+        listed, decoded = pc.binary_join(written, ","), automaton.decode(ids)
+        fields = ids.value_lengths().cast("int64"), digests(listed), digests(decoded)
+        return pa.StructArray.from_arrays(fields, ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    trip = map_texts("text", round_trip, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    documents = datasets.documents(spark, data_dir)
+    return documents.select("doc_id", trip.alias("trip")).select("doc_id", "trip.*")
