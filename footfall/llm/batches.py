@@ -25,14 +25,16 @@ def whole_text(text: Column | str) -> Column:
 def map_texts(
     text: Column | str, function: PerText, returns: str, size: PerText = pc.binary_length
 ) -> Column:
-    """Apply ``function``, which gives one value of type ``returns`` for each whole text."""
+    """Apply ``function``, which gives one value of type ``returns`` for each ``whole_text``.
 
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for step in steps(size(texts)):
-                yield function(texts[step])
+    Such columns share one Python worker, whether they stand side by side or feed each other.
+    """
 
-    return F.arrow_udf(apply, returns)(whole_text(text))
+    def apply(texts: pa.Array) -> pa.Array:
+        texts = _made_whole(texts.cast(pa.string()))
+        return pa.concat_arrays([function(texts[step]) for step in steps(size(texts))])
+
+    return F.arrow_udf(apply, returns)(text)
 
 
 def steps(sizes: pa.Array) -> Iterator[slice]:
@@ -78,3 +80,13 @@ def character_classes(data: np.ndarray, classes: np.ndarray) -> np.ndarray:
     points = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), np.uint32)
     found[wide] = classes[points][np.cumsum(data[wide] >= 0xC0) - 1]
     return found
+
+
+def _made_whole(texts: pa.Array) -> pa.Array:
+    """``whole_text`` inside the worker; in the JVM it would part two Python steps."""
+    texts = texts.fill_null("") if texts.null_count else texts
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array(text.decode(errors="replace") for text in texts.view("binary").to_pylist())
+    return texts
