@@ -24,7 +24,7 @@ from footfall.schemas import ACCESS_LINES, ERASURE_REQUESTS
 from footfall.session import current_session
 from footfall.sources.streams import text_lines
 from footfall.sources.tables import StoredTable, existing_log_table, log_table
-from footfall.sources.text import read_gzip_files, read_log_folder, read_objects
+from footfall.sources.text import read_gzip_files, read_log_folder
 from footfall.streaming import runner
 from footfall.streaming.logs import feed_log_table
 
@@ -73,7 +73,7 @@ def follow(spark: SparkSession, raw: str, logs: str, checkpoint: str, *, every:
 
 def ingest(spark: SparkSession, root: str, prefix: str, logs: str, books: str) -> None:
     """Load the new gzip uploads under a prefix, keeping a ledger and the damaged ones in books."""
-    Inbox(log_table(spark, logs), books, prefix).ingest(read_objects(spark, root, prefix))
+    Inbox(log_table(spark, logs), books, prefix).ingest_folder(root)
 
 
 def compact(

@@ -8,19 +8,22 @@ enough of them to broadcast, so a known file is never opened and no file's bytes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.decode import decode_lines
 from footfall.operators.grouping import summarize
-from footfall.operators.lookup import lookup
+from footfall.operators.lookup import lookup, shuffle_width
 from footfall.plans.steps import step
 from footfall.schemas import BIGINT, BINARY, INT, LOG_TABLE, STRING, TIMESTAMP, columns
-from footfall.scratch import materialize, scratch_path
+from footfall.scratch import materialize, scratch_path, scratch_scope
 from footfall.sources import datasets
-from footfall.sources.objects import gzip_lines, is_whole_gzip
+from footfall.sources.objects import Store, gzip_lines, is_whole_gzip
 from footfall.sources.tables import StoredTable, log_table
 from footfall.sources.text import LARGE_GZIP_BYTES
+from footfall.storage import Storage
 
 FILES_PER_LOAD = 50_000
 
@@ -33,6 +36,19 @@ LEDGER = columns(
 DAMAGED_FILES = columns(object_key=STRING, modified_at=TIMESTAMP, body=BINARY, load=INT)
 
 
+@dataclass(frozen=True)
+class _Uploads:
+    """The ``files`` that have arrived, and the column that gives the ``body`` of one."""
+
+    files: DataFrame
+    body: Column
+
+    def opened(self, keys: DataFrame) -> DataFrame:
+        """The files with these keys, of which there are at most ``FILES_PER_LOAD``."""
+        chosen = self.files.join(F.broadcast(keys.select("object_key")), "object_key", "semi")
+        return chosen.withColumn("body", self.body)
+
+
 class Inbox:
     """The uploads under ``prefix`` on their way into a log table; the books lie under ``path``."""
 
@@ -45,9 +61,22 @@ class Inbox:
 
     def ingest(self, objects: DataFrame) -> None:
         """Deal with the gzip files among ``objects`` whose keys no earlier run has seen."""
+        self._ingest(objects, F.col("body"))
+
+    def ingest_folder(self, root: str) -> None:
+        """``ingest`` the files below ``root``, hidden ones and those without bytes too."""
+        store = Store(Storage(self.logs.spark, root).qualified(root))
+        with scratch_scope():
+            listed = store.files(self.logs.spark, self.prefix)
+            # The names are few bytes, so Spark would leave all their files to a single task.
+            names = materialize(listed).repartition(shuffle_width(listed), "object_key")
+            self._ingest(names, store.examine(lambda file, _: file.read(), BINARY))
+
+    def _ingest(self, objects: DataFrame, body: Column) -> None:
         with step(f"loading {self.prefix} into {self.logs.path}"):
             key = F.col("object_key")
-            uploads = objects.where(key.startswith(self.prefix) & key.endswith(".gz"))
+            packed = objects.where(key.startswith(self.prefix) & key.endswith(".gz"))
+            uploads = _Uploads(packed, body)
             self._verdicts.finish_pending()
             latest = max(map(int, self._verdicts.partitions()), default=0)
             if latest and not self.ledger.has_applied(self._name(latest)):
@@ -55,16 +84,16 @@ class Inbox:
             while self._decide(uploads, latest := latest + 1):
                 self._carry_out(uploads, latest)
 
-    def _decide(self, uploads: DataFrame, load: int) -> bool:
+    def _decide(self, uploads: _Uploads, load: int) -> bool:
         """Store a verdict on each of the earliest new files. Returns whether there was any."""
         known = self._verdicts.read()
-        unseen = uploads.select("modified_at", "object_key").join(known, "object_key", "anti")
+        unseen = uploads.files.select("modified_at", "object_key").join(known, "object_key", "anti")
         chosen = materialize(unseen.orderBy("modified_at", "object_key").limit(FILES_PER_LOAD))
         if chosen.isEmpty():
             return False
         digest = F.when(is_whole_gzip("body"), F.unhex(F.sha2("body", 256))).alias("digest")
         size = F.octet_length("body").alias("size")
-        files = _among(uploads, chosen)
+        files = uploads.opened(chosen)
         checked = materialize(files.select("object_key", "modified_at", size, digest))
         # A file loaded by an earlier run has no time here, and so comes before any new copy.
         loaded = known.where("outcome = 'loaded'").select("object_key", "digest")
@@ -85,17 +114,17 @@ class Inbox:
         self._verdicts.append(verdicts, self._name(load))
         return True
 
-    def _carry_out(self, uploads: DataFrame, load: int) -> None:
+    def _carry_out(self, uploads: _Uploads, load: int) -> None:
         """Act on a load's verdicts. The ledger comes last, so its entry means that all is done."""
         name = self._name(load)
         verdicts = self._verdicts.read([str(load)])
-        lines = gzip_lines(_among(uploads, verdicts.where("outcome = 'loaded'")))
+        lines = gzip_lines(uploads.opened(verdicts.where("outcome = 'loaded'")))
         if not verdicts.where(F.col("size") > LARGE_GZIP_BYTES).isEmpty():
             # One task has to unpack a large file, but all can share its decoding.
             lines = lines.hint("rebalance", "value")
         decoded = materialize(decode_lines(lines, "object_key", "day", *LOG_TABLE.names))
         self.logs.append(decoded.where("day IS NOT NULL"), name)
-        damaged = _among(uploads, verdicts.where("outcome = 'damaged'"))
+        damaged = uploads.opened(verdicts.where("outcome = 'damaged'"))
         self.quarantine.append(damaged.withColumn("load", F.lit(load)), name, shuffle=False)
         counts = summarize(decoded, ["object_key"], line_count="count(*)", requests="count(day)")
         self.ledger.append(verdicts.join(counts, "object_key", "left").fillna(0), name)
@@ -104,11 +133,6 @@ class Inbox:
         return f"{self.prefix}{load}"
 
 
-def _among(uploads: DataFrame, keys: DataFrame) -> DataFrame:
-    """The uploads with these keys, of which there are at most ``FILES_PER_LOAD``."""
-    return uploads.join(F.broadcast(keys.select("object_key")), "object_key", "semi")
-
-
 def ingest_inbox_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of the uploads under inbox/: loaded, duplicate or damaged, with line counts."""
     path = scratch_path(spark, "inbox")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.lookup import lookup
-from footfall.schemas import BINARY, BOOLEAN, STRING, columns
+from footfall.schemas import BOOLEAN, STRING, columns
 from footfall.scratch import Snapshot
 from footfall.sources.objects import Store, content_of
 from footfall.sources.tables import no_rows
@@ -86,18 +86,6 @@ def read_gzip_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     return lookup(lines, odd, ["object_key"], "anti").union(store.lines(odd.rows))
 
 
-def read_objects(spark: SparkSession, root: str, prefix: str) -> DataFrame:
-    """The files in the folder ``prefix`` of ``root`` as ``object_key``, ``modified_at``, ``body``.
-
-    Hidden files and files without bytes are among them. The folder is listed now; a file is opened
-    only when its ``body`` is needed, after all filters and semi-joins on the other columns.
-    """
-    store = Store(Storage(spark, root).qualified(root))
-    files = Snapshot(store.files(spark, prefix).repartition("object_key")).rows
-    body = store.examine(lambda file, _: file.read(), BINARY)
-    return files.select("object_key", "modified_at", body.alias("body"))
-
-
 def _valid_text() -> Column:
     return F.expr("make_valid_utf8(value) AS value")
 
