@@ -79,9 +79,11 @@ def drop_near_duplicates(
     identity = F.struct(F.isnull("doc_id").alias("last"), "doc_id", F.xxhash64("text").alias("tie"))
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     signed = materialize(documents.select(identity.alias("identity"), fingerprint))
-    chosen = _least_of_groups(signed, F.col("identity"), max_distance)
-    rows = documents.select(identity.alias("least"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["least"]).join(chosen, "least", "semi").select("row.*")
+    chosen = _least_of_groups(signed, F.col("identity"), max_distance).select("least").distinct()
+    # Stored fields are all nullable. Left to the join, this cast would shuffle the texts again.
+    key = identity.cast(chosen.schema["least"].dataType)
+    rows = documents.select(key.alias("least"), F.struct("*").alias("row"))
+    return rows.dropDuplicates(["least"]).join(chosen, "least").select("row.*")
 
 
 def link_fingerprints(distinct: DataFrame, max_distance: int, list_size: int = 4096) -> DataFrame:

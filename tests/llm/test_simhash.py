@@ -89,6 +89,12 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert kept.columns == documents.columns
 
 
+def test_the_texts_are_shuffled_once(spark, sample_dir, as_on_a_cluster, capsys):
+    drop_near_duplicates(datasets.documents(spark, sample_dir)).explain()
+    down_to_the_texts = capsys.readouterr().out.partition("FileScan")[0]
+    assert down_to_the_texts.count("Exchange") == 1
+
+
 def test_no_documents_give_no_rows(spark):
     assert rows_of(near_duplicate_groups(document_frame(spark, []))) == []
     assert rows_of(drop_near_duplicates(document_frame(spark, []))) == []
