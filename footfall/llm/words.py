@@ -9,7 +9,6 @@ from __future__ import annotations
 import re
 import sys
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -150,7 +149,6 @@ def _cut_contractions(data: np.ndarray, borders: np.ndarray, starts: np.ndarray)
         starts[at + len(contraction)] = True
 
 
-@cache
 def _unicode_classes() -> np.ndarray:
     """The class of every code point in the version of Unicode that ``tokenizers`` was built on."""
     # Letters, numbers and white space all lie in the first four planes.
