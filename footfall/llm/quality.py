@@ -41,6 +41,10 @@ _ASCII_GROUPS = (whitespace, ".,", ":;", "!?", "\"'", "()[]{}<>", "|/\\", "-_",
 _CATEGORIES = ("Lu", "Ll", "L", "M", "N", "P", "S", "")
 _CLASSES = len(_ASCII_GROUPS) + len(_CATEGORIES)
 
+# From this many bytes on a line is simply long, so how a text is wrapped doesn't decide its fate.
+_LONG = 60
+_ECHO_WORDS = 8
+
 # What a line's features take up, beside its text.
 _BYTES_PER_LINE = 512
 
@@ -61,9 +65,6 @@ def train_quality_model(
     The model is fitted to a sample of at most ``max_documents`` whole labelled documents that take
     up at most ``max_bytes``. Null ids and labels, and labels without a document, are ignored; of
     several labels the majority holds, and a tie is good. Without labels every score is one half.
-
-    Labels are given to documents, not lines. All lines of a good document count as good. A bad one
-    often has sound lines too, such as its licence, and a first fit to single lines picks those out.
     """
     given = labels.where("quality IS NOT NULL")
     verdicts = summarize(given, ["doc_id"], good="avg(int(quality)) >= 0.5")
@@ -76,18 +77,16 @@ def train_quality_model(
     sample = within_budget(distinct, cost, max_bytes, "doc_id").toArrow()
 
     chains, sizes = describe_lines(sample["text"].combine_chunks(), _character_classes())
-    good, lengths = sample["good"].to_numpy().astype(bool), np.diff(chains.offsets)
-    inherited = np.repeat(good, lengths)
-    alone = crf.Chains(chains.features, np.ones(len(sizes), np.int64))
-    looks_good = crf.fit(alone, inherited, steps=30).marginals(alone)
-    lines = crf.fit(chains, inherited | _sound_minority(looks_good, sizes, lengths), steps=60)
+    good = sample["good"].to_numpy().astype(bool)
+    lines = _fit_lines(chains, sizes, good)
     return QualityModel(lines, crf.fit(_good_shares(lines, chains, sizes), good, penalty=0.01))
 
 
 def quality_score(text: Column | str, model: QualityModel) -> Column:
     """The probability that a text is good, given the share of it that lies in good lines.
 
-    Every line of the text counts, however many there are. A null or empty text is one empty line.
+    Every line of the text counts, however many there are. A null or empty text has no good share,
+    and scores like a text that is bad throughout.
     """
     classes = _character_classes()
 
@@ -111,14 +110,29 @@ def line_scores(text: Column | str, model: QualityModel) -> Column:
 
 
 def describe_lines(texts: pa.Array, classes: np.ndarray) -> tuple[crf.Chains, np.ndarray]:
-    """One chain of lines per text, and each line's characters, its ending included."""
+    """One chain of lines per text, and each line's number of characters."""
     lines = pc.split_pattern(texts, "\n")
     runs = list(steps(_working_size(texts))) or [slice(0)]
     features = np.vstack([_line_features(lines[run], classes) for run in runs])
-    sizes = pc.utf8_length(lines.flatten()).to_numpy().astype(np.int64) + 1
+    sizes = pc.utf8_length(lines.flatten()).to_numpy().astype(np.int64)
     return crf.Chains(features, lines.value_lengths().to_numpy()), sizes
 
 
+def _fit_lines(chains: crf.Chains, sizes: np.ndarray, good: np.ndarray) -> crf.ChainModel:
+    """Learn the labels of lines from those of their documents.
+
+    All lines of a good document count as good. A bad one often has sound lines too, such as its
+    licence, and a first fit to single lines picks those out. Each line is then learned both in its
+    chain and alone, so that its neighbours add to its own evidence and don't stand in for it.
+    """
+    lengths, ones = np.diff(chains.offsets), np.ones(len(sizes), np.int64)
+    inherited, alone = np.repeat(good, lengths), crf.Chains(chains.features, ones)
+    looks_good = crf.fit(alone, inherited, steps=30).marginals(alone)
+    labels = inherited | _sound_minority(looks_good, sizes, lengths)
+    both = crf.Chains(np.tile(chains.features, (2, 1)), np.append(lengths, ones))
+    return crf.fit(both, np.tile(labels, 2), steps=60)
+
+
 def _working_size(texts: pa.Array) -> pa.Array:
     """A line takes up as much memory as some dozens of bytes of text, however short it is."""
     breaks = pc.count_substring(texts, "\n").cast(pa.int64())
@@ -129,40 +143,45 @@ def _good_shares(model: crf.ChainModel, chains: crf.Chains, sizes: np.ndarray) -
     """Each document as one item, described by the length-weighted mean of its lines' marginals."""
     starts = chains.offsets[:-1]
     good = np.add.reduceat(model.marginals(chains) * sizes, starts)
-    ones = np.ones(len(starts), np.int64)
-    return crf.Chains(np.column_stack([ones, good / np.add.reduceat(sizes, starts)]), ones)
+    shares, ones = good / np.add.reduceat(sizes, starts).clip(1), np.ones(len(starts), np.int64)
+    return crf.Chains(np.column_stack([ones, shares]), ones)
 
 
 def _line_features(documents: pa.ListArray, classes: np.ndarray) -> np.ndarray:
     lines = documents.flatten()
     data, offsets = flat_bytes(lines)
-    sizes, found = np.diff(offsets), character_classes(data, classes)
+    sizes = np.diff(offsets)
     cells = np.repeat(np.arange(len(lines)) * _CLASSES, sizes)
-    cells += found
+    cells += character_classes(data, classes)
     counts = np.bincount(cells, minlength=len(lines) * _CLASSES).reshape(-1, _CLASSES)
-    endings = np.zeros_like(counts)
-    endings[sizes > 0, found[offsets[1:][sizes > 0] - 1]] = 1
 
     words = pc.ascii_split_whitespace(lines)
     word_counts = np.maximum(words.value_lengths().to_numpy(), 1)
     line_of_word, word_keys = _keys_within(words)
     stutters = np.bincount(line_of_word[~changes(word_keys)], minlength=len(lines))
-    repeats = np.bincount(line_of_word[~changes(np.sort(word_keys))], minlength=len(lines))
+    echoes = np.bincount(line_of_word[_echoed(word_keys)], minlength=len(lines))
     _, line_keys = _keys_within(documents)
     _, twins, copies = np.unique(line_keys, return_inverse=True, return_counts=True)
     columns = [
         np.ones(len(lines)),
-        np.log1p(sizes) / 4,
-        np.log1p(sizes / word_counts) / 2,
-        2 * np.sqrt(counts / np.maximum(sizes, 1)[:, None]),
-        endings,
-        2 * stutters / word_counts,
-        2 * repeats / word_counts,
+        np.log1p(np.minimum(sizes, _LONG)) / 4,
+        np.log1p(np.minimum(sizes / word_counts, _LONG)) / 2,
+        4 * np.sqrt(counts / np.maximum(sizes, 1)[:, None]),
+        4 * stutters / word_counts,
+        4 * echoes / word_counts,
         (1 - 1 / copies[twins]) * (sizes > 0),
     ]
     return np.column_stack(columns)
 
 
+def _echoed(keys: np.ndarray) -> np.ndarray:
+    """Whether each key equals one of the few before it."""
+    found = np.zeros(len(keys), bool)
+    for back in range(1, _ECHO_WORDS + 1):
+        found[back:] |= keys[back:] == keys[:-back]
+    return found
+
+
 def _keys_within(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """Each string's list, and a key, rising with the list, that only its equals there share."""
     owners = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())

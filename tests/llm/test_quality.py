@@ -50,11 +50,18 @@ def test_the_end_of_a_long_text_counts_by_its_length(spark, model):
     assert mostly_good > 0.9 and mostly_bad < 0.1
 
 
+def test_how_a_text_is_wrapped_does_not_change_its_verdict(spark, model):
+    texts = [prose("wrapped", 30_000), *map(junk, range(300, 303))]
+    rewrapped = [text.replace("\n", gap) for gap in (" ", "\n\n") for text in texts]
+    verdicts = values_of(spark, rewrapped, quality_score("text", model) >= 0.5)
+    assert verdicts == [True, False, False, False] * 2
+
+
 def test_every_odd_text_gets_a_score(spark, model):
     texts = [None, "", prose(1), prose(1), "\n" * 5000, " ", "😀\x00\r\n中文", "a" * 10**6]
     scores = values_of(spark, texts, quality_score("text", model))
     assert all(0 <= score <= 1 for score in scores)
-    assert scores[0] == scores[1] and scores[2] == scores[3]
+    assert scores[0] == scores[1] < 0.5 and scores[2] == scores[3]
     assert values_of(spark, [], quality_score("text", model)) == []
 
 
