@@ -22,6 +22,8 @@ FURNITURE_NAME = re.compile(
 )
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 
+# From this many characters on a block is simply long, so that none lies beyond what was learned.
+_LONG_BLOCK = 400
 _OWN_TAGS = ({"p"}, {"h1"}, HEADINGS - {"h1"}, {"li", "dd", "dt"}, {"td", "th"}, {"pre"})
 _ANCESTOR_TAGS = ("article", "main", "header", "form", "blockquote", "table", "figure")
 _MARKS = (*_ANCESTOR_TAGS, "named article", "furniture")
@@ -47,7 +49,7 @@ def block_features(page: Page) -> list[list[float]]:
         before_headline &= block is not headline
         element, text, own = block.element, block.text, marks[block.element]
         parent, link_share = element.parent or element, block.linked / len(block.text)
-        of_text = [math.log(len(text)) / 4, text[-1] in ".!?。", "©" in text]
+        of_text = [math.log(min(len(text), _LONG_BLOCK)) / 4, text[-1] in ".!?。", "©" in text]
         of_links = [link_share, link_share > 0.7 and block.links > 1, links[parent] / sizes[parent]]
         of_ancestors = [element.tag in tags for tags in _OWN_TAGS] + [m in own for m in _MARKS]
         of_place = [
