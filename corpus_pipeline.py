@@ -19,7 +19,7 @@ from footfall.scratch import Snapshot
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality model of the data folder rejects. A null text is judged as empty."""
+    """Drop what the quality model of the data folder rejects, as it does null and empty texts."""
     model = corpus_quality_model(spark, sf_dir)
     return docs.where(quality_score("text", model) >= GOOD_FROM)
 
