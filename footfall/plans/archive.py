@@ -47,7 +47,11 @@ class Archive:
 
         The manifest is empty from the moment that the files begin to change until they are all
         verified. A file is one stream, so one task writes it, holding only a batch at a time.
+        A folder ``lines`` with other content is refused.
         """
+        for name in Storage(self._spark, self._path).names(f"{self._path}/lines"):
+            if not name.startswith(("arrival_day=", "_", ".")):
+                raise ValueError(f"refusing to replace {self._path}/lines: it holds {name}")
         with step(f"archiving lines in {self._path}"):
             ordered = _in_files(lines)
             expected = materialize(_expected_files(ordered))

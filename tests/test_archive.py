@@ -11,7 +11,7 @@ from footfall.plans import archive as archiving
 from footfall.plans.archive import Archive, archive_raw_lines
 from footfall.schemas import ACCESS_LINES
 from tests.compare import sql_rows
-from tests.samples import at, frame, in_order, rows_of
+from tests.samples import at, frame, in_order, rows_of, write_files
 from tests.stops import stopping_at
 
 SERVERS = [None, "", "none", "a/../b=%", "A" * 500, "é", "è"]
@@ -60,6 +60,13 @@ def test_a_stopped_rerun_shows_no_manifest_and_the_next_leaves_no_stale_file(arc
     assert files_of(tmp_path) == {archive.manifest.read().first().object_key: b"only\n"}
 
 
+def test_a_folder_that_is_no_archive_is_not_replaced(spark, tmp_path):
+    write_files(tmp_path, {"lines/0.parquet": b"keep me"})
+    with pytest.raises(ValueError, match="refusing"):
+        Archive(spark, str(tmp_path)).replace(frame(spark, [], ACCESS_LINES))
+    assert (tmp_path / "lines/0.parquet").exists()
+
+
 def test_a_changed_or_missing_file_is_noticed(archive, tmp_path):
     archive.verify()
     victim = next(tmp_path.rglob("*.gz"))
