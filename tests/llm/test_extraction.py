@@ -16,7 +16,8 @@ from tests.samples import frame, in_order, rows_of
 
 LABELLED = "html string, text string"
 MARKUP = """<p> </p> <div> </div> <h1> <a> </a> <li> <td> <br> <br/> <p/> <svg> <title> <script>
-    <!-- --> <![ <![CDATA[ ]]> <? < > </ & &# &#x &amp ; = " <main> <header> <nav> <b word""".split()
+    <!-- --> <![ <![CDATA[ ]]> <? < > </ & &# &#x &amp ; = " <main> <header> <nav> <b
+    word""".split()
 
 
 def made_up_page(seed: int, paragraphs: int | None = None) -> tuple[str, str]:
