@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from array import array
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 from hashlib import sha256
 
@@ -26,6 +26,8 @@ from footfall.llm.vocabulary import BYTE_VOCABULARY, Vocabulary, load_vocabulary
 
 NO_TOKEN = -1
 IDS_PER_STEP = 1 << 20
+# Fewer words than this are walked faster one by one than in lockstep.
+LOCKSTEP_WORDS = 16
 
 
 class Arcs:
@@ -67,6 +69,11 @@ class Arcs:
         cells = self._rows[previous] + self._columns[tokens]
         return np.searchsorted(self._gaps, cells, "right") & 1 == 0
 
+    def one_by_one(self) -> Callable[[int, int], bool]:
+        """``allow`` for a single pair of tokens, without the fixed cost of array operations."""
+        rows, columns, gaps = self._rows.data, self._columns.data, self._gaps.data
+        return lambda previous, token: bisect_right(gaps, rows[previous] + columns[token]) & 1 == 0
+
 
 class Labels:
     """A trie that reads the arcs' labels off single-byte tokens, packed into flat tables."""
@@ -153,13 +160,14 @@ class Automaton:
 
         A word takes the longest arc that fits, and steps back from a dead end. Only one path
         leads to any place, so none is entered twice and the work is linear in the word's length.
+        The last few words, which are the longest, finish one by one.
         """
         labels = self._labels
         longest = labels.longest_at(symbols)
         arrived_by = np.full(len(symbols), NO_TOKEN)
         at = np.flatnonzero(np.roll(symbols == labels.stop, 1))
         tokens = longest[at]
-        while len(at):
+        while len(at) >= LOCKSTEP_WORDS:
             moves = self.arcs.allow(arrived_by[at], tokens)
             at += moves * labels.lengths[tokens]
             arrived_by[at[moves]] = tokens[moves]
@@ -171,8 +179,26 @@ class Automaton:
                 arrived_by[at[stuck]] = NO_TOKEN
                 at[stuck] -= labels.lengths[undone]
                 tokens[stuck] = labels.next_shorter[undone]
+        for place, token in zip(at.tolist(), tokens.tolist()):
+            self._finish_word(place, token, symbols.data, longest.data, arrived_by.data)
         return arrived_by
 
+    def _finish_word(
+        self, at: int, token: int, symbols: memoryview, longest: memoryview, arrived_by: memoryview
+    ) -> None:
+        """Go on with the walk of the word that is about to try ``token`` at this place."""
+        allow, stop = self.arcs.one_by_one(), int(self._labels.stop)
+        lengths, next_shorter = self._labels.lengths.data, self._labels.next_shorter.data
+        while symbols[at] != stop:
+            if token == NO_TOKEN:
+                undone, arrived_by[at] = arrived_by[at], NO_TOKEN
+                at, token = at - lengths[undone], next_shorter[undone]
+            elif allow(arrived_by[at], token):
+                at += lengths[token]
+                arrived_by[at], token = token, longest[at]
+            else:
+                token = next_shorter[token]
+
 
 @cache
 def compile_automaton(vocabulary: Vocabulary) -> Automaton:

@@ -52,8 +52,21 @@ def test_any_text_gets_the_ids_of_the_library(file, texts):
     assert automaton.encode(pa.array(texts)).to_pylist() == library_ids(file, texts)
 
 
+@pytest.mark.parametrize("file", FILES)
+def test_endless_words_among_ordinary_ones_get_the_ids_of_the_library(file):
+    random = Random(0)
+    alphabets = ("acgt", "abcdefghijklmnopqrstuvwxyz", "=-*", "中文字")
+    texts = [prose(0), *("".join(random.choices(letters, k=100_000)) for letters in alphabets)]
+    automaton = compile_automaton(load_vocabulary(file))
+    assert automaton.encode(pa.array(texts)).to_pylist() == library_ids(file, texts)
+
+
+@pytest.mark.parametrize("lockstep_words", [1, 500, 5000])
 @pytest.mark.parametrize("seed", range(8))
-def test_random_merges_over_two_letters_equal_plain_bpe(tmp_path, seed):
+def test_random_merges_over_two_letters_equal_plain_bpe(
+    tmp_path, monkeypatch, seed, lockstep_words
+):
+    monkeypatch.setattr("footfall.llm.automaton.LOCKSTEP_WORDS", lockstep_words)
     random, tokens, merges = Random(seed), ["a", "b"], []
     while len(merges) < 25:
         pair = random.choice(tokens), random.choice(tokens)
