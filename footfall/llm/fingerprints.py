@@ -29,7 +29,7 @@ from footfall.operators.lookup import lookup
 from footfall.scratch import Snapshot
 
 # The share of the lexicon in each subset. The first is all of it.
-SUBSET_SHARES = tuple(np.geomspace(1, 1 / 512, 32).tolist())
+SUBSET_SHARES = tuple(np.geomspace(1, 1 / 1024, 64).tolist())
 # So few lexicon terms would make unrelated texts look alike.
 MIN_TERMS = 5
 
