@@ -14,7 +14,7 @@ from footfall.plans import metrics
 from footfall.plans.clean import working_log_table
 from footfall.plans.metrics import Metric, MetricTables
 from footfall.plans.steps import step
-from footfall.scratch import scratch_path
+from footfall.scratch import materialize, scratch_path
 from footfall.sources import datasets
 from footfall.sources.tables import StoredTable
 from footfall.storage import Storage
@@ -78,11 +78,17 @@ def sql_over_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_metric_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each day's leaders stand over the week, asked of the metric tables by catalog name."""
-    database = "footfall_scratch"
+    """How each day's leaders stand over the week, asked of the metric tables by catalog name.
+
+    The tables lie in working storage, so they get a new database, which is dropped afterwards.
+    """
+    database = f"footfall_{uuid.uuid4().hex}"
     logs = datasets.user_logs(spark, data_dir).where(real_day().isNotNull())
-    publish_metrics(logs, MetricTables(spark, scratch_path(spark, "metrics")), database)
-    return leaders_over_the_week(spark, database)
+    try:
+        publish_metrics(logs, MetricTables(spark, scratch_path(spark, "metrics")), database)
+        return materialize(leaders_over_the_week(spark, database))
+    finally:
+        spark.sql("DROP DATABASE IF EXISTS IDENTIFIER(?) CASCADE", [database])
 
 
 def _register(table: StoredTable, name: str) -> None:

@@ -10,7 +10,7 @@ import pytest
 
 from footfall.operators.rolling import rolling_leaders
 from footfall.plans import chain, metrics
-from footfall.plans.catalog import ask, publish_metrics
+from footfall.plans.catalog import ask, catalog_metric_tables, publish_metrics
 from footfall.plans.chain import run_chain
 from footfall.plans.metrics import METRICS, MetricTables, build_metrics, write_metrics
 from footfall.sources.tables import log_table
@@ -144,3 +144,10 @@ def test_sql_parameters_are_values_and_never_text(spark, tmp_path):
     question = "SELECT count(*) FROM user_logs WHERE date = :date"
     assert rows_of(ask(table, question, {"date": "2024-03-07"})) == [(1,)]
     assert rows_of(ask(table, question, {"date": "' OR '' = '"})) == [(0,)]
+
+
+def test_asking_by_catalog_name_leaves_no_database_behind(spark, awkward_dir):
+    before = spark.catalog.listDatabases()
+    answer = catalog_metric_tables(spark, awkward_dir)
+    assert spark.catalog.listDatabases() == before
+    assert answer.count() > 0
