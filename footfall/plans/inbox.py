@@ -69,7 +69,7 @@ class Inbox:
         with scratch_scope():
             listed = store.files(self.logs.spark, self.prefix)
             # The names are few bytes, so Spark would leave all their files to a single task.
-            names = materialize(listed).repartition(shuffle_width(listed), "object_key")
+            names = listed.repartition(shuffle_width(listed), "object_key")
             self._ingest(names, store.examine(lambda file, _: file.read(), BINARY))
 
     def _ingest(self, objects: DataFrame, body: Column) -> None:

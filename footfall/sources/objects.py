@@ -14,7 +14,7 @@ import sys
 import zlib
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -25,11 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from footfall.scratch import materialize
+
 # The task functions travel with the job, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The folders at this depth are each listed to their end by one task.
-_LEVELS_DEALT_OUT = 2
+# Beyond the folders that it is given, a task opens this many, and hands the others back.
+FURTHER_FOLDERS = 64
 _PACKED_BYTES_PER_STEP = 1 << 15
 _PLAIN_BYTES_PER_STEP = 1 << 20
 _GZIP, _ZLIB = 31, 15
@@ -42,16 +44,25 @@ class Store:
         self._uri = quote(root.rstrip("/").replace("s3a://", "s3://", 1), safe="/:@")
 
     def files(self, spark: SparkSession, prefix: str) -> DataFrame:
-        """``object_key``, ``size`` and ``modified_at`` of every file in a folder, at any depth."""
-        entries = spark.range(1, numPartitions=1).select(
-            F.lit(prefix.strip("/")), F.lit(None).cast("long"), F.lit(None).cast("timestamp")
+        """``object_key``, ``size`` and ``modified_at`` of every file in a folder, at any depth.
+
+        The listing is made now and stored. One task lists a small tree alone. The folders that a
+        task doesn't get to are dealt out again, so a large branch is shared at whatever depth.
+        """
+        folders = spark.range(1, numPartitions=1).select(
+            F.lit(prefix.strip("/")).alias("object_key"),
+            F.lit(None).cast("long").alias("size"),
+            F.lit(None).cast("timestamp").alias("modified_at"),
         )
-        entries = entries.toDF("object_key", "size", "modified_at")
-        for _ in range(_LEVELS_DEALT_OUT):
-            entries = entries.mapInArrow(partial(self._open_folders, False), entries.schema)
-            entries = entries.repartition(spark.sparkContext.defaultParallelism, "object_key")
-        listed = entries.mapInArrow(partial(self._open_folders, True), entries.schema)
-        return listed.where("size IS NOT NULL")
+        found = []
+        while True:
+            entries = materialize(folders.mapInArrow(self._open_folders, folders.schema))
+            found.append(entries.where("size IS NOT NULL"))
+            unopened = entries.where("size IS NULL")
+            tasks = min(unopened.count(), spark.sparkContext.defaultParallelism)
+            if not tasks:
+                return reduce(DataFrame.union, found)
+            folders = unopened.repartition(tasks)
 
     def examine(self, ask: Callable[[pa.NativeFile, str], object], returns: DataType) -> Column:
         """What ``ask(file, key)`` says about the file of each row's ``object_key``."""
@@ -80,19 +91,25 @@ class Store:
             with files.open_input_file(f"{base}/{key}") as file:
                 yield key, file
 
-    def _open_folders(
-        self, recursive: bool, batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        """Pass files on, and put its entries in the place of each folder, which has no size."""
+    def _open_folders(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The files in these folders, breadth first, and then, without a size, the folders left."""
         files, base = pa.fs.FileSystem.from_uri(self._uri)
+
+        def key(entry: pa.fs.FileInfo) -> str:
+            return entry.path[len(base) + 1 :]
+
         for batch in batches:
-            yield batch.filter(batch["size"].is_valid())
-            for folder in batch["object_key"].filter(batch["size"].is_null()).to_pylist():
-                path = f"{base}/{folder}".rstrip("/")
-                found = files.get_file_info(pa.fs.FileSelector(path, True, recursive))
-                keys = [entry.path[len(base) + 1 :] for entry in found]
-                columns = [keys, [entry.size for entry in found], [entry.mtime for entry in found]]
-                yield pa.record_batch(columns, batch.schema)
+            waiting = deque(batch["object_key"].to_pylist())
+            for _ in range(len(batch) + FURTHER_FOLDERS):
+                if not waiting:
+                    break
+                path = f"{base}/{waiting.popleft()}".rstrip("/")
+                entries = files.get_file_info(pa.fs.FileSelector(path, allow_not_found=True))
+                waiting.extend(key(e) for e in entries if e.type == pa.fs.FileType.Directory)
+                if rows := [(key(e), e.size, e.mtime) for e in entries if e.is_file]:
+                    yield pa.record_batch(list(zip(*rows)), batch.schema)
+            unknown = [None] * len(waiting)
+            yield pa.record_batch([list(waiting), unknown, unknown], batch.schema)
 
 
 def content_of(file: pa.NativeFile, name: str) -> Iterator[bytes]:

@@ -23,6 +23,7 @@ from footfall.storage import Storage
 
 LARGE_GZIP_BYTES = 32 << 20
 
+_FILES_PER_TASK = 1000
 _STRICT = {"ignoreCorruptFiles": "false"}
 # Names that Spark's readers pass over, anywhere in a path.
 _HIDDEN = r"(^|/)(\.|_[^/=]*(/|$))|\._COPYING_/"
@@ -76,6 +77,7 @@ def read_gzip_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
 
     store = Store(root)
     files = store.files(spark, folder[len(root) :]).where(F.col("object_key").endswith(".gz"))
+    files = files.repartition(files.count() // _FILES_PER_TASK + 1)
     hidden = F.substr("object_key", F.lit(len(folder) - len(root) + 1)).rlike(_HIDDEN)
     odd = Snapshot(files.where(hidden | store.examine(has_mark, BOOLEAN)).select("object_key"))
 

@@ -77,6 +77,17 @@ def test_an_archive_gives_every_gzip_file_at_any_depth(spark, tmp_path):
     assert rows_of(read_gzip_files(spark, root, "logs/")) == expected
 
 
+@pytest.mark.parametrize("further_folders", [0, 2])
+def test_a_deep_branch_is_listed_whole_by_several_tasks(
+    spark, tmp_path, monkeypatch, further_folders
+):
+    monkeypatch.setattr("footfall.sources.objects.FURTHER_FOLDERS", further_folders)
+    keys = ["logs/a.gz", *(f"logs/web/2024/{n % 3}/{n}/b.gz" for n in range(12))]
+    root = write_files(tmp_path, dict.fromkeys(keys, gzip.compress(b"x")))
+    (tmp_path / "logs/web/empty").mkdir()
+    assert rows_of(read_gzip_files(spark, root, "logs/")) == sorted((key, "x") for key in keys)
+
+
 @pytest.mark.parametrize("prefix", ["absent/", "plain/"])
 def test_a_prefix_without_gzip_files_gives_no_rows(spark, tmp_path, prefix):
     lines = read_gzip_files(spark, write_files(tmp_path, {"plain/a.log": b"x"}), prefix)
