@@ -79,6 +79,7 @@ class PivotIndex:
                 longest=F.max(_squared_length("vector")),
             )
         )
+        self._occupied = [row.pivot for row in self._shards.rows[["pivot"]].distinct().collect()]
 
     def search(self, queries: DataFrame, k: int, block_size: int = 4096) -> DataFrame:
         """The ``k`` highest inner products, or all if fewer, for each row of ``queries``.
@@ -96,12 +97,12 @@ class PivotIndex:
         asked = materialize(queries.selectExpr(number, "vec_id AS query_id", "vector"))
         blocks = asked.count() // block_size + 1
 
-        homes = top_k(self._routes(asked), 1, ["query"], ["radius", "gap", "shard"])
-        first = materialize(self._visit(homes.withColumn("floor", F.lit(_NO_SCORE)), k, blocks))
+        homes = self._homes(asked).withColumn("floor", F.lit(_NO_SCORE))
+        first = materialize(self._visit(homes, k, blocks))
 
         floor = f"coalesce(get(hits, {k - 1:d})[0], {_NO_SCORE}) AS floor"
         informed = first.selectExpr("query", "query_id", "vector", "shard AS home", floor)
-        further = self._routes(informed).where("shard != home AND bound >= floor")
+        further = self._routes(self._legs(informed)).where("shard != home AND bound >= floor")
         visits = first.union(self._visit(further, k, blocks))
         hits = visits.select("query", "query_id", F.explode("hits").alias("hit")).selectExpr(
             "query", "query_id", "hit[0] AS score", "hit[1] AS vec_id"
@@ -120,11 +121,25 @@ class PivotIndex:
 
         return vectors.withColumn("distances", F.arrow_udf(measure, "array<double>")("vector"))
 
-    def _routes(self, queries: DataFrame) -> DataFrame:
-        """The shards of each pivot, with a query's ``gap`` to them and a ``bound`` on its score."""
-        pivots = self._with_distances(queries).withColumn("length", _squared_length("vector"))
-        legs = pivots.select("*", F.posexplode("distances").alias("pivot", "radius"))
-        routes = lookup(legs.drop("distances"), self._shards, ["pivot"])
+    def _legs(self, queries: DataFrame) -> DataFrame:
+        """Each query's ``radius`` to every ``pivot``, and to the ``nearest`` that has vectors."""
+        occupied = F.lit(self._occupied).cast("array<int>")
+        measures = {
+            "length": _squared_length("vector"),
+            "nearest": F.array_min(F.transform(occupied, lambda at: F.get("distances", at))),
+        }
+        measured = self._with_distances(queries).withColumns(measures)
+        legs = measured.select("*", F.posexplode("distances").alias("pivot", "radius"))
+        return legs.drop("distances")
+
+    def _homes(self, queries: DataFrame) -> DataFrame:
+        """The route to the shard at each query's own key. Only one pivot's shards are ranked."""
+        nearby = self._routes(self._legs(queries).where("radius = nearest"))
+        return top_k(nearby, 1, ["query"], ["gap", "shard"])
+
+    def _routes(self, legs: DataFrame) -> DataFrame:
+        """The shards of each leg, with a query's ``gap`` to them and a ``bound`` on its score."""
+        routes = lookup(legs, self._shards, ["pivot"])
         gaps = routes.withColumn("gap", F.expr("greatest(inner - radius, radius - outer, 0)"))
         columns = map(F.col, ("length", "longest", "gap", "radius"))
         return gaps.withColumn("bound", _score_bound(*columns))

@@ -66,6 +66,13 @@ def test_bounds_keep_a_query_out_of_most_shards(spark, monkeypatch):
     assert sum(visits) < 50 * 40 / 4
 
 
+def test_a_query_beside_a_pivot_without_vectors_gets_its_answer(spark, monkeypatch):
+    monkeypatch.setattr(search, "_centres", lambda *_: np.array([[-500.0, 0.0], [5.0, 5.0]]))
+    rows, queries = [(n, [n, 10 - n]) for n in range(10)], [(99, [-500, 1])]
+    found = PivotIndex(vector_frame(spark, rows)).search(vector_frame(spark, queries), k=3)
+    assert rows_of(found) == full_scan(rows, queries, 3)
+
+
 def test_bounds_stop_the_expansion_inside_a_shard(monkeypatch):
     angles = np.linspace(0, math.pi, 640)
     vectors = (10**5 * np.column_stack([np.cos(angles), np.sin(angles)])).astype(int)
