@@ -89,21 +89,21 @@ class PivotIndex:
         they occur, and repeated queries each get their answer. A shorter vector is padded with
         zeros. Vectors whose scores could overflow 64 bits are an error.
 
-        Neither side is broadcast: a task meets one shard with about ``block_size`` queries.
+        Neither side is broadcast: a task meets one shard with up to about ``block_size`` queries,
+        and a shard is copied only as often as the queries that visit it need.
         """
         if k < 1:
             raise ValueError(f"k must be at least 1, not {k}")
         number = "monotonically_increasing_id() AS query"
         asked = materialize(queries.selectExpr(number, "vec_id AS query_id", "vector"))
-        blocks = asked.count() // block_size + 1
 
-        homes = self._homes(asked).withColumn("floor", F.lit(_NO_SCORE))
-        first = materialize(self._visit(homes, k, blocks))
+        homes = materialize(self._homes(asked).withColumn("floor", F.lit(_NO_SCORE)))
+        first = materialize(self._visit(homes, k, block_size))
 
         floor = f"coalesce(get(hits, {k - 1:d})[0], {_NO_SCORE}) AS floor"
         informed = first.selectExpr("query", "query_id", "vector", "shard AS home", floor)
         further = self._routes(self._legs(informed)).where("shard != home AND bound >= floor")
-        visits = first.union(self._visit(further, k, blocks))
+        visits = first.union(self._visit(further, k, block_size))
         hits = visits.select("query", "query_id", F.explode("hits").alias("hit")).selectExpr(
             "query", "query_id", "hit[0] AS score", "hit[1] AS vec_id"
         )
@@ -144,12 +144,17 @@ class PivotIndex:
         columns = map(F.col, ("length", "longest", "gap", "radius"))
         return gaps.withColumn("bound", _score_bound(*columns))
 
-    def _visit(self, routes: DataFrame, k: int, blocks: int) -> DataFrame:
+    def _visit(self, routes: DataFrame, k: int, block_size: int) -> DataFrame:
         """For each route, the ``hits`` [score, id] in its shard that reach its ``floor``."""
         annulus_size, tile = self._annulus_size, ["shard", "block"]
         asked = ("query", "query_id", "vector", "shard", "radius", "floor")
-        probes = routes.select(*asked, F.pmod(F.xxhash64("query"), F.lit(blocks)).alias("block"))
-        wanted = lookup(self._entries, probes.select(*tile).distinct(), ["shard"])
+        demand = Snapshot(summarize(routes, ["shard"], blocks=f"ceil(count(*) / {block_size:d})"))
+        probes = lookup(routes.select(*asked), demand, ["shard"]).selectExpr(
+            *asked, "pmod(xxhash64(query), blocks) AS block"
+        )
+        wanted = lookup(self._entries, demand, ["shard"]).selectExpr(
+            "vec_id", "vector", "radius", "shard", "explode(sequence(0L, blocks - 1)) AS block"
+        )
 
         def visit(queries: pa.Table, shard: pa.Table) -> pa.Table:
             hits = _expand_annuli(queries, shard.sort_by("radius"), k, annulus_size)

@@ -11,6 +11,7 @@ import pytest
 from footfall.llm import search
 from footfall.llm.search import HIGHEST_INNER_PRODUCTS_SQL, PivotIndex, quantize
 from tests.compare import assert_equals_sql
+from tests.costs import rows_shuffled_by
 from tests.llm.corpus import with_clashing_columns
 from tests.samples import frame, rows_of
 
@@ -66,6 +67,17 @@ def test_bounds_keep_a_query_out_of_most_shards(spark, monkeypatch):
     assert sum(visits) < 50 * 40 / 4
 
 
+def test_a_shard_is_copied_only_as_often_as_its_own_visitors_need(spark, tmp_path):
+    vectors = vector_frame(spark, enumerate(clustered(2400)))
+    index, queries = PivotIndex(vectors, pivots=40), vectors.where("vec_id % 10 = 0")
+
+    def shuffled(block_size: int) -> int:
+        log = tmp_path / str(block_size)
+        return rows_shuffled_by(spark, lambda: rows_of(index.search(queries, 5, block_size)), log)
+
+    assert shuffled(40) < 1.2 * shuffled(4000)
+
+
 def test_a_query_beside_a_pivot_without_vectors_gets_its_answer(spark, monkeypatch):
     monkeypatch.setattr(search, "_centres", lambda *_: np.array([[-500.0, 0.0], [5.0, 5.0]]))
     rows, queries = [(n, [n, 10 - n]) for n in range(10)], [(99, [-500, 1])]
