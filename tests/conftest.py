@@ -23,6 +23,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            # Some tests watch every stage's progress, and take its input away halfway.
+            "spark.ui.liveUpdate.period": "0",
+            "spark.stage.maxConsecutiveAttempts": "100",
         },
     )
     session.sparkContext.setLogLevel("OFF")

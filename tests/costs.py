@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pathlib import Path
 
 
-def rows_shuffled_by(spark, work: Callable[[], object], folder: Path) -> int:
-    """Counted from an event log that is kept only while ``work`` runs."""
+def events_during(spark, work: Callable[[], object], folder: Path) -> list[dict]:
+    """The entries of an event log that is kept, in a new ``folder``, only while ``work`` runs."""
     folder.mkdir()
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     settings = context.getConf().set("spark.eventLog.compress", "false")
@@ -28,6 +28,10 @@ def rows_shuffled_by(spark, work: Callable[[], object], folder: Path) -> int:
     finally:
         context.removeSparkListener(log)
         log.stop()
-    events = map(json.loads, (folder / "events").read_text().splitlines())
+    return list(map(json.loads, (folder / "events").read_bytes().splitlines()))
+
+
+def rows_shuffled_by(spark, work: Callable[[], object], folder: Path) -> int:
+    events = events_during(spark, work, folder)
     tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
     return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
