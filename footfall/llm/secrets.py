@@ -37,6 +37,8 @@ HEX_STRING = "[0-9a-f]{24,}"
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
 _KEY_CHARACTER = "[A-Za-z0-9+/_-]"
 _SIZE = len(ALPHABET)
+# Windows that overlap by one character, so that every transition lies in exactly one.
+_WINDOW = "(?s)(?=(.{2,1025})).{1,1024}"
 
 # A transition's probability mixes what followed the same character, what followed any, and chance.
 _SMOOTHING = (0.75, 0.2, 0.05)
@@ -51,9 +53,17 @@ class RandomnessModel:
     log_ratios: tuple[float, ...]
 
     def log_likelihood_ratio(self, candidate: Column) -> Column:
-        """In nats, how much likelier the text is as a random string than as an identifier."""
+        """In nats, how much likelier the whole text is as a random string than as an identifier.
+
+        Transitions take far more memory than their text, so they are listed a window at a time.
+        """
         table = F.lit(np.array(self.log_ratios))
-        return F.aggregate(_transitions(candidate), F.lit(0.0), lambda total, at: total + table[at])
+
+        def add_window(so_far: Column, window: Column) -> Column:
+            return F.aggregate(_transitions(window), so_far, lambda total, at: total + table[at])
+
+        windows = F.regexp_extract_all(candidate, F.lit(_WINDOW), 1)
+        return F.aggregate(windows, F.lit(0.0), add_window)
 
 
 def train_randomness_model(samples: DataFrame) -> RandomnessModel:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import string
 from hashlib import sha256
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from random import Random
 
 import pytest
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm import arrays, datasets
 from footfall.llm.secrets import (
+    ALPHABET,
     KINDS,
     labelled_samples,
     redact,
@@ -65,6 +66,13 @@ def test_the_models_add_a_key_of_no_known_shape(spark, model):
     assert list(map(tuple, found)) == [("random", 4, 24), ("access", 28, 48), ("random", 28, 48)]
 
 
+def test_every_transition_of_a_long_run_counts_once(spark, model):
+    runs = [Random(n).choices(range(len(ALPHABET)), k=n) for n in (0, 1, 2, 1024, 1025, 1026, 9000)]
+    texts = ["".join(ALPHABET[place] for place in run) for run in runs]
+    sums = [sum(model.log_ratios[a * len(ALPHABET) + b] for a, b in pairwise(run)) for run in runs]
+    assert values_of(spark, texts, model.log_likelihood_ratio(F.col("text"))) == pytest.approx(sums)
+
+
 def test_unseen_keys_are_told_from_unseen_identifiers(spark, model):
     random = Random(1)
     alphabets = [string.ascii_letters + string.digits, string.ascii_uppercase + "234567"]
