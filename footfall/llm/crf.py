@@ -1,35 +1,54 @@
 """A linear-chain conditional random field with two labels, over many chains at once.
 
 With two labels a message is one number, the log-odds of label 1, and the forward, backward and
-Viterbi passes are the same recursion. All chains of a batch advance in lockstep.
+Viterbi passes are the same recursion. The chains of a batch advance in lockstep, and the last few,
+which are the longest, finish one by one.
 """
 
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import cached_property
+from math import exp, log1p
 
 import numpy as np
 
 from footfall.llm.batches import offsets_of
 
+# Up to this many chains are passed faster one by one than in lockstep.
+LOCKSTEP_CHAINS = 8
+
+FeatureRuns = Callable[[], Iterable[np.ndarray]]
+
 
 class Chains:
-    """Items laid end to end, one row of ``features`` each, in chains of the given ``lengths``."""
+    """Items laid end to end, one row of ``features`` each, in chains of the given ``lengths``.
+
+    The features are a matrix, or a function that gives its rows in runs. Labelling holds one run at
+    a time, so a chain may be far longer than its matrix could be. Only training needs all rows.
+    """
 
-    def __init__(self, features: np.ndarray, lengths: np.ndarray | list[int]):
-        self.features = features
+    def __init__(self, features: np.ndarray | FeatureRuns, lengths: np.ndarray | list[int]):
+        self.runs: FeatureRuns = features if callable(features) else lambda: [features]
         self.offsets = offsets_of(lengths)
         lengths = np.diff(self.offsets)
         longest_first = np.argsort(-lengths)[: np.count_nonzero(lengths)]
         self.firsts = self.offsets[longest_first]
         self.lasts = self.offsets[longest_first + 1] - 1
         # The items that have another before them in their chain.
-        self.followers = np.delete(np.arange(len(features)), self.firsts)
-        steps = np.arange(1, lengths.max(initial=0))
+        self.followers = np.delete(np.arange(self.offsets[-1]), self.firsts)
+        steps = np.arange(1, lengths[longest_first[LOCKSTEP_CHAINS:]].max(initial=0))
         self._unfinished = np.searchsorted(-lengths[longest_first], -steps).tolist()
 
+    @cached_property
+    def features(self) -> np.ndarray:
+        """All rows as one matrix, which from then on is the only run."""
+        matrix = np.vstack(list(self.runs()))
+        self.runs = lambda: [matrix]
+        return matrix
+
     def messages(
         self, odds: np.ndarray, transitions: np.ndarray, add: np.ufunc, backward: bool = False
     ) -> np.ndarray:
@@ -37,14 +56,20 @@ class Chains:
 
         ``add`` is ``logaddexp`` to sum over their labels, and ``maximum`` to take the best.
         """
-        (t00, t01), (t10, t11) = transitions.T if backward else transitions
-        at, step = (self.lasts, -1) if backward else (self.firsts, 1)
+        (t00, t01), (t10, t11) = (transitions.T if backward else transitions).tolist()
+        at, ends, step = (self.lasts, self.firsts, -1) if backward else (self.firsts, self.lasts, 1)
         received = np.zeros(len(odds))
         for unfinished in self._unfinished:
             at = at[:unfinished]
             belief = received[at] + odds[at]
             at = at + step
             received[at] = add(t01, t11 + belief) - add(t00, t10 + belief)
+
+        add_two, own, passed = _log_add if add is np.logaddexp else max, odds.data, received.data
+        for start, end in zip(at[:LOCKSTEP_CHAINS].tolist(), ends[:LOCKSTEP_CHAINS].tolist()):
+            for item in range(start, end, step):
+                belief = passed[item] + own[item]
+                passed[item + step] = add_two(t01, t11 + belief) - add_two(t00, t10 + belief)
         return received
 
 
@@ -58,7 +83,8 @@ class ChainModel:
     def odds(self, chains: Chains) -> np.ndarray:
         """The log-odds of label 1 that the features alone give each item."""
         # Unlike a matrix product, this rounds an item's sum alike in whatever batch it comes.
-        own, as_previous, as_next = np.einsum("wf,if->wi", self.weights, chains.features)
+        weighed = [np.einsum("wf,if->wi", self.weights, run) for run in chains.runs()]
+        own, as_previous, as_next = np.hstack(weighed)
         own[chains.followers] += as_previous[chains.followers - 1]
         own[chains.followers - 1] += as_next[chains.followers]
         return own
@@ -153,5 +179,12 @@ def _descent(gradient: np.ndarray, history: deque[tuple[np.ndarray, np.ndarray]]
     return direction
 
 
+def _log_add(first: float, second: float) -> float:
+    """``np.logaddexp`` for one pair of numbers, without the fixed cost of an array operation."""
+    if first > second:
+        return first + log1p(exp(second - first))
+    return second + log1p(exp(first - second))
+
+
 def _probability(odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(odds / 2)) / 2

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import sys
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 from string import whitespace
@@ -110,12 +111,19 @@ def line_scores(text: Column | str, model: QualityModel) -> Column:
 
 
 def describe_lines(texts: pa.Array, classes: np.ndarray) -> tuple[crf.Chains, np.ndarray]:
-    """One chain of lines per text, and each line's number of characters."""
-    lines = pc.split_pattern(texts, "\n")
-    runs = list(steps(_working_size(texts))) or [slice(0)]
-    features = np.vstack([_line_features(lines[run], classes) for run in runs])
-    sizes = pc.utf8_length(lines.flatten()).to_numpy().astype(np.int64)
-    return crf.Chains(features, lines.value_lengths().to_numpy()), sizes
+    """One chain of lines per text, and each line's number of characters.
+
+    The features are worked out for a bounded run of lines at a time, also within one text.
+    """
+    documents = pc.split_pattern(texts, "\n")
+    lines, copies = documents.flatten(), _copies_within(documents)
+
+    def features() -> Iterator[np.ndarray]:
+        for run in list(steps(_working_size(lines))) or [slice(0)]:
+            yield _line_features(lines[run], copies[run], classes)
+
+    sizes = pc.utf8_length(lines).to_numpy().astype(np.int64)
+    return crf.Chains(features, documents.value_lengths().to_numpy()), sizes
 
 
 def _fit_lines(chains: crf.Chains, sizes: np.ndarray, good: np.ndarray) -> crf.ChainModel:
@@ -135,8 +143,8 @@ def _fit_lines(chains: crf.Chains, sizes: np.ndarray, good: np.ndarray) -> crf.C
 
 def _working_size(texts: pa.Array) -> pa.Array:
     """A line takes up as much memory as some dozens of bytes of text, however short it is."""
-    breaks = pc.count_substring(texts, "\n").cast(pa.int64())
-    return pc.add(pc.binary_length(texts), pc.multiply(breaks, 64))
+    lines = pc.add(pc.count_substring(texts, "\n").cast(pa.int64()), 1)
+    return pc.add(pc.binary_length(texts), pc.multiply(lines, 64))
 
 
 def _good_shares(model: crf.ChainModel, chains: crf.Chains, sizes: np.ndarray) -> crf.Chains:
@@ -147,8 +155,7 @@ def _good_shares(model: crf.ChainModel, chains: crf.Chains, sizes: np.ndarray) -
     return crf.Chains(np.column_stack([ones, shares]), ones)
 
 
-def _line_features(documents: pa.ListArray, classes: np.ndarray) -> np.ndarray:
-    lines = documents.flatten()
+def _line_features(lines: pa.Array, copies: np.ndarray, classes: np.ndarray) -> np.ndarray:
     data, offsets = flat_bytes(lines)
     sizes = np.diff(offsets)
     cells = np.repeat(np.arange(len(lines)) * _CLASSES, sizes)
@@ -160,8 +167,6 @@ def _line_features(documents: pa.ListArray, classes: np.ndarray) -> np.ndarray:
     line_of_word, word_keys = _keys_within(words)
     stutters = np.bincount(line_of_word[~changes(word_keys)], minlength=len(lines))
     echoes = np.bincount(line_of_word[_echoed(word_keys)], minlength=len(lines))
-    _, line_keys = _keys_within(documents)
-    _, twins, copies = np.unique(line_keys, return_inverse=True, return_counts=True)
     columns = [
         np.ones(len(lines)),
         np.log1p(np.minimum(sizes, _LONG)) / 4,
@@ -169,7 +174,7 @@ def _line_features(documents: pa.ListArray, classes: np.ndarray) -> np.ndarray:
         4 * np.sqrt(counts / np.maximum(sizes, 1)[:, None]),
         4 * stutters / word_counts,
         4 * echoes / word_counts,
-        (1 - 1 / copies[twins]) * (sizes > 0),
+        (1 - 1 / copies) * (sizes > 0),
     ]
     return np.column_stack(columns)
 
@@ -182,6 +187,13 @@ def _echoed(keys: np.ndarray) -> np.ndarray:
     return found
 
 
+def _copies_within(lists: pa.ListArray) -> np.ndarray:
+    """How often each string occurs in its own list."""
+    _, keys = _keys_within(lists)
+    distinct, counts = np.unique(keys, return_counts=True)
+    return counts[np.searchsorted(distinct, keys)]
+
+
 def _keys_within(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """Each string's list, and a key, rising with the list, that only its equals there share."""
     owners = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())

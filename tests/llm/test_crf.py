@@ -29,7 +29,9 @@ def labellings(model: crf.ChainModel, features: np.ndarray) -> tuple[np.ndarray,
 
 
 @pytest.mark.parametrize("seed", range(10))
-def test_marginals_and_best_labels_equal_an_enumeration(seed):
+@pytest.mark.parametrize("one_by_one", [0, 2, len(LENGTHS)])
+def test_marginals_and_best_labels_equal_an_enumeration(monkeypatch, seed, one_by_one):
+    monkeypatch.setattr(crf, "LOCKSTEP_CHAINS", one_by_one)
     model, chains = random_case(seed)
     for start, end in pairwise(chains.offsets):
         every, chances = labellings(model, chains.features[start:end])
@@ -37,6 +39,14 @@ def test_marginals_and_best_labels_equal_an_enumeration(seed):
         assert (model.viterbi(chains)[start:end] == every[chances.argmax()]).all()
 
 
+def test_a_chain_gets_the_very_same_marginals_in_any_company_and_any_runs():
+    model, _ = random_case(0)
+    features = np.random.default_rng(2).normal(size=(500, 4))
+    alone = crf.Chains(lambda: np.array_split(features, 7), [500])
+    crowd = crf.Chains(np.tile(features, (20, 1)), [500] * 20)
+    assert (model.marginals(crowd).reshape(20, -1) == model.marginals(alone)).all()
+
+
 def test_no_nearby_model_fits_better():
     _, chains = random_case(0)
     random = np.random.default_rng(1)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import shutil
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.llm import datasets
+from footfall.llm import batches, datasets, quality
 from footfall.llm.quality import (
     is_held_out,
     line_scores,
@@ -65,6 +67,20 @@ def test_every_odd_text_gets_a_score(spark, model):
     assert values_of(spark, [], quality_score("text", model)) == []
 
 
+def test_a_text_of_very_many_lines_is_scored_alike_in_little_memory(model, monkeypatch):
+    texts, classes = pa.array([prose(1) + "\n" * 50_000 + prose(1)]), quality._character_classes()
+    whole, _ = quality.describe_lines(texts, classes)
+    size_of_features, expected = whole.features.nbytes, model.lines.marginals(whole)
+
+    monkeypatch.setattr(batches, "BYTES_PER_STEP", 1 << 16)
+    tracemalloc.start()
+    found = model.lines.marginals(quality.describe_lines(texts, classes)[0])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (found == expected).all()
+    assert peak < size_of_features / 2
+
+
 @pytest.mark.parametrize(("labels", "verdict"), [([], 0), ([(0, 1)], 1), ([(0, 0)], -1)])
 def test_no_labels_or_one_kind_of_them_still_give_a_model(spark, labels, verdict):
     documents = document_frame(spark, [(0, prose(0))])
