@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -21,6 +22,8 @@ REMEMBERED_LENGTH = 32
 
 # Stands before and after a word, and in the place of a symbol that was merged away.
 _NOTHING = -1
+# From this many bytes on, a word's links are packed: a little slower, and a tenth of the memory.
+_LONG_WORD = 1024
 
 
 class WordCounts(dict[bytes, int]):
@@ -52,7 +55,8 @@ class WordCounts(dict[bytes, int]):
         ranks, merges, inner = self._ranks, self._merges, self._inner
         symbols = [_NOTHING, *[inner[byte] for byte in word[:-1]], self._final[word[-1]], _NOTHING]
         size = len(symbols)
-        preceding, following = list(range(-1, size)), list(range(1, size + 1))
+        preceding = list(range(-1, size)) if size < _LONG_WORD else array("i", range(-1, size))
+        following = preceding[2:]
         heap = [
             rank * size + place
             for place in range(1, size - 2)
