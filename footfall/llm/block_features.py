@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from footfall.llm.blocks import HEADINGS, Block, Element, Page
 
@@ -31,7 +31,7 @@ _MARKS = (*_ANCESTOR_TAGS, "named article", "furniture")
 _WORD_BREAK = re.compile(r"\b(?:category|has|no|tag|with)-\S+|[0-9_]|(?<=[a-z])(?=[A-Z])")
 
 
-def block_features(page: Page) -> list[list[float]]:
+def block_features(page: Page) -> Iterator[list[float]]:
     """One row of numbers for each block of the page."""
     marks = _inherited_marks(page)
     contents = [block for block in page.blocks if "furniture" not in marks[block.element]]
@@ -44,7 +44,7 @@ def block_features(page: Page) -> list[list[float]]:
     near_densest, all_prose = _within(page, densest), prose[page.elements[0]] or 1
     declared = {"article", "main"} & set().union(*(marks[block.element] for block in contents))
 
-    rows, before_headline = [], headline is not None
+    before_headline = headline is not None
     for block in page.blocks:
         before_headline &= block is not headline
         element, text, own = block.element, block.text, marks[block.element]
@@ -61,8 +61,7 @@ def block_features(page: Page) -> list[list[float]]:
             not declared <= own,
             prose[parent] / all_prose,
         ]
-        rows.append([1, *of_text, *of_links, *of_ancestors, *of_place])
-    return rows
+        yield [1, *of_text, *of_links, *of_ancestors, *of_place]
 
 
 def _inherited_marks(page: Page) -> dict[Element, frozenset[str]]:
@@ -91,7 +90,7 @@ def _inherited_marks(page: Page) -> dict[Element, frozenset[str]]:
             own.add("furniture")
         if tag not in ("html", "body") and ARTICLE_NAME.search(names):
             own.add("named article")
-        marks[element] = above | own
+        marks[element] = above if own <= above else above | own
     return marks
 
 

@@ -34,7 +34,7 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 _ENDLESS_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Element:
     """A block-level element. ``names`` holds its class, id and role."""
 
@@ -43,7 +43,7 @@ class Element:
     parent: Element | None
 
 
-@dataclass
+@dataclass(slots=True)
 class Block:
     """Text that lies directly in ``element``, of which ``linked`` characters are in ``links``."""
 

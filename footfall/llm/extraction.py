@@ -7,7 +7,9 @@ decoding labels all blocks of a page together as article or not.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from difflib import SequenceMatcher
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,7 @@ SEPARATOR = "\n\n"
 
 # What a block's features take up during training; a page has no more blocks than tags.
 _BYTES_PER_TAG = 256
+_BLOCKS_PER_RUN = 1024
 
 
 def train_extractor(
@@ -68,10 +71,16 @@ def extract_articles(pages: DataFrame, model: crf.ChainModel) -> DataFrame:
 
 
 def describe_blocks(pages: list[Page]) -> crf.Chains:
-    """One chain of blocks per page."""
-    width = len(block_features(Page("a block"))[0])
-    features = [np.array(block_features(page), float).reshape(-1, width) for page in pages]
-    return crf.Chains(np.vstack([np.empty((0, width)), *features]), list(map(len, features)))
+    """One chain of blocks per page. Features are worked out for a bounded run of them at a time."""
+
+    def features() -> Iterator[np.ndarray]:
+        # Even without blocks, a model must know how many features one has.
+        yield np.empty((0, len(next(block_features(Page("a block"))))))
+        rows = chain.from_iterable(map(block_features, pages))
+        while run := list(islice(rows, _BLOCKS_PER_RUN)):
+            yield np.array(run, float)
+
+    return crf.Chains(features, [len(page.blocks) for page in pages])
 
 
 def _labels(page: Page, text: str) -> np.ndarray:
