@@ -117,7 +117,11 @@ def labelled_samples(documents: DataFrame, max_documents: int = 200) -> DataFram
 
 
 def secret_spans(
-    text: Column | str, model: RandomnessModel, min_length: int = 16, min_evidence: float = 8.0
+    text: Column | str,
+    model: RandomnessModel,
+    min_length: int = 16,
+    min_evidence: float = 8.0,
+    with_names: bool = False,
 ) -> Column:
     """The spans of all secrets in a whole text, by start and then by kind. They may overlap.
 
@@ -125,15 +129,21 @@ def secret_spans(
     and 'hex' a long hexadecimal string. 'random' is a run of at least ``min_length`` characters of
     ``ALPHABET`` whose log-likelihood ratio reaches ``min_evidence``, whether or not a pattern found
     it too. A null or empty text has none. The work is about linear in the length of the text.
+
+    ``with_names`` makes 'assign' the whole assignment, from its name to the end of its value, as a
+    report shows it. Redaction wants the value alone, so that the name stays in the text.
     """
     candidate = f"(?<!{_KEY_CHARACTER}){_KEY_CHARACTER}{{{min_length:d},}}"
 
+    def is_long(value: Column) -> Column:
+        return F.length(value) >= MIN_ASSIGNED_LENGTH
+
     def is_random(run: Column) -> Column:
         return model.log_likelihood_ratio(run) >= min_evidence
 
     def scan(whole: Column) -> Column:
         found = F.concat(
-            _spans(whole, "assign", ASSIGNMENT, 2, lambda v: F.length(v) >= MIN_ASSIGNED_LENGTH),
+            _spans(whole, "assign", ASSIGNMENT, 2, is_long, whole_match=with_names),
             _spans(whole, "access", ACCESS_KEY),
             _spans(whole, "hex", HEX_STRING),
             _spans(whole, "random", candidate, 0, is_random),
@@ -172,18 +182,29 @@ def redact(text: Column | str, spans: Column, placeholder: str = "[REDACTED]") -
     return let(spans, replace)
 
 
-def _spans(text: Column, kind: str, pattern: str, group: int = 0, accept=F.isnotnull) -> Column:
-    """The spans of a ``group`` that ends each leftmost match, if ``accept`` holds for its text."""
+def _spans(
+    text: Column,
+    kind: str,
+    pattern: str,
+    group: int = 0,
+    accept=F.isnotnull,
+    whole_match: bool = False,
+) -> Column:
+    """The spans of a ``group`` that ends each leftmost match, if ``accept`` holds for its text.
+
+    With ``whole_match`` the group still decides, but a span starts where its match does.
+    """
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         ends = running_sums(F.zip_with(gaps, matches, lambda a, b: F.length(a) + F.length(b)))
-        values = F.regexp_extract_all(text, F.lit(pattern), group) if group else matches
-        spans = F.filter(F.zip_with(values, ends, span), lambda found: found.isNotNull())
+        spans = F.filter(F.zip_with(matches, ends, span), lambda found: found.isNotNull())
         return F.when(F.size(matches) > 0, spans.cast(_SPANS)).otherwise(F.array().cast(_SPANS))
 
-    def span(value: Column, end: Column) -> Column:
-        return F.when(accept(value), F.struct(end - F.length(value), F.lit(KINDS.index(kind)), end))
+    def span(match: Column, end: Column) -> Column:
+        value = F.regexp_extract(match, pattern, group) if group else match
+        start = end - F.length(match if whole_match else value)
+        return F.when(accept(value), F.struct(start, F.lit(KINDS.index(kind)), end))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
@@ -224,7 +245,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds secrets, with counts and a digest of those that patterns found."""
     documents = datasets.documents(spark, data_dir)
     model = train_randomness_model(labelled_samples(documents))
-    found = documents.select("doc_id", secret_spans("text", model).alias("spans"))
+    found = documents.select("doc_id", secret_spans("text", model, with_names=True).alias("spans"))
     listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')".format
     by_patterns = "filter(spans, s -> s.kind != 'random')"
     return found.selectExpr(

@@ -34,12 +34,12 @@ def model(spark, sample_dir):
     return train_randomness_model(labelled_samples(datasets.documents(spark, sample_dir)))
 
 
-def pattern_spans(text: str) -> list[tuple[str, int, int]]:
+def pattern_spans(text: str, with_names: bool = False) -> list[tuple[str, int, int]]:
     name = "(?ai)(password|passwd|secret|token|api_?key)"
     searches = [("assign", name + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6)]
     searches += [("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if with_names else group))
         for kind, pattern, group, least in searches
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -104,10 +104,30 @@ def test_running_sums_and_maxima_equal_those_of_python(spark):
     assert found == [(len(n), [*accumulate(n)], [*accumulate(n, max)]) for n in lists]
 
 
+def test_the_query_reports_an_assignment_with_its_name(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = {
+        None: "",
+        "password=abc12": "",
+        "token=token: abcdefgh": "",
+        "password=abc123": "assign:0:15",
+        "é😀 'API_KEY' : 'abc123' my_passwd=secret=abc123": "assign:4:22,assign:27:47",
+        f'token = "{HEX}"': "assign:0:33,hex:9:33",
+        f"Secret:{ACCESS}": "assign:0:27,access:7:27",
+        f"{ACCESS}TOKEN={HEX}": "access:0:25,assign:20:50,hex:26:50",
+    }
+    document_frame(spark, enumerate(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    findings = rows_of(secret_findings(spark, str(tmp_path)))
+    for (_, *counts, digest, spans), listed in zip(findings, cases.values(), strict=True):
+        assert ",".join(s for s in spans.split(",") if not s.startswith("random")) == listed
+        assert counts == [listed.count(kind) for kind in KINDS[:3]]
+        assert digest == sha256(listed.encode()).hexdigest()
+
+
 def test_the_query_scans_a_realistic_corpus_without_python(spark, sample_dir, capsys):
     findings, expected = secret_findings(spark, sample_dir), []
     for doc_id, text in rows_of(datasets.documents(spark, sample_dir).select("doc_id", "text")):
-        spans = pattern_spans(text)
+        spans = pattern_spans(text, with_names=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in KINDS[:3])
         expected.append((doc_id, *counts, sha256(listed.encode()).hexdigest(), bool(spans)))
