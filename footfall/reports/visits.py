Halve the shuffle of build_visits by summing per half hour first

Symptom: build_visits shuffled more than six times the bytes that it read.
Evidence: On 2,037,612 lines (0.07 GB) it wrote and read 430 MB of shuffle. Three exchanges (119, 134 and 129 MB) carried counts, bytes and first and last request for nearly every page that a client used.
Fix: Sum requests per client and half hour before the first shuffle. Only the search for repeated pages still takes a narrow row per page, spread by client and page, and only totals and repeats go on from there.
Effect: at 1 GB of input CPU 535 -> 487 s, shuffle 4.73 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 470 -> 369 MB; at 6 GB of input CPU 2510 -> 1915 s, shuffle 29.77 -> 13.84 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 3.31 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 580 -> 472 s, shuffle 4.73 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 470 -> 369 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.agents import device_class
 from footfall.functions.statuses import in_status_class
-from footfall.functions.times import period_number, shifted, utc_day, utc_time
+from footfall.functions.times import shifted, utc_day, utc_time
 from footfall.operators.decode import requests_of
 from footfall.operators.grouping import summarize
 from footfall.operators.visits import CLIENT, MAX_PAUSE, merge_visits, visit_slots, with_visit_start
@@ -21,39 +21,27 @@ CHECKOUT = ("/", "/cart", "/checkout", "/checkout/done")
 def describe_visits(lines: DataFrame, max_pause: int = MAX_PAUSE) -> DataFrame:
     """One row per visit with its volume, distinct pages, entry page and exit page.
 
-    A visit's pages are never gathered. Each use of a page notes the slot of the client's previous
-    use, and counts as a new page if that lies before the visit's start.
+    Pages are gathered per slot, never per visit. A visit has the pages of all its slots, less the
+    repeats: those whose previous use by the client lies in an earlier slot of the same visit.
     """
     requests = requests_of(lines, *CLIENT, "instant", "line_id", "page", "bytes")
-    uses = summarize(
-        requests,
-        [*CLIENT, "page", period_number("instant", max_pause).alias("slot")],
-        requests="count(*)",
-        bytes="sum(bytes)",
-        first="min(struct(instant, line_id))",
-        last="max(struct(instant, line_id))",
-    )
-    previous_use = F.lag("slot").over(Window.partitionBy(*CLIENT, "page").orderBy("slot"))
+    same_page = Window.partitionBy(*CLIENT, "page").orderBy("started_at")
+    previous_use = F.lag("started_at").over(same_page)
+    uses = _page_uses(requests, max_pause).withColumn("previous_use", previous_use)
     spans = summarize(
-        uses.withColumn("previous_use", previous_use),
-        [*CLIENT, "slot", "previous_use"],
-        started_at="min(first.instant)",
-        ended_at="max(last.instant)",
-        requests="sum(requests)",
-        pages="count(*)",
-        bytes="sum(bytes)",
-        entry="min(struct(first, page))",
-        exit="max(struct(last, page))",
+        uses.where("totals IS NOT NULL OR previous_use IS NOT NULL"),
+        [*CLIENT, "started_at", "previous_use"],
+        totals="any_value(totals, true)",
+        repeats="count(previous_use)",
     )
-    seen_in_visit = F.col("previous_use") >= period_number("visit_start", max_pause)
     return merge_visits(
-        spans,
+        spans.withColumn("ended_at", F.coalesce("totals.ended_at", "started_at")),
         max_pause,
-        requests="sum(requests)",
-        pages=F.sum(F.when(seen_in_visit, 0).otherwise(F.col("pages"))),
-        bytes="coalesce(sum(bytes), 0)",
-        entry_page="min(entry).page",
-        exit_page="max(exit).page",
+        requests="sum(totals.requests)",
+        pages="sum(totals.pages) - sum(if(previous_use >= visit_start, repeats, 0))",
+        bytes="coalesce(sum(totals.bytes), 0)",
+        entry_page="min_by(totals.entry_page, totals.ended_at)",
+        exit_page="max_by(totals.exit_page, totals.ended_at)",
     )
 
 
@@ -135,3 +123,30 @@ def visit_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def peak_concurrent_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many visits were open at once at each day's peak, for capacity planning."""
     return concurrency(datasets.access_lines(spark, data_dir))
+
+
+def _page_uses(requests: DataFrame, max_pause: int) -> DataFrame:
+    """One row per client, slot and page, with the instant at which the slot ``started_at``.
+
+    Only the row of the slot's entry page has its ``totals``, so the many others stay narrow.
+    """
+    # An address holds no spaces, so this collation compares it exactly. It makes Spark aggregate by
+    # sorting; its hash aggregate for sets would hold each request's user agent in memory twice.
+    slots = visit_slots(
+        requests.withColumn("ip_address", F.collate("ip_address", "UTF8_BINARY_RTRIM")),
+        max_pause,
+        requests="count(*)",
+        used="collect_set(page)",
+        bytes="sum(bytes)",
+        entry_page="min(struct(instant, line_id, page)).page",
+        exit_page="max(struct(instant, line_id, page)).page",
+    )
+    totals = "struct(ended_at, requests, size(used) AS pages, bytes, entry_page, exit_page)"
+    uses = slots.withColumn("totals", F.expr(totals)).withColumn("page", F.explode("used"))
+    return uses.selectExpr(
+        "ip_address COLLATE UTF8_BINARY AS ip_address",
+        "user_agent",
+        "page",
+        "started_at",
+        "if(page = entry_page, totals, NULL) AS totals",
+    )
