@@ -7,6 +7,8 @@ is handed forward to the days that include it. Counting comes first, so raw rows
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,31 +44,58 @@ def rolling_counts(daily: DataFrame, entity: str, span: int) -> DataFrame:
     return _summed(daily.repartition(entity), entity, span)
 
 
-def leaders(counts: DataFrame, period: str, entity: str, k: int) -> DataFrame:
-    """Each period's ``k`` entities with the greatest ``value``; ties go by entity, null first."""
-    return top_k(counts, k, [period], [F.desc("value"), entity])
+def leaders(
+    counts: DataFrame, period: str, entity: str, k: int, within: Sequence[str] = ()
+) -> DataFrame:
+    """Each period's ``k`` entities with the greatest ``value``; ties go by entity, null first.
+
+    Every group of the columns ``within`` gets lists of its own.
+    """
+    return top_k(counts, k, [period, *within], [F.desc("value"), entity])
 
 
-def rolling_leaders(daily: DataFrame, entity: str, k: int, span: int) -> DataFrame:
-    """From daily counts, the ``k`` leading entities of the ``span`` days ending on each day."""
-    counts = daily if span == 1 else _summed(_contenders(daily, entity, k, span), entity, span)
-    return leaders(counts, "day", entity, k)
+def rolling_leaders(
+    daily: DataFrame,
+    entity: str,
+    k: int,
+    span: int,
+    within: Sequence[str] = (),
+    *,
+    daily_leaders: DataFrame | None = None,
+) -> DataFrame:
+    """From daily counts, the ``k`` leading entities of the ``span`` days ending on each day.
+
+    That takes each single day's ``k`` leaders. A caller who has them passes ``daily_leaders``.
+    """
+    if daily_leaders is None:
+        daily_leaders = leaders(daily, "day", entity, k, within)
+    if span == 1:
+        return daily_leaders
+    contenders = _contenders(daily, daily_leaders, entity, k, span, within)
+    return leaders(_summed(contenders, entity, span, within), "day", entity, k, within)
 
 
-def _summed(daily: DataFrame, entity: str, span: int) -> DataFrame:
-    return summarize(hand_forward(daily, span), ["day", entity], value="sum(value)")
+def _summed(daily: DataFrame, entity: str, span: int, within: Sequence[str] = ()) -> DataFrame:
+    return summarize(hand_forward(daily, span), ["day", *within, entity], value="sum(value)")
 
 
-def _contenders(daily: DataFrame, entity: str, k: int, span: int) -> DataFrame:
+def _contenders(
+    daily: DataFrame, top: DataFrame, entity: str, k: int, span: int, within: Sequence[str]
+) -> DataFrame:
     """The daily counts that can belong to a leader, so that the long tail is never repeated.
 
     Any span that includes a day has ``k`` entities with at least that day's k-th count. An entity
     whose counts within a span's reach of the day sum to less cannot lead in any of them.
     """
-    top = leaders(daily, "day", entity, k)
-    bars = summarize(top, ["day"], bar=f"if(count(*) = {k:d}, min(value), 0)")
-    reach = f"""sum(value) OVER (PARTITION BY `{entity}` ORDER BY day
+    # Spark keeps a broadcast with whole numbers as keys in a far smaller table than any other.
+    day_number = F.unix_date("day").alias("day_number")
+    bars = top.where(f"rank = {k:d}").select(day_number, *within, F.col("value").alias("bar"))
+    keys = ", ".join(f"`{name}`" for name in (entity, *within))
+    reach = f"""sum(value) OVER (PARTITION BY {keys} ORDER BY day
                                  RANGE BETWEEN {span - 1:d} PRECEDING AND {span - 1:d} FOLLOWING)"""
-    # One bar per day, so the calendar bounds the broadcast.
-    compared = daily.withColumn("reach", F.expr(reach)).join(F.broadcast(bars), "day")
-    return compared.where("reach >= bar").drop("reach", "bar")
+    # The join puts this filter on the bars; with it here too, both come from one scan.
+    dated = daily.select("*", day_number).where("day_number IS NOT NULL")
+    reaching = dated.withColumn("reach", F.expr(reach))
+    # One bar per day and list, so the calendar bounds the broadcast.
+    compared = reaching.join(F.broadcast(bars), ["day_number", *within], "left")
+    return compared.where("bar IS NULL OR reach >= bar").select(*daily.columns)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -45,17 +46,23 @@ class Metric:
         return columns(date=STRING, **entity, value=BIGINT, rank=INT)
 
     def rows(self, counts: DataFrame) -> DataFrame:
-        """The table's rows, from ``daily_counts``."""
-        own = counts.where(f"kind = '{self.entity}'")
-        return self.ranked(own.selectExpr("date", f"entity AS {self.entity}", "value"))
-
-    def ranked(self, counts: DataFrame) -> DataFrame:
-        """The table's rows, from counts of its own entity (``date``, entity, ``value``)."""
+        """The table's rows, from ``daily_counts`` or from the ``top_lists`` made of them."""
+        own = counts.where(f"kind = '{self.entity}'").withColumnRenamed("entity", self.entity)
+        if "rank" in own.columns:
+            return own.where(F.col("weekly") == self.weekly).select(*self.schema.names)
+        return self.ranked(own.select("date", self.entity, "value"))
+
+    def ranked(self, counts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+        """The table's rows, from counts of its own entity (``date``, entity, ``value``).
+
+        Every group of the columns ``within`` is ranked on its own.
+        """
+        days = leaders(counts, "date", self.entity, TOP, within)
         if not self.weekly:
-            return leaders(counts, "date", self.entity, TOP)
-        # The generator keeps Spark from checking the date of every log row instead of every count.
-        fenced = counts.withColumn("date", F.explode(F.array("date")))
-        weeks = rolling_leaders(with_real_day(fenced), self.entity, TOP, WEEK)
+            return days
+        weeks = rolling_leaders(
+            _on_real_days(counts), self.entity, TOP, WEEK, within, daily_leaders=_on_real_days(days)
+        )
         return weeks.withColumnRenamed("day", self.period)
 
 
@@ -102,20 +109,41 @@ class MetricTables:
 
 def daily_counts(logs: DataFrame) -> DataFrame:
     """Rows per date and entity; ``kind`` names the log column that the entity is a value of."""
-    stacked = logs.unpivot("date", list(ENTITIES), "kind", "entity")
+    # Without the alias, a query that uses these counts twice would scan the log twice.
+    stacked = logs.unpivot(F.col("date").alias("date"), list(ENTITIES), "kind", "entity")
     return count_by(stacked, "date", "kind", "entity")
 
 
+def top_lists(counts: DataFrame) -> DataFrame:
+    """From ``daily_counts``, the rows of all four tables, told apart by ``kind`` and ``weekly``."""
+    # A kind's number takes less room than its name in the rows that are sorted.
+    kinds = F.lit(list(ENTITIES))
+    numbered = counts.withColumn("kind", F.array_position(kinds, F.col("kind")).cast(INT))
+
+    def of_all_kinds(weekly: bool) -> DataFrame:
+        top = Metric("top_entities", "entity", weekly).ranked(numbered, within=["kind"])
+        return top.withColumn("weekly", F.lit(weekly))
+
+    days, weeks = of_all_kinds(weekly=False), of_all_kinds(weekly=True)
+    lists = days.unionByName(weeks, allowMissingColumns=True)
+    return lists.withColumn("kind", F.element_at(kinds, F.col("kind")))
+
+
 def write_metrics(logs: DataFrame, tables: MetricTables, *, keep_counts: bool = False) -> None:
-    """Replace all four tables. The log is counted once, and the lists come from the counts.
+    """Replace all four tables. The log is counted once, and one query ranks all the counts.
 
     With ``keep_counts`` those are stored too, so that later loads or a stream can add to them.
     """
     with step(f"writing the metric tables in {tables.path}"):
-        counts = materialize(daily_counts(logs))
-        contents = [(tables.table(metric), metric.rows(counts)) for metric in METRICS]
+        counts, contents = daily_counts(logs), []
         if keep_counts or tables.kept_counts().exists():
+            counts = materialize(counts)
             contents.append((tables.kept_counts(), counts))
+        else:
+            # The weekly lists need this shuffle anyway, and the daily ones read it too.
+            counts = counts.repartition("entity")
+        lists = materialize(top_lists(counts))
+        contents += [(tables.table(metric), metric.rows(lists)) for metric in METRICS]
         side_by_side(tables.spark, (partial(table.replace, rows) for table, rows in contents))
 
 
@@ -156,6 +184,11 @@ def top_devices_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(spark, data_dir, DEVICES_WEEKLY)
 
 
+def _on_real_days(counts: DataFrame) -> DataFrame:
+    # The generator keeps Spark from checking the date of every log row instead of every count.
+    return with_real_day(counts.withColumn("date", F.explode(F.array("date"))))
+
+
 def _publish(spark: SparkSession, data_dir: str, metric: Metric) -> DataFrame:
     table = MetricTables(spark, scratch_path(spark, "metrics")).table(metric)
     with step(f"writing {table.path}"):

@@ -35,3 +35,9 @@ def rows_shuffled_by(spark, work: Callable[[], object], folder: Path) -> int:
     events = events_during(spark, work, folder)
     tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
     return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
+def rows_read_by(spark, work: Callable[[], object], folder: Path) -> int:
+    events = events_during(spark, work, folder)
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)

@@ -14,6 +14,7 @@ from footfall.operators.grouping import count_by
 from footfall.operators.lookup import lookup
 from footfall.plans import metrics
 from footfall.plans.catalog import sql_over_log_table
+from footfall.reports.rankings import top_entities, top_referrers_weekly
 from footfall.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
 from footfall.sources import datasets
 from tests.samples import settings
@@ -52,6 +53,12 @@ def test_a_top_list_scans_two_columns_once_and_sorts_no_day(spark, awkward_dir,
     assert "rangepartitioning" not in plan and "SinglePartition" not in plan
 
 
+def test_the_other_rolling_lists_scan_their_input_once(spark, sample_dir, plan_of):
+    paths = top_entities(datasets.user_logs(spark, sample_dir), "path", k=3, span=30)
+    for rows in (paths, top_referrers_weekly(spark, sample_dir)):
+        assert plan_of(rows).count("FileScan") == 1
+
+
 def test_sql_on_a_range_of_days_skips_the_other_folders(spark, awkward_dir, plan_of):
     plan = plan_of(sql_over_log_table(spark, awkward_dir))
     assert "2024-01-08" in plan.partition("PartitionFilters: [")[2].partition("]")[0]

@@ -14,6 +14,7 @@ from footfall.plans.catalog import ask, catalog_metric_tables, publish_metrics
 from footfall.plans.chain import run_chain
 from footfall.plans.metrics import METRICS, MetricTables, build_metrics, write_metrics
 from footfall.sources.tables import log_table
+from tests.costs import rows_read_by
 from tests.samples import frame, in_order, line, log_frame, log_row, rows_of, write_files
 from tests.stops import STOPPED, failing, stopping_at
 
@@ -94,6 +95,44 @@ def test_an_unfit_log_table_fails_the_run_before_any_table_changes(spark, tables
     assert rows_of(tables.stacked()) == before
 
 
+def test_a_build_reads_the_log_once_and_after_that_only_the_lists(spark, tables, tmp_path):
+    rows = [log_row(f"2024-03-0{day}", f"client{n}") for day in (1, 2) for n in range(1000)]
+    logs = log_table(spark, str(tmp_path / "logs"))
+    logs.replace(log_frame(spark, rows))
+    read = rows_read_by(spark, lambda: build_metrics(spark, logs.path, tables.path), tmp_path / "e")
+    assert len(rows) <= read <= len(rows) + len(METRICS) * tables.stacked().count()
+
+
+@pytest.mark.parametrize("keep_counts", [False, True])
+def test_lists_ranked_together_keep_kinds_nulls_and_odd_dates_apart(spark, tables, keep_counts):
+    rows = [log_row("2024-03-01", "mobile", device=None)] * 2
+    rows += [log_row("2024-03-01", None, device="mobile")]
+    rows += [log_row("2024-02-30", "", device=""), log_row("", "a", device="b")]
+    write_metrics(log_frame(spark, rows), tables, keep_counts=keep_counts)
+    tops = {"ips": [("mobile", 2, 1), (None, 1, 2)], "devices": [(None, 2, 1), ("mobile", 1, 2)]}
+    periods = [("daily", 1), *(("weekly", day) for day in range(1, 8))]
+    on_real_days = [
+        (f"top_{kind}_{period}", str(march(day)), *row)
+        for kind, top in tops.items()
+        for period, day in periods
+        for row in top
+    ]
+    on_odd_dates = [
+        ("top_ips_daily", "2024-02-30", "", 1, 1),
+        ("top_ips_daily", "", "a", 1, 1),
+        ("top_devices_daily", "2024-02-30", "", 1, 1),
+        ("top_devices_daily", "", "b", 1, 1),
+    ]
+    assert rows_of(tables.stacked()) == in_order(on_real_days + on_odd_dates)
+
+
+def test_busy_addresses_keep_no_rare_device_out_of_its_list(spark, tables):
+    rows = [log_row(address=f"client{n}") for n in range(6)] * 3 + [log_row(device="tablet")]
+    write_metrics(log_frame(spark, rows), tables)
+    weeks = tables.table(metrics.DEVICES_WEEKLY).read().select("device", "value", "rank")
+    assert rows_of(weeks) == [("desktop", 18, 1)] * 7 + [("tablet", 1, 2)] * 7
+
+
 def test_a_week_runs_over_empty_days_and_past_the_data(spark):
     logs = log_frame(spark, [log_row("2024-03-01"), log_row("2024-03-04"), log_row("24-03-02")])
     weeks = metrics.IPS_WEEKLY.rows(metrics.daily_counts(logs)).select("timestamp", "value")
@@ -128,6 +167,13 @@ def test_rolling_leaders_equal_a_full_count(spark, k, span):
     assert rows_of(rolling_leaders(rows, "entity", k, span)) == in_order(expected)
 
 
+def test_a_count_without_a_day_is_in_no_span(spark):
+    daily = [(None, "a", 9), (march(1), None, 1)]
+    rows = frame(spark, daily, "day date, entity string, value bigint")
+    expected = [(march(1), None, 1, 1), (march(2), None, 1, 1)]
+    assert rows_of(rolling_leaders(rows, "entity", 5, 2)) == expected
+
+
 def test_publishing_again_replaces_the_rows_behind_the_names(spark, tables):
     publish_metrics(log_frame(spark, [log_row("2024-03-01")]), tables, "published")
     publish_metrics(log_frame(spark, [log_row("2024-03-02", "::1")]), tables, "published")
